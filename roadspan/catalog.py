@@ -1,177 +1,26 @@
-"""All jobs by name. Each takes a Spark session and the folder of the input tables, and returns a DataFrame."""
+"""All jobs by name.
 
-from roadspan.models.calibration import distance_calibration
-from roadspan.models.forecast import traffic_forecast
-from roadspan.models.incidents import incident_detection
-from roadspan.models.mixture import speed_mixture
-from roadspan.models.risk import violation_risk_model
-from roadspan.models.segments import driver_segments
-from roadspan.models.travel_time import travel_time_prediction
-from roadspan.plans.archive import (
-    archive_by_radar_and_day,
-    archive_merge,
-    archive_retention,
-    violations_incremental_refresh,
-)
-from roadspan.plans.dashboard import (
-    dashboard_kpis,
-    dashboard_kpis_recent,
-    dashboard_status,
-    recent_vehicles,
-    recent_violations,
-    recent_windows,
-    violations_csv_export,
-)
-from roadspan.plans.estimates import (
-    approx_distinct_plates,
-    approx_frequent_plates,
-    approx_returning_plates,
-    approx_travel_time_quantiles,
-)
-from roadspan.plans.feeds import (
-    published_fine_audit,
-    traffic_stats_latest,
-    trip_messages_backfill,
-    violation_topic_reconciliation,
-)
-from roadspan.plans.fines import (
-    ambiguous_fines,
-    enforcement_rollup,
-    fine_tier_totals,
-    rule_set_what_if,
-    variable_limit_violations,
-    violation_review_sample,
-)
-from roadspan.plans.health import lateness_loss_curve, offset_gap_audit, radar_health_hourly, radar_outages
-from roadspan.plans.intake import parse_radar_messages, radar_message_quarantine
-from roadspan.plans.loggers import logged_passage_messages, radar_capture_rate, speed_accuracy_audit
-from roadspan.plans.offenders import (
-    daily_top_speeders,
-    racing_groups,
-    racing_pairs,
-    reoffence_cohorts,
-    repeat_offenders,
-)
-from roadspan.plans.passages import (
-    collapse_double_triggers,
-    latest_entry_per_plate,
-    superseded_entries,
-    unmatched_detections,
-)
-from roadspan.plans.plates import cloned_plate_suspects, misread_plate_recovery, plate_profiles, plate_variant_clusters
-from roadspan.plans.speeds import congestion_episodes, speed_histogram, typical_travel_time, weekly_speed_percentiles
-from roadspan.plans.traffic import (
-    daily_peak_hour,
-    headway_profile,
-    section_occupancy,
-    traffic_anomalies,
-    traffic_series_filled,
-    traffic_stats_backfill,
-)
-from roadspan.plans.trips import cleaned_plate_trips, first_in_first_out_trips, nearest_pair_trips, trips, violations
-from roadspan.streaming.dashboard import dashboard_feed, stream_dashboard_status
-from roadspan.streaming.detections import stream_dedupe_detections, stream_radar_activity
-from roadspan.streaming.enforcement import enforcement_app, live_broker_run
-from roadspan.streaming.traffic import stream_stats_restart, stream_stats_update_log, stream_traffic_stats
-from roadspan.streaming.trips import (
-    stream_all_vehicles,
-    stream_missed_exits,
-    stream_sliding_speed,
-    stream_trips_late_data,
-    stream_trips_restart,
-    stream_violations,
-)
-from roadspan.streaming.vehicles import plate_ledger_upsert, stream_known_offender_alerts, stream_vehicles_in_flight
+A job is a public function in ``plans``, ``streaming`` or ``models`` that takes ``spark`` and
+``data_dir``, the folder of the input tables, and returns a DataFrame.
+"""
 
-JOBS = {
-    job.__name__: job
-    for job in (
-        enforcement_app,
-        live_broker_run,
-        stream_all_vehicles,
-        stream_violations,
-        stream_trips_late_data,
-        stream_trips_restart,
-        stream_missed_exits,
-        stream_sliding_speed,
-        stream_traffic_stats,
-        stream_stats_update_log,
-        stream_stats_restart,
-        stream_dedupe_detections,
-        stream_radar_activity,
-        stream_vehicles_in_flight,
-        plate_ledger_upsert,
-        stream_known_offender_alerts,
-        dashboard_feed,
-        stream_dashboard_status,
-        parse_radar_messages,
-        radar_message_quarantine,
-        trips,
-        violations,
-        nearest_pair_trips,
-        first_in_first_out_trips,
-        cleaned_plate_trips,
-        unmatched_detections,
-        latest_entry_per_plate,
-        superseded_entries,
-        collapse_double_triggers,
-        plate_profiles,
-        cloned_plate_suspects,
-        misread_plate_recovery,
-        plate_variant_clusters,
-        fine_tier_totals,
-        enforcement_rollup,
-        ambiguous_fines,
-        variable_limit_violations,
-        violation_review_sample,
-        rule_set_what_if,
-        repeat_offenders,
-        daily_top_speeders,
-        reoffence_cohorts,
-        racing_pairs,
-        racing_groups,
-        traffic_stats_backfill,
-        traffic_series_filled,
-        daily_peak_hour,
-        traffic_anomalies,
-        section_occupancy,
-        headway_profile,
-        speed_histogram,
-        weekly_speed_percentiles,
-        congestion_episodes,
-        typical_travel_time,
-        radar_outages,
-        radar_health_hourly,
-        lateness_loss_curve,
-        offset_gap_audit,
-        speed_accuracy_audit,
-        radar_capture_rate,
-        logged_passage_messages,
-        dashboard_kpis,
-        dashboard_status,
-        dashboard_kpis_recent,
-        recent_vehicles,
-        recent_violations,
-        recent_windows,
-        violations_csv_export,
-        trip_messages_backfill,
-        traffic_stats_latest,
-        violation_topic_reconciliation,
-        published_fine_audit,
-        archive_by_radar_and_day,
-        archive_merge,
-        archive_retention,
-        violations_incremental_refresh,
-        approx_distinct_plates,
-        approx_returning_plates,
-        approx_travel_time_quantiles,
-        approx_frequent_plates,
-        traffic_forecast,
-        travel_time_prediction,
-        violation_risk_model,
-        driver_segments,
-        speed_mixture,
-        distance_calibration,
-        incident_detection,
-    )
-}
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame
+
+from roadspan import models, plans, streaming
+
+
+def _find_jobs() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
+    for package in (streaming, plans, models):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+                is_own = function.__module__ == found.name and not name.startswith("_")
+                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                    yield name, function
+
+
+JOBS = dict(_find_jobs())

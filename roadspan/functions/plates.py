@@ -8,6 +8,8 @@ UNREAD_PLATE = "NOREAD"
 
 PLATE_LENGTH = 9
 
+_NOISE = "[^A-Za-z0-9]"
+
 
 def is_unread(plate: Column) -> Column:
     """Whether the radar saw a vehicle but no plate."""
@@ -19,11 +21,16 @@ def is_well_formed(plate: Column) -> Column:
     return plate.rlike(r"\A[A-Z]{2}-[0-9]{3}-[A-Z]{2}\z")
 
 
+def is_restorable(plate: Column) -> Column:
+    """Whether two letters, three digits and two letters remain of the text once all noise is removed."""
+    characters = ["[A-Za-z]"] * 2 + ["[0-9]"] * 3 + ["[A-Za-z]"] * 2
+    return plate.isNotNull() & plate.rlike(f"{_NOISE}*+".join([r"\A", *characters, r"\z"]))
+
+
 def normalised(plate: Column) -> Column:
-    """The plate in its regular shape, ignoring case and all but ASCII letters and digits; else null."""
-    characters = F.upper(F.regexp_replace(plate, "[^A-Za-z0-9]+", ""))
-    shaped = F.regexp_replace(characters, r"\A(?:([A-Z]{2})([0-9]{3})([A-Z]{2})|.*)\z", "$1-$2-$3")
-    return F.when(is_well_formed(plate), plate).otherwise(F.nullif(shaped, F.lit("--")))
+    """A restorable plate in its regular shape."""
+    characters = F.upper(F.regexp_replace(plate, _NOISE, ""))
+    return F.when(is_well_formed(plate), plate).otherwise(F.regexp_replace(characters, "(..)(...)(..)", "$1-$2-$3"))
 
 
 def one_character_masks(plate: Column) -> Column:

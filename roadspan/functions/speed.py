@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from roadspan.functions.clock import HOUR_MS
 
 
+def _to_tenths(kmh: Column) -> Column:
+    """Round half up to one decimal. Spark's ``round`` takes a detour through text, at many times the cost."""
+    return F.floor(kmh * 10 + 0.5) / 10
+
+
 def speed_kmh(travel_ms: Column, distance_km: Column | float) -> Column:
     """The average speed, rounded half up to one decimal. Verdicts rest on this rounded value."""
-    return F.round(F.try_divide(F.lit(distance_km), travel_ms / float(HOUR_MS)), 1)
+    return _to_tenths(F.try_divide(F.lit(distance_km), travel_ms / float(HOUR_MS)))
 
 
 def travel_time_ms(kmh: Column, distance_km: float) -> Column:
@@ -20,7 +25,7 @@ def travel_time_ms(kmh: Column, distance_km: float) -> Column:
 
 def excess_kmh(kmh: Column, limit_kmh: Column | float) -> Column:
     """By how much a speed is above the limit, to one decimal; 0.0 for a lawful one."""
-    return F.when(kmh > limit_kmh, F.round(kmh - limit_kmh, 1)).otherwise(0.0)
+    return F.when(kmh > limit_kmh, _to_tenths(kmh - limit_kmh)).otherwise(0.0)
 
 
 def fine_eur(excess: Column, steps: Iterable[tuple[float, int]]) -> Column:

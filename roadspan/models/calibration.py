@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadspan.functions.clock import HOUR_MS
-from roadspan.plans.loggers import logged_trips, read_logs
+from roadspan.plans.loggers import credible_logs, logged_trips
 from roadspan.settings import MAX_PLAUSIBLE_KMH, RULES_IN_FORCE, Rules
-from roadspan.sources.tables import read_detections
+from roadspan.sources.tables import read_detections, read_table
 
 PRECISION = 5e-5
 
@@ -36,5 +36,6 @@ def fit_distance(observations: DataFrame) -> DataFrame:
 def distance_calibration(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """Check the configured distance, on which every fine rests, against the vehicles' own loggers."""
     shortest_ms = round(rules.distance_km / MAX_PLAUSIBLE_KMH * HOUR_MS)
-    trips = logged_trips(read_logs(spark, data_dir), read_detections(spark, data_dir), rules)
+    logs = credible_logs(read_table(spark, data_dir, "speed_logs"))
+    trips = logged_trips(logs, read_detections(spark, data_dir), rules)
     return fit_distance(trips.where(F.col("travel_ms") >= shortest_ms))

@@ -64,9 +64,11 @@ def forecast_week(hours: DataFrame, start_ms: int) -> DataFrame:
     )
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str, training_end: str = TRAINING_END) -> DataFrame:
+def traffic_forecast(
+    spark: SparkSession, data_dir: str, training_end: str = TRAINING_END, folder: str | None = None
+) -> DataFrame:
     """Forecast a week of traffic hour by hour, and report the error against a constant forecast."""
-    folder = work_folder(spark, "traffic_forecast")
+    folder = folder or work_folder(spark, "traffic_forecast")
     hours = write_new(entry_series(read_detections(spark, data_dir), HOUR_MS), f"{folder}/hourly_counts")
     week = write_new(forecast_week(hours, epoch_ms(training_end)), f"{folder}/forecast")
     report(error_against_constant(week, "actual", "forecast", "constant"), f"{folder}/quality")

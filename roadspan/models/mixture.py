@@ -36,7 +36,8 @@ def _climb(values: np.ndarray, shares: np.ndarray, means: np.ndarray, stddevs: n
     fit = Mixture(-np.inf, np.full(len(means), 1 / len(means)), means, np.maximum(stddevs, MIN_STDDEV_KMH))
     column = values[:, None]
     for _ in range(_MAX_STEPS):
-        log_joint = np.log(fit.weights / fit.stddevs / np.sqrt(2 * np.pi)) - ((column - fit.means) / fit.stddevs) ** 2 / 2
+        scores = (column - fit.means) / fit.stddevs
+        log_joint = np.log(fit.weights / fit.stddevs / np.sqrt(2 * np.pi)) - scores**2 / 2
         log_density = np.logaddexp.reduce(log_joint, axis=1)
         log_likelihood = float(shares @ log_density)
         if log_likelihood - fit.log_likelihood < _MIN_GAIN:

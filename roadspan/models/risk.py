@@ -92,10 +92,14 @@ def risk_quality(scored: DataFrame) -> DataFrame:
 
 
 def violation_risk_model(
-    spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, training_end: str = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = RULES_IN_FORCE,
+    training_end: str = TRAINING_END,
+    folder: str | None = None,
 ) -> DataFrame:
     """Score which vehicles will speed, store the fitted model, and report how well it did."""
-    folder = work_folder(spark, "violation_risk")
+    folder = folder or work_folder(spark, "violation_risk")
     trips = distinct_trips(read_detections(spark, data_dir), rules)
     records = write_new(vehicle_records(trips, epoch_ms(training_end), rules), f"{folder}/records")
     model = fit_risk_model(records)

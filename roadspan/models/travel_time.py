@@ -31,7 +31,11 @@ def _recent_windows(in_order: WindowSpec) -> dict[str, Column]:
         age_ms = F.col("slot_ms") - F.lag("slot_ms", steps).over(in_order)
         return F.when(age_ms <= _MEMORY_MS, F.lag(name, steps).over(in_order))
 
-    return {"last_ms": earlier("median_ms", 1), "last_trips": earlier("trips", 1), "earlier_ms": earlier("median_ms", 2)}
+    return {
+        "last_ms": earlier("median_ms", 1),
+        "last_trips": earlier("trips", 1),
+        "earlier_ms": earlier("median_ms", 2),
+    }
 
 
 def _with_situation(windows: DataFrame) -> DataFrame:
@@ -87,10 +91,14 @@ def predict_travel_times(windows: DataFrame, start_ms: int, rules: Rules = RULES
 
 
 def travel_time_prediction(
-    spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, training_end: str = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = RULES_IN_FORCE,
+    training_end: str = TRAINING_END,
+    folder: str | None = None,
 ) -> DataFrame:
     """Predict each five minutes' travel time, and report the error against a constant prediction."""
-    folder = work_folder(spark, "travel_time_prediction")
+    folder = folder or work_folder(spark, "travel_time_prediction")
     trips = distinct_trips(read_detections(spark, data_dir), rules)
     windows = write_new(median_travel_series(trips, "ts_ms_b", WINDOW_MS), f"{folder}/windows")
     predicted = write_new(predict_travel_times(windows, epoch_ms(training_end), rules), f"{folder}/predictions")

@@ -43,6 +43,14 @@ class Band:
         return F.sequence(self.slice_of(right_ms - self.upper_ms), self.slice_of(right_ms - self.lower_ms))
 
 
+def cell_id(keys: Sequence[str], slice_no: Column) -> Column:
+    """One number for a key and a slice, which Spark sorts markedly faster than text.
+
+    Two slices of a key never share it. Two keys may, so they still have to be compared.
+    """
+    return F.xxhash64(*keys).bitwiseXOR(slice_no)
+
+
 def band_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], times: tuple[str, str], band: Band, how: str = "inner"
 ) -> DataFrame:
@@ -53,10 +61,10 @@ def band_join(
     """
     left_ms, right_ms = (F.col(name) for name in times)
     twins = {key: f"_right_{key}" for key in keys}
-    left_cells = left.withColumn("_cell", F.xxhash64(*keys, band.slice_of(left_ms)))
+    left_cells = left.withColumn("_cell", cell_id(keys, band.slice_of(left_ms)))
     right_cells = (
         right.withColumn("_cell", F.explode(band.slices_reached_by(right_ms)))
-        .withColumn("_cell", F.xxhash64(*keys, "_cell"))
+        .withColumn("_cell", cell_id(keys, F.col("_cell")))
         .withColumnsRenamed({"_cell": "_right_cell", **twins})
     )
     # The keys are compared as a range to keep them out of the join key. That leaves one 64-bit

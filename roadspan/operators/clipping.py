@@ -4,7 +4,7 @@ import math
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _DEVIATIONS = 3
 
 
-def _clip_histogram(histogram: pd.DataFrame) -> pd.DataFrame:
+def _clip_histogram(histogram: pa.Table) -> pa.Table:
     """Clip one group. What remains is always a range of the sorted values, so prefix sums describe it."""
-    ordered = histogram.sort_values("value")
+    ordered = histogram.sort_by("value")
     values = ordered["value"].to_numpy()
     # Python integers neither overflow nor misjudge a value that lies exactly on the bound.
     exact_values, counts = values.astype(object), ordered["count"].to_numpy().astype(object)
@@ -34,16 +34,8 @@ def _clip_histogram(histogram: pd.DataFrame) -> pd.DataFrame:
         if remaining == (start, stop):
             break
         (start, stop), rounds = remaining, rounds + 1
-    return pd.DataFrame(
-        {
-            "key": [ordered["key"].iat[0]],
-            "count": moments[0, -1],
-            "kept": size,
-            "rounds": rounds,
-            "mean": total / size,
-            "stddev": math.sqrt(scatter) / size,
-        }
-    )
+    counted = {"key": ordered["key"][0].as_py(), "count": moments[0, -1], "kept": size, "rounds": np.int32(rounds)}
+    return pa.Table.from_pylist([counted | {"mean": total / size, "stddev": math.sqrt(scatter) / size}])
 
 
 def clip_outliers(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -56,4 +48,4 @@ def clip_outliers(rows: DataFrame, key: str, value: str) -> DataFrame:
     """
     histograms = rows.groupBy(F.col(key).alias("key"), F.col(value).alias("value")).count()
     schema = "key bigint, count bigint, kept bigint, rounds int, mean double, stddev double"
-    return histograms.groupBy("key").applyInPandas(_clip_histogram, schema).withColumnRenamed("key", key)
+    return histograms.groupBy("key").applyInArrow(_clip_histogram, schema).withColumnRenamed("key", key)

@@ -10,37 +10,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadspan.functions.clock import slot_no
+from roadspan.operators.band_join import cell_id
 from roadspan.operators.pairing import DETECTION_KEY, distinct_detections
-from roadspan.settings import ENTRY_RADAR
+from roadspan.settings import ENTRY_RADAR, EXIT_RADAR
 
-_REACHES_PER_SLICE = 8
+_REACHES_PER_SLICE = 24
 
 
 def with_neighbours(detections: DataFrame, reach_ms: int) -> DataFrame:
     """The distinct detections with their neighbours of the same plate, null beyond the reach.
 
     ``partner_gap_ms`` is the time from an entry to the first exit after it, or to an exit from the
-    last entry before it. For entries, ``next_radar_id`` and ``next_ts_ms`` name the first later
+    last entry before it. For entries, ``next_is_entry`` and ``next_ts_ms`` describe the first later
     detection, where an exit goes before an entry of the same millisecond.
     """
     width_ms = _REACHES_PER_SLICE * reach_ms
-    time = F.col("ts_ms")
-    is_entry = F.col("radar_id") == ENTRY_RADAR
+    time, is_entry = F.col("ts_ms"), F.col("is_entry")
     slices = F.sequence(slot_no(time - reach_ms, width_ms), slot_no(time + reach_ms, width_ms))
-    sliced = (
+    cells = (
         distinct_detections(detections)
-        .withColumn("slice", F.explode(slices))
-        .withColumns({"cell": F.xxhash64("plate", "slice"), "exit_ms": F.when(~is_entry, time)})
+        .select("plate", time, (F.col("radar_id") == ENTRY_RADAR).alias("is_entry"), F.explode(slices).alias("cell"))
+        .withColumns({"cell": cell_id(["plate"], F.col("cell")), "exit_ms": F.when(~is_entry, time)})
     )
 
-    in_order = Window.partitionBy("cell", "plate", "slice").orderBy("ts_ms", F.desc("radar_id"))
+    in_order = Window.partitionBy("cell", "plate").orderBy(time, is_entry)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seen = sliced.withColumns(
+    seen = cells.withColumns(
         {
             "last_entry_ms": F.max(F.when(is_entry, time)).over(so_far),
             "next_exit_ms": F.expr("lead(exit_ms) IGNORE NULLS").over(in_order),
-            "next_radar_id": F.lead("radar_id").over(in_order),
-            "next_ts_ms": F.lead("ts_ms").over(in_order),
+            "next_is_entry": F.lead(is_entry).over(in_order),
+            "next_ts_ms": F.lead(time).over(in_order),
         }
     )
 
@@ -48,10 +48,12 @@ def with_neighbours(detections: DataFrame, reach_ms: int) -> DataFrame:
         return F.when(is_entry & (F.col("next_ts_ms") - time <= reach_ms), F.col(name)).alias(name)
 
     gap = F.when(is_entry, F.col("next_exit_ms") - time).otherwise(time - F.col("last_entry_ms"))
-    return seen.where(F.col("slice") == slot_no(time, width_ms)).select(
-        *DETECTION_KEY,
+    return seen.where(F.col("cell") == cell_id(["plate"], slot_no(time, width_ms))).select(
+        "plate",
+        F.when(is_entry, ENTRY_RADAR).otherwise(EXIT_RADAR).alias("radar_id"),
+        time,
         F.when(gap <= reach_ms, gap).alias("partner_gap_ms"),
-        if_next_in_reach("next_radar_id"),
+        if_next_in_reach("next_is_entry"),
         if_next_in_reach("next_ts_ms"),
     )
 

@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadspan.functions.clock import slot_no
+from roadspan.operators.band_join import cell_id
 from roadspan.operators.pairing import distinct_detections
 from roadspan.settings import ENTRY_RADAR
+from roadspan.sources.scratch import materialise
 
 # The task code below travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,7 +56,13 @@ def _clamp_scan(shift: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndar
 
 
 class _Queues:
-    """The queues of a sorted block of whole cells, laid end to end on one time axis."""
+    """The queues of a sorted block of whole cells.
+
+    The cells are laid end to end on one time axis, too far apart to pair, so that they can be
+    treated as a single queue. A cell's own rows lie from its origin on, and the entries handed in
+    lie before it. ``arrived`` and ``expired`` count, for each exit, the entries that came before it
+    and those of them that are too old for it.
+    """
 
     def __init__(self, block: pa.Table, range_ms: int) -> None:
         plates, slices = block["plate"], block["slice"].to_numpy()
@@ -63,6 +71,7 @@ class _Queues:
         self.width_ms = _RANGES_PER_SLICE * range_ms
         origin = np.r_[0, np.cumsum(new_cell)] * (self.width_ms + 2 * range_ms)
         self.origins = origin[self.cell_rows]
+
         axis = origin + block["ts_ms"].to_numpy() - slices * self.width_ms
         is_entry = block["is_entry"].to_numpy()
         self.entry_rows, self.exit_rows = np.flatnonzero(is_entry), np.flatnonzero(~is_entry)
@@ -78,7 +87,7 @@ class _Queues:
 
 
 def _handover_clamps(block: pa.Table, range_ms: int) -> pa.Table:
-    """For each cell that hands entries on, how many of them are gone as a clamp of those handed in."""
+    """Step 1. A cell's clamp lies between its outcomes with none and with all of the handed-in entries gone."""
     queues = _Queues(block, range_ms)
     ends = queues.origins + queues.width_ms
     first_entry = np.searchsorted(queues.entries, queues.origins - range_ms)
@@ -100,18 +109,18 @@ def _handover_clamps(block: pa.Table, range_ms: int) -> pa.Table:
 
 
 def _settle_handovers(block: pa.Table) -> pa.Table:
-    """Apply the clamps in order. A cell that was handed nothing has a constant one, which ends a chain."""
+    """Step 2. A cell that was handed nothing has a constant clamp, so chains and plates do not mix."""
     gone = _clamp_scan(*(block[name].to_numpy() for name in ("shift", "low", "high")))
     return pa.table({"plate": block["plate"], "slice": block["slice"], "gone": gone})
 
 
 def _pair_cells(block: pa.Table, range_ms: int) -> pa.Table:
+    """Step 3. Each exit takes the first entry that is neither gone nor expired, if that has arrived."""
     queues = _Queues(block, range_ms)
     oldest_waiting = np.maximum(queues.gone_after_exits(queues.expired)[:-1], queues.expired)
     served = oldest_waiting < queues.arrived
-    entry_rows, exit_rows = queues.entry_rows[oldest_waiting[served]], queues.exit_rows[served]
-    times = block["ts_ms"].to_numpy()
-    return pa.table({"plate": block["plate"].take(exit_rows), "ts_ms_a": times[entry_rows], "ts_ms_b": times[exit_rows]})
+    entries, exits = block.take(queues.entry_rows[oldest_waiting[served]]), block.take(queues.exit_rows[served])
+    return pa.table({"plate": exits["plate"], "ts_ms_a": entries["ts_ms"], "ts_ms_b": exits["ts_ms"]})
 
 
 def _blocks_of_whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -144,14 +153,16 @@ def _map_groups(
 def first_in_first_out(detections: DataFrame, range_ms: int) -> DataFrame:
     """Pair distinct detections one to one, as ``plate``, ``ts_ms_a`` and ``ts_ms_b``."""
     width_ms = _RANGES_PER_SLICE * range_ms
-    own = distinct_detections(detections).select(
-        "plate", slot_no("ts_ms", width_ms).alias("slice"), "ts_ms", (F.col("radar_id") == ENTRY_RADAR).alias("is_entry")
-    )
+    is_entry = (F.col("radar_id") == ENTRY_RADAR).alias("is_entry")
+    own = distinct_detections(detections).select("plate", slot_no("ts_ms", width_ms).alias("slice"), "ts_ms", is_entry)
     outlasts_slice = F.col("is_entry") & (slot_no(F.col("ts_ms") + range_ms, width_ms) > F.col("slice"))
-    handed_in = own.where(outlasts_slice).withColumn("slice", F.col("slice") + 1)
+    handed_on = materialise(own.where(outlasts_slice), "handed_on")
+    handed_in = handed_on.withColumn("slice", F.col("slice") + 1)
 
+    cell = cell_id(["plate"], F.col("slice"))
+    handing_on = handed_on.select(cell.alias("handing_on")).distinct()
     clamps = _map_groups(
-        own.unionByName(handed_in),
+        own.unionByName(handed_in).join(handing_on, cell == F.col("handing_on"), "left_semi"),
         _CELL,
         "ts_ms",
         partial(_handover_clamps, range_ms=range_ms),

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadspan.functions.clock import slot_no
+from roadspan.operators.band_join import cell_id
+from roadspan.sources.scratch import materialise
 
 _GAPS_PER_SLICE = 10_000
 
@@ -40,7 +42,7 @@ def find_bursts(rows: DataFrame, keys: Sequence[str], time: str, gap_ms: int) ->
     steps = rows.groupBy(*keys, slot_no(time, gap_ms)).agg(
         F.min(time).alias("first_ms"), F.max(time).alias("last_ms"), F.count("*").alias("count")
     )
-    sliced = steps.withColumn("_slice", slot_no("first_ms", width_ms))
-    runs = merge_spans(sliced, [*keys, "_slice"], gap_ms, count).drop("_slice")
+    cells = steps.withColumn("_cell", cell_id(keys, slot_no("first_ms", width_ms)))
+    runs = materialise(merge_spans(cells, ["_cell", *keys], gap_ms, count).drop("_cell"), "runs")
     at_border = slot_no(F.col("first_ms") - gap_ms, width_ms) != slot_no(F.col("last_ms") + gap_ms, width_ms)
     return runs.where(~at_border).unionByName(merge_spans(runs.where(at_border), keys, gap_ms, count))

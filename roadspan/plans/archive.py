@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspan.functions.clock import WEEK_MS, epoch_ms, instant, utc_day
-from roadspan.functions.speed import speed_kmh
-from roadspan.operators.neighbours import with_neighbours
-from roadspan.operators.pairing import DETECTION_KEY, TRIP_KEY, entries, exits, pair, usable
-from roadspan.settings import RADARS, RULES_IN_FORCE, Rules
+from roadspan.operators.pairing import DETECTION_KEY, TRIP_KEY, distinct_violations, entries, exits, pair, usable
+from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, RADARS, RULES_IN_FORCE, Rules
 from roadspan.sources.scratch import work_folder, write_new
 from roadspan.sources.store import PartitionedTable
 from roadspan.sources.tables import SCHEMAS, read_detections, read_table
@@ -74,20 +72,18 @@ class MergedArchive:
     def _one_row_each(rows: DataFrame) -> DataFrame:
         in_archive, in_topic = F.bool_or(F.col("origin") != "topic"), F.bool_or(F.col("origin") != "archive")
         origin = F.when(in_archive & in_topic, "both").when(in_topic, "topic").otherwise("archive")
-        return rows.groupBy(*DETECTION_KEY, "day").agg(F.min("received_at").alias("received_at"), origin.alias("origin"))
+        first_arrival = F.min("received_at").alias("received_at")
+        return rows.groupBy(*DETECTION_KEY, "day").agg(first_arrival, origin.alias("origin"))
 
 
 def erase_old_plates(detections: DataFrame, rules: Rules = RULES_IN_FORCE, keep_ms: int = WEEK_MS) -> DataFrame:
-    """Every row, with the plate erased if the row is old and not evidence of a violation.
-
-    A detection is evidence exactly if the trip with its nearest partner, its fastest, is a violation.
-    """
-    nearest = with_neighbours(detections, rules.speeding_only().max_travel_ms)
-    evidence = nearest.where(speed_kmh(F.col("partner_gap_ms"), rules.distance_km) > rules.limit_kmh)
+    """Every row, with the plate erased if the row is old and not the entry or exit of a violation."""
+    ends = F.create_map(F.lit(ENTRY_RADAR), "ts_ms_a", F.lit(EXIT_RADAR), "ts_ms_b")
+    evidence = distinct_violations(detections, rules).select("plate", F.explode(ends).alias("radar_id", "ts_ms"))
     age_us = detections.agg(F.unix_micros(F.max("received_at"))).scalar() - F.unix_micros("received_at")
     action = F.when(age_us <= keep_ms * 1_000, "recent").when(F.col("needed"), "evidence").otherwise("erased")
     return (
-        detections.join(evidence.select(*DETECTION_KEY, F.lit(True).alias("needed")), DETECTION_KEY[::-1], "left")
+        detections.join(evidence.distinct().withColumn("needed", F.lit(True)), ["ts_ms", "radar_id", "plate"], "left")
         .select(*detections.columns, action.alias("action"))
         .withColumn("plate", F.when(F.col("action") != "erased", F.col("plate")))
     )
@@ -112,8 +108,9 @@ class ViolationHistory:
         self._detections.replace(new)
 
         days_in_reach = F.sequence(utc_day(time - rules.max_travel_ms), utc_day(time + rules.max_travel_ms))
+        days = self._detections.partitions_of(new.select(F.explode(days_in_reach).alias("day")))
         known = (
-            self._detections.read_partitions_of(new.select(F.explode(days_in_reach).alias("day")))
+            self._detections.read_partitions(detections.sparkSession, days)
             .where(F.col("load_no") <= load_no)
             .groupBy(*DETECTION_KEY)
             .agg(F.min("load_no").alias("load_no"))
@@ -142,32 +139,39 @@ class ViolationHistory:
         return PartitionedTable(f"{self.path}/{name}", f"{columns}, day date, load_no int", ("day", "load_no"))
 
 
-def archive_by_radar_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_by_radar_and_day(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the detections by radar and day, so that later jobs read less, and summarise the result."""
-    table = store_by_radar_and_day(read_detections(spark, data_dir), work_folder(spark, "by_radar_and_day"))
+    table = store_by_radar_and_day(read_detections(spark, data_dir), folder or work_folder(spark, "by_radar_and_day"))
     return summarise_days(table.read(spark))
 
 
-def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the raw radar topic into a stored copy of the archive, which overlaps it."""
-    archive = MergedArchive(work_folder(spark, "merged_archive"))
+    archive = MergedArchive(folder or work_folder(spark, "merged_archive"))
     archive.add_detections(read_detections(spark, data_dir))
     archive.add_messages(read_table(spark, data_dir, "radar_messages"))
     return archive.read(spark)
 
 
-def archive_retention(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+def archive_retention(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, folder: str | None = None
+) -> DataFrame:
     """Write a new archive without the plates that are over a week old and prove no violation."""
-    return write_new(erase_old_plates(read_detections(spark, data_dir), rules), work_folder(spark, "retained_archive"))
+    retained = erase_old_plates(read_detections(spark, data_dir), rules)
+    return write_new(retained, folder or work_folder(spark, "retained_archive"))
 
 
 def violations_incremental_refresh(
-    spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, second_load_from: str = "2025-03-24 00:00:00"
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = RULES_IN_FORCE,
+    folder: str | None = None,
+    second_load_from: str = "2025-03-24 00:00:00",
 ) -> DataFrame:
     """Build the violations table in two loads, split by time of arrival, the second only adding to it."""
     detections = read_detections(spark, data_dir)
     in_first_load = F.col("received_at") < F.timestamp_millis(F.lit(epoch_ms(second_load_from)))
-    history = ViolationHistory(work_folder(spark, "violation_history"), rules)
+    history = ViolationHistory(folder or work_folder(spark, "violation_history"), rules)
     history.add_load(detections.where(in_first_load), 1)
     history.add_load(detections.where(~in_first_load), 2)
     return history.read(spark)

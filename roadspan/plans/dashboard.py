@@ -8,7 +8,7 @@ from roadspan.settings import RULES_IN_FORCE, Rules
 from roadspan.sources.csv_files import export_csv, read_csv
 from roadspan.sources.scratch import work_folder
 from roadspan.sources.tables import read_table
-from roadspan.sources.wire import ALL_VEHICLES, TRAFFIC_STATS, VIOLATIONS, decode, decode_topic, decode_trip_topics
+from roadspan.sources.wire import ALL_VEHICLES, TRAFFIC_STATS, TRIP_TOPICS, VIOLATIONS, decode
 
 # The dashboard's column headings.
 LABELS = {
@@ -69,7 +69,7 @@ def status_flags(rules: Rules = RULES_IN_FORCE) -> list[Column]:
 
 def overall_figures(messages: DataFrame) -> DataFrame:
     """The headline figures over everything published, as one row."""
-    return decode_trip_topics(messages).agg(*headline_figures())
+    return decode(messages, *TRIP_TOPICS, fields=["avg_speed_kmh"]).agg(*headline_figures())
 
 
 def _newest_first() -> list[Column]:
@@ -121,11 +121,23 @@ def with_sidebar_labels(windows: DataFrame, rows: int = SIDEBAR_ROWS) -> DataFra
     return windows.withColumns({"start_label": label("window_start"), "end_label": label("window_end")})
 
 
+def panels(messages: DataFrame, rules: Rules = RULES_IN_FORCE) -> dict[str, DataFrame]:
+    """Everything on the dashboard, by its heading."""
+    return {
+        "Session": overall_figures(messages).select("*", *status_flags(rules)),
+        f"Last {BUFFER_MESSAGES} messages": recent_figures(messages),
+        "Traffic windows": labelled(recent_list(messages, TRAFFIC_STATS)),
+        "Recent violations": labelled(recent_list(messages, VIOLATIONS)),
+        "Last vehicles": labelled(recent_list(messages, ALL_VEHICLES)),
+    }
+
+
 def export_violations(messages: DataFrame, folder: str) -> DataFrame:
     """Export every published violation as CSV under the dashboard's headings, and read the files back."""
-    records = labelled(decode_topic(messages, VIOLATIONS).select(*SHOWN_FIELDS[VIOLATIONS]))
+    fields = SHOWN_FIELDS[VIOLATIONS]
+    records = labelled(decode(messages, VIOLATIONS, fields=fields).select(*fields))
     path = export_csv(records, folder, VIOLATIONS)
-    return read_csv(messages.sparkSession, path, records.schema).toDF(*SHOWN_FIELDS[VIOLATIONS])
+    return read_csv(messages.sparkSession, path, records.schema).toDF(*fields)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +170,6 @@ def recent_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_sidebar_labels(recent_list(read_table(spark, data_dir, "result_messages"), TRAFFIC_STATS))
 
 
-def violations_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def violations_csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export all published violations as CSV and return the records as they read back."""
-    return export_violations(read_table(spark, data_dir, "result_messages"), work_folder(spark, "export"))
+    return export_violations(read_table(spark, data_dir, "result_messages"), folder or work_folder(spark, "export"))

@@ -97,10 +97,10 @@ def estimate_frequent(detections: DataFrame, one_in: int = 2000) -> DataFrame:
     )
 
 
-def approx_distinct_plates(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_plates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Estimate the different vehicles by day, by week and overall, from stored daily summaries."""
     summaries = summarise_daily_plates(read_detections(spark, data_dir))
-    return estimate_plates(write_new(summaries, work_folder(spark, "daily_plate_summaries")))
+    return estimate_plates(write_new(summaries, folder or work_folder(spark, "daily_plate_summaries")))
 
 
 def approx_returning_plates(spark: SparkSession, data_dir: str) -> DataFrame:

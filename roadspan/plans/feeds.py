@@ -3,19 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadspan.functions.clock import HOUR_MS, hour_start
 from roadspan.operators.pairing import TRIP_KEY, all_trips, with_verdict
+from roadspan.operators.quantiles import cumulative_histogram, quantile
 from roadspan.settings import RULES_IN_FORCE, Rules
 from roadspan.sources.scratch import work_folder, write_new
 from roadspan.sources.store import PartitionedTable
 from roadspan.sources.tables import read_detections, read_table
-from roadspan.sources.wire import (
-    ALL_VEHICLES,
-    TRAFFIC_STATS,
-    VIOLATIONS,
-    decode_topic,
-    decode_trip_topics,
-    encode_trips,
-)
+from roadspan.sources.wire import ALL_VEHICLES, TRAFFIC_STATS, TRIP_TOPICS, VIOLATIONS, decode, encode_trips
 
 
 def rebuild_trip_feeds(detections: DataFrame, path: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
@@ -28,7 +23,7 @@ def rebuild_trip_feeds(detections: DataFrame, path: str, rules: Rules = RULES_IN
 def compact_window_counts(messages: DataFrame) -> DataFrame:
     """One row for each window of the traffic update log, with the count of its newest message."""
     window = ["window_start", "window_end"]
-    updates = decode_topic(messages, TRAFFIC_STATS).dropna(subset=[*window, "vehicles_at_a"])
+    updates = decode(messages, TRAFFIC_STATS).dropna(subset=[*window, "vehicles_at_a"])
     return updates.groupBy(*window).agg(
         F.max_by("vehicles_at_a", F.struct("broker_ts", "msg_id")).alias("vehicles_at_a"),
         F.max("vehicles_at_a").alias("max_vehicles"),
@@ -41,7 +36,7 @@ def reconcile_trip_feeds(messages: DataFrame) -> DataFrame:
     """The violations that are not in both trip feeds exactly once, with the ``finding`` for each."""
     is_alert = F.col("topic") == VIOLATIONS
     counts = (
-        decode_trip_topics(messages)
+        decode(messages, *TRIP_TOPICS, fields=[*TRIP_KEY, "violation"])
         .dropna(subset=TRIP_KEY)
         .where(is_alert | F.col("violation"))
         .groupBy(*TRIP_KEY)
@@ -59,7 +54,7 @@ def reconcile_trip_feeds(messages: DataFrame) -> DataFrame:
 def audit_published_fines(messages: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """The trip messages whose speed or fine is missing or does not follow from their own two times."""
     published = (
-        decode_trip_topics(messages)
+        decode(messages, *TRIP_TOPICS, fields=[*TRIP_KEY, "avg_speed_kmh", "fine_eur"])
         .where(F.try_subtract("ts_ms_b", "ts_ms_a") > 0)
         .withColumnsRenamed({"avg_speed_kmh": "published_kmh", "fine_eur": "published_eur"})
     )
@@ -72,15 +67,40 @@ def audit_published_fines(messages: DataFrame, rules: Rules = RULES_IN_FORCE) ->
     return compared.where(~F.equal_null("published_kmh", "correct_kmh") | ~F.equal_null("published_eur", "correct_eur"))
 
 
-def trip_messages_backfill(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+def measure_publication_delay(messages: DataFrame) -> DataFrame:
+    """The time from a vehicle's exit to its trip's first message, for each topic and hour of publication."""
+    first_published = (
+        decode(messages, *TRIP_TOPICS, fields=TRIP_KEY)
+        .dropna(subset=TRIP_KEY)
+        .groupBy("topic", *TRIP_KEY)
+        .agg(F.unix_millis(F.min("broker_ts")).alias("published_ms"))
+    )
+    keys = ["topic", "hour_start"]
+    delays = first_published.withColumns(
+        {"hour_start": hour_start("published_ms"), "delay_ms": F.col("published_ms") - F.col("ts_ms_b")}
+    )
+    return (
+        cumulative_histogram(delays, keys, "delay_ms", slice_width=HOUR_MS)
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("trips"),
+            *[quantile("delay_ms", percent).alias(f"p{percent}_ms") for percent in (50, 95)],
+            F.max("delay_ms").alias("max_ms"),
+        )
+    )
+
+
+def trip_messages_backfill(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, folder: str | None = None
+) -> DataFrame:
     """Rebuild both trip feeds from the archive, byte for byte as their consumers expect them."""
-    return rebuild_trip_feeds(read_detections(spark, data_dir), work_folder(spark, "trip_feeds"), rules)
+    return rebuild_trip_feeds(read_detections(spark, data_dir), folder or work_folder(spark, "trip_feeds"), rules)
 
 
-def traffic_stats_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_stats_latest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Compact the traffic update log into a table with one current row for each window."""
     compacted = compact_window_counts(read_table(spark, data_dir, "result_messages"))
-    return write_new(compacted, work_folder(spark, "window_counts"))
+    return write_new(compacted, folder or work_folder(spark, "window_counts"))
 
 
 def violation_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +108,11 @@ def violation_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     return reconcile_trip_feeds(read_table(spark, data_dir, "result_messages"))
 
 
+def publication_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show hour by hour how soon trips were published, to notice when the live job falls behind."""
+    return measure_publication_delay(read_table(spark, data_dir, "result_messages"))
+
+
 def published_fine_audit(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """List the published trips with a wrong speed or fine."""
     return audit_published_fines(read_table(spark, data_dir, "result_messages"), rules)

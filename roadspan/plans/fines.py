@@ -1,4 +1,4 @@
-"""Fines: their totals, those open to challenge, a sample to check, and fines under other rules."""
+"""Fines: their totals, those open to challenge or safe to send, a sample to check, and fines under other rules."""
 
 from dataclasses import replace
 
@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadspan.functions.clock import DAY_MS, hour_of_day, utc_day
+from roadspan.functions.plates import is_well_formed
 from roadspan.functions.speed import compliance_pct, excess_kmh, fine_eur, speed_kmh
 from roadspan.operators.limits import with_posted_limit
-from roadspan.operators.pairing import TRIP_KEY, distinct_trips, distinct_violations
+from roadspan.operators.pairing import TRIP_KEY, distinct_trips, distinct_violations, plausible
 from roadspan.operators.quantiles import count_where
-from roadspan.settings import RULES_IN_FORCE, Rules
+from roadspan.plans.passages import one_per_passage
+from roadspan.plans.plates import suspect_clones
+from roadspan.plans.trips import pair_nearest
+from roadspan.settings import ENTRY_RADAR, RULES_IN_FORCE, Rules
 from roadspan.sources.scratch import materialise
 from roadspan.sources.tables import read_detections, read_table
 
@@ -81,6 +85,21 @@ def judge_by_posted_limit(trips: DataFrame, limit_changes: DataFrame, rules: Rul
     )
 
 
+def draft_notices(detections: DataFrame, limit_changes: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+    """One fine for each speeding passage, where the feed has one for each pair of messages.
+
+    Every doubt goes to the motorist. Only plates of the regular shape count, a passage lasts from
+    the first trigger at the entry to the last at the exit, and the posted limit applies. Impossible
+    speeds are not fined, and neither is any trip of a plate that seems to be cloned.
+    """
+    passages = one_per_passage(detections.where(is_well_formed(F.col("plate"))))
+    lenient_ms = F.when(F.col("radar_id") == ENTRY_RADAR, F.col("ts_ms")).otherwise(F.col("last_ts_ms"))
+    paired = pair_nearest(passages.withColumn("ts_ms", lenient_ms), rules)
+    trips = materialise(paired.select(*TRIP_KEY, "travel_ms", "avg_speed_kmh"), "passage_trips")
+    fined = judge_by_posted_limit(plausible(trips), limit_changes, rules)
+    return fined.join(suspect_clones(trips), "plate", "left_anti")
+
+
 def draw_sample(violations: DataFrame, per_stratum: int = 5, seed: int = 0) -> DataFrame:
     """A uniform, repeatable sample of distinct violations from every day and amount of fine.
 
@@ -171,6 +190,11 @@ def variable_limit_violations(spark: SparkSession, data_dir: str, rules: Rules =
     return judge_by_posted_limit(trips, read_table(spark, data_dir, "limit_changes"), rules)
 
 
+def fine_notices(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+    """List the fines that are safe to send: one for each passage, with every doubt in the motorist's favour."""
+    return draft_notices(read_detections(spark, data_dir), read_table(spark, data_dir, "limit_changes"), rules)
+
+
 def violation_review_sample(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """Draw five violations from every day and fine step for checking by hand."""
     violations = distinct_violations(read_detections(spark, data_dir), rules)

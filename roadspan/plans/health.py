@@ -1,22 +1,24 @@
-"""The health of the radars and the broker: outages, data quality, lateness and lost messages."""
+"""The health of the radars and the broker: outages, data quality, clocks, lateness and lost messages."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadspan.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, hour_start, slot_no
 from roadspan.functions.plates import is_unread, is_well_formed
+from roadspan.functions.speed import speed_kmh, travel_time_ms
 from roadspan.operators.ordered import with_earlier_max, with_previous
 from roadspan.operators.pairing import DETECTION_KEY, usable, well_clocked
 from roadspan.operators.quantiles import count_where, cumulative_histogram, lower_median
-from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, LIVE, RADARS
+from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, LIVE, RADARS, RULES_IN_FORCE, Rules
 from roadspan.sources.scratch import materialise
 from roadspan.sources.tables import read_detections, read_table
 
 TOLERANCES_S = (10, 60, 300, 900, 1800, 3600)
 
 _OFFSETS_PER_SLICE = 2**18
+_RADAR_HOUR = ["radar", "hour_start"]
 
 
 def find_outages(detections: DataFrame, silence_ms: int = 10 * MINUTE_MS) -> DataFrame:
@@ -45,21 +47,31 @@ def find_outages(detections: DataFrame, silence_ms: int = 10 * MINUTE_MS) -> Dat
     )
 
 
-def rate_hourly_quality(detections: DataFrame, late_ms: int = LIVE.trip_lateness_ms) -> DataFrame:
-    """Count each kind of fault, and take the median delay, for every radar and hour of arrival."""
-    keys = ["radar", "hour_start"]
-    received_ms, plate = F.unix_millis("received_at"), F.col("plate")
-    rows = detections.withColumns(
+def _with_delay(detections: DataFrame) -> DataFrame:
+    received_ms = F.unix_millis("received_at")
+    return detections.withColumns(
         {
             "radar": F.when(F.col("radar_id").isin(*RADARS), F.col("radar_id")).otherwise("other"),
             "hour_start": hour_start(received_ms),
             "delay_ms": received_ms - F.col("ts_ms"),
         }
     )
+
+
+def _median_delays(detections: DataFrame) -> DataFrame:
+    timed = _with_delay(detections).where(F.col("ts_ms").isNotNull())
+    histogram = cumulative_histogram(timed, _RADAR_HOUR, "delay_ms", slice_width=HOUR_MS)
+    return histogram.groupBy(*_RADAR_HOUR).agg(lower_median("delay_ms").alias("median_delay_ms"))
+
+
+def rate_hourly_quality(detections: DataFrame, late_ms: int = LIVE.trip_lateness_ms) -> DataFrame:
+    """Count each kind of fault, and take the median delay, for every radar and hour of arrival."""
+    plate = F.col("plate")
     faults = (
-        rows.groupBy(*keys, *DETECTION_KEY)
+        _with_delay(detections)
+        .groupBy(*_RADAR_HOUR, *DETECTION_KEY)
         .agg(F.count("*").alias("count"), F.count_if(F.col("delay_ms") > late_ms).alias("late"))
-        .groupBy(*keys)
+        .groupBy(*_RADAR_HOUR)
         .agg(
             F.sum("count").alias("detections"),
             count_where(is_unread(plate)).alias("unread"),
@@ -69,12 +81,47 @@ def rate_hourly_quality(detections: DataFrame, late_ms: int = LIVE.trip_lateness
             F.sum("late").alias("late"),
         )
     )
-    delays = (
-        cumulative_histogram(rows.where(F.col("ts_ms").isNotNull()), keys, "delay_ms", slice_width=HOUR_MS)
-        .groupBy(*keys)
-        .agg(lower_median("delay_ms").alias("median_delay_ms"))
+    return faults.join(_median_delays(detections), _RADAR_HOUR, "left")
+
+
+def compare_clocks(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+    """How far radar B's clock was ahead of radar A's in each hour, and what that did to a speed.
+
+    Both report over the same network, so a difference in their median delays is one in their clocks.
+    ``limit_reads_kmh`` is the speed that a vehicle driving exactly at the limit was then timed at.
+    """
+    delays = _median_delays(detections).groupBy("hour_start").pivot("radar", list(RADARS)).max("median_delay_ms")
+    timed_ms = travel_time_ms(F.lit(rules.limit_kmh), rules.distance_km) + F.col("skew_ms")
+    return (
+        delays.toDF("hour_start", "delay_a_ms", "delay_b_ms")
+        .dropna()
+        .withColumn("skew_ms", F.col("delay_a_ms") - F.col("delay_b_ms"))
+        .withColumn("limit_reads_kmh", F.when(timed_ms > 0, speed_kmh(timed_ms, rules.distance_km)))
     )
-    return faults.join(delays, keys, "left")
+
+
+def _count_by_lag(rows: DataFrame, grade: Callable[[Column], Column]) -> DataFrame:
+    """Counts of rows (``radar_id``, ``arrival_us``, ``ts_ms``) by a ``grade`` that rises with their lag.
+
+    The frontier that rows lag behind is a running maximum over the instants of arrival. Where an
+    instant's oldest and newest row get the same grade, all its rows do. Only the other instants are
+    joined back to their rows, so even a huge burst is never sorted in one task.
+    """
+    arrivals = rows.groupBy("arrival_us", "radar_id").agg(
+        F.min("ts_ms").alias("oldest_ms"), F.max("ts_ms").alias("newest_ms"), F.count("*").alias("count")
+    )
+    frontier = F.col("earlier_max")
+    highest, lowest = grade(frontier - F.col("oldest_ms")), grade(frontier - F.col("newest_ms"))
+    kept_if_mixed = [F.when(highest != lowest, F.col(name)).alias(name) for name in ("arrival_us", "earlier_max")]
+    graded = materialise(
+        with_earlier_max(arrivals, ["radar_id"], "arrival_us", MINUTE_MS * 1_000, "newest_ms")
+        .groupBy("radar_id", lowest.alias("grade"), *kept_if_mixed)
+        .agg(F.sum("count").alias("count")),
+        "graded_arrivals",
+    )
+    uniform = graded.where(F.col("arrival_us").isNull()).select("radar_id", "grade", "count")
+    mixed = rows.join(graded, ["arrival_us", "radar_id"])
+    return uniform.union(mixed.select("radar_id", grade(frontier - F.col("ts_ms")), F.lit(1)))
 
 
 def loss_by_tolerance(
@@ -82,26 +129,20 @@ def loss_by_tolerance(
 ) -> DataFrame:
     """How many of each radar's detections a watermark with each tolerance would have dropped.
 
-    A row lags by the newest time that its radar had delivered before it, minus its own. That
-    frontier is a running maximum over the instants of arrival, and is joined back to the rows, so
-    that even a huge burst arriving at one instant is not sorted in one task. Rows whose clock runs
-    more than ``max_lead_ms`` ahead are left out.
+    A row lags by the newest time that its radar had delivered before it, minus its own. Rows whose
+    clock runs more than ``max_lead_ms`` ahead are left out.
     """
+
+    def longest_tolerance_missed(lag_ms: Column) -> Column:
+        return F.greatest(F.lit(-1), *[F.when(lag_ms >= seconds * SECOND_MS, seconds) for seconds in tolerances_s])
+
     on_time = usable(detections).where(F.col("ts_ms") <= F.unix_millis("received_at") + max_lead_ms)
     rows = on_time.select("radar_id", F.unix_micros("received_at").alias("arrival_us"), "ts_ms")
-    arrivals = rows.groupBy("arrival_us", "radar_id").agg(F.max("ts_ms").alias("newest_ms"))
-    frontier = with_earlier_max(arrivals, ["radar_id"], "arrival_us", MINUTE_MS * 1_000, "newest_ms")
-    lag_ms = F.col("earlier_max") - F.col("ts_ms")
-    curve = [
-        F.struct(F.lit(seconds).alias("tolerance_s"), F.count_if(lag_ms >= seconds * SECOND_MS).alias("lost"))
-        for seconds in tolerances_s
-    ]
     return (
-        rows.join(frontier, ["arrival_us", "radar_id"])
-        .groupBy("radar_id")
-        .agg(F.count("*").alias("detections"), F.array(*curve).alias("curve"))
-        .select("radar_id", "detections", F.inline("curve"))
-        .select("radar_id", "tolerance_s", "detections", "lost")
+        _count_by_lag(rows, longest_tolerance_missed)
+        .withColumn("tolerance_s", F.explode(F.lit(list(tolerances_s))))
+        .groupBy("radar_id", "tolerance_s")
+        .agg(F.sum("count").alias("detections"), count_where(F.col("grade") >= F.col("tolerance_s")).alias("lost"))
         .withColumn("lost_share", F.col("lost") / F.col("detections"))
     )
 
@@ -135,6 +176,11 @@ def radar_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_hourly_quality(read_detections(spark, data_dir))
 
 
+def radar_clock_skew(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+    """Check hour by hour that the two radars' clocks agree, since every speed rests on their difference."""
+    return compare_clocks(read_detections(spark, data_dir), rules)
+
+
 def lateness_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many detections each choice of late-data tolerance would lose."""
     return loss_by_tolerance(read_detections(spark, data_dir))

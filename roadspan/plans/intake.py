@@ -9,7 +9,7 @@ from roadspan.settings import RADARS
 from roadspan.sources.scratch import work_folder, write_new
 from roadspan.sources.store import cached
 from roadspan.sources.tables import read_table
-from roadspan.sources.wire import RADAR_EVENTS, decode_detections, with_fields
+from roadspan.sources.wire import LAYOUTS, RADAR_EVENTS, decode_detections, with_fields
 
 
 def with_rejection_reason(messages: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def with_rejection_reason(messages: DataFrame) -> DataFrame:
         .when(~clock_is_plausible("ts_ms", "broker_ts"), "bad_clock")
     )
     sized = messages.withColumn("value_bytes", F.zeroifnull(F.octet_length("msg_value")))
-    return with_fields(sized, RADAR_EVENTS).withColumn("reason", reason)
+    return with_fields(sized, LAYOUTS[RADAR_EVENTS]).withColumn("reason", reason)
 
 
 def sort_out(messages: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
@@ -47,8 +47,8 @@ def parse_radar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("msg_id", *DETECTION_KEY, "event_time")
 
 
-def radar_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def radar_message_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Set aside, with a reason, every radar message that the live job would lose or misplace."""
-    folder = work_folder(spark, "intake")
+    folder = folder or work_folder(spark, "intake")
     messages = read_table(spark, data_dir, "radar_messages")
     return sort_out(messages, f"{folder}/accepted", f"{folder}/quarantine").drop("msg_value")

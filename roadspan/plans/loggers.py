@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadspan.functions.clock import SECOND_MS, slot_no, utc_day
 from roadspan.functions.speed import travel_time_ms
-from roadspan.operators.band_join import Band, band_join
+from roadspan.operators.band_join import Band, band_join, cell_id
 from roadspan.operators.pairing import entries, exits, pair, usable
 from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, MAX_PLAUSIBLE_KMH, RULES_IN_FORCE, Rules
 from roadspan.sources.tables import read_detections, read_table
@@ -25,11 +25,6 @@ def credible_logs(speed_logs: DataFrame) -> DataFrame:
     return credible.withColumnRenamed("ts_ms_a", "logged_ms").select(*_LOG_KEY).distinct()
 
 
-def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credible passages of the table ``speed_logs``."""
-    return credible_logs(read_table(spark, data_dir, "speed_logs"))
-
-
 def logged_trips(logs: DataFrame, detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """Each log with every distinct trip of its plate that began at about the logged time.
 
@@ -77,15 +72,17 @@ def rate_captures(expected: DataFrame, detections: DataFrame, tolerance_ms: int
     """
     width_ms = 2 * tolerance_ms
     earliest, latest = F.col("ts_ms") - tolerance_ms, F.col("ts_ms") + tolerance_ms
-    slot_key = ["plate", "radar_id", "slot"]
+    source = ["plate", "radar_id"]
+    reached = F.array(*[cell_id(source, slot_no(end, width_ms)) for end in (earliest, latest)])
+    probes = expected.withColumn("cell", F.explode(reached))
     seen = (
         usable(detections)
-        .withColumn("slot", slot_no("ts_ms", width_ms))
-        .groupBy(*slot_key)
+        .withColumn("cell", cell_id(source, slot_no("ts_ms", width_ms)))
+        .join(probes.select("cell").distinct(), "cell", "left_semi")
+        .groupBy("cell", *source)
         .agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
     )
-    probes = expected.withColumn("slot", F.explode(F.array(slot_no(earliest, width_ms), slot_no(latest, width_ms))))
-    hits = probes.join(seen, slot_key).where((F.col("last_ms") >= earliest) & (F.col("first_ms") <= latest))
+    hits = probes.join(seen, ["cell", *source]).where((F.col("last_ms") >= earliest) & (F.col("first_ms") <= latest))
     captured = hits.select(*expected.columns).distinct().withColumn("hit", F.lit(True))
     return (
         expected.withColumn("hit", F.lit(False))
@@ -98,14 +95,17 @@ def rate_captures(expected: DataFrame, detections: DataFrame, tolerance_ms: int
 
 def speed_accuracy_audit(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """Compare the radars' speed with the logged one, passage by passage, and expose wrong verdicts."""
-    return audit_speeds(read_logs(spark, data_dir), read_detections(spark, data_dir), rules)
+    logs = credible_logs(read_table(spark, data_dir, "speed_logs"))
+    return audit_speeds(logs, read_detections(spark, data_dir), rules)
 
 
 def radar_capture_rate(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """Measure how often each radar saw a vehicle that is known to have passed it."""
-    return rate_captures(expected_detections(read_logs(spark, data_dir), rules), read_detections(spark, data_dir))
+    logs = credible_logs(read_table(spark, data_dir, "speed_logs"))
+    return rate_captures(expected_detections(logs, rules), read_detections(spark, data_dir))
 
 
 def logged_passage_messages(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """Write logged passages as radar messages: input with known speeds for accepting a new deployment."""
-    return encode_detections(expected_detections(read_logs(spark, data_dir), rules))
+    logs = credible_logs(read_table(spark, data_dir, "speed_logs"))
+    return encode_detections(expected_detections(logs, rules))

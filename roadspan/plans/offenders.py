@@ -27,7 +27,8 @@ def flag_repeaters(violations: DataFrame, min_tally: int = 3, period_ms: int = W
         F.struct((time + period_ms).alias("ts_ms"), F.lit(0).alias("rise"), F.lit(1).alias("fall")),
     )
     changes = (
-        violations.select("plate", F.inline(rise_and_fall))
+        materialise(violations.select("plate", time), "offences")
+        .select("plate", F.inline(rise_and_fall))
         .groupBy("plate", "ts_ms")
         .agg(F.max("rise").alias("rise"), (F.max("rise") - F.max("fall")).alias("change"))
     )
@@ -103,10 +104,16 @@ def joint_runs(violations: DataFrame, tolerance_ms: int = SIDE_BY_SIDE_MS) -> Da
 
 
 def find_racing_pairs(violations: DataFrame, min_days: int = 2) -> DataFrame:
-    """The pairs of read plates with joint runs on several days."""
-    identified = violations.where(F.col("plate") != UNREAD_PLATE).select(*TRIP_KEY, "avg_speed_kmh")
+    """The pairs of read plates with joint runs on several days.
+
+    Plates whose violations span too few days are left out first, so a one-off crowd forms no runs at all.
+    """
+    read = violations.where(F.col("plate") != UNREAD_PLATE).select(*TRIP_KEY, "avg_speed_kmh")
+    identified = materialise(read, "violations")
+    days_spanned = F.datediff(utc_day(F.max("ts_ms_a")), utc_day(F.min("ts_ms_a") - SIDE_BY_SIDE_MS)) + 1
+    returning = identified.groupBy("plate").agg(days_spanned.alias("days")).where(F.col("days") >= min_days)
     pairs = (
-        joint_runs(materialise(identified, "violations"))
+        joint_runs(identified.join(returning, "plate", "left_semi"))
         .groupBy("plate_1", "plate_2")
         .agg(
             F.count("*").alias("joint_runs"),

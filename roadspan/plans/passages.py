@@ -7,7 +7,7 @@ from roadspan.functions.clock import SECOND_MS
 from roadspan.operators.neighbours import unpaired, with_neighbours
 from roadspan.operators.pairing import entries, exits, pair, usable, with_verdict
 from roadspan.operators.runs import find_bursts
-from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, RULES_IN_FORCE, Rules
+from roadspan.settings import EXIT_RADAR, RULES_IN_FORCE, Rules
 from roadspan.sources.tables import read_detections
 
 DOUBLE_TRIGGER_MS = 2 * SECOND_MS
@@ -45,7 +45,7 @@ def last_passages(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataF
 
 def overtaken_entries(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """The entries that their plate's next entry follows within the pairing range, with no exit between."""
-    overtaken = with_neighbours(detections, rules.max_travel_ms).where(F.col("next_radar_id") == ENTRY_RADAR)
+    overtaken = with_neighbours(detections, rules.max_travel_ms).where("next_is_entry")
     return overtaken.select("plate", "ts_ms", "next_ts_ms")
 
 

@@ -1,15 +1,16 @@
 """The distribution of speeds and travel times, and the jams that show in it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspan.functions.clock import HOUR_MS, MINUTE_MS, hour_of_day, iso_weekday, slot_start_ms
 from roadspan.operators.clipping import clip_outliers
+from roadspan.operators.limits import with_posted_limit
 from roadspan.operators.pairing import distinct_trips, plausible
 from roadspan.operators.quantiles import count_where, cumulative_histogram, lower_median, quantile
 from roadspan.operators.runs import merge_spans
 from roadspan.settings import RULES_IN_FORCE, Rules
-from roadspan.sources.tables import read_detections
+from roadspan.sources.tables import read_detections, read_table
 
 SPEED_BANDS_KMH = range(30, 201, 5)
 
@@ -28,12 +29,10 @@ def band_speeds(trips: DataFrame, bands: range = SPEED_BANDS_KMH) -> DataFrame:
     )
 
 
-def percentiles_by_hour_of_week(trips: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
-    """Exact speed percentiles and the share of violations for each weekday and hour of entry."""
-    keys = {"weekday": iso_weekday("ts_ms_a"), "hour_of_day": hour_of_day("ts_ms_a")}
-    violations = count_where(F.col("avg_speed_kmh") > rules.limit_kmh)
+def _speed_profile(trips: DataFrame, keys: list[str], limit_kmh: Column | float) -> DataFrame:
+    violations = count_where(F.col("avg_speed_kmh") > limit_kmh)
     return (
-        cumulative_histogram(trips.withColumns(keys), list(keys), "avg_speed_kmh")
+        cumulative_histogram(trips, keys, "avg_speed_kmh")
         .groupBy(*keys)
         .agg(
             F.sum("count").alias("trips"),
@@ -43,6 +42,18 @@ def percentiles_by_hour_of_week(trips: DataFrame, rules: Rules = RULES_IN_FORCE)
     )
 
 
+def percentiles_by_hour_of_week(trips: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+    """Exact speed percentiles and the share of violations for each weekday and hour of entry."""
+    keys = {"weekday": iso_weekday("ts_ms_a"), "hour_of_day": hour_of_day("ts_ms_a")}
+    return _speed_profile(trips.withColumns(keys), list(keys), rules.limit_kmh)
+
+
+def percentiles_by_posted_limit(trips: DataFrame, limit_changes: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+    """Exact speed percentiles and the share of trips above the limit, for each limit that was posted."""
+    posted = with_posted_limit(trips, "ts_ms_a", limit_changes, rules.limit_kmh)
+    return _speed_profile(posted, ["limit_kmh"], F.col("limit_kmh"))
+
+
 def median_travel_series(trips: DataFrame, time: str, width_ms: int) -> DataFrame:
     """The number of ``trips`` and their lower median travel time, ``median_ms``, in each slot that has any."""
     slotted = trips.withColumn("slot_ms", slot_start_ms(time, width_ms))
@@ -89,6 +100,12 @@ def weekly_speed_percentiles(spark: SparkSession, data_dir: str, rules: Rules =
     return percentiles_by_hour_of_week(plausible(distinct_trips(read_detections(spark, data_dir), rules)), rules)
 
 
+def posted_limit_compliance(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+    """Show how fast traffic goes under each posted limit, to judge whether lowering it works."""
+    trips = plausible(distinct_trips(read_detections(spark, data_dir), rules))
+    return percentiles_by_posted_limit(trips, read_table(spark, data_dir, "limit_changes"), rules)
+
+
 def congestion_episodes(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """Find the periods in which the typical vehicle needed over three minutes."""
     return find_jams(distinct_trips(read_detections(spark, data_dir), rules))

@@ -6,7 +6,8 @@ SELECT
     captured / expected AS capture_rate
 FROM (
     SELECT *, EXISTS (
-        SELECT 1 FROM detections d WHERE d.plate = e.plate AND d.radar_id = e.radar_id AND abs(d.ts_ms - e.ts_ms) <= 10000
+        SELECT 1 FROM detections d
+        WHERE d.plate = e.plate AND d.radar_id = e.radar_id AND abs(d.ts_ms - e.ts_ms) <= 10000
     ) AS hit
     FROM expected_detections e
 )

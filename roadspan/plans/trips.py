@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspan.functions.plates import normalised
+from roadspan.functions.plates import is_restorable, normalised
 from roadspan.operators.neighbours import with_neighbours
 from roadspan.operators.pairing import TRIP_KEY, all_trips, entries, exits, pair, with_verdict
 from roadspan.operators.queueing import first_in_first_out
-from roadspan.settings import EXIT_RADAR, RADARS, RULES_IN_FORCE, Rules
+from roadspan.settings import RADARS, RULES_IN_FORCE, Rules
 from roadspan.sources.scratch import work_folder
 from roadspan.sources.tables import read_detections
 from roadspan.sources.wire import ALL_VEHICLES, LAYOUTS, VIOLATIONS
@@ -15,14 +15,14 @@ from roadspan.sources.wire import ALL_VEHICLES, LAYOUTS, VIOLATIONS
 
 def pair_nearest(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """The trips whose plate was not seen at either radar between entry and exit."""
-    adjacent = with_neighbours(detections, rules.max_travel_ms).where(F.col("next_radar_id") == EXIT_RADAR)
+    adjacent = with_neighbours(detections, rules.max_travel_ms).where(~F.col("next_is_entry"))
     pairs = adjacent.select("plate", F.col("ts_ms").alias("ts_ms_a"), F.col("next_ts_ms").alias("ts_ms_b"))
     return with_verdict(pairs, rules)
 
 
 def without_valid_plate(detections: DataFrame) -> DataFrame:
     """The detections whose plate cannot be brought into the regular shape."""
-    return detections.where(normalised(F.col("plate")).isNull())
+    return detections.where(~is_restorable(F.col("plate")))
 
 
 def pair_cleaned(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
@@ -30,15 +30,16 @@ def pair_cleaned(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFr
 
     A trip is ``recovered`` unless two of its original rows would have paired as they were.
     """
-    cleaned = detections.select(
-        normalised(F.col("plate")).alias("plate"),
+    restored = {"plate": normalised(F.col("plate"))}
+    readings = detections.where(is_restorable(F.col("plate"))).select(
+        "plate",
         F.upper(F.trim("radar_id")).alias("radar_id"),
         "ts_ms",
         F.when(F.col("radar_id").isin(*RADARS), F.col("plate")).alias("as_read"),
     )
-    readings = pair(entries(cleaned, "as_read").distinct(), exits(cleaned, "as_read").distinct(), rules)
+    sides = [side(readings, "as_read").withColumns(restored).distinct() for side in (entries, exits)]
     recovered = F.count_if(F.col("as_read_a") == F.col("as_read_b")) == 0
-    return with_verdict(readings.groupBy(*TRIP_KEY).agg(recovered.alias("recovered")), rules)
+    return with_verdict(pair(*sides, rules).groupBy(*TRIP_KEY).agg(recovered.alias("recovered")), rules)
 
 
 def trips(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
@@ -64,8 +65,10 @@ def first_in_first_out_trips(spark: SparkSession, data_dir: str, rules: Rules =
     return with_verdict(pairs, rules).select(*TRIP_KEY, "avg_speed_kmh")
 
 
-def cleaned_plate_trips(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+def cleaned_plate_trips(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, folder: str | None = None
+) -> DataFrame:
     """Pair on normalised plates, set the rows without a valid one aside, and mark the trips gained."""
     detections = read_detections(spark, data_dir)
-    without_valid_plate(detections).write.parquet(work_folder(spark, "invalid_plates"))
+    without_valid_plate(detections).write.parquet(folder or work_folder(spark, "invalid_plates"))
     return pair_cleaned(detections, rules).select(*TRIP_KEY, "avg_speed_kmh", "recovered")

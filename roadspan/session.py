@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # A job serves no web page unless it is asked to.
+    "spark.ui.enabled": "false",
     # Split an overfull join partition even where a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics by which readers can skip row groups.

@@ -55,10 +55,11 @@ class StreamSettings:
     """How long streaming jobs wait for late detections, how often they publish and where state lives.
 
     With ``drain`` a job works through the messages that are there and stops, instead of running at
-    its cadence. ``state_partitions`` (by default the session's shuffle partitions) and
-    ``state_on_disk`` (RocksDB rather than the heap) are fixed by a checkpoint's first run.
-    Each of the ``hot_plates`` is spread over ``hot_plate_salts`` keys of the pairing state; the
-    job ``approx_frequent_plates`` tells which plates need that.
+    its cadence. Each of the ``hot_plates`` is spread over ``hot_plate_salts`` keys of the pairing
+    state; the job ``approx_frequent_plates`` tells which plates need that.
+
+    A checkpoint's first run fixes those two, ``window_ms``, ``state_partitions`` (by default the
+    session's shuffle partitions) and ``state_on_disk`` (RocksDB rather than the heap).
     """
 
     trip_lateness_ms: int = 15 * MINUTE_MS

@@ -1,10 +1,13 @@
 """Work folders and intermediate tables in the shared folder named by ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -19,7 +22,9 @@ def _shared_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder that no run has used, on storage that outlives any executor."""
-    return f"{_shared_root(spark)}/roadspan/{label}-{uuid.uuid4().hex}"
+    path = f"{_shared_root(spark)}/roadspan/{label}-{uuid.uuid4().hex}"
+    _log.info("keeping %s in %s", label, path)
+    return path
 
 
 def write_new(rows: DataFrame, path: str) -> DataFrame:

@@ -41,12 +41,15 @@ class PartitionedTable:
             return spark.read.schema(self.schema).parquet(self.path)
         return self._no_rows(spark)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the top-level partitions that the given rows name; no other file is opened."""
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The top-level partitions in which the rows fall: days or buckets, and so a short list."""
+        return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
+
+    def read_partitions(self, spark: SparkSession, values: list) -> DataFrame:
+        """The stored rows of these top-level partitions; no other file is opened."""
         column = F.col(self.partition_by[0])
-        values = [value for (value,) in rows.select(column).distinct().collect()]
         named = column.isin([value for value in values if value is not None])
-        return self.read(rows.sparkSession).where(named | column.isNull() if None in values else named)
+        return self.read(spark).where(named | column.isNull() if None in values else named)
 
     def replace(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the partitions in which the rows fall, and leave all others as they are.
@@ -82,9 +85,12 @@ class PartitionedTable:
         if not any(name.startswith(f"{self.partition_by[0]}=") for name in Location(spark, self.path).names()):
             self.replace(updated(self._no_rows(spark)))
             return
-        entry = OwnFolder(spark, self._journal)
         with cached(changes):
-            updated(self.read_partitions_of(changes)).write.parquet(f"{entry.path}/rows")
+            changed = self.partitions_of(changes)
+            if not changed:
+                return
+            entry = OwnFolder(spark, self._journal)
+            updated(self.read_partitions(spark, changed)).write.parquet(f"{entry.path}/rows")
         Location(spark, f"{entry.path}/{_READY}").touch()
         self._apply(spark, entry.path)
         entry.remove(first=_READY)

@@ -1,7 +1,7 @@
-"""Message topics on a Kafka broker or in a folder. Jobs use either through the same three methods.
+"""Message topics on a Kafka broker or in a folder. Jobs use either through the same four methods.
 
-Subscribers get the columns of ``MESSAGE_SCHEMA``. Publishers give ``topic``, ``msg_key`` and
-``msg_value``, so that one write can serve several topics.
+Readers and subscribers get the columns of ``MESSAGE_SCHEMA``. Publishers give ``topic``, ``msg_key``
+and ``msg_value``, so that one write can serve several topics.
 """
 
 from collections.abc import Mapping, Sequence
@@ -56,6 +56,10 @@ class KafkaTopics:
         """The options of a write."""
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
+    def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """The messages that the topics hold now."""
+        return from_kafka_records(spark.read.format("kafka").options(**self.reader_options(topics, "earliest")).load())
+
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The topics as a stream, from their earliest message."""
         return self._stream(spark, topics, "earliest")
@@ -83,6 +87,11 @@ class FolderTopics:
 
     path: str
 
+    def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """The messages that the topics hold now."""
+        messages = spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        return messages.where(F.col("topic").isin(*topics))
+
     def subscribe(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         """The topics (by default, all) as a stream from their earliest message. Lost files are skipped."""
         parent, separator, name = self.path.rstrip("/").rpartition("/")
@@ -97,8 +106,8 @@ class FolderTopics:
         noted = Location(spark, f"{start.path}/_NOTED")
         if not noted.exists():
             if Location(spark, self.path).exists():
-                backlog = spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
-                start.append(backlog.groupBy("topic", "msg_partition").agg(F.max("msg_offset").alias("newest_offset")), 0)
+                newest = F.max("msg_offset").alias("newest_offset")
+                start.append(self.read(spark, topics).groupBy("topic", "msg_partition").agg(newest), 0)
             noted.touch()
         messages = self.subscribe(spark, topics)
         is_new = F.col("newest_offset").isNull() | (F.col("msg_offset") > F.col("newest_offset"))
@@ -119,8 +128,8 @@ class FolderTopics:
         identified = stamped.withColumn("msg_id", F.xxhash64("topic", "msg_partition", "msg_offset"))
         self._log.append(identified.withColumn("feed", F.col("topic")), batch_id)
 
-    def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        """The messages published to these topics so far, with their ``batch_id``."""
+    def published(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """The messages that ``publish`` has stored for these topics, with their ``batch_id``."""
         return self._log.read(spark).where(F.col("feed").isin(*topics)).drop("feed")
 
     @property

@@ -3,12 +3,13 @@
 Everything here works alike on tables and on streams.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadspan.functions.clock import instant, utc_text
+from roadspan.functions.plates import PLATE_LENGTH
 
 RADAR_EVENTS = "radar_events"
 ALL_VEHICLES = "all_vehicles"
@@ -34,56 +35,76 @@ LAYOUTS = {
     VIOLATIONS: {name: kind for name, kind in _TRIP_LAYOUT.items() if name != "violation"},
     TRAFFIC_STATS: {"window_start": "string", "window_end": "string", "vehicles_at_a": "bigint"},
 }
+_FIELD_TYPES = {name: kind for layout in LAYOUTS.values() for name, kind in layout.items()}
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A detection exactly as the radars write it. All but the plate is of fixed length.
+_USUAL_DETECTION = r'\A\{"plate": "[-0-9A-Z]{0,9}", "radar_id": "[AB]", "ts_ms": [1-9][0-9]{12}\}\z'
 
-def _layout_of(topics: Sequence[str]) -> dict[str, str]:
-    return {name: kind for topic in topics for name, kind in LAYOUTS[topic].items()}
 
+def schema_of(fields: Iterable[str]) -> str:
+    """These message fields as a schema in DDL notation."""
+    return ", ".join(f"{name} {_FIELD_TYPES[name]}" for name in fields)
 
-def schema_of(*topics: str) -> str:
-    """The fields of these topics' messages as a schema in DDL notation."""
-    return ", ".join(f"{name} {kind}" for name, kind in _layout_of(topics).items())
 
+def _parse(fields: Iterable[str]) -> Column:
+    """The ``objects`` in ``msg_value``, and whether they are ``complete`` with nothing after them.
+
+    Spark's parser stops after the first value and ignores the rest. Inside a frame it has to read on.
+    It may also get past a string with a bad escape or a control character, so those get a second look.
+    """
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    has_sound_strings = ~text.rlike(r"[\\\x00-\x1f]") | F.json_object_keys(text).isNotNull()
+    framed = F.concat(F.lit('{"objects":['), F.when(has_sound_strings, text), F.lit('],"complete":true}'))
+    return F.from_json(framed, f"objects array<struct<{schema_of(fields)}>>, complete boolean", _STANDARD_JSON)
+
+
+def _parse_detection() -> Column:
+    """Like ``_parse``, but usual messages, which nearly all are, are cut up in less than half the time."""
+    text = F.col("msg_value").cast("string")
+
+    def from_end(tail: str, length: int) -> Column:
+        return F.substring("msg_value", -len(tail), length).cast("string")
+
+    detection = F.struct(
+        F.substring(F.substring_index(text, '"', 4), len('{"plate": "') + 1, PLATE_LENGTH).alias("plate"),
+        from_end('A", "ts_ms": 1700000000000}', 1).alias("radar_id"),
+        from_end("1700000000000}", 13).cast("bigint").alias("ts_ms"),
+    )
+    cut_up = F.struct(F.array(detection).alias("objects"), F.lit(True).alias("complete"))
+    return F.when(text.rlike(_USUAL_DETECTION), cut_up).otherwise(_parse(LAYOUTS[RADAR_EVENTS]))
 
-def with_fields(messages: DataFrame, *topics: str) -> DataFrame:
-    """Add the fields of these topics' layouts, read from ``msg_value``, and the flag ``is_object``.
+
+def with_fields(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Add these fields, read from ``msg_value``, and the flag ``is_object``.
 
     ``is_object`` says that the value is exactly one JSON object in UTF-8; otherwise all fields are
     null. A field that is absent or of the wrong type is null and leaves the others intact.
     """
-    # Spark's parser stops after the first value and ignores what follows. Inside a frame, one parse
-    # also shows whether the message was complete and had nothing after it.
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    framed = F.concat(F.lit('{"objects":['), text, F.lit('],"complete":true}'))
-    frame = F.from_json(framed, f"objects array<struct<{schema_of(*topics)}>>, complete boolean", _STANDARD_JSON)
-    payload = F.when(F.col("complete") & (F.size("objects") == 1), F.get("objects", 0))
+    names = list(dict.fromkeys(fields))
+    frame = _parse_detection() if names == list(LAYOUTS[RADAR_EVENTS]) else _parse(names)
+    is_object = (F.col("complete") & (F.size("objects") == 1) & F.get("objects", 0).isNotNull()).eqNullSafe(True)
     # Filters are not pushed through a generator, so they cannot multiply the parsing work.
     parsed = messages.select("*", F.inline(F.array(frame)))
-    fields = [payload[name].alias(name) for name in _layout_of(topics)]
-    return parsed.select(*messages.columns, payload.isNotNull().alias("is_object"), *fields)
-
+    columns = F.inline_outer(F.when(is_object, F.col("objects")))
+    return parsed.select(*messages.columns, is_object.alias("is_object"), columns)
 
-def decode(messages: DataFrame, topic: str) -> DataFrame:
-    """The messages that are JSON objects, with the fields of a topic's layout as further columns."""
-    return with_fields(messages, topic).where("is_object").drop("is_object")
 
+def decode(messages: DataFrame, *topics: str, fields: Iterable[str] | None = None) -> DataFrame:
+    """The messages of these topics that are JSON objects, with their fields as further columns.
 
-def decode_topic(messages: DataFrame, topic: str) -> DataFrame:
-    """Pick one topic out of a mixed log and decode it."""
-    return decode(messages.where(F.col("topic") == topic), topic)
-
-
-def decode_trip_topics(messages: DataFrame) -> DataFrame:
-    """Pick both trip topics out of a mixed log and decode them in one pass."""
-    return decode(messages.where(F.col("topic").isin(*TRIP_TOPICS)), ALL_VEHICLES)
+    By default these are all fields of the topics' layouts. Naming fewer saves parsing time.
+    """
+    of_topics = messages.where(F.col("topic").isin(*topics))
+    wanted = fields or [name for topic in topics for name in LAYOUTS[topic]]
+    return with_fields(of_topics, wanted).where("is_object").drop("is_object")
 
 
 def decode_detections(messages: DataFrame) -> DataFrame:
     """The radar messages that name a plate, with ``plate``, ``radar_id``, ``ts_ms`` and ``event_time``."""
-    named = decode(messages, RADAR_EVENTS).where(F.col("plate").isNotNull())
-    return named.withColumn("event_time", instant("ts_ms"))
+    named = with_fields(messages, LAYOUTS[RADAR_EVENTS]).where(F.col("plate").isNotNull())
+    return named.withColumn("event_time", instant("ts_ms")).drop("is_object")
 
 
 def _json_value(topic: str, **computed: Column) -> Column:

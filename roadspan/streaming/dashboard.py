@@ -11,7 +11,7 @@ from roadspan.functions.clock import hour_start, utc_day
 from roadspan.plans.dashboard import headline_figures, status_flags
 from roadspan.settings import LIVE, RULES_IN_FORCE, Rules, StreamSettings
 from roadspan.sources.store import BatchLog, PartitionedTable, cached
-from roadspan.sources.wire import ALL_VEHICLES, LAYOUTS, RESULT_TOPICS, decode, schema_of, with_fields
+from roadspan.sources.wire import LAYOUTS, RESULT_TOPICS, decode, schema_of, with_fields
 from roadspan.streaming.replay import Replay
 from roadspan.streaming.runtime import start_query, supervise
 
@@ -25,15 +25,9 @@ class DashboardTables:
 
     path: str
 
-    def start(self, messages: DataFrame, checkpoint: str, settings: StreamSettings = LIVE) -> StreamingQuery:
-        """Decode a stream of result messages and route each to its table."""
-        parsed = with_fields(messages.where(F.col("topic").isin(*RESULT_TOPICS)), *RESULT_TOPICS)
-        slim = parsed.drop("msg_key").withColumn("msg_value", F.when(~F.col("is_object"), F.col("msg_value")))
-        return start_query(slim, self._route, checkpoint, settings, settings.trip_cadence_ms)
-
     def of_topic(self, topic: str) -> BatchLog:
         """The table of one topic."""
-        return BatchLog(f"{self.path}/{topic}", f"{_ENVELOPE_SCHEMA}, {schema_of(topic)}")
+        return BatchLog(f"{self.path}/{topic}", f"{_ENVELOPE_SCHEMA}, {schema_of(LAYOUTS[topic])}")
 
     @property
     def undecodable(self) -> BatchLog:
@@ -45,14 +39,25 @@ class DashboardTables:
         tables = [self.of_topic(topic).read(spark) for topic in RESULT_TOPICS]
         return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables)
 
-    def _route(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+    def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Decode result messages, once, and append each to its table."""
+        fields = [name for topic in RESULT_TOPICS for name in LAYOUTS[topic]]
+        results = messages.where(F.col("topic").isin(*RESULT_TOPICS))
+        parsed = with_fields(results.select(*_ENVELOPE, "msg_value"), fields)
+        with cached(parsed.withColumn("msg_value", F.when(~F.col("is_object"), F.col("msg_value")))) as batch:
             for topic in RESULT_TOPICS:
                 rows = batch.where(F.col("is_object") & (F.col("topic") == topic))
                 self.of_topic(topic).append(rows.select(*_ENVELOPE, *LAYOUTS[topic]), batch_id)
             self.undecodable.append(batch.where(~F.col("is_object")).select(*_ENVELOPE, "msg_value"), batch_id)
 
 
+def start_dashboard_tables(
+    messages: DataFrame, path: str, checkpoint: str, settings: StreamSettings = LIVE
+) -> StreamingQuery:
+    """Fill the ``DashboardTables`` at a path from a stream of result messages."""
+    return start_query(messages, DashboardTables(path).apply_batch, checkpoint, settings, settings.trip_cadence_ms)
+
+
 def status_table(path: str) -> PartitionedTable:
     """The table with the counters and warning colours of each hour of arrival."""
     counters = "hour_start timestamp, total bigint, violations bigint, feed_status string"
@@ -69,7 +74,7 @@ def start_status_table(
         status_table(path).upsert(changed_hours, ["hour_start"])
 
     hours = (
-        decode(messages.where(F.col("topic").isin(*RESULT_TOPICS)), ALL_VEHICLES)
+        decode(messages, *RESULT_TOPICS, fields=["avg_speed_kmh"])
         .groupBy(hour_start(F.unix_millis("broker_ts")).alias("hour_start"))
         .agg(*headline_figures())
         .select("hour_start", "total", "violations", *status_flags(rules))
@@ -78,16 +83,17 @@ def start_status_table(
     return start_query(hours, upsert, checkpoint, settings, settings.trip_cadence_ms, "update")
 
 
-def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read the three result topics from the beginning into typed tables, and return all their rows."""
-    replay = Replay(spark, data_dir, "result_messages", "dashboard_tables")
-    tables = DashboardTables(replay.output)
-    supervise([tables.start(replay.messages, replay.checkpoint, replay.settings)])
-    return tables.read_all(spark).drop("broker_ts", "batch_id")
+    replay = Replay(spark, data_dir, "result_messages", "dashboard_tables", folder)
+    supervise([start_dashboard_tables(replay.messages, replay.output, replay.checkpoint, replay.settings)])
+    return DashboardTables(replay.output).read_all(spark).drop("broker_ts", "batch_id")
 
 
-def stream_dashboard_status(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+def stream_dashboard_status(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, folder: str | None = None
+) -> DataFrame:
     """Keep the dashboard's counters and warning colours current, hour by hour."""
-    replay = Replay(spark, data_dir, "result_messages", "dashboard_status")
+    replay = Replay(spark, data_dir, "result_messages", "dashboard_status", folder)
     supervise([start_status_table(replay.messages, replay.output, replay.checkpoint, replay.settings, rules)])
     return status_table(replay.output).read(spark).drop("day")

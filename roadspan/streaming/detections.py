@@ -53,16 +53,16 @@ def start_activity_spells(
     return start_query(spells, path, checkpoint, settings, settings.stats_cadence_ms)
 
 
-def stream_dedupe_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_detections(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Pass every detection of the radar stream on exactly once, although radars resend."""
-    replay = Replay(spark, data_dir, "radar_messages", "deduplicated")
+    replay = Replay(spark, data_dir, "radar_messages", "deduplicated", folder)
     supervise([start_deduplication(replay.messages, replay.output, replay.checkpoint, replay.settings)])
     return spark.read.schema("plate string, radar_id string, ts_ms bigint").parquet(replay.output)
 
 
-def stream_radar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_radar_activity(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Track each radar's spells of reporting, since a silent radar holds up the pairing."""
-    replay = Replay(spark, data_dir, "radar_messages", "radar_activity")
+    replay = Replay(spark, data_dir, "radar_messages", "radar_activity", folder)
     supervise([start_activity_spells(replay.messages, replay.output, replay.checkpoint, replay.settings)])
     schema = "radar_id string, first_ts_ms bigint, last_ts_ms bigint, messages bigint"
     return spark.read.schema(schema).parquet(replay.output)

@@ -1,7 +1,6 @@
 """The enforcement application: trips, violations and traffic counts together from one radar stream."""
 
 from dataclasses import replace
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadspan.functions.clock import utc_day
 from roadspan.settings import LIVE, RULES_IN_FORCE, Rules, StreamSettings
 from roadspan.sources.topics import FolderTopics, Topics
-from roadspan.sources.wire import RADAR_EVENTS, TRAFFIC_STATS, TRIP_TOPICS, decode_trip_topics
+from roadspan.sources.wire import RADAR_EVENTS, TRAFFIC_STATS, TRIP_TOPICS, decode
 from roadspan.streaming.replay import Replay, StagedReplay
 from roadspan.streaming.runtime import start_all, supervise
 from roadspan.streaming.traffic import last_published_counts, start_traffic_feed
@@ -30,7 +29,7 @@ def start_enforcement(
 def summarise_output(spark: SparkSession, output: FolderTopics) -> DataFrame:
     """For each topic and day, the ``records`` published and their ``total`` of euros or vehicles."""
     trips = (
-        decode_trip_topics(output.read(spark, TRIP_TOPICS))
+        decode(output.published(spark, TRIP_TOPICS), *TRIP_TOPICS, fields=["ts_ms_a", "fine_eur"])
         .groupBy("topic", utc_day("ts_ms_a").alias("day"))
         .agg(F.count("*").alias("records"), F.sum("fine_eur").alias("total"))
     )
@@ -42,9 +41,11 @@ def summarise_output(spark: SparkSession, output: FolderTopics) -> DataFrame:
     return trips.unionByName(windows)
 
 
-def enforcement_app(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+def enforcement_app(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, folder: str | None = None
+) -> DataFrame:
     """Run what the command ``enforce`` runs over the recorded radar topic, and summarise its output."""
-    replay = Replay(spark, data_dir, "radar_messages", "enforcement")
+    replay = Replay(spark, data_dir, "radar_messages", "enforcement", folder)
     output = FolderTopics(replay.output)
     supervise(start_enforcement(replay.messages, output, replay.checkpoint, replay.settings, rules))
     return summarise_output(spark, output)
@@ -55,21 +56,15 @@ def live_broker_run(
 ) -> DataFrame:
     """Rehearse going live, with folders in the broker's place, and summarise what was published.
 
-    The application starts at the newest offsets of a topic that already holds the recording up to
-    ``go_live_at``. The rest arrives while it runs at its real cadence of 5 and 15 seconds. On Kafka
-    itself the same code is started by ``enforce --kafka``.
+    The application subscribes at the newest offsets of a topic that already holds the recording up
+    to ``go_live_at``. It then gets the rest, on its real triggers of 5 and 15 seconds, and is stopped
+    once that is published. On Kafka itself the same code is started by ``enforce --kafka``.
     """
     replay = StagedReplay(spark, data_dir, "radar_messages", "live_rehearsal", [go_live_at])
     output = FolderTopics(replay.output)
     replay.deliver_next()
     messages = replay.source.subscribe_to_new(spark, [RADAR_EVENTS], replay.checkpoint)
-    queries = start_enforcement(messages, output, replay.checkpoint, replace(replay.settings, drain=False), rules)
     replay.deliver_next()
-    delivered = datetime.now(UTC)
-
-    def caught_up() -> bool:
-        latest = [query.lastProgress for query in queries]
-        return all(progress and datetime.fromisoformat(progress.timestamp) > delivered for progress in latest)
-
-    supervise(queries, until=caught_up)
+    queries = start_enforcement(messages, output, replay.checkpoint, replace(replay.settings, drain=False), rules)
+    supervise(queries, is_done=lambda query: query.lastProgress is not None)
     return summarise_output(spark, output)

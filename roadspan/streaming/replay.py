@@ -18,29 +18,40 @@ from roadspan.streaming.runtime import supervise
 # Where the late-data jobs cut the recording by default: in the morning rush, and inside a window.
 DELIVERY_STARTS = ("2025-04-01 08:00:15", "2025-04-03 08:00:15", "2025-04-04 08:00:15")
 
-_MESSAGES_PER_STATE_PARTITION = 250_000
-# Twice what a buffered message occupies, which leaves half of the heap for everything else.
-_HEAP_BYTES_PER_MESSAGE = 1_200
+# Every state partition costs time in every batch, so a small backlog does not get one for each core.
+_MIN_MESSAGES_PER_PARTITION, _MAX_MESSAGES_PER_PARTITION = 25_000, 250_000
+# What a buffered message occupies on the heap, with a margin.
+_HEAP_BYTES_PER_MESSAGE = 750
 _POLLING_CADENCE_MS = 50
 
 
+def _executor_heap_bytes(spark: SparkSession) -> int:
+    """The heap that Spark may fill with data. Of several processes the largest is left out, as a reserve."""
+    processes = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    sizes = sorted(process.totalOnHeapStorageMemory() for process in processes)
+    return sum(sizes[:-1] or sizes)
+
+
 def settings_for_backlog(spark: SparkSession, messages: int) -> StreamSettings:
     """Settings for working off a backlog, all of which may be in state at once.
 
-    State stays on the heap, which is several times faster, only if it would fit into a single process.
+    State stays on the heap, which is several times faster than on disk, only if all of it fits there.
     """
-    partitions = max(spark.sparkContext.defaultParallelism, messages // _MESSAGES_PER_STATE_PARTITION)
-    heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    on_disk = messages * _HEAP_BYTES_PER_MESSAGE > heap_bytes
+    worthwhile = min(spark.sparkContext.defaultParallelism, 1 + messages // _MIN_MESSAGES_PER_PARTITION)
+    partitions = max(worthwhile, messages // _MAX_MESSAGES_PER_PARTITION)
+    on_disk = messages * _HEAP_BYTES_PER_MESSAGE > _executor_heap_bytes(spark)
     return StreamSettings(drain=True, state_partitions=partitions, state_on_disk=on_disk)
 
 
 class Replay:
-    """A recorded topic as the stream ``messages``, with fresh ``output`` and ``checkpoint`` folders."""
+    """A recorded topic as the stream ``messages``, with an ``output`` and a ``checkpoint`` folder.
+
+    Both are new, unless they are put into the ``folder`` of an earlier run, which the job then resumes.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, table: str, label: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, table: str, label: str, folder: str | None = None) -> None:
         self.spark = spark
-        self.folder = work_folder(spark, label)
+        self.folder = folder or work_folder(spark, label)
         self.output = f"{self.folder}/output"
         self.checkpoint = f"{self.folder}/checkpoint"
         self.source = FolderTopics(table_path(data_dir, table))

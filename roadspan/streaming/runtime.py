@@ -1,5 +1,6 @@
 """Starting streaming queries and watching over them."""
 
+import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
@@ -62,6 +63,17 @@ def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def pin_to_checkpoint(spark: SparkSession, checkpoint: str, **values: object) -> None:
+    """Note the settings by which a job's state is keyed, and refuse to resume with other ones.
+
+    Spark itself would carry on, and silently fail to find what it had remembered.
+    """
+    folder, mark = f"{checkpoint}/keyed_by", f"{zlib.crc32(repr(values).encode()):08x}"
+    if Location(spark, folder).names() not in ([], [mark]):
+        raise ValueError(f"the checkpoint {checkpoint} was started with other values of {', '.join(values)}")
+    Location(spark, f"{folder}/{mark}").touch()
+
+
 def start_query(
     rows: DataFrame,
     sink: str | BatchWriter,
@@ -90,14 +102,16 @@ def start_all(*starters: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
     return queries
 
 
-def supervise(queries: Sequence[StreamingQuery], until: Callable[[], bool] = lambda: False) -> None:
-    """Wait until all queries have ended or ``until`` holds, then stop them all.
+def supervise(queries: Sequence[StreamingQuery], is_done: Callable[[StreamingQuery], bool] | None = None) -> None:
+    """Wait until all queries have ended. One that ``is_done`` is stopped between two of its batches.
 
     The failure of any one is raised at once, and stops the others too.
     """
     try:
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]) and not until():
-            continue
+        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+            for query in queries:
+                if is_done and is_done(query) and not query.status["isTriggerActive"]:
+                    query.stop()
     finally:
         for query in queries:
             query.stop()

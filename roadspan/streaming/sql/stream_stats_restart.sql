@@ -3,7 +3,10 @@ WITH entering AS (
     FROM timed_messages
     WHERE radar_id = 'A'
 )
-SELECT make_timestamp_ms(start_ms) AS window_start, count(*) AS vehicles_at_a, count(*) FILTER (first_run) AS before_stop
+SELECT
+    make_timestamp_ms(start_ms) AS window_start,
+    count(*) AS vehicles_at_a,
+    count(*) FILTER (first_run) AS before_stop
 FROM entering
 WHERE first_run OR (start_ms + 30000 <= (SELECT max(ts_ms) FROM entering WHERE first_run) - 60000) IS NOT TRUE
 GROUP BY 1

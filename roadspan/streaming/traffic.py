@@ -21,11 +21,12 @@ from roadspan.sources.topics import FolderTopics, Topics
 from roadspan.sources.wire import TRAFFIC_STATS, decode, encode_window_counts
 from roadspan.streaming.detections import timed_detections
 from roadspan.streaming.replay import DELIVERY_STARTS, Replay, StagedReplay
-from roadspan.streaming.runtime import start_query, supervise
+from roadspan.streaming.runtime import pin_to_checkpoint, start_query, supervise
 
 
-def count_entries(messages: DataFrame, settings: StreamSettings) -> DataFrame:
-    """The running number of entries in each window of a stream of radar messages."""
+def count_entries(messages: DataFrame, checkpoint: str, settings: StreamSettings) -> DataFrame:
+    """The running number of entries in each window of the radar stream, for a query with this checkpoint."""
+    pin_to_checkpoint(messages.sparkSession, checkpoint, window_ms=settings.window_ms)
     entering = usable(timed_detections(messages), ENTRY_RADAR).select("event_time")
     return count_windows(entering.withWatermark("event_time", duration(settings.stats_lateness_ms)), settings.window_ms)
 
@@ -34,7 +35,7 @@ def start_traffic_feed(
     messages: DataFrame, output: Topics, checkpoint: str, settings: StreamSettings = LIVE
 ) -> StreamingQuery:
     """Publish every changed window to ``traffic_stats``."""
-    updates = encode_window_counts(count_entries(messages, settings))
+    updates = encode_window_counts(count_entries(messages, checkpoint, settings))
     return start_query(updates, output.publish, checkpoint, settings, settings.stats_cadence_ms, "update")
 
 
@@ -56,20 +57,20 @@ def start_traffic_table(
         window_count_table(path).merge(changes, highest_counts)
 
     day = utc_day(F.unix_millis("window_start")).alias("day")
-    counts = count_entries(messages, settings).select("window_start", "vehicles_at_a", day)
+    counts = count_entries(messages, checkpoint, settings).select("window_start", "vehicles_at_a", day)
     return start_query(counts, upsert, checkpoint, settings, settings.stats_cadence_ms, "update")
 
 
 def last_published_counts(spark: SparkSession, output: FolderTopics) -> DataFrame:
     """Each window of a ``traffic_stats`` folder with the count that it was last published with."""
-    updates = decode(output.read(spark, [TRAFFIC_STATS]), TRAFFIC_STATS)
+    updates = decode(output.published(spark, [TRAFFIC_STATS]), TRAFFIC_STATS)
     newest = F.max_by("vehicles_at_a", "batch_id").alias("vehicles_at_a")
     return updates.groupBy("window_start", "window_end").agg(newest)
 
 
-def stream_traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_traffic_stats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish 30 second counts from the radar stream, and return each window's last message decoded."""
-    replay = Replay(spark, data_dir, "radar_messages", TRAFFIC_STATS)
+    replay = Replay(spark, data_dir, "radar_messages", TRAFFIC_STATS, folder)
     output = FolderTopics(replay.output)
     supervise([start_traffic_feed(replay.messages, output, replay.checkpoint, replay.settings)])
     return last_published_counts(spark, output)
@@ -80,7 +81,7 @@ def stream_stats_update_log(spark: SparkSession, data_dir: str, starts: Sequence
     replay = StagedReplay(spark, data_dir, "radar_messages", "count_updates", starts)
     output = FolderTopics(replay.output)
     replay.run_through(partial(start_traffic_feed, replay.messages, output, replay.checkpoint))
-    return decode(output.read(spark, [TRAFFIC_STATS]), TRAFFIC_STATS).select(
+    return decode(output.published(spark, [TRAFFIC_STATS]), TRAFFIC_STATS).select(
         replay.delivery_no().alias("delivery_no"),
         F.concat("window_start", F.lit("Z")).cast("timestamp").alias("window_start"),
         "vehicles_at_a",

@@ -18,14 +18,16 @@ from roadspan.sources.topics import FolderTopics, Topics
 from roadspan.sources.wire import ALL_VEHICLES, LAYOUTS, TRIP_TOPICS, VIOLATIONS, decode, encode_trips
 from roadspan.streaming.detections import timed_detections
 from roadspan.streaming.replay import DELIVERY_STARTS, Replay, StagedReplay
-from roadspan.streaming.runtime import start_query, supervise
+from roadspan.streaming.runtime import pin_to_checkpoint, start_query, supervise
 
 SPEED_WINDOW_MS = 5 * MINUTE_MS
 SPEED_STEP_MS = MINUTE_MS
 
 
-def pair_stream(messages: DataFrame, settings: StreamSettings, rules: Rules, how: str = "inner") -> DataFrame:
-    """Join a stream's entries to its exits and judge each trip.
+def pair_stream(
+    messages: DataFrame, checkpoint: str, settings: StreamSettings, rules: Rules, how: str = "inner"
+) -> DataFrame:
+    """Join a stream's entries to its exits and judge each trip, for a query with this checkpoint.
 
     With ``how="left"`` an entry without an exit comes out too, once none can arrive any more.
     State is keyed by plate and slice of time, so a backlog does not pile up under one key. Live
@@ -33,7 +35,11 @@ def pair_stream(messages: DataFrame, settings: StreamSettings, rules: Rules, how
     and its exits, which are rare, go to all of them.
     """
     band, lateness = pairing_band(rules), duration(settings.trip_lateness_ms)
-    salts = F.when(F.col("plate").isin(list(settings.hot_plates)), settings.hot_plate_salts).otherwise(1)
+    hot_plates, hot_salts = sorted(settings.hot_plates), settings.hot_plate_salts
+    pin_to_checkpoint(
+        messages.sparkSession, checkpoint, max_travel_ms=band.upper_ms, hot_plates=hot_plates, hot_plate_salts=hot_salts
+    )
+    salts = F.when(F.col("plate").isin(hot_plates), hot_salts).otherwise(1)
     detections = timed_detections(messages)
     waiting = (
         entries(detections, "event_time", "msg_id")
@@ -71,7 +77,7 @@ def start_trip_feeds(
 
     Both feeds come from one join and one write, so they share their state and cannot disagree.
     """
-    trips = pair_stream(messages, settings, rules if ALL_VEHICLES in topics else rules.speeding_only())
+    trips = pair_stream(messages, checkpoint, settings, rules if ALL_VEHICLES in topics else rules.speeding_only())
     return start_query(encode_trips(trips, topics), output.publish, checkpoint, settings, settings.trip_cadence_ms)
 
 
@@ -79,7 +85,7 @@ def start_missed_exit_alerts(
     messages: DataFrame, path: str, checkpoint: str, settings: StreamSettings = LIVE, rules: Rules = RULES_IN_FORCE
 ) -> StreamingQuery:
     """Append each entry to a table once it is certain that no exit will time it."""
-    lone = pair_stream(messages, settings, rules, "left").where(F.col("ts_ms_b").isNull())
+    lone = pair_stream(messages, checkpoint, settings, rules, "left").where(F.col("ts_ms_b").isNull())
     alerts = lone.select(F.col("msg_id_a").alias("msg_id"), "plate", F.col("ts_ms_a").alias("ts_ms"))
     return start_query(alerts, path, checkpoint, settings, settings.trip_cadence_ms)
 
@@ -89,7 +95,7 @@ def start_section_speed(
 ) -> StreamingQuery:
     """Append the trips, violations and mean speed of each sliding window of exit times once it is final."""
     windows = (
-        pair_stream(messages, settings, rules)
+        pair_stream(messages, checkpoint, settings, rules)
         .groupBy(F.window("event_time_b", duration(SPEED_WINDOW_MS), duration(SPEED_STEP_MS)))
         .agg(
             F.count("*").alias("trips"),
@@ -102,25 +108,29 @@ def start_section_speed(
 
 
 def _published(replay: Replay, topic: str) -> DataFrame:
-    messages = FolderTopics(replay.output).read(replay.spark, [topic])
+    messages = FolderTopics(replay.output).published(replay.spark, [topic])
     return decode(messages, topic).withColumn("msg_key", F.col("msg_key").cast("string"))
 
 
-def _replay_feed(spark: SparkSession, data_dir: str, topic: str, rules: Rules) -> DataFrame:
-    replay = Replay(spark, data_dir, "radar_messages", topic)
+def _replay_feed(spark: SparkSession, data_dir: str, topic: str, rules: Rules, folder: str | None) -> DataFrame:
+    replay = Replay(spark, data_dir, "radar_messages", topic, folder)
     output = FolderTopics(replay.output)
     supervise([start_trip_feeds(replay.messages, output, replay.checkpoint, replay.settings, rules, [topic])])
     return _published(replay, topic).select("msg_key", *LAYOUTS[topic])
 
 
-def stream_all_vehicles(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+def stream_all_vehicles(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, folder: str | None = None
+) -> DataFrame:
     """Turn the radar stream into the feed of timed trips, and return its messages decoded."""
-    return _replay_feed(spark, data_dir, ALL_VEHICLES, rules)
+    return _replay_feed(spark, data_dir, ALL_VEHICLES, rules, folder)
 
 
-def stream_violations(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+def stream_violations(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, folder: str | None = None
+) -> DataFrame:
     """Turn the radar stream into the feed of speeding trips, and return its messages decoded."""
-    return _replay_feed(spark, data_dir, VIOLATIONS, rules)
+    return _replay_feed(spark, data_dir, VIOLATIONS, rules, folder)
 
 
 def stream_trips_late_data(
@@ -148,16 +158,20 @@ def stream_trips_restart(
     return published.select(*TRIP_KEY, "avg_speed_kmh", "violation", replay.delivery_no().alias("run_no"))
 
 
-def stream_missed_exits(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+def stream_missed_exits(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, folder: str | None = None
+) -> DataFrame:
     """Alert on the vehicles that entered and can no longer be timed."""
-    replay = Replay(spark, data_dir, "radar_messages", "missed_exits")
+    replay = Replay(spark, data_dir, "radar_messages", "missed_exits", folder)
     supervise([start_missed_exit_alerts(replay.messages, replay.output, replay.checkpoint, replay.settings, rules)])
     return spark.read.schema("msg_id bigint, plate string, ts_ms bigint").parquet(replay.output)
 
 
-def stream_sliding_speed(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+def stream_sliding_speed(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, folder: str | None = None
+) -> DataFrame:
     """Publish the section's speed over the last five minutes, every minute."""
-    replay = Replay(spark, data_dir, "radar_messages", "section_speed")
+    replay = Replay(spark, data_dir, "radar_messages", "section_speed", folder)
     supervise([start_section_speed(replay.messages, replay.output, replay.checkpoint, replay.settings, rules)])
     schema = "window_start timestamp, trips bigint, violations bigint, mean_speed_kmh double"
     return spark.read.schema(schema).parquet(replay.output)

@@ -14,10 +14,10 @@ from roadspan.functions.clock import DAY_MS, slot_no
 from roadspan.functions.plates import UNREAD_PLATE
 from roadspan.operators.pairing import TRIP_KEY, distinct_violations, usable
 from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, LIVE, RULES_IN_FORCE, Rules, StreamSettings
-from roadspan.sources.scratch import write_new
+from roadspan.sources.scratch import materialise
 from roadspan.sources.store import PartitionedTable, cached, plate_bucket
 from roadspan.sources.tables import read_detections
-from roadspan.sources.wire import VIOLATIONS, decode_topic
+from roadspan.sources.wire import VIOLATIONS, decode
 from roadspan.streaming.detections import timed_detections
 from roadspan.streaming.replay import Replay
 from roadspan.streaming.runtime import start_query, supervise
@@ -32,14 +32,14 @@ class Whereabouts:
 
     path: str
 
-    def start(self, messages: DataFrame, checkpoint: str, settings: StreamSettings = LIVE) -> StreamingQuery:
-        """Keep the table current from a stream of radar messages, however late they are."""
+    def apply_batch(self, messages: DataFrame, _batch_id: int = 0) -> None:
+        """Take in radar messages. Only the greatest times are kept, so their order does not matter."""
         last_times = [
             F.when(F.col("radar_id") == radar, F.col("ts_ms")).alias(name)
             for radar, name in ((ENTRY_RADAR, "last_a_ms"), (EXIT_RADAR, "last_b_ms"))
         ]
         sightings = usable(timed_detections(messages)).select("plate", *last_times)
-        return start_query(sightings, self._apply_batch, checkpoint, settings, settings.stats_cadence_ms)
+        self._table.merge(self._latest(sightings), self._latest)
 
     def read(self, spark: SparkSession, rules: Rules = RULES_IN_FORCE) -> DataFrame:
         """Each plate's last times and its ``status`` at the newest time in the table."""
@@ -57,9 +57,6 @@ class Whereabouts:
     def _table(self) -> PartitionedTable:
         return PartitionedTable(self.path, "plate string, last_a_ms bigint, last_b_ms bigint, bucket int", ("bucket",))
 
-    def _apply_batch(self, sightings: DataFrame, _batch_id: int) -> None:
-        self._table.merge(self._latest(sightings), self._latest)
-
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
         latest = rows.groupBy("plate").agg(*[F.max(name).alias(name) for name in ("last_a_ms", "last_b_ms")])
@@ -76,14 +73,10 @@ class FineLedger:
 
     path: str
 
-    def start(self, messages: DataFrame, checkpoint: str, settings: StreamSettings = LIVE) -> StreamingQuery:
-        """Keep the ledger current from a stream of result messages, however late they are."""
-        return start_query(messages, self.apply_batch, checkpoint, settings, settings.stats_cadence_ms)
-
     def apply_batch(self, messages: DataFrame, _batch_id: int = 0) -> None:
         """Book the violations among these messages; the newest message of a violation sets its fine."""
         charges = (
-            decode_topic(messages, VIOLATIONS)
+            decode(messages, VIOLATIONS, fields=[*TRIP_KEY, "fine_eur"])
             .select(*TRIP_KEY, "fine_eur", "broker_ts", "msg_id", slot_no("ts_ms_a", DAY_MS).alias("day_no"))
             .dropna()
         )
@@ -123,6 +116,18 @@ class FineLedger:
         return charges.groupBy(*TRIP_KEY, "day_no").agg(newest).select(*TRIP_KEY, "day_no", "newest.*")
 
 
+def start_whereabouts(
+    messages: DataFrame, path: str, checkpoint: str, settings: StreamSettings = LIVE
+) -> StreamingQuery:
+    """Keep the ``Whereabouts`` at a path current from a stream of radar messages, however late they are."""
+    return start_query(messages, Whereabouts(path).apply_batch, checkpoint, settings, settings.stats_cadence_ms)
+
+
+def start_ledger(messages: DataFrame, path: str, checkpoint: str, settings: StreamSettings = LIVE) -> StreamingQuery:
+    """Keep the ``FineLedger`` at a path current from a stream of result messages, however late they are."""
+    return start_query(messages, FineLedger(path).apply_batch, checkpoint, settings, settings.stats_cadence_ms)
+
+
 def known_offenders(detections: DataFrame, rules: Rules = RULES_IN_FORCE, min_violations: int = 3) -> DataFrame:
     """The read plates with a record in the archive, each with its number of ``past_violations``."""
     violations = distinct_violations(detections.where(F.col("plate") != UNREAD_PLATE), rules)
@@ -143,25 +148,27 @@ def start_offender_alerts(
     return start_query(alerts, path, checkpoint, settings, settings.trip_cadence_ms)
 
 
-def stream_vehicles_in_flight(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+def stream_vehicles_in_flight(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, folder: str | None = None
+) -> DataFrame:
     """Keep each plate's state from the radar stream: inside the section, overdue or gone."""
-    replay = Replay(spark, data_dir, "radar_messages", "whereabouts")
-    whereabouts = Whereabouts(replay.output)
-    supervise([whereabouts.start(replay.messages, replay.checkpoint, replay.settings)])
-    return whereabouts.read(spark, rules)
+    replay = Replay(spark, data_dir, "radar_messages", "whereabouts", folder)
+    supervise([start_whereabouts(replay.messages, replay.output, replay.checkpoint, replay.settings)])
+    return Whereabouts(replay.output).read(spark, rules)
 
 
-def plate_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def plate_ledger_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep a ledger of fines for each plate from the violations feed, charging each violation once."""
-    replay = Replay(spark, data_dir, "result_messages", "ledger")
-    ledger = FineLedger(replay.output)
-    supervise([ledger.start(replay.messages, replay.checkpoint, replay.settings)])
-    return ledger.read(spark)
+    replay = Replay(spark, data_dir, "result_messages", "ledger", folder)
+    supervise([start_ledger(replay.messages, replay.output, replay.checkpoint, replay.settings)])
+    return FineLedger(replay.output).read(spark)
 
 
-def stream_known_offender_alerts(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+def stream_known_offender_alerts(
+    spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, folder: str | None = None
+) -> DataFrame:
     """Alert when a vehicle with three or more violations in the archive enters the section."""
-    replay = Replay(spark, data_dir, "radar_messages", "offender_alerts")
-    offenders = write_new(known_offenders(read_detections(spark, data_dir), rules), f"{replay.folder}/offenders")
+    replay = Replay(spark, data_dir, "radar_messages", "offender_alerts", folder)
+    offenders = materialise(known_offenders(read_detections(spark, data_dir), rules), "offenders")
     supervise([start_offender_alerts(replay.messages, offenders, replay.output, replay.checkpoint, replay.settings)])
     return spark.read.schema("msg_id bigint, plate string, ts_ms bigint, past_violations bigint").parquet(replay.output)

@@ -1,6 +1,7 @@
 """Comparing a job's result with the SQL that states it."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -13,12 +14,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over views of the input tables."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
+            path = Path(table_path(data_dir, name))
+            if path.exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
 def _kinds(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
