@@ -46,7 +46,7 @@ _SETTING_HELP = {
     "window_ms": "length of a traffic window",
     "trip_cadence_ms": "time between two batches of trips",
     "stats_cadence_ms": "time between two batches of counts",
-    "hot_plate_salts": "number of state keys for each hot plate",
+    "flood_salts": "number of state keys for each flooding plate",
 }
 
 
@@ -122,10 +122,11 @@ def _send(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one job on the input tables, and print the start of its result or store all of it."""
     job = _with_rules(partial(JOBS[options.name]), options)
-    if options.folder:
-        if "folder" not in inspect.signature(job).parameters:
-            raise SystemExit(f"{options.name} keeps nothing in a folder")
-        job = partial(job, folder=options.folder)
+    parameters = inspect.signature(job).parameters
+    for name, value in options.set:
+        if name not in parameters.keys() - {"spark", "data_dir", "rules"}:
+            raise SystemExit(f"{options.name} has no parameter {name} to set")
+        job = partial(job, **{name: value.split(",") if isinstance(parameters[name].default, tuple) else value})
     result = job(_session(options), options.data)
     if options.output:
         result.write.parquet(options.output)
@@ -169,7 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="folder to keep progress in and to resume from")
     stream.add_argument("--drain", action="store_true", help="stop after the messages that are there")
     stream.add_argument("--state-partitions", type=int, metavar="N", help="default: the shuffle partitions")
-    stream.add_argument("--hot-plates", nargs="*", metavar="PLATE", help="plates that flood radar A (default NOREAD)")
+    stream.add_argument("--floods", nargs="*", type=_key_and_value, metavar="PLATE=RADAR", help="default: NOREAD=A")
 
     parser = argparse.ArgumentParser(prog="roadspan", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -197,7 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="new folder to store the result in, as Parquet")
-    run.add_argument("--folder", help="where the job keeps its tables and checkpoint (default: a new work folder)")
+    run.add_argument("--set", help="a further parameter of the job, such as folder or training_end", **pairs)
     return parser
 
 

@@ -8,7 +8,7 @@ UNREAD_PLATE = "NOREAD"
 
 PLATE_LENGTH = 9
 
-_NOISE = "[^A-Za-z0-9]"
+_BARE_SHAPE = r"\A([A-Z]{2})([0-9]{3})([A-Z]{2})\z"
 
 
 def is_unread(plate: Column) -> Column:
@@ -21,16 +21,19 @@ def is_well_formed(plate: Column) -> Column:
     return plate.rlike(r"\A[A-Z]{2}-[0-9]{3}-[A-Z]{2}\z")
 
 
+def _without_noise(plate: Column) -> Column:
+    return F.upper(F.regexp_replace(plate, "[^A-Za-z0-9]+", ""))
+
+
 def is_restorable(plate: Column) -> Column:
-    """Whether two letters, three digits and two letters remain of the text once all noise is removed."""
-    characters = ["[A-Za-z]"] * 2 + ["[0-9]"] * 3 + ["[A-Za-z]"] * 2
-    return plate.isNotNull() & plate.rlike(f"{_NOISE}*+".join([r"\A", *characters, r"\z"]))
+    """Whether the ASCII letters and digits of the text are two letters, three digits and two letters."""
+    return ~is_unread(plate) & (is_well_formed(plate) | _without_noise(plate).rlike(_BARE_SHAPE))
 
 
 def normalised(plate: Column) -> Column:
-    """A restorable plate in its regular shape."""
-    characters = F.upper(F.regexp_replace(plate, _NOISE, ""))
-    return F.when(is_well_formed(plate), plate).otherwise(F.regexp_replace(characters, "(..)(...)(..)", "$1-$2-$3"))
+    """A restorable plate in its regular shape. It is never null, so a join does not compute it twice."""
+    reshaped = F.regexp_replace(_without_noise(plate), _BARE_SHAPE, "$1-$2-$3")
+    return F.coalesce(F.when(is_well_formed(plate), plate), reshaped, F.lit(""))
 
 
 def one_character_masks(plate: Column) -> Column:

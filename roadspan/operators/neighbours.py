@@ -14,7 +14,7 @@ from roadspan.operators.band_join import cell_id
 from roadspan.operators.pairing import DETECTION_KEY, distinct_detections
 from roadspan.settings import ENTRY_RADAR, EXIT_RADAR
 
-_REACHES_PER_SLICE = 24
+_REACHES_PER_SLICE = 16
 
 
 def with_neighbours(detections: DataFrame, reach_ms: int) -> DataFrame:

@@ -2,75 +2,83 @@
 
 The order column is cut into slices. The window runs inside each slice, and what must cross a
 border is carried by a second window over one summary row for each slice. The order column has to be
-a number that is unique within a key, so a slice never holds more rows than its width.
+a number that is unique within a key, so a slice never holds more rows than its width. Keys must not
+be null.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadspan.functions.clock import slot_no
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: str, slice_width: int) -> DataFrame:
-    """Add ``prev_NAME`` for every column but the keys: its value in the key's row before, or null."""
-    values = [name for name in rows.columns if name not in keys]
-    sliced = rows.withColumn("_slice", slot_no(order, slice_width))
-
-    within = Window.partitionBy(*keys, "_slice").orderBy(order)
-    followers = sliced.select(*rows.columns, *[F.lag(name).over(within).alias(f"prev_{name}") for name in values])
-
-    ends = sliced.groupBy(*keys, "_slice").agg(
-        *[F.min_by(name, order).alias(f"_first_{name}") for name in values],
-        *[F.max_by(name, order).alias(f"_last_{name}") for name in values],
-    )
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    openers = ends.select(
-        *keys,
-        *[F.col(f"_first_{name}").alias(name) for name in values],
-        *[F.lag(f"_last_{name}").over(across).alias(f"prev_{name}") for name in values],
-    )
-    return followers.where(F.col(f"prev_{order}").isNotNull()).unionByName(openers)
-
-
-def _scan_slices(
-    rows: DataFrame, keys: Sequence[str], order: str, slice_width: int, value: str, aggregate: Callable[[str], Column]
-) -> DataFrame:
-    """Aggregate a value over the slice's earlier rows, the key's earlier slices and the whole key."""
-    sliced = rows.withColumn("_slice", slot_no(order, slice_width))
-    whole_key = Window.partitionBy(*keys)
-    earlier_slices = whole_key.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(aggregate(value).alias(value))
-        .select(
-            *keys,
-            "_slice",
-            aggregate(value).over(earlier_slices).alias("_earlier_slices"),
-            aggregate(value).over(whole_key).alias("_whole_key"),
+@dataclass(frozen=True)
+class SlicedWindow:
+    """The counterpart of ``Window.partitionBy(*keys).orderBy(order)``."""
+
+    keys: Sequence[str]
+    order: str
+    slice_width: int
+
+    def with_previous(self, rows: DataFrame) -> DataFrame:
+        """Add ``prev_NAME`` for every column but the keys: its value in the key's row before, or null."""
+        values = [name for name in rows.columns if name not in self.keys]
+        previous = [F.lag(name).over(self._rows_of_slice).alias(f"prev_{name}") for name in values]
+        sliced = self._sliced(rows)
+        followers = sliced.select(*rows.columns, *previous).where(F.col(f"prev_{self.order}").isNotNull())
+
+        ends = sliced.groupBy("_slice", *self.keys).agg(
+            *[F.min_by(name, self.order).alias(f"_first_{name}") for name in values],
+            *[F.max_by(name, self.order).alias(f"_last_{name}") for name in values],
+        )
+        openers = ends.select(
+            *self.keys,
+            *[F.col(f"_first_{name}").alias(name) for name in values],
+            *[F.lag(f"_last_{name}").over(self._slices_of_key).alias(f"prev_{name}") for name in values],
         )
-    )
-    return sliced.withColumn("_earlier_rows", aggregate(value).over(earlier_rows)).join(carried, [*keys, "_slice"])
+        return followers.unionByName(openers)
 
+    def with_running_sum(self, rows: DataFrame, value: str) -> DataFrame:
+        """Add ``running_sum``, a value summed up to and including each row, and its ``total`` for the key."""
+        before = F.zeroifnull("_earlier_slices") + F.zeroifnull("_earlier_rows")
+        return self._scan(rows, rows, value, F.sum).select(
+            *rows.columns, (before + F.col(value)).alias("running_sum"), F.col("_whole_key").alias("total")
+        )
+
+    def with_earlier_max(self, rows: DataFrame, value: str, ungrouped: DataFrame | None = None) -> DataFrame:
+        """Add ``earlier_max``, the greatest value among the key's earlier rows, null for its first.
 
-def with_running_sum(rows: DataFrame, keys: Sequence[str], order: str, slice_width: int, value: str) -> DataFrame:
-    """Add ``running_sum``, a value summed up to and including each row, and its ``total`` for the key.
+        If the rows were grouped to make their order unique, summarising the slices from the
+        ``ungrouped`` ones saves doing that twice.
+        """
+        return self._scan(rows, rows if ungrouped is None else ungrouped, value, F.max).select(
+            *rows.columns, F.greatest("_earlier_slices", "_earlier_rows").alias("earlier_max")
+        )
 
-    Keys must not be null.
-    """
-    before = F.zeroifnull("_earlier_slices") + F.zeroifnull("_earlier_rows")
-    return _scan_slices(rows, keys, order, slice_width, value, F.sum).select(
-        *rows.columns, (before + F.col(value)).alias("running_sum"), F.col("_whole_key").alias("total")
-    )
+    @property
+    def _rows_of_slice(self) -> WindowSpec:
+        # The slice comes first because Spark sorts fastest by a first column that has many values.
+        return Window.partitionBy("_slice", *self.keys).orderBy(self.order)
 
+    @property
+    def _slices_of_key(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy("_slice")
 
-def with_earlier_max(rows: DataFrame, keys: Sequence[str], order: str, slice_width: int, value: str) -> DataFrame:
-    """Add ``earlier_max``, the greatest value among the key's earlier rows, null for its first.
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_slice", slot_no(self.order, self.slice_width))
 
-    Keys must not be null.
-    """
-    return _scan_slices(rows, keys, order, slice_width, value, F.max).select(
-        *rows.columns, F.greatest("_earlier_slices", "_earlier_rows").alias("earlier_max")
-    )
+    def _scan(self, rows: DataFrame, source: DataFrame, value: str, aggregate: Callable[[str], Column]) -> DataFrame:
+        """Aggregate a value over the slice's earlier rows, the key's earlier slices and the whole key."""
+        earlier, everything = (Window.unboundedPreceding, -1), (Window.unboundedPreceding, Window.unboundedFollowing)
+        summaries = self._sliced(source).groupBy("_slice", *self.keys).agg(aggregate(value).alias(value))
+        carried = summaries.select(
+            "_slice",
+            *self.keys,
+            aggregate(value).over(self._slices_of_key.rowsBetween(*earlier)).alias("_earlier_slices"),
+            aggregate(value).over(self._slices_of_key.rowsBetween(*everything)).alias("_whole_key"),
+        )
+        earlier_rows = aggregate(value).over(self._rows_of_slice.rowsBetween(*earlier))
+        return self._sliced(rows).withColumn("_earlier_rows", earlier_rows).join(carried, ["_slice", *self.keys])

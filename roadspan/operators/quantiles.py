@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadspan.operators.ordered import with_running_sum
+from roadspan.operators.ordered import SlicedWindow
 
 
 def cumulative_histogram(
@@ -19,7 +19,7 @@ def cumulative_histogram(
     size = F.count("*") if weight is None else F.sum(weight)
     counts = rows.groupBy(*keys, value).agg(size.alias("count"))
     if slice_width is not None:
-        return with_running_sum(counts, keys, value, slice_width, "count")
+        return SlicedWindow(keys, value, slice_width).with_running_sum(counts, "count")
     rising = Window.partitionBy(*keys).orderBy(value)
     so_far = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadspan.functions.clock import slot_no
+from roadspan.functions.clock import slot_no, slot_start_ms
 from roadspan.operators.band_join import cell_id
 from roadspan.sources.scratch import materialise
 
@@ -33,16 +33,19 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap_ms: int, *measures: C
 def find_bursts(rows: DataFrame, keys: Sequence[str], time: str, gap_ms: int) -> DataFrame:
     """One row (``first_ms``, ``last_ms``, ``count``) for each run of a key's rows at most a gap apart.
 
-    Rows are first counted in steps one gap wide, which cannot hold a break. Runs are then found
-    inside slices of time, and only those that touch a border are merged across slices, so a run
-    may be of any length and a key of any size.
+    Rows are first counted in steps one gap wide, which cannot hold a break, so even the largest key
+    has a fixed number of steps a day. Most steps are a run of their own, which a look at their
+    neighbours inside a slice of time shows. Only the rest is merged, so a run may be of any length.
     """
-    width_ms = _GAPS_PER_SLICE * gap_ms
-    count = F.sum("count").alias("count")
+    first, last, width_ms = F.col("first_ms"), F.col("last_ms"), _GAPS_PER_SLICE * gap_ms
     steps = rows.groupBy(*keys, slot_no(time, gap_ms)).agg(
         F.min(time).alias("first_ms"), F.max(time).alias("last_ms"), F.count("*").alias("count")
     )
-    cells = steps.withColumn("_cell", cell_id(keys, slot_no("first_ms", width_ms)))
-    runs = materialise(merge_spans(cells, ["_cell", *keys], gap_ms, count).drop("_cell"), "runs")
-    at_border = slot_no(F.col("first_ms") - gap_ms, width_ms) != slot_no(F.col("last_ms") + gap_ms, width_ms)
-    return runs.where(~at_border).unionByName(merge_spans(runs.where(at_border), keys, gap_ms, count))
+    in_slice = Window.partitionBy("_cell", *keys).orderBy(first)
+    before = F.coalesce(F.lag(last).over(in_slice), slot_start_ms(first, width_ms))
+    after = F.coalesce(F.lead(first).over(in_slice), slot_start_ms(first, width_ms) + width_ms)
+    alone = ((first - before > gap_ms) & (after - last > gap_ms)).alias("alone")
+    cells = steps.withColumn("_cell", cell_id(keys, slot_no(first, width_ms)))
+    marked = materialise(cells.select(*keys, first, last, "count", alone), "steps")
+    chains = merge_spans(marked.where(~F.col("alone")), keys, gap_ms, F.sum("count").alias("count"))
+    return marked.where("alone").drop("alone").unionByName(chains)

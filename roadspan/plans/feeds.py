@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspan.functions.clock import HOUR_MS, hour_start
+from roadspan.functions.clock import MINUTE_MS, hour_start
 from roadspan.operators.pairing import TRIP_KEY, all_trips, with_verdict
 from roadspan.operators.quantiles import cumulative_histogram, quantile
 from roadspan.settings import RULES_IN_FORCE, Rules
@@ -80,7 +80,7 @@ def measure_publication_delay(messages: DataFrame) -> DataFrame:
         {"hour_start": hour_start("published_ms"), "delay_ms": F.col("published_ms") - F.col("ts_ms_b")}
     )
     return (
-        cumulative_histogram(delays, keys, "delay_ms", slice_width=HOUR_MS)
+        cumulative_histogram(delays, keys, "delay_ms", slice_width=MINUTE_MS)
         .groupBy(*keys)
         .agg(
             F.sum("count").alias("trips"),

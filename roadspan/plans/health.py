@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadspan.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, hour_start, slot_no
 from roadspan.functions.plates import is_unread, is_well_formed
 from roadspan.functions.speed import speed_kmh, travel_time_ms
-from roadspan.operators.ordered import with_earlier_max, with_previous
+from roadspan.operators.ordered import SlicedWindow
 from roadspan.operators.pairing import DETECTION_KEY, usable, well_clocked
 from roadspan.operators.quantiles import count_where, cumulative_histogram, lower_median
 from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, LIVE, RADARS, RULES_IN_FORCE, Rules
@@ -60,7 +60,7 @@ def _with_delay(detections: DataFrame) -> DataFrame:
 
 def _median_delays(detections: DataFrame) -> DataFrame:
     timed = _with_delay(detections).where(F.col("ts_ms").isNotNull())
-    histogram = cumulative_histogram(timed, _RADAR_HOUR, "delay_ms", slice_width=HOUR_MS)
+    histogram = cumulative_histogram(timed, _RADAR_HOUR, "delay_ms", slice_width=MINUTE_MS)
     return histogram.groupBy(*_RADAR_HOUR).agg(lower_median("delay_ms").alias("median_delay_ms"))
 
 
@@ -108,13 +108,14 @@ def _count_by_lag(rows: DataFrame, grade: Callable[[Column], Column]) -> DataFra
     joined back to their rows, so even a huge burst is never sorted in one task.
     """
     arrivals = rows.groupBy("arrival_us", "radar_id").agg(
-        F.min("ts_ms").alias("oldest_ms"), F.max("ts_ms").alias("newest_ms"), F.count("*").alias("count")
+        F.min("ts_ms").alias("oldest_ms"), F.max("ts_ms").alias("ts_ms"), F.count("*").alias("count")
     )
     frontier = F.col("earlier_max")
-    highest, lowest = grade(frontier - F.col("oldest_ms")), grade(frontier - F.col("newest_ms"))
+    highest, lowest = grade(frontier - F.col("oldest_ms")), grade(frontier - F.col("ts_ms"))
     kept_if_mixed = [F.when(highest != lowest, F.col(name)).alias(name) for name in ("arrival_us", "earlier_max")]
     graded = materialise(
-        with_earlier_max(arrivals, ["radar_id"], "arrival_us", MINUTE_MS * 1_000, "newest_ms")
+        SlicedWindow(["radar_id"], "arrival_us", MINUTE_MS * 1_000)
+        .with_earlier_max(arrivals, "ts_ms", ungrouped=rows)
         .groupBy("radar_id", lowest.alias("grade"), *kept_if_mixed)
         .agg(F.sum("count").alias("count")),
         "graded_arrivals",
@@ -153,7 +154,8 @@ def find_offset_gaps(messages: DataFrame) -> DataFrame:
     positions = messages.select(*keys, "msg_offset", "broker_ts")
     offset, previous = F.col("msg_offset"), F.col("prev_msg_offset")
     return (
-        with_previous(positions, keys, "msg_offset", _OFFSETS_PER_SLICE)
+        SlicedWindow(keys, "msg_offset", _OFFSETS_PER_SLICE)
+        .with_previous(positions)
         .where(offset - previous > 1)
         .select(
             *keys,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadspan.functions.clock import SECOND_MS, slot_no, utc_day
 from roadspan.functions.speed import travel_time_ms
-from roadspan.operators.band_join import Band, band_join, cell_id
+from roadspan.operators.band_join import Band, band_join
 from roadspan.operators.pairing import entries, exits, pair, usable
 from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, MAX_PLAUSIBLE_KMH, RULES_IN_FORCE, Rules
 from roadspan.sources.tables import read_detections, read_table
@@ -72,17 +72,15 @@ def rate_captures(expected: DataFrame, detections: DataFrame, tolerance_ms: int
     """
     width_ms = 2 * tolerance_ms
     earliest, latest = F.col("ts_ms") - tolerance_ms, F.col("ts_ms") + tolerance_ms
-    source = ["plate", "radar_id"]
-    reached = F.array(*[cell_id(source, slot_no(end, width_ms)) for end in (earliest, latest)])
-    probes = expected.withColumn("cell", F.explode(reached))
+    slot_key = ["slot", "plate", "radar_id"]
     seen = (
         usable(detections)
-        .withColumn("cell", cell_id(source, slot_no("ts_ms", width_ms)))
-        .join(probes.select("cell").distinct(), "cell", "left_semi")
-        .groupBy("cell", *source)
+        .withColumn("slot", slot_no("ts_ms", width_ms))
+        .groupBy(*slot_key)
         .agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
     )
-    hits = probes.join(seen, ["cell", *source]).where((F.col("last_ms") >= earliest) & (F.col("first_ms") <= latest))
+    probes = expected.withColumn("slot", F.explode(F.array(slot_no(earliest, width_ms), slot_no(latest, width_ms))))
+    hits = probes.join(seen, slot_key).where((F.col("last_ms") >= earliest) & (F.col("first_ms") <= latest))
     captured = hits.select(*expected.columns).distinct().withColumn("hit", F.lit(True))
     return (
         expected.withColumn("hit", F.lit(False))

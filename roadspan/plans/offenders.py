@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadspan.functions.clock import HOUR_MS, SECOND_MS, WEEK_MS, monday_of, slot_no, utc_day
 from roadspan.functions.plates import UNREAD_PLATE
 from roadspan.operators.components import connected_components
-from roadspan.operators.ordered import with_running_sum
+from roadspan.operators.ordered import SlicedWindow
 from roadspan.operators.pairing import TRIP_KEY, distinct_trips, distinct_violations, plausible
 from roadspan.settings import RULES_IN_FORCE, Rules
 from roadspan.sources.scratch import materialise
@@ -32,7 +32,7 @@ def flag_repeaters(violations: DataFrame, min_tally: int = 3, period_ms: int = W
         .groupBy("plate", "ts_ms")
         .agg(F.max("rise").alias("rise"), (F.max("rise") - F.max("fall")).alias("change"))
     )
-    tallies = with_running_sum(changes, ["plate"], "ts_ms", HOUR_MS, "change").where(F.col("rise") == 1)
+    tallies = SlicedWindow(["plate"], "ts_ms", HOUR_MS).with_running_sum(changes, "change").where(F.col("rise") == 1)
     plates = tallies.groupBy("plate").agg(
         F.count("*").alias("offences"),
         F.max("running_sum").alias("max_tally"),

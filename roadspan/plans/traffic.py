@@ -20,7 +20,7 @@ from roadspan.functions.clock import (
     slot_start_ms,
     utc_day,
 )
-from roadspan.operators.ordered import with_previous
+from roadspan.operators.ordered import SlicedWindow
 from roadspan.operators.pairing import distinct_trips, usable, well_clocked
 from roadspan.operators.quantiles import count_where, cumulative_histogram, lower_median
 from roadspan.operators.series import count_per_slot, fill_days, look_back
@@ -132,16 +132,16 @@ def measure_occupancy(trips: DataFrame) -> DataFrame:
 
 def profile_headways(detections: DataFrame) -> DataFrame:
     """The time from each vehicle to the one before at the same radar, summarised by the hour."""
-    instants = (
-        well_clocked(usable(detections)).groupBy("radar_id", "ts_ms").agg(F.count_distinct("plate").alias("vehicles"))
-    )
+    rows = well_clocked(usable(detections))
+    instants = rows.groupBy("radar_id", "ts_ms").agg(F.count_distinct("plate").alias("vehicles"))
     # One vehicle of an instant follows the instant before; the others follow it without a gap.
     gaps = F.array(
-        F.struct((F.col("ts_ms") - F.col("prev_ts_ms")).alias("headway_ms"), F.lit(1).alias("vehicles")),
+        F.struct((F.col("ts_ms") - F.col("earlier_max")).alias("headway_ms"), F.lit(1).alias("vehicles")),
         F.struct(F.lit(0).alias("headway_ms"), (F.col("vehicles") - 1).alias("vehicles")),
     )
     headways = (
-        with_previous(instants, ["radar_id"], "ts_ms", HOUR_MS)
+        SlicedWindow(["radar_id"], "ts_ms", MINUTE_MS)
+        .with_earlier_max(instants, "ts_ms", ungrouped=rows)
         .select("radar_id", hour_start("ts_ms").alias("hour_start"), F.inline(gaps))
         .where(F.col("headway_ms").isNotNull() & (F.col("vehicles") > 0))
     )

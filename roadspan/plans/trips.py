@@ -30,14 +30,14 @@ def pair_cleaned(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFr
 
     A trip is ``recovered`` unless two of its original rows would have paired as they were.
     """
-    restored = {"plate": normalised(F.col("plate"))}
-    readings = detections.where(is_restorable(F.col("plate"))).select(
-        "plate",
-        F.upper(F.trim("radar_id")).alias("radar_id"),
-        "ts_ms",
-        F.when(F.col("radar_id").isin(*RADARS), F.col("plate")).alias("as_read"),
+    plate, radar = F.col("plate"), F.col("radar_id")
+    readings = detections.withColumns(
+        {"radar_id": F.upper(F.trim(radar)), "as_read": F.when(radar.isin(*RADARS), plate)}
     )
-    sides = [side(readings, "as_read").withColumns(restored).distinct() for side in (entries, exits)]
+    sides = [
+        side(readings, "as_read").where(is_restorable(plate)).withColumn("plate", normalised(plate)).distinct()
+        for side in (entries, exits)
+    ]
     recovered = F.count_if(F.col("as_read_a") == F.col("as_read_b")) == 0
     return with_verdict(pair(*sides, rules).groupBy(*TRIP_KEY).agg(recovered.alias("recovered")), rules)
 

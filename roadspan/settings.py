@@ -55,8 +55,9 @@ class StreamSettings:
     """How long streaming jobs wait for late detections, how often they publish and where state lives.
 
     With ``drain`` a job works through the messages that are there and stops, instead of running at
-    its cadence. Each of the ``hot_plates`` is spread over ``hot_plate_salts`` keys of the pairing
-    state; the job ``approx_frequent_plates`` tells which plates need that.
+    its cadence. ``floods`` names the plates that swamp a radar, each with that radar; their
+    detections are spread over ``flood_salts`` keys of the pairing state. The job
+    ``approx_frequent_plates`` tells which plates need that.
 
     A checkpoint's first run fixes those two, ``window_ms``, ``state_partitions`` (by default the
     session's shuffle partitions) and ``state_on_disk`` (RocksDB rather than the heap).
@@ -70,14 +71,14 @@ class StreamSettings:
     drain: bool = False
     state_partitions: int | None = None
     state_on_disk: bool = True
-    hot_plates: tuple[str, ...] = (UNREAD_PLATE,)
-    hot_plate_salts: int = 32
+    floods: tuple[tuple[str, str], ...] = ((UNREAD_PLATE, ENTRY_RADAR),)
+    flood_salts: int = 32
 
     def __post_init__(self) -> None:
         for name in ("trip_lateness_ms", "stats_lateness_ms", "trip_cadence_ms", "stats_cadence_ms"):
             if getattr(self, name) < 0:
                 raise ValueError(f"{name} must not be negative")
-        for name in ("window_ms", "hot_plate_salts", "state_partitions"):
+        for name in ("window_ms", "flood_salts", "state_partitions"):
             if getattr(self, name) is not None and getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 

@@ -15,11 +15,12 @@ _READY, _APPLIED = "READY", "APPLIED"
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Their lineage stays, so a lost executor only costs time."""
-    rows.persist()
+    kept_by_caller = rows.is_cached
     try:
-        yield rows
+        yield rows if kept_by_caller else rows.persist()
     finally:
-        rows.unpersist()
+        if not kept_by_caller:
+            rows.unpersist()
 
 
 def plate_bucket(buckets: int) -> Column:

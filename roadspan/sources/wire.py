@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadspan.functions.clock import instant, utc_text
-from roadspan.functions.plates import PLATE_LENGTH
 
 RADAR_EVENTS = "radar_events"
 ALL_VEHICLES = "all_vehicles"
@@ -40,7 +39,7 @@ _FIELD_TYPES = {name: kind for layout in LAYOUTS.values() for name, kind in layo
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A detection exactly as the radars write it. All but the plate is of fixed length.
-_USUAL_DETECTION = r'\A\{"plate": "[-0-9A-Z]{0,9}", "radar_id": "[AB]", "ts_ms": [1-9][0-9]{12}\}\z'
+_USUAL_DETECTION = r'\A\{"plate": "[-0-9A-Z]*", "radar_id": "[AB]", "ts_ms": [1-9][0-9]{12}\}\z'
 
 
 def schema_of(fields: Iterable[str]) -> str:
@@ -52,28 +51,27 @@ def _parse(fields: Iterable[str]) -> Column:
     """The ``objects`` in ``msg_value``, and whether they are ``complete`` with nothing after them.
 
     Spark's parser stops after the first value and ignores the rest. Inside a frame it has to read on.
-    It may also get past a string with a bad escape or a control character, so those get a second look.
+    It may also get past a broken string, so all but plain printable text gets a second look.
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    has_sound_strings = ~text.rlike(r"[\\\x00-\x1f]") | F.json_object_keys(text).isNotNull()
+    is_plain = text.rlike(r"\A[ -~]*\z") & ~text.contains("\\")
+    has_sound_strings = is_plain | F.json_object_keys(text).isNotNull()
     framed = F.concat(F.lit('{"objects":['), F.when(has_sound_strings, text), F.lit('],"complete":true}'))
     return F.from_json(framed, f"objects array<struct<{schema_of(fields)}>>, complete boolean", _STANDARD_JSON)
 
 
 def _parse_detection() -> Column:
     """Like ``_parse``, but usual messages, which nearly all are, are cut up in less than half the time."""
-    text = F.col("msg_value").cast("string")
+    value = F.col("msg_value")
+    head, tail = '{"plate": "', '", "radar_id": "R", "ts_ms": TTTTTTTTTTTTT}'
 
-    def from_end(tail: str, length: int) -> Column:
-        return F.substring("msg_value", -len(tail), length).cast("string")
+    def in_tail(mark: str) -> Column:
+        return F.substring(value, tail.index(mark) - len(tail), tail.count(mark)).cast("string")
 
-    detection = F.struct(
-        F.substring(F.substring_index(text, '"', 4), len('{"plate": "') + 1, PLATE_LENGTH).alias("plate"),
-        from_end('A", "ts_ms": 1700000000000}', 1).alias("radar_id"),
-        from_end("1700000000000}", 13).cast("bigint").alias("ts_ms"),
-    )
-    cut_up = F.struct(F.array(detection).alias("objects"), F.lit(True).alias("complete"))
-    return F.when(text.rlike(_USUAL_DETECTION), cut_up).otherwise(_parse(LAYOUTS[RADAR_EVENTS]))
+    plate = F.substring(value, len(head) + 1, F.octet_length(value) - len(head + tail)).cast("string")
+    fields = plate.alias("plate"), in_tail("R").alias("radar_id"), in_tail("T").cast("bigint").alias("ts_ms")
+    cut_up = F.struct(F.array(F.struct(*fields)).alias("objects"), F.lit(True).alias("complete"))
+    return F.when(value.cast("string").rlike(_USUAL_DETECTION), cut_up).otherwise(_parse(LAYOUTS[RADAR_EVENTS]))
 
 
 def with_fields(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
@@ -84,11 +82,11 @@ def with_fields(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
     """
     names = list(dict.fromkeys(fields))
     frame = _parse_detection() if names == list(LAYOUTS[RADAR_EVENTS]) else _parse(names)
-    is_object = (F.col("complete") & (F.size("objects") == 1) & F.get("objects", 0).isNotNull()).eqNullSafe(True)
+    is_single = F.col("frame.complete") & (F.size("frame.objects") == 1)
     # Filters are not pushed through a generator, so they cannot multiply the parsing work.
-    parsed = messages.select("*", F.inline(F.array(frame)))
-    columns = F.inline_outer(F.when(is_object, F.col("objects")))
-    return parsed.select(*messages.columns, is_object.alias("is_object"), columns)
+    payload = F.explode_outer(F.when(is_single, F.col("frame.objects")))
+    parsed = messages.withColumn("frame", frame).withColumn("payload", payload)
+    return parsed.select(*messages.columns, F.col("payload").isNotNull().alias("is_object"), "payload.*")
 
 
 def decode(messages: DataFrame, *topics: str, fields: Iterable[str] | None = None) -> DataFrame:

@@ -1,40 +1,62 @@
 """The stream of detections that all radar jobs share, and the jobs that need no pairing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadspan.functions.clock import MINUTE_MS, clock_is_plausible, duration
 from roadspan.operators.pairing import DETECTION_KEY, usable
 from roadspan.settings import LIVE, StreamSettings
-from roadspan.sources.wire import decode_detections
+from roadspan.sources.store import BatchLog
+from roadspan.sources.wire import decode_detections, schema_of
 from roadspan.streaming.replay import Replay
 from roadspan.streaming.runtime import start_query, supervise
 
 SILENCE_MS = 5 * MINUTE_MS
 
 
-def timed_detections(messages: DataFrame) -> DataFrame:
-    """The radar messages with a plate, a radar and a time, decoded. No message can make this fail."""
-    complete = decode_detections(messages).dropna(subset=["radar_id", "event_time"])
+def _may_come_from(radar: str) -> Column:
+    """A cheap test ahead of the decoding: the radar's name must stand in the message, or an escape."""
+    text = F.col("msg_value").cast("string")
+    return text.contains(f'"{radar}"') | text.contains("\\")
+
+
+def timed_detections(messages: DataFrame, radar: str | None = None) -> DataFrame:
+    """The messages with a plate, a radar (by default, any) and a time, decoded. None can make this fail."""
+    from_radar = F.col("radar_id") == radar if radar else F.col("radar_id").isNotNull()
+    candidates = messages.where(_may_come_from(radar)) if radar else messages
+    complete = decode_detections(candidates).where(from_radar & F.col("event_time").isNotNull())
     # A watermark starts at the epoch, so a radar whose clock reads 0 would count as late from the
     # first batch on. One microsecond later it is not, and no comparison of milliseconds changes.
     event_time = F.greatest("event_time", F.timestamp_micros(F.lit(1)))
     return complete.select("msg_id", "broker_ts", *DETECTION_KEY, event_time.alias("event_time"))
 
 
+def deduplicated_table(path: str) -> BatchLog:
+    """The table that holds each detection once."""
+    return BatchLog(path, schema_of(DETECTION_KEY))
+
+
 def start_deduplication(
     messages: DataFrame, path: str, checkpoint: str, settings: StreamSettings = LIVE
 ) -> StreamingQuery:
-    """Append each detection to a table once. It is remembered until a resend would be too late anyway."""
+    """Append each detection to a table once. It is remembered until a resend would be too late anyway.
+
+    A detection passes in the batch that first sees it. Unlike ``dropDuplicates``, this aggregation
+    merges copies before the shuffle, so a radar that repeats one message for ever swamps no task.
+    """
+    # In a stream this is the batch's start, and it stays the same when the batch is repeated.
+    this_batch = F.current_timestamp()
     once = (
         timed_detections(messages)
-        .select(*DETECTION_KEY, "event_time")
+        .withColumn("batch", this_batch)
         .withWatermark("event_time", duration(settings.trip_lateness_ms))
-        .dropDuplicates()
-        .drop("event_time")
+        .groupBy(*DETECTION_KEY, "event_time")
+        .agg(F.min("batch").alias("first_batch"))
+        .where(F.col("first_batch") == this_batch)
+        .select(*DETECTION_KEY)
     )
-    return start_query(once, path, checkpoint, settings, settings.trip_cadence_ms)
+    return start_query(once, deduplicated_table(path).append, checkpoint, settings, settings.trip_cadence_ms, "update")
 
 
 def start_activity_spells(
@@ -57,7 +79,7 @@ def stream_dedupe_detections(spark: SparkSession, data_dir: str, folder: str | N
     """Pass every detection of the radar stream on exactly once, although radars resend."""
     replay = Replay(spark, data_dir, "radar_messages", "deduplicated", folder)
     supervise([start_deduplication(replay.messages, replay.output, replay.checkpoint, replay.settings)])
-    return spark.read.schema("plate string, radar_id string, ts_ms bigint").parquet(replay.output)
+    return deduplicated_table(replay.output).read(spark).drop("batch_id")
 
 
 def stream_radar_activity(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

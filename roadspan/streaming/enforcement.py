@@ -45,7 +45,7 @@ def enforcement_app(
     spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, folder: str | None = None
 ) -> DataFrame:
     """Run what the command ``enforce`` runs over the recorded radar topic, and summarise its output."""
-    replay = Replay(spark, data_dir, "radar_messages", "enforcement", folder)
+    replay = Replay(spark, data_dir, "radar_messages", "enforcement", folder).for_pairing(rules)
     output = FolderTopics(replay.output)
     supervise(start_enforcement(replay.messages, output, replay.checkpoint, replay.settings, rules))
     return summarise_output(spark, output)
@@ -60,7 +60,7 @@ def live_broker_run(
     to ``go_live_at``. It then gets the rest, on its real triggers of 5 and 15 seconds, and is stopped
     once that is published. On Kafka itself the same code is started by ``enforce --kafka``.
     """
-    replay = StagedReplay(spark, data_dir, "radar_messages", "live_rehearsal", [go_live_at])
+    replay = StagedReplay(spark, data_dir, "radar_messages", "live_rehearsal", [go_live_at]).for_pairing(rules)
     output = FolderTopics(replay.output)
     replay.deliver_next()
     messages = replay.source.subscribe_to_new(spark, [RADAR_EVENTS], replay.checkpoint)

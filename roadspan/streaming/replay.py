@@ -2,17 +2,21 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadspan.functions.clock import epoch_ms
-from roadspan.settings import StreamSettings
+from roadspan.operators.pairing import pairing_band, usable
+from roadspan.settings import Rules, StreamSettings
 from roadspan.sources.files import Location
 from roadspan.sources.scratch import work_folder
+from roadspan.sources.store import BatchLog
 from roadspan.sources.tables import read_table, table_path
 from roadspan.sources.topics import FolderTopics
+from roadspan.sources.wire import decode_detections
 from roadspan.streaming.runtime import supervise
 
 # Where the late-data jobs cut the recording by default: in the morning rush, and inside a window.
@@ -22,6 +26,7 @@ DELIVERY_STARTS = ("2025-04-01 08:00:15", "2025-04-03 08:00:15", "2025-04-04 08:
 _MIN_MESSAGES_PER_PARTITION, _MAX_MESSAGES_PER_PARTITION = 25_000, 250_000
 # What a buffered message occupies on the heap, with a margin.
 _HEAP_BYTES_PER_MESSAGE = 750
+_SAMPLED_MESSAGES, _FLOOD_SHARE = 100_000, 0.002
 _POLLING_CADENCE_MS = 50
 
 
@@ -43,6 +48,17 @@ def settings_for_backlog(spark: SparkSession, messages: int) -> StreamSettings:
     return StreamSettings(drain=True, state_partitions=partitions, state_on_disk=on_disk)
 
 
+def _find_floods(messages: DataFrame, size: int, rules: Rules) -> DataFrame:
+    """The few plates that have a sizeable share of all messages in one slice of time, each with its radar.
+
+    They are looked for in a sample, since the answer only moves work between tasks and changes no result.
+    """
+    sampled = usable(decode_detections(messages.sample(_SAMPLED_MESSAGES / size, seed=0)))
+    cells = sampled.groupBy("plate", "radar_id", pairing_band(rules).slice_of(F.col("ts_ms"))).count()
+    crowded = cells.where(F.col("count") > _FLOOD_SHARE * _SAMPLED_MESSAGES)
+    return crowded.groupBy("plate").agg(F.max_by("radar_id", "count").alias("radar_id"))
+
+
 class Replay:
     """A recorded topic as the stream ``messages``, with an ``output`` and a ``checkpoint`` folder.
 
@@ -55,13 +71,24 @@ class Replay:
         self.output = f"{self.folder}/output"
         self.checkpoint = f"{self.folder}/checkpoint"
         self.source = FolderTopics(table_path(data_dir, table))
-        self.settings = settings_for_backlog(spark, read_table(spark, data_dir, table).count())
+        self._recording = read_table(spark, data_dir, table)
+        self._size = self._recording.count()
+        self.settings = settings_for_backlog(spark, self._size)
 
     @property
     def messages(self) -> DataFrame:
         """The stream to hand to the job."""
         return self.source.subscribe(self.spark)
 
+    def for_pairing(self, rules: Rules) -> Self:
+        """Add the recording's own floods to the settings. They are stored, as a resumed job must keep them."""
+        stored = BatchLog(f"{self.folder}/floods", "plate string, radar_id string")
+        if self._size > _MAX_MESSAGES_PER_PARTITION and not Location(self.spark, self.checkpoint).exists():
+            stored.append(_find_floods(self._recording, self._size, rules), 0)
+        found = [(row.plate, row.radar_id) for row in stored.read(self.spark).collect()]
+        self.settings = replace(self.settings, floods=tuple(dict([*self.settings.floods, *found]).items()))
+        return self
+
 
 class StagedReplay(Replay):
     """A replay in deliveries numbered from 1, a new one beginning at each of the given arrival times.
@@ -77,7 +104,7 @@ class StagedReplay(Replay):
         self._delivered = 0
         self._last_batch_ids: list[int] = []
         begun = [(F.unix_millis("broker_ts") >= epoch_ms(start)).cast("int") for start in starts]
-        numbered = read_table(spark, data_dir, table).withColumn("delivery", sum(begun, F.lit(1)))
+        numbered = self._recording.withColumn("delivery", sum(begun, F.lit(1)))
         numbered.write.partitionBy("delivery").parquet(f"{self.folder}/held")
         Location(spark, self.source.path).make_folder()
 

@@ -1,5 +1,6 @@
 """Starting streaming queries and watching over them."""
 
+import threading
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -22,8 +23,11 @@ _ALWAYS = {
 }
 _STATE_ON_DISK = {
     f"{_OPTION}.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
-    f"{_OPTION}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state would cost a read for every write.
+    f"{_OPTION}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default the heap would also hold the state of the batch before, even after the query has ended.
+_STATE_ON_HEAP = {f"{_OPTION}.maxBatchesToRetainInMemory": "1"}
 # On a mounted file system Hadoop already keeps checksums, and the default manager starts a
 # process for every rename unless the native libraries are installed.
 _MOUNTED_CHECKPOINT = {
@@ -33,12 +37,12 @@ _MOUNTED_CHECKPOINT = {
 
 _POLL_SECONDS = 0.2
 
+_one_start_at_a_time = threading.Lock()
+
 
 def _query_options(spark: SparkSession, checkpoint: str, settings: StreamSettings) -> dict[str, str]:
     """The session options for one query. Those that the user has set stay as they are."""
-    preferred = dict(_ALWAYS)
-    if settings.state_on_disk:
-        preferred |= _STATE_ON_DISK
+    preferred = _ALWAYS | (_STATE_ON_DISK if settings.state_on_disk else _STATE_ON_HEAP)
     if Location(spark, checkpoint).is_mounted():
         preferred |= _MOUNTED_CHECKPOINT
     options = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
@@ -87,7 +91,8 @@ def start_query(
     writer = rows.writeStream.queryName(checkpoint).option("checkpointLocation", checkpoint)
     writer = writer.outputMode(mode).trigger(**trigger)
     writer = writer.format("parquet").option("path", sink) if isinstance(sink, str) else writer.foreachBatch(sink)
-    with _session_options(rows.sparkSession, _query_options(rows.sparkSession, checkpoint, settings)):
+    spark = rows.sparkSession
+    with _one_start_at_a_time, _session_options(spark, _query_options(spark, checkpoint, settings)):
         return writer.start()
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadspan.functions.clock import duration, utc_day
-from roadspan.operators.pairing import usable
 from roadspan.plans.traffic import count_windows
 from roadspan.settings import ENTRY_RADAR, LIVE, StreamSettings
 from roadspan.sources.scratch import write_new
@@ -27,7 +26,7 @@ from roadspan.streaming.runtime import pin_to_checkpoint, start_query, supervise
 def count_entries(messages: DataFrame, checkpoint: str, settings: StreamSettings) -> DataFrame:
     """The running number of entries in each window of the radar stream, for a query with this checkpoint."""
     pin_to_checkpoint(messages.sparkSession, checkpoint, window_ms=settings.window_ms)
-    entering = usable(timed_detections(messages), ENTRY_RADAR).select("event_time")
+    entering = timed_detections(messages, ENTRY_RADAR).select("event_time")
     return count_windows(entering.withWatermark("event_time", duration(settings.stats_lateness_ms)), settings.window_ms)
 
 

@@ -4,16 +4,16 @@ Each radar has a watermark, and the slower one decides what is late and what can
 While one radar is silent nothing is dropped, and the other one's detections pile up in state.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadspan.functions.clock import MINUTE_MS, duration
-from roadspan.operators.pairing import TRIP_KEY, entries, exits, pairing_band, with_verdict
-from roadspan.settings import LIVE, RULES_IN_FORCE, Rules, StreamSettings
+from roadspan.operators.pairing import TRIP_KEY, pairing_band, with_verdict
+from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, LIVE, RULES_IN_FORCE, Rules, StreamSettings
 from roadspan.sources.topics import FolderTopics, Topics
 from roadspan.sources.wire import ALL_VEHICLES, LAYOUTS, TRIP_TOPICS, VIOLATIONS, decode, encode_trips
 from roadspan.streaming.detections import timed_detections
@@ -24,44 +24,54 @@ SPEED_WINDOW_MS = 5 * MINUTE_MS
 SPEED_STEP_MS = MINUTE_MS
 
 
+def _state_cells(slices: Column, radar: str, floods: Mapping[str, str], salts: int) -> Column:
+    """The cells of the state that a radar's detection goes to, given its one or two slices of time.
+
+    A flooding plate has one cell for each slice and salt. Its detections at the flooded radar are
+    dealt out over the salts, and those at the other radar go to all of them.
+    """
+    first, last = F.array_min(slices) * salts, (F.array_max(slices) + 1) * salts - 1
+    own_salt = F.pmod(F.xxhash64("msg_id"), F.lit(salts))
+    flooding_here = [plate for plate, flooded in floods.items() if flooded == radar]
+    return (
+        F.when(F.col("plate").isin(flooding_here), F.sequence(first + own_salt, last, F.lit(salts)))
+        .when(F.col("plate").isin(list(floods)), F.sequence(first, last))
+        .otherwise(slices)
+    )
+
+
 def pair_stream(
     messages: DataFrame, checkpoint: str, settings: StreamSettings, rules: Rules, how: str = "inner"
 ) -> DataFrame:
     """Join a stream's entries to its exits and judge each trip, for a query with this checkpoint.
 
-    With ``how="left"`` an entry without an exit comes out too, once none can arrive any more.
-    State is keyed by plate and slice of time, so a backlog does not pile up under one key. Live
-    traffic lies in a single slice, so a hot plate's entries are also dealt out over several salts,
-    and its exits, which are rare, go to all of them.
+    State is keyed by plate and slice of time, so a backlog does not pile up under one key. With
+    ``how="left"`` an entry without an exit comes out too, once none can arrive any more. An entry
+    must then lie in a single cell, so only floods at the entry radar are salted.
     """
-    band, lateness = pairing_band(rules), duration(settings.trip_lateness_ms)
-    hot_plates, hot_salts = sorted(settings.hot_plates), settings.hot_plate_salts
-    pin_to_checkpoint(
-        messages.sparkSession, checkpoint, max_travel_ms=band.upper_ms, hot_plates=hot_plates, hot_plate_salts=hot_salts
-    )
-    salts = F.when(F.col("plate").isin(hot_plates), hot_salts).otherwise(1)
-    detections = timed_detections(messages)
-    waiting = (
-        entries(detections, "event_time", "msg_id")
-        .withColumn("cell", band.slice_of(F.col("ts_ms_a")) * salts + F.pmod(F.xxhash64("msg_id_a"), salts))
-        .withWatermark("event_time_a", lateness)
-    )
-    reached = band.slices_reached_by(F.col("ts_ms_b"))
-    cells = F.sequence(F.array_min(reached) * salts, (F.array_max(reached) + 1) * salts - 1)
-    leaving = (
-        exits(detections, "event_time")
-        .select(F.col("plate").alias("plate_b"), "ts_ms_b", "event_time_b", F.explode(cells).alias("cell_b"))
-        .withWatermark("event_time_b", lateness)
-    )
+    band, salts = pairing_band(rules), settings.flood_salts
+    floods = {plate: radar for plate, radar in sorted(settings.floods) if how == "inner" or radar == ENTRY_RADAR}
+    pin_to_checkpoint(messages.sparkSession, checkpoint, max_travel_ms=band.upper_ms, floods=floods, flood_salts=salts)
+    time = F.col("ts_ms")
+
+    def side(radar: str, suffix: str, slices: Column) -> DataFrame:
+        cell = F.explode(_state_cells(slices, radar, floods, salts)).alias("cell")
+        keyed = timed_detections(messages, radar).select("plate", "msg_id", time, "event_time", cell)
+        suffixed = {name: f"{name}_{suffix}" for name in keyed.columns}
+        return keyed.withWatermark("event_time", duration(settings.trip_lateness_ms)).withColumnsRenamed(suffixed)
+
+    waiting = side(ENTRY_RADAR, "a", F.array(band.slice_of(time)))
+    leaving = side(EXIT_RADAR, "b", band.slices_reached_by(time))
     # Spark reads off the two bounds on the event times how long each side has to be kept.
     entered, left = F.col("event_time_a"), F.col("event_time_b")
     condition = [
-        F.col("plate") == F.col("plate_b"),
-        F.col("cell") == F.col("cell_b"),
+        F.col("plate_a") == F.col("plate_b"),
+        F.col("cell_a") == F.col("cell_b"),
         left > entered,
         left <= entered + F.expr(f"INTERVAL {duration(band.upper_ms)}"),
     ]
-    pairs = waiting.join(leaving, condition, how).select(*TRIP_KEY, "msg_id_a", "event_time_b")
+    joined = waiting.join(leaving, condition, how).withColumnRenamed("plate_a", "plate")
+    pairs = joined.select(*TRIP_KEY, "msg_id_a", "event_time_b")
     return with_verdict(pairs, rules)
 
 
@@ -107,13 +117,13 @@ def start_section_speed(
     return start_query(windows, path, checkpoint, settings, settings.stats_cadence_ms)
 
 
-def _published(replay: Replay, topic: str) -> DataFrame:
+def _published(replay: Replay, topic: str, fields: Iterable[str] | None = None) -> DataFrame:
     messages = FolderTopics(replay.output).published(replay.spark, [topic])
-    return decode(messages, topic).withColumn("msg_key", F.col("msg_key").cast("string"))
+    return decode(messages, topic, fields=fields).withColumn("msg_key", F.col("msg_key").cast("string"))
 
 
 def _replay_feed(spark: SparkSession, data_dir: str, topic: str, rules: Rules, folder: str | None) -> DataFrame:
-    replay = Replay(spark, data_dir, "radar_messages", topic, folder)
+    replay = Replay(spark, data_dir, "radar_messages", topic, folder).for_pairing(rules)
     output = FolderTopics(replay.output)
     supervise([start_trip_feeds(replay.messages, output, replay.checkpoint, replay.settings, rules, [topic])])
     return _published(replay, topic).select("msg_key", *LAYOUTS[topic])
@@ -137,32 +147,32 @@ def stream_trips_late_data(
     spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, starts: Sequence[str] = DELIVERY_STARTS
 ) -> DataFrame:
     """Pair a stream that arrives in several deliveries, dropping what is over 15 minutes late."""
-    replay = StagedReplay(spark, data_dir, "radar_messages", "late_trips", starts)
+    replay = StagedReplay(spark, data_dir, "radar_messages", "late_trips", starts).for_pairing(rules)
     output = FolderTopics(replay.output)
     replay.run_through(
         partial(start_trip_feeds, replay.messages, output, replay.checkpoint, rules=rules, topics=[ALL_VEHICLES])
     )
-    published = _published(replay, ALL_VEHICLES)
-    return published.select(*TRIP_KEY, "avg_speed_kmh", replay.delivery_no().alias("delivery_no"))
+    fields = [*TRIP_KEY, "avg_speed_kmh"]
+    return _published(replay, ALL_VEHICLES, fields).select(*fields, replay.delivery_no().alias("delivery_no"))
 
 
 def stream_trips_restart(
     spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, stop_at: str = "2025-04-03 08:00:15"
 ) -> DataFrame:
     """Stop both trip feeds and resume them, without losing the vehicles that were under way."""
-    replay = StagedReplay(spark, data_dir, "radar_messages", "restarted_trips", [stop_at])
+    replay = StagedReplay(spark, data_dir, "radar_messages", "restarted_trips", [stop_at]).for_pairing(rules)
     start = partial(start_trip_feeds, replay.messages, FolderTopics(replay.output), replay.checkpoint, rules=rules)
     replay.run_next(start)
     replay.run_next(start)
-    published = _published(replay, ALL_VEHICLES)
-    return published.select(*TRIP_KEY, "avg_speed_kmh", "violation", replay.delivery_no().alias("run_no"))
+    fields = [*TRIP_KEY, "avg_speed_kmh", "violation"]
+    return _published(replay, ALL_VEHICLES, fields).select(*fields, replay.delivery_no().alias("run_no"))
 
 
 def stream_missed_exits(
     spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, folder: str | None = None
 ) -> DataFrame:
     """Alert on the vehicles that entered and can no longer be timed."""
-    replay = Replay(spark, data_dir, "radar_messages", "missed_exits", folder)
+    replay = Replay(spark, data_dir, "radar_messages", "missed_exits", folder).for_pairing(rules)
     supervise([start_missed_exit_alerts(replay.messages, replay.output, replay.checkpoint, replay.settings, rules)])
     return spark.read.schema("msg_id bigint, plate string, ts_ms bigint").parquet(replay.output)
 
@@ -171,7 +181,7 @@ def stream_sliding_speed(
     spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, folder: str | None = None
 ) -> DataFrame:
     """Publish the section's speed over the last five minutes, every minute."""
-    replay = Replay(spark, data_dir, "radar_messages", "section_speed", folder)
+    replay = Replay(spark, data_dir, "radar_messages", "section_speed", folder).for_pairing(rules)
     supervise([start_section_speed(replay.messages, replay.output, replay.checkpoint, replay.settings, rules)])
     schema = "window_start timestamp, trips bigint, violations bigint, mean_speed_kmh double"
     return spark.read.schema(schema).parquet(replay.output)

@@ -143,7 +143,7 @@ def start_offender_alerts(
     They should be read from a stored table: it is joined anew in every batch, and Spark broadcasts
     it only while its files are small.
     """
-    entering = usable(timed_detections(messages), ENTRY_RADAR).where(F.col("plate") != UNREAD_PLATE)
+    entering = timed_detections(messages, ENTRY_RADAR).where(F.col("plate") != UNREAD_PLATE)
     alerts = entering.join(offenders, "plate").select("msg_id", "plate", "ts_ms", "past_violations")
     return start_query(alerts, path, checkpoint, settings, settings.trip_cadence_ms)
 

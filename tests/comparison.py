@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from roadspan.sources.tables import SCHEMAS, table_path
 
@@ -37,9 +36,8 @@ def _same(one: object, other: object) -> bool:
     return one == other
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The two have the same columns, types and rows, in any row order."""
-    actual = result.toArrow()
     assert _kinds(actual) == _kinds(expected), f"{_kinds(actual)} instead of {_kinds(expected)}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=False):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} instead of {wanted}"

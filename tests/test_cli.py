@@ -48,7 +48,7 @@ def test_a_job_runs_under_other_rules_and_stores_its_result(spark, tmp_path):
     [
         ("enforce --input radar --checkpoint progress", "--kafka"),
         ("run radar_outages --data tables --limit-kmh 90", "does not depend"),
-        ("run trips --data tables --folder kept", "keeps nothing"),
+        ("run trips --data tables --set folder=kept", "no parameter folder"),
         ("run trips --data tables --distance-km 0", "distance_km must be"),
     ],
 )

@@ -1,4 +1,6 @@
-"""Every job with one right result is held to the SQL that states it."""
+"""Every job with one right result is held to the SQL that states it, and every job copes with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,24 +11,30 @@ from tests.comparison import assert_same_table, run_sql
 STATED = [name for name in JOBS if has_statement(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_boundary_cases_and_faults(spark, awkward_dir, name):
-    expected = run_sql(statement(name), awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, awkward_dir), expected)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The coming result of each selected case. They run side by side, as one small job keeps few cores busy."""
 
+    def run(name, data_dir):
+        return JOBS[name](spark.newSession(), data_dir).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, small_dir, name):
-    assert_same_table(JOBS[name](spark, small_dir), run_sql(statement(name), small_dir))
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["name"], case["tables"]) for case in selected]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {(name, tables): pool.submit(run, name, request.getfixturevalue(tables)) for name, tables in cases}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    assert_same_table(JOBS[name](spark, empty_dir), run_sql(statement(name), empty_dir))
+def test_result_equals_sql(results, request, name, tables):
+    expected = run_sql(statement(name), request.getfixturevalue(tables))
+    assert expected.num_rows > 0 or tables == "empty_dir"
+    assert_same_table(results[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
-def test_empty_tables_without_a_statement(spark, empty_dir, name):
+def test_other_jobs_make_nothing_up(results, name, tables):
     rows_in_any_case = {"traffic_forecast": 168, "distance_calibration": 1}
-    assert len(JOBS[name](spark, empty_dir).collect()) == rows_in_any_case.get(name, 0)
+    assert results[name, tables].result().num_rows == rows_in_any_case.get(name, 0)

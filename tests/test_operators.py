@@ -14,7 +14,7 @@ from roadspan.operators.band_join import Band, band_join
 from roadspan.operators.clipping import clip_outliers
 from roadspan.operators.components import connected_components
 from roadspan.operators.neighbours import with_neighbours
-from roadspan.operators.ordered import with_earlier_max, with_previous, with_running_sum
+from roadspan.operators.ordered import SlicedWindow
 from roadspan.operators.pairing import DETECTION_KEY, TRIP_KEY, distinct_trips
 from roadspan.operators.quantiles import cumulative_histogram, quantile
 from roadspan.operators.queueing import first_in_first_out
@@ -134,10 +134,11 @@ def test_windows_in_slices(spark, slice_width):
         previous |= {(*row, *before[1:]) for before, row in pairwise([(key, None, None), *own])}
         sums |= {(*row, so_far, sum(values)) for row, so_far in zip(own, accumulate(values), strict=True)}
         maxima |= {(*row, max(values[:i], default=None)) for i, row in enumerate(own)}
-    arguments = frame(spark, rows, "key string, place bigint, value bigint"), ["key"], "place", slice_width
-    assert rows_of(with_previous(*arguments)) == Counter(previous)
-    assert rows_of(with_running_sum(*arguments, "value")) == Counter(sums)
-    assert rows_of(with_earlier_max(*arguments, "value")) == Counter(maxima)
+    table = frame(spark, rows, "key string, place bigint, value bigint")
+    window = SlicedWindow(["key"], "place", slice_width)
+    assert rows_of(window.with_previous(table)) == Counter(previous)
+    assert rows_of(window.with_running_sum(table, "value")) == Counter(sums)
+    assert rows_of(window.with_earlier_max(table, "value")) == Counter(maxima)
 
 
 @pytest.mark.parametrize("slice_width", [None, 8])

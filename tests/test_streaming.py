@@ -12,13 +12,14 @@ from roadspan.settings import LIVE, Rules
 from roadspan.sources.topics import FolderTopics
 from roadspan.sources.wire import ALL_VEHICLES, RADAR_EVENTS, TRAFFIC_STATS, TRIP_TOPICS, VIOLATIONS, decode
 from roadspan.streaming.dashboard import DashboardTables, start_dashboard_tables, start_status_table, status_table
-from roadspan.streaming.detections import start_deduplication
+from roadspan.streaming.detections import deduplicated_table, start_deduplication
 from roadspan.streaming.enforcement import start_enforcement
+from roadspan.streaming.replay import Replay
 from roadspan.streaming.runtime import supervise
 from roadspan.streaming.traffic import start_traffic_feed, start_traffic_table, window_count_table
-from roadspan.streaming.trips import start_missed_exit_alerts, start_trip_feeds
+from roadspan.streaming.trips import start_missed_exit_alerts, start_trip_feeds, stream_all_vehicles
 from roadspan.streaming.vehicles import FineLedger, Whereabouts, start_ledger, start_whereabouts
-from tests.building import MIDNIGHT, Inbox, passage, result_value, rows_of
+from tests.building import MIDNIGHT, Inbox, detection_value, message, passage, result_value, rows_of, write_tables
 
 DRAIN = replace(LIVE, drain=True, state_partitions=2)
 
@@ -93,14 +94,25 @@ def test_trip_feeds_survive_restarts_and_a_repeated_batch(spark, inbox, state_on
     }
 
 
+def test_floods_at_either_radar_are_found_and_change_no_trip(spark, tmp_path):
+    flooding = [("stuck at A", "A", at(-1)), ("stuck at B", "B", at(1))] * 130_000
+    rare = [("stuck at A", "B", at(1)), ("stuck at B", "A", at(-1)), *passage("x", at(0), 60_000)]
+    recording = [message(i, detection_value(*detection)) for i, detection in enumerate(flooding + rare)]
+    data_dir, folder = write_tables(tmp_path / "data", radar_messages=recording), str(tmp_path / "job")
+    published = stream_all_vehicles(spark, data_dir, folder=folder).groupBy("plate").count()
+    assert dict(published.collect()) == {"stuck at A": 130_000, "stuck at B": 130_000, "x": 1}
+    resumed = Replay(spark, data_dir, "radar_messages", "resumed", folder).for_pairing(Rules())
+    assert dict(resumed.settings.floods) == {"NOREAD": "A", "stuck at A": "A", "stuck at B": "B"}
+
+
 def test_a_checkpoint_refuses_settings_that_would_lose_its_state(inbox):
     output = FolderTopics(inbox.output)
     run(start_trip_feeds, inbox, output)
     run(start_trip_feeds, inbox, output, rules=Rules(limit_kmh=90.0))
     with pytest.raises(ValueError, match="max_travel_ms"):
         run(start_trip_feeds, inbox, output, rules=Rules(max_travel_ms=HOUR_MS))
-    with pytest.raises(ValueError, match="hot_plates"):
-        run(start_trip_feeds, inbox, output, replace(DRAIN, hot_plates=()))
+    with pytest.raises(ValueError, match="floods"):
+        run(start_trip_feeds, inbox, output, replace(DRAIN, floods=()))
 
 
 def test_a_window_takes_late_entries_until_the_watermark_passes_its_end(spark, inbox):
@@ -134,8 +146,10 @@ def test_resends_pass_once_across_a_restart_and_are_then_forgotten(spark, inbox)
     inbox.send(*[("x", "A", at(0))] * 2)
     run(start_deduplication, inbox)
     inbox.send(("x", "A", at(0)), ("x", "A", at(0) + 1), ("x", "C", at(16)))
+    forget_last_batch_with_input(inbox, run(start_deduplication, inbox))
     assert rows_in_state(run(start_deduplication, inbox)) == 1
-    assert rows_of(spark.read.parquet(inbox.output), "ts_ms") == {(at(0),): 1, (at(0) + 1,): 1, (at(16),): 1}
+    passed = deduplicated_table(inbox.output).read(spark)
+    assert rows_of(passed, "ts_ms") == {(at(0),): 1, (at(0) + 1,): 1, (at(16),): 1}
 
 
 def test_a_missed_exit_is_reported_once_and_only_when_certain(spark, inbox):
@@ -204,7 +218,7 @@ def test_a_new_subscriber_skips_the_backlog_but_not_what_comes_while_it_is_down(
         inbox.send((plate, "A", at(0)))
         inbox.messages = inbox.source.subscribe_to_new(spark, [RADAR_EVENTS], inbox.checkpoint)
         run(start_deduplication, inbox)
-    assert rows_of(spark.read.parquet(inbox.output), "plate") == {("while down",): 1}
+    assert rows_of(deduplicated_table(inbox.output).read(spark), "plate") == {("while down",): 1}
 
 
 def test_the_failure_of_one_output_ends_the_application(spark, inbox):
