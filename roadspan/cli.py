@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from functools import partial
 
@@ -14,6 +15,7 @@ from roadspan.plans.dashboard import export_violations, panels
 from roadspan.plans.loggers import logged_passage_messages
 from roadspan.session import build_session
 from roadspan.settings import Rules, StreamSettings
+from roadspan.sources.tables import read_detections
 from roadspan.sources.topics import FolderTopics, KafkaTopics, Topics
 from roadspan.sources.wire import RADAR_EVENTS, RESULT_TOPICS
 from roadspan.streaming.dashboard import start_dashboard_tables, start_status_table
@@ -22,7 +24,7 @@ from roadspan.streaming.enforcement import start_enforcement
 from roadspan.streaming.runtime import supervise
 from roadspan.streaming.traffic import start_traffic_table
 from roadspan.streaming.trips import start_missed_exit_alerts, start_section_speed
-from roadspan.streaming.vehicles import start_ledger, start_whereabouts
+from roadspan.streaming.vehicles import start_ledger, start_offender_alerts, start_whereabouts
 
 # The tables that ``follow`` can keep current: the topics that each is fed from, and how to start it.
 _LIVE_TABLES = {
@@ -32,6 +34,7 @@ _LIVE_TABLES = {
     "section-speed": ([RADAR_EVENTS], start_section_speed),
     "traffic-counts": ([RADAR_EVENTS], start_traffic_table),
     "whereabouts": ([RADAR_EVENTS], start_whereabouts),
+    "offender-alerts": ([RADAR_EVENTS], start_offender_alerts),
     "ledger": (RESULT_TOPICS, start_ledger),
     "dashboard-tables": (RESULT_TOPICS, start_dashboard_tables),
     "dashboard-status": (RESULT_TOPICS, start_status_table),
@@ -93,10 +96,14 @@ def _enforce(options: argparse.Namespace) -> None:
 
 def _follow(options: argparse.Namespace) -> None:
     """Keep a table current from the radar stream or the result topics."""
-    topics, start = _LIVE_TABLES[options.name]
-    start = _with_rules(partial(start, settings=_settings(StreamSettings, options)), options)
-    messages = _topics(options.input, options).subscribe(_session(options), topics)
-    supervise([start(messages, options.output, options.checkpoint)])
+    topics, starter = _LIVE_TABLES[options.name]
+    start = _with_rules(partial(starter, settings=_settings(StreamSettings, options)), options)
+    source, spark = _topics(options.input, options), _session(options)
+    if starter is start_offender_alerts:
+        if not options.data:
+            raise SystemExit("offender-alerts needs the archive in --data")
+        start = partial(start, archive=read_detections(spark, options.data))
+    supervise([start(source.subscribe(spark, topics), options.output, options.checkpoint)])
 
 
 def _show(rows: DataFrame, title: str) -> None:
@@ -106,9 +113,15 @@ def _show(rows: DataFrame, title: str) -> None:
 
 def _dashboard(options: argparse.Namespace) -> None:
     """Print the dashboard's figures and lists from the result topics."""
-    messages = _topics(options.input, options).read(_session(options), RESULT_TOPICS)
-    for title, rows in panels(messages, _settings(Rules, options)).items():
-        _show(rows, title)
+    source, rules = _topics(options.input, options), _settings(Rules, options)
+    while True:
+        messages = source.read(_session(options), RESULT_TOPICS)
+        print(f"Section of {rules.distance_km:g} km, limit {rules.limit_kmh:g} km/h\n")
+        for title, rows in panels(messages, rules).items():
+            _show(rows, title)
+        if not options.every:
+            break
+        time.sleep(options.every)
     if options.export:
         print(f"Exported {export_violations(messages, options.export).count()} violations to {options.export}")
 
@@ -174,31 +187,38 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="roadspan", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    parents = {
-        _enforce: [stream, broker, on_spark],
-        _follow: [stream, broker, on_spark],
-        _dashboard: [broker, on_spark],
-        _send: [broker, on_spark],
-        _run: [on_spark],
-        _jobs: [],
-    }
-    for action, shared in parents.items():
-        command = commands.add_parser(action.__name__.lstrip("_"), parents=shared, help=action.__doc__)
-        command.set_defaults(action=action)
-
-    enforce, follow, dashboard, send, run, _ = commands.choices.values()
+
+    def command(name: str, action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        return added
+
+    enforce = command("enforce", _enforce, stream, broker, on_spark)
     enforce.add_argument("--output", help="folder to publish the three result topics to")
     enforce.add_argument("--start", choices=["earliest", "newest"], help="default: newest on a broker, else earliest")
+
+    follow = command("follow", _follow, stream, broker, on_spark)
     follow.add_argument("name", choices=_LIVE_TABLES)
     follow.add_argument("--output", required=True, help="folder of the table")
+    follow.add_argument("--data", help="folder of the input tables, for offender-alerts")
+
+    dashboard = command("dashboard", _dashboard, broker, on_spark)
     dashboard.add_argument("--input", help="Parquet file or folder of result messages")
-    dashboard.add_argument("--export", metavar="FOLDER", help="also export all violations as CSV")
+    afterwards = dashboard.add_mutually_exclusive_group()
+    afterwards.add_argument("--every", type=float, metavar="SECONDS", help="keep refreshing, with this pause")
+    afterwards.add_argument("--export", metavar="FOLDER", help="also export all violations as CSV")
+
+    send = command("send", _send, broker, on_spark)
     send.add_argument("--data", required=True, help="folder of the input tables")
     send.add_argument("--output", help="folder to publish the radar topic to")
+
+    run = command("run", _run, on_spark)
     run.add_argument("name", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="new folder to store the result in, as Parquet")
     run.add_argument("--set", help="a further parameter of the job, such as folder or training_end", **pairs)
+
+    command("jobs", _jobs)
     return parser
 
 

@@ -9,7 +9,7 @@ from roadspan.settings import RADARS
 from roadspan.sources.scratch import work_folder, write_new
 from roadspan.sources.store import cached
 from roadspan.sources.tables import read_table
-from roadspan.sources.wire import LAYOUTS, RADAR_EVENTS, decode_detections, with_fields
+from roadspan.sources.wire import decode_detections, with_detection_fields
 
 
 def with_rejection_reason(messages: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def with_rejection_reason(messages: DataFrame) -> DataFrame:
         .when(~clock_is_plausible("ts_ms", "broker_ts"), "bad_clock")
     )
     sized = messages.withColumn("value_bytes", F.zeroifnull(F.octet_length("msg_value")))
-    return with_fields(sized, LAYOUTS[RADAR_EVENTS]).withColumn("reason", reason)
+    return with_detection_fields(sized).withColumn("reason", reason)
 
 
 def sort_out(messages: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:

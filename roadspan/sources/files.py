@@ -54,3 +54,8 @@ class OwnFolder:
         for path in (f"{self.path}/{first}", self.path):
             location = Location(self._spark, path)
             location._file_system.delete(location._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        location = Location(self._spark, self.path)
+        location._file_system.deleteOnExit(location._path)

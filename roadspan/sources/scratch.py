@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadspan.sources.files import OwnFolder
+
 _log = logging.getLogger(__name__)
 
 
@@ -34,9 +36,11 @@ def write_new(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once and cut their lineage, by way of a table in a work folder.
+    """Compute the rows once and cut their lineage, by way of a table that lasts as long as the application.
 
     The table survives lost executors. Spark also sees its true size, and so broadcasts it in a
     join only if it is small.
     """
-    return write_new(rows, work_folder(rows.sparkSession, label))
+    folder = OwnFolder(rows.sparkSession, f"{_shared_root(rows.sparkSession)}/roadspan/intermediate")
+    folder.remove_at_exit()
+    return write_new(rows, f"{folder.path}/{label}")

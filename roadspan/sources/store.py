@@ -97,6 +97,7 @@ class PartitionedTable:
         entry.remove(first=_READY)
 
     def _no_rows(self, spark: SparkSession) -> DataFrame:
+        """Unlike one from ``createDataFrame``, this empty table is optimised out of a plan."""
         return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{self.schema}>>"))).limit(0)
 
     @property

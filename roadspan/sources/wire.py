@@ -42,6 +42,11 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _USUAL_DETECTION = r'\A\{"plate": "[-0-9A-Z]*", "radar_id": "[AB]", "ts_ms": [1-9][0-9]{12}\}\z'
 
 
+def fields_of(*topics: str) -> list[str]:
+    """The fields that occur in these topics' messages."""
+    return list(dict.fromkeys(name for topic in topics for name in LAYOUTS[topic]))
+
+
 def schema_of(fields: Iterable[str]) -> str:
     """These message fields as a schema in DDL notation."""
     return ", ".join(f"{name} {_FIELD_TYPES[name]}" for name in fields)
@@ -53,10 +58,10 @@ def _parse(fields: Iterable[str]) -> Column:
     Spark's parser stops after the first value and ignores the rest. Inside a frame it has to read on.
     It may also get past a broken string, so all but plain printable text gets a second look.
     """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    text = F.col("msg_value").cast("string")
     is_plain = text.rlike(r"\A[ -~]*\z") & ~text.contains("\\")
-    has_sound_strings = is_plain | F.json_object_keys(text).isNotNull()
-    framed = F.concat(F.lit('{"objects":['), F.when(has_sound_strings, text), F.lit('],"complete":true}'))
+    is_sound = is_plain | (F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull())
+    framed = F.concat(F.lit('{"objects":['), F.when(is_sound, text), F.lit('],"complete":true}'))
     return F.from_json(framed, f"objects array<struct<{schema_of(fields)}>>, complete boolean", _STANDARD_JSON)
 
 
@@ -74,19 +79,26 @@ def _parse_detection() -> Column:
     return F.when(value.cast("string").rlike(_USUAL_DETECTION), cut_up).otherwise(_parse(LAYOUTS[RADAR_EVENTS]))
 
 
+def _unpack(messages: DataFrame, frame: Column) -> DataFrame:
+    is_single = F.col("frame.complete") & (F.size("frame.objects") == 1)
+    # Filters are not pushed through a generator, so they cannot multiply the parsing work.
+    payload = F.explode_outer(F.when(is_single, F.col("frame.objects")))
+    parsed = messages.withColumn("frame", frame).withColumn("payload", payload)
+    return parsed.select(*messages.columns, F.col("payload").isNotNull().alias("is_object"), "payload.*")
+
+
 def with_fields(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
     """Add these fields, read from ``msg_value``, and the flag ``is_object``.
 
     ``is_object`` says that the value is exactly one JSON object in UTF-8; otherwise all fields are
     null. A field that is absent or of the wrong type is null and leaves the others intact.
     """
-    names = list(dict.fromkeys(fields))
-    frame = _parse_detection() if names == list(LAYOUTS[RADAR_EVENTS]) else _parse(names)
-    is_single = F.col("frame.complete") & (F.size("frame.objects") == 1)
-    # Filters are not pushed through a generator, so they cannot multiply the parsing work.
-    payload = F.explode_outer(F.when(is_single, F.col("frame.objects")))
-    parsed = messages.withColumn("frame", frame).withColumn("payload", payload)
-    return parsed.select(*messages.columns, F.col("payload").isNotNull().alias("is_object"), "payload.*")
+    return _unpack(messages, _parse(fields))
+
+
+def with_detection_fields(messages: DataFrame) -> DataFrame:
+    """``with_fields`` for the layout of the radar topic."""
+    return _unpack(messages, _parse_detection())
 
 
 def decode(messages: DataFrame, *topics: str, fields: Iterable[str] | None = None) -> DataFrame:
@@ -95,13 +107,12 @@ def decode(messages: DataFrame, *topics: str, fields: Iterable[str] | None = Non
     By default these are all fields of the topics' layouts. Naming fewer saves parsing time.
     """
     of_topics = messages.where(F.col("topic").isin(*topics))
-    wanted = fields or [name for topic in topics for name in LAYOUTS[topic]]
-    return with_fields(of_topics, wanted).where("is_object").drop("is_object")
+    return with_fields(of_topics, fields or fields_of(*topics)).where("is_object").drop("is_object")
 
 
 def decode_detections(messages: DataFrame) -> DataFrame:
     """The radar messages that name a plate, with ``plate``, ``radar_id``, ``ts_ms`` and ``event_time``."""
-    named = with_fields(messages, LAYOUTS[RADAR_EVENTS]).where(F.col("plate").isNotNull())
+    named = with_detection_fields(messages).where(F.col("plate").isNotNull())
     return named.withColumn("event_time", instant("ts_ms")).drop("is_object")
 
 

@@ -11,7 +11,7 @@ from roadspan.functions.clock import hour_start, utc_day
 from roadspan.plans.dashboard import headline_figures, status_flags
 from roadspan.settings import LIVE, RULES_IN_FORCE, Rules, StreamSettings
 from roadspan.sources.store import BatchLog, PartitionedTable, cached
-from roadspan.sources.wire import LAYOUTS, RESULT_TOPICS, decode, schema_of, with_fields
+from roadspan.sources.wire import LAYOUTS, RESULT_TOPICS, decode, fields_of, schema_of, with_fields
 from roadspan.streaming.replay import Replay
 from roadspan.streaming.runtime import start_query, supervise
 
@@ -41,9 +41,8 @@ class DashboardTables:
 
     def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Decode result messages, once, and append each to its table."""
-        fields = [name for topic in RESULT_TOPICS for name in LAYOUTS[topic]]
         results = messages.where(F.col("topic").isin(*RESULT_TOPICS))
-        parsed = with_fields(results.select(*_ENVELOPE, "msg_value"), fields)
+        parsed = with_fields(results.select(*_ENVELOPE, "msg_value"), fields_of(*RESULT_TOPICS))
         with cached(parsed.withColumn("msg_value", F.when(~F.col("is_object"), F.col("msg_value")))) as batch:
             for topic in RESULT_TOPICS:
                 rows = batch.where(F.col("is_object") & (F.col("topic") == topic))

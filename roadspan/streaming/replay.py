@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadspan.functions.clock import epoch_ms
 from roadspan.operators.pairing import pairing_band, usable
-from roadspan.settings import Rules, StreamSettings
+from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, Rules, StreamSettings
 from roadspan.sources.files import Location
 from roadspan.sources.scratch import work_folder
 from roadspan.sources.store import BatchLog
@@ -48,15 +48,28 @@ def settings_for_backlog(spark: SparkSession, messages: int) -> StreamSettings:
     return StreamSettings(drain=True, state_partitions=partitions, state_on_disk=on_disk)
 
 
-def _find_floods(messages: DataFrame, size: int, rules: Rules) -> DataFrame:
+def _find_floods(messages: DataFrame, size: int, rules: Rules, salts: int) -> DataFrame:
     """The few plates that have a sizeable share of all messages in one slice of time, each with its radar.
 
-    They are looked for in a sample, since the answer only moves work between tasks and changes no result.
+    A plate must be rare at the other radar, because salting copies its detections there. A sample
+    is enough, since the answer only moves work between tasks and changes no result.
     """
-    sampled = usable(decode_detections(messages.sample(_SAMPLED_MESSAGES / size, seed=0)))
-    cells = sampled.groupBy("plate", "radar_id", pairing_band(rules).slice_of(F.col("ts_ms"))).count()
-    crowded = cells.where(F.col("count") > _FLOOD_SHARE * _SAMPLED_MESSAGES)
-    return crowded.groupBy("plate").agg(F.max_by("radar_id", "count").alias("radar_id"))
+    at_a, at_b = F.sum("at_a"), F.sum("at_b")
+    crowds_a_slice = F.max(F.greatest("at_a", "at_b")) > _FLOOD_SHARE * _SAMPLED_MESSAGES
+    is_one_sided = F.least(at_a, at_b) * salts <= F.greatest(at_a, at_b)
+    is_entry = F.col("radar_id") == ENTRY_RADAR
+    return (
+        usable(decode_detections(messages.sample(_SAMPLED_MESSAGES / size, seed=0)))
+        .groupBy("plate", pairing_band(rules).slice_of(F.col("ts_ms")))
+        .agg(F.count_if(is_entry).alias("at_a"), F.count_if(~is_entry).alias("at_b"))
+        .groupBy("plate")
+        .agg(
+            F.when(at_a > at_b, ENTRY_RADAR).otherwise(EXIT_RADAR).alias("radar_id"),
+            (crowds_a_slice & is_one_sided).alias("floods"),
+        )
+        .where("floods")
+        .drop("floods")
+    )
 
 
 class Replay:
@@ -84,7 +97,7 @@ class Replay:
         """Add the recording's own floods to the settings. They are stored, as a resumed job must keep them."""
         stored = BatchLog(f"{self.folder}/floods", "plate string, radar_id string")
         if self._size > _MAX_MESSAGES_PER_PARTITION and not Location(self.spark, self.checkpoint).exists():
-            stored.append(_find_floods(self._recording, self._size, rules), 0)
+            stored.append(_find_floods(self._recording, self._size, rules, self.settings.flood_salts), 0)
         found = [(row.plate, row.radar_id) for row in stored.read(self.spark).collect()]
         self.settings = replace(self.settings, floods=tuple(dict([*self.settings.floods, *found]).items()))
         return self

@@ -136,13 +136,19 @@ def known_offenders(detections: DataFrame, rules: Rules = RULES_IN_FORCE, min_vi
 
 
 def start_offender_alerts(
-    messages: DataFrame, offenders: DataFrame, path: str, checkpoint: str, settings: StreamSettings = LIVE
+    messages: DataFrame,
+    path: str,
+    checkpoint: str,
+    archive: DataFrame,
+    settings: StreamSettings = LIVE,
+    rules: Rules = RULES_IN_FORCE,
 ) -> StreamingQuery:
-    """Append an alert to a table for every entry of one of the offenders.
+    """Append an alert to a table for every entry of a plate with a record in the archive of detections.
 
-    They should be read from a stored table: it is joined anew in every batch, and Spark broadcasts
-    it only while its files are small.
+    The records are worked out once, at the start. Every batch is joined with them anew, and Spark
+    broadcasts them only while their files are small.
     """
+    offenders = materialise(known_offenders(archive, rules), "offenders")
     entering = timed_detections(messages, ENTRY_RADAR).where(F.col("plate") != UNREAD_PLATE)
     alerts = entering.join(offenders, "plate").select("msg_id", "plate", "ts_ms", "past_violations")
     return start_query(alerts, path, checkpoint, settings, settings.trip_cadence_ms)
@@ -169,6 +175,7 @@ def stream_known_offender_alerts(
 ) -> DataFrame:
     """Alert when a vehicle with three or more violations in the archive enters the section."""
     replay = Replay(spark, data_dir, "radar_messages", "offender_alerts", folder)
-    offenders = materialise(known_offenders(read_detections(spark, data_dir), rules), "offenders")
-    supervise([start_offender_alerts(replay.messages, offenders, replay.output, replay.checkpoint, replay.settings)])
+    archive = read_detections(spark, data_dir)
+    alerts = start_offender_alerts(replay.messages, replay.output, replay.checkpoint, archive, replay.settings, rules)
+    supervise([alerts])
     return spark.read.schema("msg_id bigint, plate string, ts_ms bigint, past_violations bigint").parquet(replay.output)

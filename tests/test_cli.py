@@ -1,9 +1,12 @@
 """The commands, from sending radar messages to reading the dashboard."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from roadspan.catalog import JOBS
 from roadspan.cli import main
+from roadspan.sources.tables import table_path
 from roadspan.sources.topics import FolderTopics
 from roadspan.sources.wire import ALL_VEHICLES, RESULT_TOPICS, TRAFFIC_STATS, VIOLATIONS, decode
 from roadspan.streaming.vehicles import FineLedger
@@ -37,6 +40,33 @@ def test_logged_speeds_come_out_of_the_whole_chain(spark, tmp_path, capsys):
     assert all(text in screen for text in ("LIVE", "Fine (EUR)", "AB-002-CD", "Exported 1 violations"))
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("detections", "radar_messages"),
+        ("radar-activity", "radar_messages"),
+        ("missed-exits", "radar_messages"),
+        ("section-speed", "radar_messages"),
+        ("traffic-counts", "radar_messages"),
+        ("whereabouts", "radar_messages"),
+        ("offender-alerts", "radar_messages"),
+        ("dashboard-tables", "result_messages"),
+        ("dashboard-status", "result_messages"),
+    ],
+)
+def test_each_live_table_can_be_followed(spark, awkward_dir, tmp_path, name, table):
+    places = f"--input {table_path(awkward_dir, table)} --output {tmp_path}/table --checkpoint {tmp_path}/checkpoint"
+    command(f"follow {name} {places} --data {awkward_dir} --drain --state-partitions 1")
+    assert spark.read.parquet(*map(str, (tmp_path / "table").rglob("part-*.parquet"))).count() > 0
+
+
+def test_the_dashboard_refreshes_until_it_is_interrupted(spark, empty_dir, capsys, monkeypatch):
+    monkeypatch.setattr("roadspan.cli.time", Mock(sleep=Mock(side_effect=[None, KeyboardInterrupt])))
+    with pytest.raises(KeyboardInterrupt):
+        command(f"dashboard --input {table_path(empty_dir, 'result_messages')} --every 2")
+    assert capsys.readouterr().out.count("WAITING") == 2
+
+
 def test_a_job_runs_under_other_rules_and_stores_its_result(spark, tmp_path):
     data = write_tables(tmp_path / "data", detections=[(*row, MIDNIGHT) for row in passage("x", MIDNIGHT, 120_000)])
     command(f"run trips --data {data} --distance-km 5 --output {tmp_path}/trips")
