@@ -140,7 +140,7 @@ def profile_headways(detections: DataFrame) -> DataFrame:
         F.struct(F.lit(0).alias("headway_ms"), (F.col("vehicles") - 1).alias("vehicles")),
     )
     headways = (
-        SlicedWindow(["radar_id"], "ts_ms", MINUTE_MS)
+        SlicedWindow(["radar_id"], "ts_ms", 5 * MINUTE_MS)
         .with_earlier_max(instants, "ts_ms", ungrouped=rows)
         .select("radar_id", hour_start("ts_ms").alias("hour_start"), F.inline(gaps))
         .where(F.col("headway_ms").isNotNull() & (F.col("vehicles") > 0))

@@ -12,7 +12,7 @@ LATENESS_MS = 15 * MINUTE_MS
 
 # On both sides of the pairing range, the limit, every fine step and the highest plausible speed.
 TRAVEL_TIMES_MS = (
-    *(0, 2, 43_100, 43_200, 67_400, 67_500, 71_900, 72_000, 77_050, 77_143, 83_000, 83_077),
+    *(0, 1, 43_100, 43_200, 67_400, 67_500, 71_900, 72_000, 77_050, 77_143, 83_000, 83_077),
     *(98_137, 98_138, 120_000, 180_000, 180_001, 192_000, RANGE_MS, RANGE_MS + 1),
 )
 ODD_PLATES = (
