@@ -2,8 +2,8 @@
 
 Questions such as "was there an exit in time?" need only the nearest detections, so they are
 answered by a sort instead of a join that forms every pair. A plate's history is sorted in slices
-that overlap by the reach of the question. A slice holds at most two rows a millisecond, so no
-window partition grows with the archive.
+that overlap by the reach of the question. With copies thinned out, a slice holds only a few rows
+for each millisecond, so no window partition grows with the archive.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadspan.functions.clock import slot_no
 from roadspan.operators.band_join import cell_id
-from roadspan.operators.pairing import DETECTION_KEY, distinct_detections
+from roadspan.operators.pairing import DETECTION_KEY, thinned_detections
 from roadspan.settings import ENTRY_RADAR, EXIT_RADAR
 
 _REACHES_PER_SLICE = 16
@@ -28,7 +28,7 @@ def with_neighbours(detections: DataFrame, reach_ms: int) -> DataFrame:
     time, is_entry = F.col("ts_ms"), F.col("is_entry")
     slices = F.sequence(slot_no(time - reach_ms, width_ms), slot_no(time + reach_ms, width_ms))
     cells = (
-        distinct_detections(detections)
+        thinned_detections(detections)
         .select("plate", time, (F.col("radar_id") == ENTRY_RADAR).alias("is_entry"), F.explode(slices).alias("cell"))
         .withColumns({"cell": cell_id(["plate"], F.col("cell")), "exit_ms": F.when(~is_entry, time)})
     )
@@ -48,7 +48,9 @@ def with_neighbours(detections: DataFrame, reach_ms: int) -> DataFrame:
         return F.when(is_entry & (F.col("next_ts_ms") - time <= reach_ms), F.col(name)).alias(name)
 
     gap = F.when(is_entry, F.col("next_exit_ms") - time).otherwise(time - F.col("last_entry_ms"))
-    return seen.where(F.col("cell") == cell_id(["plate"], slot_no(time, width_ms))).select(
+    in_own_slice = F.col("cell") == cell_id(["plate"], slot_no(time, width_ms))
+    a_copy_follows = F.col("next_ts_ms").eqNullSafe(time) & (F.col("next_is_entry") == is_entry)
+    return seen.where(in_own_slice & ~a_copy_follows).select(
         "plate",
         F.when(is_entry, ENTRY_RADAR).otherwise(EXIT_RADAR).alias("radar_id"),
         time,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadspan.functions.clock import clock_is_plausible, utc_text
 from roadspan.functions.speed import excess_kmh, fine_eur, speed_kmh
 from roadspan.operators.band_join import Band, band_join
+from roadspan.operators.copies import thin_copies
 from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, MAX_PLAUSIBLE_KMH, RADARS, RULES_IN_FORCE, Rules
 
 DETECTION_KEY = ["plate", "radar_id", "ts_ms"]
@@ -33,6 +34,11 @@ def distinct_detections(detections: DataFrame) -> DataFrame:
     return usable(detections).select(*DETECTION_KEY).distinct()
 
 
+def thinned_detections(detections: DataFrame) -> DataFrame:
+    """The usable plates, radars and times, each in a few rows at most, whose ``copies`` add up to all."""
+    return thin_copies(usable(detections).select(*DETECTION_KEY))
+
+
 def entries(detections: DataFrame, *extra: str) -> DataFrame:
     """Radar A's side of the pairing: ``plate``, ``ts_ms_a`` and the extra columns with the suffix ``_a``."""
     suffixed = [F.col(name).alias(f"{name}_a") for name in ("ts_ms", *extra)]
@@ -61,9 +67,9 @@ def with_verdict(pairs: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def pair(entry_rows: DataFrame, exit_rows: DataFrame, rules: Rules, how: str = "inner") -> DataFrame:
-    """Join entries to their exits and judge each trip; with ``how="left"`` lone entries stay."""
-    pairs = band_join(entry_rows, exit_rows, ["plate"], ("ts_ms_a", "ts_ms_b"), pairing_band(rules), how)
+def pair(entry_rows: DataFrame, exit_rows: DataFrame, rules: Rules, distinct: bool = False) -> DataFrame:
+    """Join entries to their exits and judge each trip."""
+    pairs = band_join(entry_rows, exit_rows, ["plate"], ("ts_ms_a", "ts_ms_b"), pairing_band(rules), distinct)
     return with_verdict(pairs, rules)
 
 
@@ -72,18 +78,19 @@ def all_trips(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame
     return pair(entries(detections), exits(detections), rules)
 
 
-def distinct_trips(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
-    """Each trip once, with the number of ``copies`` that resends would make of it.
-
-    Resends are counted before the join, so they are never multiplied out, and a plate has at most
-    one row for each radar and millisecond, however large the archive is.
-    """
-    entry_counts = entries(detections).groupBy("plate", "ts_ms_a").agg(F.count("*").alias("copies_a"))
-    exit_counts = exits(detections).groupBy("plate", "ts_ms_b").agg(F.count("*").alias("copies_b"))
-    trips = pair(entry_counts, exit_counts, rules)
+def counted_trips(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+    """``all_trips`` for adding up: a row stands for its number of ``copies``, which are not multiplied out."""
+    rows = thinned_detections(detections)
+    trips = pair(entries(rows, "copies"), exits(rows, "copies"), rules)
     return trips.withColumn("copies", F.col("copies_a") * F.col("copies_b")).drop("copies_a", "copies_b")
 
 
+def distinct_trips(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
+    """Each trip once, however often its detections were sent."""
+    rows = thinned_detections(detections)
+    return pair(entries(rows), exits(rows), rules, distinct=True)
+
+
 def distinct_violations(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """Each speeding trip once, found without forming the slower trips."""
     return distinct_trips(detections, rules.speeding_only()).where("violation")

@@ -9,7 +9,7 @@ from roadspan.functions.clock import DAY_MS, hour_of_day, utc_day
 from roadspan.functions.plates import is_well_formed
 from roadspan.functions.speed import compliance_pct, excess_kmh, fine_eur, speed_kmh
 from roadspan.operators.limits import with_posted_limit
-from roadspan.operators.pairing import TRIP_KEY, distinct_trips, distinct_violations, plausible
+from roadspan.operators.pairing import TRIP_KEY, counted_trips, distinct_trips, distinct_violations, plausible
 from roadspan.operators.quantiles import count_where
 from roadspan.plans.passages import one_per_passage
 from roadspan.plans.plates import suspect_clones
@@ -23,7 +23,7 @@ _LONGEST_RANGE_MS = 1_000 * 365 * DAY_MS
 
 
 def _fine_totals() -> list[Column]:
-    """Aggregates over distinct trips in which each counts as often as resends repeat it."""
+    """Aggregates over counted trips, in which a trip counts as often as resends repeat it."""
     return [
         F.sum("copies").alias("trips"),
         count_where(F.col("violation"), "copies").alias("violations"),
@@ -142,7 +142,7 @@ def compare_rule_sets(detections: DataFrame, rule_sets: DataFrame, fine_tiers: D
     complete = rule_sets.dropna(subset=["distance_km", "limit_kmh", "max_travel_ms"])
     longest_ms = complete.agg(F.max("max_travel_ms")).first()[0] or 0
     widest = replace(RULES_IN_FORCE, max_travel_ms=min(max(longest_ms, 1), _LONGEST_RANGE_MS))
-    histogram = _travel_histogram(distinct_trips(detections, widest))
+    histogram = _travel_histogram(counted_trips(detections, widest))
 
     # The range condition runs as an equi-join on the number of binary digits of the travel time.
     def digits(ms: str) -> Column:
@@ -171,12 +171,12 @@ def compare_rule_sets(detections: DataFrame, rule_sets: DataFrame, fine_tiers: D
 
 def fine_tier_totals(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """Total the trips, vehicles and euros in each step of the fine schedule."""
-    return total_by_fine(distinct_trips(read_detections(spark, data_dir), rules))
+    return total_by_fine(counted_trips(read_detections(spark, data_dir), rules))
 
 
 def enforcement_rollup(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """Give the dashboard's figures and the fines due from the archive by hour, by day and in total."""
-    return roll_up(distinct_trips(read_detections(spark, data_dir), rules))
+    return roll_up(counted_trips(read_detections(spark, data_dir), rules))
 
 
 def ambiguous_fines(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:

@@ -7,7 +7,7 @@ from roadspan.functions.clock import HOUR_MS, SECOND_MS, WEEK_MS, monday_of, slo
 from roadspan.functions.plates import UNREAD_PLATE
 from roadspan.operators.components import connected_components
 from roadspan.operators.ordered import SlicedWindow
-from roadspan.operators.pairing import TRIP_KEY, distinct_trips, distinct_violations, plausible
+from roadspan.operators.pairing import TRIP_KEY, counted_trips, distinct_violations, plausible
 from roadspan.settings import RULES_IN_FORCE, Rules
 from roadspan.sources.scratch import materialise
 from roadspan.sources.tables import read_detections
@@ -147,7 +147,7 @@ def daily_top_speeders(spark: SparkSession, data_dir: str, rules: Rules = RULES_
 
 def reoffence_cohorts(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """Follow each week's first-time offenders to see whether they keep speeding."""
-    return follow_cohorts(distinct_trips(read_detections(spark, data_dir), rules))
+    return follow_cohorts(counted_trips(read_detections(spark, data_dir), rules))
 
 
 def racing_pairs(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspan.functions.plates import is_restorable, normalised
+from roadspan.operators.copies import thin_copies
 from roadspan.operators.neighbours import with_neighbours
-from roadspan.operators.pairing import TRIP_KEY, all_trips, entries, exits, pair, with_verdict
+from roadspan.operators.pairing import DETECTION_KEY, TRIP_KEY, all_trips, entries, exits, pair, with_verdict
 from roadspan.operators.queueing import first_in_first_out
 from roadspan.settings import RADARS, RULES_IN_FORCE, Rules
 from roadspan.sources.scratch import work_folder
@@ -31,11 +32,11 @@ def pair_cleaned(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFr
     A trip is ``recovered`` unless two of its original rows would have paired as they were.
     """
     plate, radar = F.col("plate"), F.col("radar_id")
-    readings = detections.withColumns(
+    readings = thin_copies(detections.select(*DETECTION_KEY).dropna()).withColumns(
         {"radar_id": F.upper(F.trim(radar)), "as_read": F.when(radar.isin(*RADARS), plate)}
     )
     sides = [
-        side(readings, "as_read").where(is_restorable(plate)).withColumn("plate", normalised(plate)).distinct()
+        side(readings, "as_read").where(is_restorable(plate)).withColumn("plate", normalised(plate))
         for side in (entries, exits)
     ]
     recovered = F.count_if(F.col("as_read_a") == F.col("as_read_b")) == 0

@@ -13,20 +13,22 @@ from roadspan.functions.clock import HOUR_MS
 from roadspan.operators.band_join import Band, band_join
 from roadspan.operators.clipping import clip_outliers
 from roadspan.operators.components import connected_components
+from roadspan.operators.copies import thin_copies
 from roadspan.operators.neighbours import with_neighbours
 from roadspan.operators.ordered import SlicedWindow
-from roadspan.operators.pairing import DETECTION_KEY, TRIP_KEY, distinct_trips
+from roadspan.operators.pairing import DETECTION_KEY, TRIP_KEY, counted_trips, distinct_trips
 from roadspan.operators.quantiles import cumulative_histogram, quantile
 from roadspan.operators.queueing import first_in_first_out
 from roadspan.operators.runs import find_bursts
 from roadspan.plans.speeds import typical_travel_time
 from roadspan.plans.trips import first_in_first_out_trips
+from roadspan.settings import Rules
 from roadspan.sources.tables import read_detections
 from tests.building import detections_frame, frame, rows_of
 
 
 def crowded_detections(seed, span_ms=1_500):
-    """Plates from rare to ever present, some mostly entering and some mostly leaving, and odd rows."""
+    """Plates from rare to ever present, some mostly entering and some mostly leaving, copies and odd rows."""
     rng = random.Random(seed)
     rows = [
         (f"{size}/{entry_share}", "A" if rng.random() < entry_share else "B", rng.randrange(span_ms))
@@ -34,7 +36,7 @@ def crowded_detections(seed, span_ms=1_500):
         for entry_share in (0.3, 0.5, 0.7)
     ]
     odd = [(None, "A", 5), (None, "B", 6), ("", "A", 5), ("", "B", 6), ("", "a", 4), ("", "B", None)]
-    return rows + rows[::7] + odd
+    return rows + rows[::7] + odd + rows[-9:] * 2_000
 
 
 def times_by_plate(rows):
@@ -44,9 +46,9 @@ def times_by_plate(rows):
     return [(plate, seen["A"], seen["B"]) for plate, seen in times.items()]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("distinct", [False, True])
 @pytest.mark.parametrize("band", [Band(1, 10), Band.around(3), Band(0, 0)])
-def test_band_join(spark, band, how):
+def test_band_join(spark, band, distinct):
     rng = random.Random(1)
     left, right = (
         [(rng.choice(["x", "X", "", None]), rng.randrange(-100, 100)) for _ in range(200)] + [("x", None)] for _ in "lr"
@@ -55,9 +57,35 @@ def test_band_join(spark, band, how):
     for key, time in left:
         candidates = [other for twin, other in right if twin == key and None not in (key, time, other)]
         partners = [other for other in candidates if band.lower_ms <= other - time <= band.upper_ms]
-        expected.update((key, time, other) for other in partners or [None] * (how == "left"))
+        expected.update((key, time, other) for other in partners)
     sides = frame(spark, left, "key string, one bigint"), frame(spark, right, "key string, other bigint")
-    assert rows_of(band_join(*sides, ["key"], ("one", "other"), band, how)) == expected
+    found = rows_of(band_join(*sides, ["key"], ("one", "other"), band, distinct))
+    assert found == (Counter(set(expected)) if distinct else expected)
+
+
+@pytest.mark.parametrize(("flood", "max_listed", "rows_left"), [(0, 9, 5), (3_000, 9, 8), (3_000, 1, 7)])
+def test_thinning_merges_floods_of_copies_and_loses_no_row(spark, flood, max_listed, rows_left):
+    rows = [("once", 1), ("twice", 1), ("twice", 1), ("stuck", 2), ("", None)]
+    rows += [("stuck", 1), ("", 1), ("NOREAD", None)] * flood
+    thinned = thin_copies(frame(spark, rows, "plate string, ts_ms bigint"), max_listed).collect()
+    assert Counter(row[:2] for row in thinned for _ in range(row.copies)) == Counter(rows)
+    assert len(thinned) == rows_left
+
+
+def test_trips_are_the_same_whether_or_not_their_copies_are_merged(spark):
+    rows, rules = crowded_detections(10), Rules(max_travel_ms=9)
+    copies = Counter(rows)
+    expected = {
+        (plate, entered, left): copies[plate, "A", entered] * copies[plate, "B", left]
+        for plate, entries, exits in times_by_plate(rows)
+        for entered in entries
+        for left in exits
+        if 0 < left - entered <= rules.max_travel_ms
+    }
+    detections = detections_frame(spark, rows)
+    assert rows_of(distinct_trips(detections, rules), *TRIP_KEY) == Counter(set(expected))
+    totals = counted_trips(detections, rules).groupBy(*TRIP_KEY).sum("copies")
+    assert {row[:3]: row[3] for row in totals.collect()} == expected
 
 
 def test_neighbours(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadspan.catalog import JOBS
 from roadspan.functions.clock import DAY_MS
 from roadspan.operators.neighbours import unpaired
-from roadspan.operators.pairing import all_trips, distinct_trips
+from roadspan.operators.pairing import all_trips, counted_trips
 from roadspan.plans.dashboard import recent_list
 from roadspan.plans.fines import total_by_fine
 from roadspan.plans.offenders import find_racing_pairs
@@ -63,7 +63,7 @@ def test_one_plate_spreads_over_all_tasks(as_if_large):
 
 
 def test_copies_of_a_trip_are_counted_without_being_formed(as_if_large):
-    trips = distinct_trips(one_plate(as_if_large, 2_000_000, MIDNIGHT + F.col("id") % 2 * 90_000))
+    trips = counted_trips(one_plate(as_if_large, 2_000_000, MIDNIGHT + F.col("id") % 2 * 90_000))
     assert rows_of(total_by_fine(trips), "fine_eur", "trips") == {(68, 10**12): 1}
 
 
