@@ -14,12 +14,13 @@ from roadspan.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, hour_of_day,
 from roadspan.functions.plates import is_unread
 from roadspan.functions.speed import travel_time_ms
 from roadspan.operators.limits import with_posted_limit
-from roadspan.operators.pairing import entries, exits, pair, well_clocked
+from roadspan.operators.neighbours import with_neighbours
+from roadspan.operators.pairing import well_clocked
+from roadspan.operators.quantiles import count_where
 from roadspan.operators.runs import merge_spans
 from roadspan.operators.series import fill_days
-from roadspan.plans.speeds import median_travel_series
 from roadspan.plans.traffic import MAD_TO_STDDEV
-from roadspan.settings import RULES_IN_FORCE, Rules
+from roadspan.settings import ENTRY_RADAR, RULES_IN_FORCE, Rules
 from roadspan.sources.scratch import materialise
 from roadspan.sources.tables import read_detections, read_table
 
@@ -45,21 +46,22 @@ _MIN_TIMED = 2
 def measure_windows(detections: DataFrame, limit_changes: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """A gapless series of the entries, exits, timed entries, travel time and lowest limit of read plates."""
     read = well_clocked(detections).where(~is_unread(F.col("plate")))
-    entering, leaving = entries(read).distinct(), exits(read).distinct()
-
-    def slot(time: str) -> Column:
-        return slot_start_ms(time, WINDOW_MS).alias("slot_ms")
-
-    inflow = (
-        with_posted_limit(entering, "ts_ms_a", limit_changes, rules.limit_kmh)
-        .groupBy(slot("ts_ms_a"))
-        .agg(F.count("*").alias("entries"), F.min("limit_kmh").alias("limit_kmh"))
+    is_entry = F.col("radar_id") == ENTRY_RADAR
+    # Taken to the second, a window's travel times make a short histogram, however many there are.
+    travel_ms = F.when(is_entry, slot_start_ms("partner_gap_ms", SECOND_MS))
+    measured = (
+        with_posted_limit(with_neighbours(read, rules.max_travel_ms), "ts_ms", limit_changes, rules.limit_kmh)
+        .groupBy(slot_start_ms("ts_ms", WINDOW_MS).alias("slot_ms"), "radar_id", travel_ms.alias("travel_ms"))
+        .agg(F.count("*").alias("count"), F.min("limit_kmh").alias("limit_kmh"))
+        .groupBy("slot_ms")
+        .agg(
+            count_where(is_entry).alias("entries"),
+            count_where(~is_entry).alias("exits"),
+            count_where(F.col("travel_ms").isNotNull()).alias("timed"),
+            F.percentile("travel_ms", 0.5, F.col("count")).cast("bigint").alias("travel_ms"),
+            F.min("limit_kmh").alias("limit_kmh"),
+        )
     )
-    outflow = leaving.groupBy(slot("ts_ms_b")).agg(F.count("*").alias("exits"))
-    first_exits = pair(entering, leaving, rules).groupBy("plate", "ts_ms_a").agg(F.min("travel_ms").alias("travel_ms"))
-    to_the_second = first_exits.withColumn("travel_ms", slot_start_ms("travel_ms", SECOND_MS))
-    travel = median_travel_series(to_the_second, "ts_ms_a", WINDOW_MS).toDF("slot_ms", "timed", "travel_ms")
-    measured = inflow.join(outflow, "slot_ms", "full").join(travel, "slot_ms", "left").fillna(0)
     return fill_days(measured, WINDOW_MS).withColumns(
         {
             "travel_ms": F.nullifzero("travel_ms"),
@@ -112,7 +114,7 @@ def learn_distance(deviations: DataFrame) -> Column:
 
 
 def _symptom(rules: Rules) -> Column:
-    travel_ms, came, left = F.col("travel_ms"), F.col("entries"), F.col("exits")
+    travel_ms, entries, exits = F.col("travel_ms"), F.col("entries"), F.col("exits")
     timed = F.col("timed") >= _MIN_TIMED
     keeps_to_lower_limit = (F.col("limit_kmh") < rules.limit_kmh) & travel_ms.between(
         F.col("usual_travel_ms"), SLOW_FACTOR * travel_time_ms(F.col("limit_kmh"), rules.distance_km)
@@ -120,8 +122,8 @@ def _symptom(rules: Rules) -> Column:
     slow = timed & (travel_ms > SLOW_FACTOR * F.col("usual_travel_ms"))
     return (
         F.when(slow & ~keeps_to_lower_limit, "slowdown")
-        .when(came < COLLAPSED_SHARE * F.least(left, F.col("usual_entries")), "radar_a_fault")
-        .when(left < COLLAPSED_SHARE * F.least(came, F.col("usual_exits")), "radar_b_fault")
+        .when(entries < COLLAPSED_SHARE * F.least(exits, F.col("usual_entries")), "radar_a_fault")
+        .when(exits < COLLAPSED_SHARE * F.least(entries, F.col("usual_exits")), "radar_b_fault")
         .when(timed & keeps_to_lower_limit, "lowered_limit")
         .when(F.least(F.abs("inflow"), F.abs("outflow")) > _QUIET_SCORE * _MIN_SCATTER["inflow"], "unusual_flow")
     )

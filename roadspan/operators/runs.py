@@ -9,14 +9,14 @@ from roadspan.functions.clock import slot_no, slot_start_ms
 from roadspan.operators.band_join import cell_id
 from roadspan.sources.scratch import materialise
 
-_GAPS_PER_SLICE = 10_000
+_GAPS_PER_SLICE = 500
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap_ms: int, *measures: Column) -> DataFrame:
     """Merge a key's disjoint spans (``first_ms``, ``last_ms``) that are at most a gap apart.
 
     The measures are aggregated over each run. One task sorts all spans of a key, so this is for
-    summaries with a bounded number of rows a day; ``find_bursts`` takes raw rows.
+    summaries with a bounded number of rows a day; ``find_bursts`` takes single times.
     """
     in_order = Window.partitionBy(*keys).orderBy("first_ms")
     continues = F.col("first_ms") - F.lag("last_ms").over(in_order) <= gap_ms
@@ -33,19 +33,20 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap_ms: int, *measures: C
 def find_bursts(rows: DataFrame, keys: Sequence[str], time: str, gap_ms: int) -> DataFrame:
     """One row (``first_ms``, ``last_ms``, ``count``) for each run of a key's rows at most a gap apart.
 
-    Rows are first counted in steps one gap wide, which cannot hold a break, so even the largest key
-    has a fixed number of steps a day. Most steps are a run of their own, which a look at their
-    neighbours inside a slice of time shows. Only the rest is merged, so a run may be of any length.
+    The rows come from ``thin_copies``. Most are a run of their own, which a look at their neighbours
+    inside a slice of time shows. The rest is counted in steps one gap wide, which cannot hold a break
+    and of which a key has a fixed number a day. Those are merged, so a run may be of any length.
     """
-    first, last, width_ms = F.col("first_ms"), F.col("last_ms"), _GAPS_PER_SLICE * gap_ms
-    steps = rows.groupBy(*keys, slot_no(time, gap_ms)).agg(
-        F.min(time).alias("first_ms"), F.max(time).alias("last_ms"), F.count("*").alias("count")
+    ms, width_ms = F.col(time), _GAPS_PER_SLICE * gap_ms
+    in_slice = Window.partitionBy(cell_id(keys, slot_no(ms, width_ms)), *keys).orderBy(ms)
+    before = F.coalesce(F.lag(ms).over(in_slice), slot_start_ms(ms, width_ms))
+    after = F.coalesce(F.lead(ms).over(in_slice), slot_start_ms(ms, width_ms) + width_ms)
+    marked = materialise(rows.withColumn("alone", (ms - before > gap_ms) & (after - ms > gap_ms)), "bursts")
+
+    steps = (
+        marked.where(~F.col("alone"))
+        .groupBy(*keys, slot_no(ms, gap_ms))
+        .agg(F.min(ms).alias("first_ms"), F.max(ms).alias("last_ms"), F.sum("copies").alias("count"))
     )
-    in_slice = Window.partitionBy("_cell", *keys).orderBy(first)
-    before = F.coalesce(F.lag(last).over(in_slice), slot_start_ms(first, width_ms))
-    after = F.coalesce(F.lead(first).over(in_slice), slot_start_ms(first, width_ms) + width_ms)
-    alone = ((first - before > gap_ms) & (after - last > gap_ms)).alias("alone")
-    cells = steps.withColumn("_cell", cell_id(keys, slot_no(first, width_ms)))
-    marked = materialise(cells.select(*keys, first, last, "count", alone), "steps")
-    chains = merge_spans(marked.where(~F.col("alone")), keys, gap_ms, F.sum("count").alias("count"))
-    return marked.where("alone").drop("alone").unionByName(chains)
+    chains = merge_spans(steps, keys, gap_ms, F.sum("count").alias("count"))
+    return chains.union(marked.where("alone").select(*keys, ms, ms, "copies"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadspan.functions.clock import SECOND_MS
 from roadspan.operators.neighbours import unpaired, with_neighbours
-from roadspan.operators.pairing import entries, exits, pair, usable, with_verdict
+from roadspan.operators.pairing import entries, exits, pair, thinned_detections, with_verdict
 from roadspan.operators.runs import find_bursts
 from roadspan.settings import EXIT_RADAR, RULES_IN_FORCE, Rules
 from roadspan.sources.tables import read_detections
@@ -51,7 +51,7 @@ def overtaken_entries(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> D
 
 def one_per_passage(detections: DataFrame, gap_ms: int = DOUBLE_TRIGGER_MS) -> DataFrame:
     """One row for each chain of a plate's detections at a radar that are at most a gap apart."""
-    bursts = find_bursts(usable(detections), ["plate", "radar_id"], "ts_ms", gap_ms)
+    bursts = find_bursts(thinned_detections(detections), ["plate", "radar_id"], "ts_ms", gap_ms)
     return bursts.withColumnsRenamed({"first_ms": "ts_ms", "last_ms": "last_ts_ms", "count": "triggers"})
 
 

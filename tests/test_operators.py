@@ -139,7 +139,7 @@ def test_first_in_first_out_job(spark, request, tables):
 
 def test_bursts_of_any_length(spark):
     rng, gap = random.Random(6), 2
-    rows = [("unbroken", time) for time in range(-100, 45_000, gap)]
+    rows = [("unbroken", time) for time in range(-100, 45_000, gap)] + [("stuck", 50), ("stuck", 999)] * 3_000
     rows += [(str(key), border + rng.randrange(-8, 8)) for key in range(30) for border in (0, 20_000) for _ in range(6)]
     expected = []
     for key, time in sorted(rows):
@@ -147,7 +147,8 @@ def test_bursts_of_any_length(spark):
             expected[-1] = (key, expected[-1][1], time, expected[-1][3] + 1)
         else:
             expected.append((key, time, time, 1))
-    assert rows_of(find_bursts(frame(spark, rows, "key string, ms bigint"), ["key"], "ms", gap)) == Counter(expected)
+    thinned = thin_copies(frame(spark, rows, "plate string, ms bigint"))
+    assert rows_of(find_bursts(thinned, ["plate"], "ms", gap)) == Counter(expected)
 
 
 @pytest.mark.parametrize("slice_width", [1, 16, 10_000])
