@@ -26,6 +26,7 @@ DELIVERY_STARTS = ("2025-04-01 08:00:15", "2025-04-03 08:00:15", "2025-04-04 08:
 _MIN_MESSAGES_PER_PARTITION, _MAX_MESSAGES_PER_PARTITION = 25_000, 250_000
 # What a buffered message occupies on the heap, with a margin.
 _HEAP_BYTES_PER_MESSAGE = 750
+# A flood has this share of all messages in one slice, so there are at most 500.
 _SAMPLED_MESSAGES, _FLOOD_SHARE = 100_000, 0.002
 _POLLING_CADENCE_MS = 50
 

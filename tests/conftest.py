@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Tests check how many rows a stream keeps in its state.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
