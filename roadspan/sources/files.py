@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on whichever file system Spark is set up to reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,11 @@ class Location:
         """Create an empty file, unless it exists."""
         self._file_system.createNewFile(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a file with this content. It must not exist yet."""
+        with closing(self._file_system.create(self._path, False)) as stream:
+            stream.write(content)
+
     def move_to(self, target: str) -> None:
         """Rename the file or folder."""
         if not self._file_system.rename(self._path, self._to_path(target)):

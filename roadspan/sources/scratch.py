@@ -6,7 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadspan.sources.files import OwnFolder
+from roadspan.session import session_options
+from roadspan.sources.files import Location, OwnFolder
 
 _log = logging.getLogger(__name__)
 
@@ -35,12 +36,27 @@ def write_new(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _passing_folder(spark: SparkSession) -> str:
+    folder = OwnFolder(spark, f"{_shared_root(spark)}/roadspan/intermediate")
+    folder.remove_at_exit()
+    return folder.path
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and cut their lineage, by way of a table that lasts as long as the application.
 
-    The table survives lost executors. Spark also sees its true size, and so broadcasts it in a
-    join only if it is small.
+    The table survives lost executors, so the shuffle files that led to it are given back at once.
+    Spark also sees its true size, and so broadcasts it in a join only if it is small.
     """
-    folder = OwnFolder(rows.sparkSession, f"{_shared_root(rows.sparkSession)}/roadspan/intermediate")
-    folder.remove_at_exit()
-    return write_new(rows, f"{folder.path}/{label}")
+    spark = rows.sparkSession
+    path = f"{_passing_folder(spark)}/{label}"
+    with session_options(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_shared_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Keep a file for as long as the application lasts, and return its path. The file's name is made unique."""
+    path = f"{_passing_folder(spark)}/{uuid.uuid4().hex}-{name}"
+    Location(spark, path).write_bytes(content)
+    return path

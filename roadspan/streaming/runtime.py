@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadspan.functions.clock import duration
+from roadspan.session import session_options
 from roadspan.settings import StreamSettings
 from roadspan.sources.files import Location
 
@@ -51,22 +52,6 @@ def _query_options(spark: SparkSession, checkpoint: str, settings: StreamSetting
     return options
 
 
-@contextmanager
-def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set options for a moment. A query copies them when it starts, and the session is left as it was."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    try:
-        for key, value in options.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def pin_to_checkpoint(spark: SparkSession, checkpoint: str, **values: object) -> None:
     """Note the settings by which a job's state is keyed, and refuse to resume with other ones.
 
@@ -92,7 +77,7 @@ def start_query(
     writer = writer.outputMode(mode).trigger(**trigger)
     writer = writer.format("parquet").option("path", sink) if isinstance(sink, str) else writer.foreachBatch(sink)
     spark = rows.sparkSession
-    with _one_start_at_a_time, _session_options(spark, _query_options(spark, checkpoint, settings)):
+    with _one_start_at_a_time, session_options(spark, _query_options(spark, checkpoint, settings)):
         return writer.start()
 
 
