@@ -1,12 +1,14 @@
 """Building small inputs. Rows are tuples, and timestamps in them are epoch milliseconds."""
 
 import json
+import os
 from collections import Counter
 from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from roadspan.functions.clock import epoch_ms
 from roadspan.sources.tables import MESSAGE_SCHEMA, SCHEMAS, table_path
@@ -50,6 +52,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def sample_dir(name):
+    """A folder of sample tables. Tests that need one are skipped if nothing says where they are."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def rows_of(table, *columns):
     """The rows of a DataFrame, or these columns of them, as a multiset of tuples."""
     return Counter(map(tuple, table.select(*(columns or table.columns)).collect()))

@@ -1,12 +1,10 @@
 """The Spark session and the input tables that the tests share."""
 
-import os
-
 import pytest
 
 from roadspan.session import build_session
 from tests.awkward import awkward_tables
-from tests.building import write_tables
+from tests.building import sample_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,13 +28,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_dir():
     """Sample tables with about 30,000 detections."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Sample tables with about 300,000 detections, enough to judge estimates and models on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
