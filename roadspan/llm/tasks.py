@@ -20,7 +20,7 @@ from roadspan.sources.scratch import write_shared_file
 Batches = Iterator[pa.RecordBatch]
 
 PIECE_BYTES = 4 << 20
-_MAX_PENDING_ROWS = 1_500_000
+_MAX_HELD_KEYS = 900_000
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
@@ -71,8 +71,10 @@ def combine_counts(parts: Iterable[pa.RecordBatch]) -> Batches:
     pending = []
     for part in parts:
         pending.append(part)
-        if sum(map(len, pending)) >= _MAX_PENDING_ROWS:
-            yield from _add_up(pending)
-            pending = []
+        if sum(map(len, pending)) >= 2 * _MAX_HELD_KEYS:
+            pending = _add_up(pending)
+            if sum(map(len, pending)) >= _MAX_HELD_KEYS:
+                yield from pending
+                pending = []
     if pending:
         yield from _add_up(pending)

@@ -3,6 +3,10 @@
 Spark counts in how many toxic and clean texts each n-gram occurs. Those that tell the two apart become
 features whose value, where present, is their log-count ratio. A logistic regression over all labelled
 texts then weighs them, and its penalty leaves most freedom to the n-grams that naive Bayes trusts.
+
+The n-grams are all of 3 to 5 characters, and those of up to 12 that begin a word and so hold its stem. A
+single occurrence is often chance, so a second one is a feature of its own. Nothing is divided by a text's
+length, which would hide an insult in a long one.
 """
 
 from collections.abc import Iterator
@@ -17,37 +21,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from roadspan.llm.arrays import bounds_of, hash_pair, list_array, run_bounds, sums_by_row, window_hashes
+from roadspan.llm.arrays import bounds_of, hash_pair, list_array, owners_of, run_bounds, sums_by_row, window_hashes
 from roadspan.llm.corpus import broadcast_if_small, whole_text
 from roadspan.llm.tasks import Batches, combine_counts, map_batches, pieces, ship_library
 from roadspan.sources.scratch import materialise
 
 THRESHOLD = 0.5
 
-_SHORTEST, _LONGEST = 3, 5
+_SHORTEST, _LONGEST, _LONGEST_STEM = 3, 5, 12
 # An occurrence is one number: the n-gram's hash above the number of its text within a piece.
 _TEXT_BITS = 17
 _PIECE_BYTES = 1 << _TEXT_BITS
 _SIEVE_BITS = 22
+_HASH_BITS = 63 - _TEXT_BITS
+_SECOND_OCCURRENCE = 1 << _HASH_BITS
+
+
+def _hashed_grams(characters: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The starts and hashes of the n-grams of each length, in texts that begin and end with a space."""
+    hashes = window_hashes(characters, _SHORTEST - 1)
+    for length in range(_SHORTEST, _LONGEST + 1):
+        hashes = hash_pair(hashes[:-1], characters[length - 1 :])
+        starts = np.flatnonzero(owners[: len(hashes)] == owners[length - 1 :])
+        yield starts, hashes[starts]
+    spaces = np.flatnonzero(characters == ord(" "))
+    long_words = np.flatnonzero(np.diff(spaces) >= _LONGEST)
+    starts, ends = spaces[long_words], spaces[long_words + 1]
+    hashes = hashes[starts]
+    for last in range(_LONGEST, _LONGEST_STEM):
+        going = np.flatnonzero(starts + last <= ends)
+        starts, ends = starts[going], ends[going]
+        hashes = hash_pair(hashes[going], characters[starts + last])
+        yield starts, hashes
 
 
 def _present_grams(texts: pa.Array, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of an n-gram and a text that holds it, sorted. A sieve passes only some n-grams."""
     padded = [f" {text.lower()} ".replace("\n", " ") for text in texts.to_pylist()]
-    bounds = bounds_of([len(text) for text in padded])
     characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    owners = np.repeat(np.arange(len(padded)), np.diff(bounds))
-    hashes, found = window_hashes(characters, _SHORTEST - 1), []
-    for length in range(_SHORTEST, _LONGEST + 1):
-        hashes = hash_pair(hashes[:-1], characters[length - 1 :])
-        grams, starts_in = (hashes >> np.uint64(_TEXT_BITS + 1)).view(np.int64), owners[: len(hashes)]
-        wanted = starts_in == owners[length - 1 :]
-        if sieve is not None:
-            wanted &= sieve[grams & (len(sieve) - 1)]
-        found.append(grams[wanted] << _TEXT_BITS | starts_in[wanted])
+    owners, found = owners_of(bounds_of(list(map(len, padded)))), []
+    for starts, hashes in _hashed_grams(characters, owners):
+        grams = (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+        wanted = np.s_[:] if sieve is None else np.flatnonzero(sieve[grams & (len(sieve) - 1)])
+        found.append(grams[wanted] << _TEXT_BITS | owners[starts[wanted]])
     occurrences = np.sort(np.concatenate(found))
-    distinct = occurrences[run_bounds(occurrences)[:-1]]
-    return distinct >> _TEXT_BITS, distinct & (_PIECE_BYTES - 1)
+    bounds = run_bounds(occurrences)
+    distinct, twice = occurrences[bounds[:-1]], np.flatnonzero(np.diff(bounds) > 1)
+    grams, holders = distinct >> _TEXT_BITS, distinct & (_PIECE_BYTES - 1)
+    return np.concatenate((grams, grams[twice] | _SECOND_OCCURRENCE)), np.concatenate((holders, holders[twice]))
 
 
 class _FeatureFinder:
@@ -74,7 +95,8 @@ class ToxicityModel:
     def score(self, spark: SparkSession) -> Column:
         """The probability that the whole of the column ``text``, and nothing else of its row, is toxic.
 
-        A null or empty text gets the intercept's score. An n-gram counts once, however long the text.
+        A null or empty text gets the intercept's score. A text of any length is read whole. Rows are
+        scored one by one, so null ids, repeated rows and other columns do not matter.
         """
         ship_library(spark)
 
@@ -138,12 +160,12 @@ def _scaled_vectors(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray)
 
 
 def train_toxicity_model(
-    labelled: DataFrame, max_features: int = 1 << 16, min_evidence: float = 15.0, penalty: float = 3.0
+    labelled: DataFrame, max_features: int = 1 << 16, min_evidence: float = 10.8, penalty: float = 3.0
 ) -> ToxicityModel:
     """Learn from all rows of ``text`` and ``toxic`` (0 or 1).
 
     The features are the ``max_features`` n-grams with the highest G statistic of at least ``min_evidence``,
-    whose default one n-gram in 10,000 reaches by chance. ``penalty`` is the precision of the weights' normal
+    whose default one n-gram in 1,000 reaches by chance. ``penalty`` is the precision of the weights' normal
     prior. Copies of a labelled text count once, rows without a label not at all, and other columns are
     ignored. Without any feature every text scores the share of toxic examples, or 0 if there are none.
     """

@@ -1,17 +1,16 @@
 """The sample corpus that the tests of whole queries share."""
 
-import os
-
 import pytest
 
 from roadspan.llm.corpus import read_corpus_table
+from tests.building import sample_dir
 from tests.llm.samples import in_corpus_order
 
 
 @pytest.fixture(scope="session")
 def corpus_dir():
     """Sample tables with a few hundred documents."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")

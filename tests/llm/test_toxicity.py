@@ -70,5 +70,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir):
     labels = read_corpus_table(spark, large_dir, "labels")
     held_out = toxicity_scores(spark, large_dir).where("held_out").join(labels, "doc_id")
     flagged = dict(held_out.groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert flagged[1] >= 0.95
+    assert flagged[1] >= 0.9
     assert flagged[0] <= 0.005
+    # Some garbled texts are labelled toxic although no toxic word is left in them.
+    assert held_out.where("toxic = 1 AND quality = 1").agg(F.avg("predicted")).first()[0] >= 0.95
