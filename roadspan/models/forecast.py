@@ -1,7 +1,7 @@
 """Forecasting hourly traffic at radar A.
 
 The model is a daily profile, one for workdays and one for weekends, times a level for each day of
-the week. Both are medians over the past weeks, so outages, closures and events do not distort them.
+the week. Both are medians over all past weeks, so outages, closures and events do not distort them.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +13,6 @@ from roadspan.plans.traffic import entry_series
 from roadspan.sources.scratch import work_folder, write_new
 from roadspan.sources.tables import read_detections
 
-HISTORY_MS = 8 * WEEK_MS
 BASELINE_MS = 3 * WEEK_MS
 
 _HOUR_OF_WEEK = ["weekday", "hour_of_day"]
@@ -45,15 +44,13 @@ def learn_week(history: DataFrame) -> DataFrame:
 
 def forecast_week(hours: DataFrame, start_ms: int) -> DataFrame:
     """The week from ``start_ms`` on: each hour's ``actual`` count, its ``forecast`` and a ``constant`` one."""
-
-    def before(span_ms: int) -> DataFrame:
-        return hours.where(F.col("slot_ms").between(start_ms - span_ms, start_ms - HOUR_MS))
-
-    constant = before(BASELINE_MS).agg(F.zeroifnull(F.sum("count")) / (BASELINE_MS // HOUR_MS)).scalar()
+    history = hours.where(F.col("slot_ms") <= start_ms - HOUR_MS)
+    latest = history.where(F.col("slot_ms") >= start_ms - BASELINE_MS)
+    constant = latest.agg(F.zeroifnull(F.sum("count")) / (BASELINE_MS // HOUR_MS)).scalar()
     coming = _with_hour_of_week(hours.sparkSession.range(start_ms, start_ms + WEEK_MS, HOUR_MS, 1).toDF("slot_ms"))
     return (
         coming.join(hours, "slot_ms", "left")
-        .join(learn_week(before(HISTORY_MS)), _HOUR_OF_WEEK, "left")
+        .join(learn_week(history), _HOUR_OF_WEEK, "left")
         .withColumn("constant", constant)
         .select(
             F.timestamp_millis("slot_ms").alias("hour_start"),

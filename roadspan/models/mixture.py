@@ -4,6 +4,7 @@ Speeds have one decimal and end at 250, so Spark reduces any number of trips to
 counts. These hold all that the likelihood depends on, and the fit needs no further pass over the data.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ _MAX_STEPS = 500
 _MIN_GAIN = 1e-7
 _SCHEMA = "component int, trips bigint, weight double, mean_kmh double, stddev_kmh double"
 
+_log = logging.getLogger(__name__)
+
 
 class Mixture(NamedTuple):
     """A fitted mixture, with its mean log-likelihood for each observation."""
@@ -29,6 +32,7 @@ class Mixture(NamedTuple):
     weights: np.ndarray
     means: np.ndarray
     stddevs: np.ndarray
+    converged: bool = False
 
 
 def _climb(values: np.ndarray, shares: np.ndarray, means: np.ndarray, stddevs: np.ndarray) -> Mixture:
@@ -41,7 +45,7 @@ def _climb(values: np.ndarray, shares: np.ndarray, means: np.ndarray, stddevs: n
         log_density = np.logaddexp.reduce(log_joint, axis=1)
         log_likelihood = float(shares @ log_density)
         if log_likelihood - fit.log_likelihood < _MIN_GAIN:
-            break
+            return fit._replace(converged=True)
         belonging = np.maximum(np.exp(log_joint - log_density[:, None]), 1e-100) * shares[:, None]
         weights = belonging.sum(axis=0)
         means = values @ belonging / weights
@@ -74,6 +78,8 @@ def speed_populations(trips: DataFrame, components: int = 3) -> DataFrame:
     if len(histogram) >= components:
         speeds, counts = (np.array(column) for column in zip(*histogram, strict=True))
         fit = fit_mixture(speeds, counts, components)
+        if not fit.converged:
+            _log.warning("the speed mixture was still improving after %d steps", _MAX_STEPS)
         rows = [
             (number, int(counts.sum()), float(fit.weights[i]), float(fit.means[i]), float(fit.stddevs[i]))
             for number, i in enumerate(np.argsort(fit.means), start=1)

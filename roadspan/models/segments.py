@@ -1,5 +1,7 @@
 """Clustering regular vehicles by how often, how fast and when they drive, with k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +15,13 @@ from roadspan.sources.tables import read_detections
 
 NIGHT_ENDS_AT_HOUR = 6
 
-_MAX_STARTS = 8
+_MAX_STARTS, _MAX_STEPS = 8, 50
 # A clustering that leaves more of the variance than this is probably a poor local optimum.
 _GOOD_REMAINDER = 0.45
 _NO_SPREAD = 1e-12
 
+_log = logging.getLogger(__name__)
+
 
 def describe_regulars(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     """The habits of each plate with enough trips to have any."""
@@ -37,10 +41,15 @@ def _features() -> list[Column]:
 def _best_clustering(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
     fits = []
     for seed in range(_MAX_STARTS):
-        fits.append(KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points))
+        fits.append(KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, tol=0.01, predictionCol="segment").fit(points))
         if fits[-1].summary.trainingCost <= _GOOD_REMAINDER * total_variance:
             break
-    return min(fits, key=lambda fit: fit.summary.trainingCost)
+    else:
+        _log.warning("each of %d starts left over %.0f%% of the variance", _MAX_STARTS, 100 * _GOOD_REMAINDER)
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if best.summary.numIter >= _MAX_STEPS:
+        _log.warning("the segments were still moving after %d steps", _MAX_STEPS)
+    return best
 
 
 def segment_vehicles(habits: DataFrame, segments: int = 4) -> DataFrame:
