@@ -113,6 +113,10 @@ def learn_distance(deviations: DataFrame) -> Column:
     return F.sqrt(sum(sum(w * score for w, score in zip(row, scores, strict=True) if w) ** 2 for row in whitening))
 
 
+def _few_are_timed() -> Column:
+    return F.col("match_rate") < COLLAPSED_SHARE * F.col("usual_match_rate")
+
+
 def _symptom(rules: Rules) -> Column:
     travel_ms, entries, exits = F.col("travel_ms"), F.col("entries"), F.col("exits")
     timed = F.col("timed") >= _MIN_TIMED
@@ -120,10 +124,14 @@ def _symptom(rules: Rules) -> Column:
         F.col("usual_travel_ms"), SLOW_FACTOR * travel_time_ms(F.col("limit_kmh"), rules.distance_km)
     )
     slow = timed & (travel_ms > SLOW_FACTOR * F.col("usual_travel_ms"))
+    few_exits = exits < COLLAPSED_SHARE * F.least(entries, F.col("usual_exits"))
+    # Radar faults come first. While radar B is blind, the only entries that get timed are of vehicles that
+    # come by again after it is back, and they look very slow. In a real hold-up most entries get timed.
     return (
-        F.when(slow & ~keeps_to_lower_limit, "slowdown")
-        .when(entries < COLLAPSED_SHARE * F.least(exits, F.col("usual_entries")), "radar_a_fault")
-        .when(exits < COLLAPSED_SHARE * F.least(entries, F.col("usual_exits")), "radar_b_fault")
+        F.when(entries < COLLAPSED_SHARE * F.least(exits, F.col("usual_entries")), "radar_a_fault")
+        .when(few_exits & _few_are_timed(), "radar_b_fault")
+        .when(slow & ~keeps_to_lower_limit, "slowdown")
+        .when(few_exits, "radar_b_fault")
         .when(timed & keeps_to_lower_limit, "lowered_limit")
         .when(F.least(F.abs("inflow"), F.abs("outflow")) > _QUIET_SCORE * _MIN_SCATTER["inflow"], "unusual_flow")
     )
@@ -152,9 +160,9 @@ def find_incidents(windows: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFra
         ["symptom"],
         0,
         F.min_by("in_rush", "slot_ms").alias("began_in_rush"),
-        F.bool_or(F.col("match_rate") < COLLAPSED_SHARE * F.col("usual_match_rate")).alias("blocked"),
+        F.bool_or(_few_are_timed()).alias("blocked"),
         F.sum("entries").alias("vehicles"),
-        F.max("travel_ms").alias("worst_travel_ms"),
+        F.max(F.when(~F.col("symptom").startswith("radar"), F.col("travel_ms"))).alias("worst_travel_ms"),
         F.min("match_rate").alias("lowest_match_rate"),
         F.max("distance").alias("score"),
     )

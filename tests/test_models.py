@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from roadspan.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
+from roadspan.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS
 from roadspan.models.calibration import distance_calibration
 from roadspan.models.forecast import traffic_forecast
 from roadspan.models.incidents import incident_detection
@@ -18,6 +18,7 @@ from roadspan.models.mixture import speed_mixture, speed_populations
 from roadspan.models.risk import score_vehicles, violation_risk_model
 from roadspan.models.segments import driver_segments, segment_vehicles
 from roadspan.models.travel_time import travel_time_prediction
+from roadspan.plans.health import radar_outages
 from roadspan.sources.tables import table_path
 from roadspan.sql_statements import statement
 from tests.building import MIDNIGHT, frame, passage, rows_of, write_tables
@@ -39,6 +40,12 @@ def by_key(rows, key, value):
     return dict(rows.select(key, value).collect())
 
 
+def test_history_of_any_age_shapes_the_forecast(spark, tmp_path):
+    hours = range(MIDNIGHT - 11 * WEEK_MS, MIDNIGHT - 9 * WEEK_MS, HOUR_MS)
+    data_dir = write_tables(tmp_path, detections=[("x", "A", hour, hour) for hour in hours] * 30)
+    assert rows_of(traffic_forecast(spark, data_dir), "forecast") == {(30.0,): 168}
+
+
 def test_the_forecast_halves_the_error_of_a_constant(spark, small_dir, tmp_path):
     week = traffic_forecast(spark, small_dir, folder=str(tmp_path)).toPandas()
     assert len(week) == 168
@@ -173,9 +180,20 @@ def test_planted_incidents_are_found_and_told_apart(spark, tmp_path):
             entered = MIDNIGHT + hour * HOUR_MS + rng.randrange(HOUR_MS)
             seen = passage(f"{hour}-{vehicle}", entered, round(travel_ms.get(cause, 104_000) * rng.gauss(1, 0.05)))
             rows += [(*row, row[2]) for row in seen if row[1] != blind.get(cause) and rng.random() > 0.02]
+    # These entered while radar B was blind, and pass it on a second round just after it is back.
+    back = MIDNIGHT + 9 * DAY_MS + 16 * HOUR_MS + 3 * MINUTE_MS
+    rows += [(*row, row[2]) for n in range(4) for row in passage(f"again-{n}", back - 25 * MINUTE_MS, 25 * MINUTE_MS)]
     lowered_from = MIDNIGHT + 3 * DAY_MS + 14 * HOUR_MS
     changes = [(1, lowered_from, 70.0, "works"), (2, lowered_from + HOUR_MS, 110.0, None)]
     archived = [row for row in rows if row[3] < MIDNIGHT + 12 * DAY_MS]
     incidents = incident_detection(spark, write_tables(tmp_path, detections=archived, limit_changes=changes))
     began = incidents.withColumn("hour", F.floor((F.unix_millis("episode_start") - MIDNIGHT) / HOUR_MS))
     assert sorted((divmod(row.hour, 24), row.cause) for row in began.collect()) == sorted(planted.items())
+
+
+def test_no_accident_lies_within_an_outage_of_a_radar(spark, large_dir):
+    accidents = incident_detection(spark, large_dir).where("cause = 'accident'")
+    spans = accidents.select(F.unix_millis("episode_start"), F.unix_millis("episode_end")).collect()
+    outages = radar_outages(spark, large_dir).collect()
+    assert spans
+    assert not [span for span in spans for blind in outages if blind.from_ts_ms <= span[0] < span[1] <= blind.to_ts_ms]
