@@ -61,9 +61,9 @@ def band_join(
 ) -> DataFrame:
     """Join rows with equal non-null ``keys`` whose ``times`` (left column, right column) fit the band.
 
-    Each match comes out once, since a left row lies in one cell only. Equal matches lie in the same
-    cell too, so ``distinct`` removes them without a further shuffle. Apart from the keys, the two
-    sides must not share a column name.
+    Each match comes out once, since a left row lies in one cell only. ``distinct`` removes equal
+    matches in a shuffle of its own, because Spark would not split a cell that a later step needs whole.
+    Apart from the keys, the two sides must not share a column name.
     """
     left_ms, right_ms = (F.col(name) for name in times)
     twins = {key: f"_right_{key}" for key in keys}
@@ -77,5 +77,5 @@ def band_join(
     # number, which Spark sorts by radix, markedly faster than text.
     same_keys = [F.col(key).between(F.col(twin), F.col(twin)) for key, twin in twins.items()]
     condition = [F.col("_cell") == F.col("_right_cell"), band.holds(left_ms, right_ms), *same_keys]
-    matches = left_cells.join(right_cells, condition).drop("_right_cell", *twins.values())
-    return (matches.distinct() if distinct else matches).drop("_cell")
+    matches = left_cells.join(right_cells, condition).drop("_cell", "_right_cell", *twins.values())
+    return matches.distinct() if distinct else matches

@@ -1,62 +1,99 @@
 """What a plate did just before and just after each of its detections.
 
 Questions such as "was there an exit in time?" need only the nearest detections, so they are
-answered by a sort instead of a join that forms every pair. A plate's history is sorted in slices
-that overlap by the reach of the question. With copies thinned out, a slice holds only a few rows
-for each millisecond, so no window partition grows with the archive.
+answered by a sort instead of a join that forms every pair. A plate's detections are merged into
+slices of a few seconds. One window runs over the ends of these slices, and a second one inside each
+slice that has several detections. So even a plate that fills every millisecond of an hour puts only
+a few thousand rows into any window.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadspan.functions.clock import slot_no
+from roadspan.functions.clock import SECOND_MS, slot_no
 from roadspan.operators.band_join import cell_id
-from roadspan.operators.pairing import DETECTION_KEY, thinned_detections
+from roadspan.operators.pairing import DETECTION_KEY, usable
 from roadspan.settings import ENTRY_RADAR, EXIT_RADAR
 
-_REACHES_PER_SLICE = 16
+_REACHES_PER_STRETCH = 16
+_NEIGHBOURS = ["entry_before", "exit_after", "next"]
 
 
-def with_neighbours(detections: DataFrame, reach_ms: int) -> DataFrame:
+def _event() -> Column:
+    """A detection's time and radar as one number, which puts an exit before an entry of its millisecond."""
+    return F.shiftleft("ts_ms", 1) + (F.col("radar_id") == ENTRY_RADAR).cast("int")
+
+
+def _time_of(event: Column | str) -> Column:
+    return F.shiftright(event, 1)
+
+
+def _is_entry(event: Column | str) -> Column:
+    return F.bit_get(event, F.lit(0)) == 1
+
+
+def _look_around(in_order: WindowSpec) -> dict[str, Column]:
+    """The neighbours of rows that each have a ``first`` event, a ``first_exit`` and a ``last_entry``."""
+    nearest = [F.expr("lag(last_entry) IGNORE NULLS"), F.expr("lead(first_exit) IGNORE NULLS"), F.lead("first")]
+    return {name: found.over(in_order) for name, found in zip(_NEIGHBOURS, nearest, strict=True)}
+
+
+def _across_slices(slices: DataFrame, reach: int) -> DataFrame:
+    """Each slice's neighbours in others, sought in stretches of time that overlap by ``reach`` slices."""
+    width, number = _REACHES_PER_STRETCH * reach, F.col("slice")
+    ends = slices.select(
+        "plate",
+        "slice",
+        (F.size("events") == 1).alias("is_lone"),
+        F.array_min("events").alias("first"),
+        "first_exit",
+        "last_entry",
+        F.explode(F.sequence(slot_no(number - reach, width), slot_no(number + reach, width))).alias("stretch"),
+    ).withColumn("cell", cell_id(["plate"], F.col("stretch")))
+    seen = ends.withColumns(_look_around(Window.partitionBy("cell", "plate").orderBy("slice")))
+    return seen.where(F.col("stretch") == slot_no(number, width))
+
+
+def _within_slices(slices: DataFrame) -> DataFrame:
+    """Each event's neighbours: those in its slice, or else the ones that the slice carries."""
+    event = F.col("first")
+    events = slices.select("plate", "slice", F.explode("events").alias("first"), *_NEIGHBOURS).withColumns(
+        {"first_exit": F.when(~_is_entry(event), event), "last_entry": F.when(_is_entry(event), event)}
+    )
+    inside = _look_around(Window.partitionBy("slice", "plate").orderBy("first"))
+    return events.select("plate", "first", *[F.coalesce(found, name).alias(name) for name, found in inside.items()])
+
+
+def with_neighbours(detections: DataFrame, reach_ms: int, slice_ms: int = 5 * SECOND_MS) -> DataFrame:
     """The distinct detections with their neighbours of the same plate, null beyond the reach.
 
     ``partner_gap_ms`` is the time from an entry to the first exit after it, or to an exit from the
     last entry before it. For entries, ``next_is_entry`` and ``next_ts_ms`` describe the first later
     detection, where an exit goes before an entry of the same millisecond.
     """
-    width_ms = _REACHES_PER_SLICE * reach_ms
-    time, is_entry = F.col("ts_ms"), F.col("is_entry")
-    slices = F.sequence(slot_no(time - reach_ms, width_ms), slot_no(time + reach_ms, width_ms))
-    cells = (
-        thinned_detections(detections)
-        .select("plate", time, (F.col("radar_id") == ENTRY_RADAR).alias("is_entry"), F.explode(slices).alias("cell"))
-        .withColumns({"cell": cell_id(["plate"], F.col("cell")), "exit_ms": F.when(~is_entry, time)})
-    )
-
-    in_order = Window.partitionBy("cell", "plate").orderBy(time, is_entry)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seen = cells.withColumns(
-        {
-            "last_entry_ms": F.max(F.when(is_entry, time)).over(so_far),
-            "next_exit_ms": F.expr("lead(exit_ms) IGNORE NULLS").over(in_order),
-            "next_is_entry": F.lead(is_entry).over(in_order),
-            "next_ts_ms": F.lead(time).over(in_order),
-        }
+    slices = (
+        usable(detections)
+        .groupBy(slot_no("ts_ms", slice_ms).alias("slice"), "plate")
+        .agg(
+            F.collect_set(_event()).alias("events"),
+            F.min(F.when(~_is_entry(_event()), _event())).alias("first_exit"),
+            F.max(F.when(_is_entry(_event()), _event())).alias("last_entry"),
+        )
     )
+    carried = _across_slices(slices, reach_ms // slice_ms + 1)
+    busy = slices.where(F.size("events") > 1).join(carried.where(~F.col("is_lone")), ["slice", "plate"])
+    events = carried.where("is_lone").select("plate", "first", *_NEIGHBOURS).unionByName(_within_slices(busy))
 
-    def if_next_in_reach(name: str) -> Column:
-        return F.when(is_entry & (F.col("next_ts_ms") - time <= reach_ms), F.col(name)).alias(name)
-
-    gap = F.when(is_entry, F.col("next_exit_ms") - time).otherwise(time - F.col("last_entry_ms"))
-    in_own_slice = F.col("cell") == cell_id(["plate"], slot_no(time, width_ms))
-    a_copy_follows = F.col("next_ts_ms").eqNullSafe(time) & (F.col("next_is_entry") == is_entry)
-    return seen.where(in_own_slice & ~a_copy_follows).select(
+    time, is_entry = _time_of("first"), _is_entry("first")
+    gap = F.when(is_entry, _time_of("exit_after") - time).otherwise(time - _time_of("entry_before"))
+    next_in_reach = is_entry & (_time_of("next") - time <= reach_ms)
+    return events.select(
         "plate",
         F.when(is_entry, ENTRY_RADAR).otherwise(EXIT_RADAR).alias("radar_id"),
-        time,
+        time.alias("ts_ms"),
         F.when(gap <= reach_ms, gap).alias("partner_gap_ms"),
-        if_next_in_reach("next_is_entry"),
-        if_next_in_reach("next_ts_ms"),
+        F.when(next_in_reach, _is_entry("next")).alias("next_is_entry"),
+        F.when(next_in_reach, _time_of("next")).alias("next_ts_ms"),
     )
 
 

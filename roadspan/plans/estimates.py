@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspan.functions.clock import monday_of, utc_day
-from roadspan.operators.pairing import all_trips, usable, well_clocked
+from roadspan.operators.pairing import counted_trips, usable, well_clocked
+from roadspan.operators.quantiles import cumulative_histogram, quantile
 from roadspan.operators.sketches import sketch_by
 from roadspan.settings import ENTRY_RADAR, RADARS, RULES_IN_FORCE, Rules
 from roadspan.sources.scratch import materialise, work_folder, write_new
@@ -16,8 +17,6 @@ TRAVEL_PERCENTILES = (5, 50, 85, 95, 99)
 _HLL_BITS = 14
 # 2**15 entries give a theta intersection a standard error under 0.6% of the union.
 _THETA_BITS = 15
-# The ranks of a KLL sketch of this size are off by less than a tenth of a percentile point.
-_KLL_SIZE = 4096
 
 
 def _dated_plates(detections: DataFrame) -> DataFrame:
@@ -57,20 +56,18 @@ def estimate_returning(detections: DataFrame, max_days_later: int = 7) -> DataFr
     )
 
 
-def estimate_travel_percentiles(trips: DataFrame, percentiles: tuple[int, ...] = TRAVEL_PERCENTILES) -> DataFrame:
-    """Travel time percentiles of each day and of all days, from a KLL sketch a day."""
+def travel_percentiles(trips: DataFrame, percentiles: tuple[int, ...] = TRAVEL_PERCENTILES) -> DataFrame:
+    """Travel time percentiles of each day and of all days, from trips that stand for their ``copies``.
 
-    def merge(sketch: str) -> Column:
-        return F.kll_merge_agg_bigint(sketch, _KLL_SIZE)
-
-    dated = trips.select(utc_day("ts_ms_a").alias("day"), "travel_ms")
-    days = sketch_by(dated, ["day"], F.kll_sketch_agg_bigint("travel_ms", _KLL_SIZE), merge)
-    scopes = days.select(F.explode(F.array(F.col("day").cast("string"), F.lit("all"))).alias("scope"), "sketch")
-    values = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percentiles]))
+    A day's summary is its histogram of travel times, which the pairing range bounds and which is exact.
+    """
+    days = trips.groupBy(utc_day("ts_ms_a").alias("day"), "travel_ms").agg(F.sum("copies").alias("copies"))
+    scopes = days.withColumn("scope", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
+    values = F.array(*[quantile("travel_ms", percent) for percent in percentiles])
     return (
-        scopes.groupBy("scope")
-        .agg(merge("sketch").alias("sketch"))
-        .select("scope", F.kll_sketch_get_n_bigint("sketch").alias("trips"), values.alias("values"))
+        cumulative_histogram(scopes, ["scope"], "travel_ms", "copies")
+        .groupBy("scope")
+        .agg(F.max("total").alias("trips"), values.alias("values"))
         .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "values")).alias("pct", "travel_ms"))
         .select("scope", "pct", "trips", "travel_ms")
     )
@@ -110,7 +107,7 @@ def approx_returning_plates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_travel_time_quantiles(spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """Estimate daily and overall travel time percentiles, the usual measure of reliability."""
-    return estimate_travel_percentiles(all_trips(read_detections(spark, data_dir), rules))
+    return travel_percentiles(counted_trips(read_detections(spark, data_dir), rules))
 
 
 def approx_frequent_plates(spark: SparkSession, data_dir: str) -> DataFrame:

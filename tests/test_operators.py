@@ -88,7 +88,8 @@ def test_trips_are_the_same_whether_or_not_their_copies_are_merged(spark):
     assert {row[:3]: row[3] for row in totals.collect()} == expected
 
 
-def test_neighbours(spark):
+@pytest.mark.parametrize("slice_ms", [1, 4, 50])
+def test_neighbours(spark, slice_ms):
     rows, reach = crowded_detections(2), 9
     expected = Counter()
     for plate, entries, exits in times_by_plate(rows):
@@ -100,7 +101,7 @@ def test_neighbours(spark):
         for time in exits:
             gap = min((time - other for other in entries if 0 < time - other <= reach), default=None)
             expected[plate, "B", time, gap, None, None] += 1
-    assert rows_of(with_neighbours(detections_frame(spark, rows), reach)) == expected
+    assert rows_of(with_neighbours(detections_frame(spark, rows), reach, slice_ms)) == expected
 
 
 def queue_up(rows, range_ms):

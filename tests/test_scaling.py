@@ -1,17 +1,20 @@
 """What keeps the jobs fast on large data: the shape of their plans, and their work under heavy skew."""
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadspan.catalog import JOBS
-from roadspan.functions.clock import DAY_MS
-from roadspan.operators.neighbours import unpaired
-from roadspan.operators.pairing import all_trips, counted_trips
+from roadspan.functions.clock import DAY_MS, HOUR_MS
+from roadspan.operators.neighbours import unpaired, with_neighbours
+from roadspan.operators.pairing import all_trips, counted_trips, distinct_trips
 from roadspan.plans.dashboard import recent_list
+from roadspan.plans.estimates import travel_percentiles
 from roadspan.plans.fines import total_by_fine
 from roadspan.plans.offenders import find_racing_pairs
+from roadspan.session import session_options
 from roadspan.sources.wire import VIOLATIONS
 from tests.building import MIDNIGHT, messages_frame, result_value, rows_of
 
@@ -62,6 +65,52 @@ def test_one_plate_spreads_over_all_tasks(as_if_large):
     assert max(shares) < 0.25 * sum(shares)
 
 
+def rows_read_by_tasks(rows):
+    """Compute the rows, and list for each stage after a shuffle how many rows each of its tasks read."""
+    context, group = rows.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured by a test")
+    rows.write.format("noop").mode("append").save()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, core = context.statusTracker(), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = core.statusStore().taskList(stage, 0, 10_000)
+        counts = [tasks.apply(n).taskMetrics().get().shuffleReadMetrics().recordsRead() for n in range(tasks.size())]
+        if any(counts):
+            yield counts
+
+
+def a_third_on_one_plate_in_one_hour(session, rows=300_000):
+    number, is_hot = F.col("id"), F.col("id") % 3 == 0
+    return session.range(rows).select(
+        F.when(is_hot, "NOREAD").otherwise(F.floor(number / 3).cast("string")).alias("plate"),
+        F.when((number % 3 == 2) | (number == rows // 2), "B").otherwise("A").alias("radar_id"),
+        (MIDNIGHT + number * (HOUR_MS // rows)).alias("ts_ms"),
+    )
+
+
+def test_a_hot_cell_is_split_on_a_session_that_forces_nothing(as_if_large):
+    scaled_down = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    with session_options(as_if_large, scaled_down):
+        trips = distinct_trips(a_third_on_one_plate_in_one_hour(as_if_large))
+        assert max(map(max, rows_read_by_tasks(trips))) < 60_000
+
+
+def test_no_task_sorts_a_hot_plates_whole_hour(as_if_large):
+    neighbours = with_neighbours(a_third_on_one_plate_in_one_hour(as_if_large), 1_800_000)
+    assert max(map(max, rows_read_by_tasks(neighbours))) < 60_000
+
+
+def test_travel_percentiles_weigh_copies_without_forming_them(as_if_large):
+    trips = counted_trips(one_plate(as_if_large, 2_000_000, MIDNIGHT + F.col("id") % 2 * 90_000))
+    assert rows_of(travel_percentiles(trips), "trips", "travel_ms") == {(10**12, 90_000): 10}
+
+
 def test_copies_of_a_trip_are_counted_without_being_formed(as_if_large):
     trips = counted_trips(one_plate(as_if_large, 2_000_000, MIDNIGHT + F.col("id") % 2 * 90_000))
     assert rows_of(total_by_fine(trips), "fine_eur", "trips") == {(68, 10**12): 1}
