@@ -9,7 +9,16 @@ from roadspan.functions.clock import DAY_MS, hour_of_day, utc_day
 from roadspan.functions.plates import is_well_formed
 from roadspan.functions.speed import compliance_pct, excess_kmh, fine_eur, speed_kmh
 from roadspan.operators.limits import with_posted_limit
-from roadspan.operators.pairing import TRIP_KEY, counted_trips, distinct_trips, distinct_violations, plausible
+from roadspan.operators.pairing import (
+    TRIP_KEY,
+    counted_trips,
+    distinct_detections,
+    distinct_trips,
+    distinct_violations,
+    entries,
+    exits,
+    plausible,
+)
 from roadspan.operators.quantiles import count_where
 from roadspan.plans.passages import one_per_passage
 from roadspan.plans.plates import suspect_clones
@@ -58,20 +67,24 @@ def roll_up(trips: DataFrame) -> DataFrame:
 def find_ambiguous(trips: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """The violations whose entry or exit is also in another trip, with the slowest of those readings.
 
-    Among distinct trips a detection has at most one partner for each millisecond of the pairing
-    range, which bounds both windows.
+    The trips are added up by detection ahead of the shuffle, so one with very many partners swamps no task.
     """
-    same_entry, same_exit = Window.partitionBy("ts_ms_a", "plate"), Window.partitionBy("ts_ms_b", "plate")
-    slowest = F.min("avg_speed_kmh")
-    readings = trips.select(
-        *TRIP_KEY,
-        "avg_speed_kmh",
-        F.count("*").over(same_entry).alias("entry_trips"),
-        F.count("*").over(same_exit).alias("exit_trips"),
-        F.least(slowest.over(same_entry), slowest.over(same_exit)).alias("slowest_kmh"),
+    timed = materialise(trips.select(*TRIP_KEY, "avg_speed_kmh"), "trips")
+
+    def readings(time: str, side: str) -> DataFrame:
+        figures = F.count("*").alias(f"{side}_trips"), F.min("avg_speed_kmh").alias(f"{side}_kmh")
+        return timed.groupBy(time, "plate").agg(*figures).where(F.col(f"{side}_trips") > 1)
+
+    slowest = F.least("entry_kmh", "exit_kmh")
+    return (
+        timed.where(F.col("avg_speed_kmh") > rules.limit_kmh)
+        .join(readings("ts_ms_a", "entry"), ["ts_ms_a", "plate"], "left")
+        .join(readings("ts_ms_b", "exit"), ["ts_ms_b", "plate"], "left")
+        .where(slowest.isNotNull())
+        .select(*timed.columns, "entry_trips", "exit_trips", slowest.alias("slowest_kmh"))
+        .fillna(1, ["entry_trips", "exit_trips"])
+        .withColumn("lawful_reading", F.col("slowest_kmh") <= rules.limit_kmh)
     )
-    contested = (F.col("avg_speed_kmh") > rules.limit_kmh) & (F.greatest("entry_trips", "exit_trips") > 1)
-    return readings.where(contested).withColumn("lawful_reading", F.col("slowest_kmh") <= rules.limit_kmh)
 
 
 def judge_by_posted_limit(trips: DataFrame, limit_changes: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
@@ -90,14 +103,21 @@ def draft_notices(detections: DataFrame, limit_changes: DataFrame, rules: Rules
 
     Every doubt goes to the motorist. Only plates of the regular shape count, a passage lasts from
     the first trigger at the entry to the last at the exit, and the posted limit applies. Impossible
-    speeds are not fined, and neither is any trip of a plate that seems to be cloned.
+    speeds are not fined, and neither is any trip of a plate that seems to be cloned. Nor is a passage
+    with a time after its own arrival at the broker, since that radar's clock was wrong.
     """
     passages = one_per_passage(detections.where(is_well_formed(F.col("plate"))))
     lenient_ms = F.when(F.col("radar_id") == ENTRY_RADAR, F.col("ts_ms")).otherwise(F.col("last_ts_ms"))
     paired = pair_nearest(passages.withColumn("ts_ms", lenient_ms), rules)
     trips = materialise(paired.select(*TRIP_KEY, "travel_ms", "avg_speed_kmh"), "passage_trips")
     fined = judge_by_posted_limit(plausible(trips), limit_changes, rules)
-    return fined.join(suspect_clones(trips), "plate", "left_anti")
+    ahead = materialise(distinct_detections(detections.where(F.col("ts_ms") > F.unix_millis("received_at"))), "ahead")
+    return (
+        fined.join(entries(ahead), ["plate", "ts_ms_a"], "left_anti")
+        .join(exits(ahead), ["plate", "ts_ms_b"], "left_anti")
+        .join(suspect_clones(trips), "plate", "left_anti")
+        .select(*fined.columns)
+    )
 
 
 def draw_sample(violations: DataFrame, per_stratum: int = 5, seed: int = 0) -> DataFrame:

@@ -10,7 +10,7 @@ from roadspan.functions.plates import is_unread, is_well_formed
 from roadspan.functions.speed import speed_kmh, travel_time_ms
 from roadspan.operators.ordered import SlicedWindow
 from roadspan.operators.pairing import DETECTION_KEY, usable, well_clocked
-from roadspan.operators.quantiles import count_where, cumulative_histogram, lower_median
+from roadspan.operators.quantiles import count_where, cumulative_histogram, lower_median, quantile
 from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, LIVE, RADARS, RULES_IN_FORCE, Rules
 from roadspan.sources.scratch import materialise
 from roadspan.sources.tables import read_detections, read_table
@@ -18,6 +18,7 @@ from roadspan.sources.tables import read_detections, read_table
 TOLERANCES_S = (10, 60, 300, 900, 1800, 3600)
 
 _OFFSETS_PER_SLICE = 2**18
+_MIN_CLOCK_ROWS, _MAX_JITTER_MS, _MAX_PROMPT_DELAY_MS = 20, SECOND_MS, MINUTE_MS
 _RADAR_HOUR = ["radar", "hour_start"]
 
 
@@ -84,17 +85,31 @@ def rate_hourly_quality(detections: DataFrame, late_ms: int = LIVE.trip_lateness
     return faults.join(_median_delays(detections), _RADAR_HOUR, "left")
 
 
+def _prompt_delays(detections: DataFrame) -> DataFrame:
+    """The delay of each radar's quickest rows in each hour of its own clock; null where there is no steady one.
+
+    A backlog adds the time that a row has waited, which differs from row to row or is long. A wrong clock
+    shifts all rows alike.
+    """
+    own_hours = _with_delay(well_clocked(detections).where(F.col("radar_id").isin(*RADARS)))
+    timed = own_hours.withColumn("hour_start", hour_start("ts_ms"))
+    quick, next_quickest = quantile("delay_ms", 10), quantile("delay_ms", 20)
+    is_steady = (next_quickest - quick <= _MAX_JITTER_MS) & (quick <= _MAX_PROMPT_DELAY_MS)
+    delay = F.when(is_steady & (F.max("total") >= _MIN_CLOCK_ROWS), quick).alias("delay_ms")
+    return cumulative_histogram(timed, _RADAR_HOUR, "delay_ms", slice_width=MINUTE_MS).groupBy(*_RADAR_HOUR).agg(delay)
+
+
 def compare_clocks(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """How far radar B's clock was ahead of radar A's in each hour, and what that did to a speed.
 
-    Both report over the same network, so a difference in their median delays is one in their clocks.
+    Both report over the same network, so a difference in their shortest delays is one in their clocks. It is
+    null for an hour in which either has too few rows, or a delay that a backlog could explain as well.
     ``limit_reads_kmh`` is the speed that a vehicle driving exactly at the limit was then timed at.
     """
-    delays = _median_delays(detections).groupBy("hour_start").pivot("radar", list(RADARS)).max("median_delay_ms")
+    delays = _prompt_delays(detections).groupBy("hour_start").pivot("radar", list(RADARS)).max("delay_ms")
     timed_ms = travel_time_ms(F.lit(rules.limit_kmh), rules.distance_km) + F.col("skew_ms")
     return (
         delays.toDF("hour_start", "delay_a_ms", "delay_b_ms")
-        .dropna()
         .withColumn("skew_ms", F.col("delay_a_ms") - F.col("delay_b_ms"))
         .withColumn("limit_reads_kmh", F.when(timed_ms > 0, speed_kmh(timed_ms, rules.distance_km)))
     )

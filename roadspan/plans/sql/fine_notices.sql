@@ -26,3 +26,8 @@ SELECT
 FROM timed
 ASOF JOIN posted_limits ON ts_ms_a * 1000 >= from_us
 WHERE avg_speed_kmh > limit_kmh AND avg_speed_kmh <= 250 AND plate NOT IN (SELECT plate FROM cloned)
+  AND NOT EXISTS (
+      SELECT 1 FROM detections d
+      WHERE d.plate = timed.plate AND d.ts_ms > epoch_us(d.received_at) // 1000
+        AND (d.radar_id = 'A' AND d.ts_ms = ts_ms_a OR d.radar_id = 'B' AND d.ts_ms = ts_ms_b)
+  )
