@@ -1,5 +1,7 @@
 """Looking after the published feeds: rebuilding, compacting and auditing them."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,16 @@ from roadspan.sources.wire import ALL_VEHICLES, TRAFFIC_STATS, TRIP_TOPICS, VIOL
 
 
 def rebuild_trip_feeds(detections: DataFrame, path: str, rules: Rules = RULES_IN_FORCE) -> DataFrame:
-    """Write the archive's trips as messages, one folder for each topic, which a rerun replaces."""
-    outputs = PartitionedTable(path, "msg_key string, msg_value string, topic string", ("topic",))
-    outputs.replace(encode_trips(all_trips(detections, rules)), regroup=False)
-    return outputs.read(detections.sparkSession).select("topic", "msg_key", "msg_value")
+    """Write the archive's trips as messages, one folder for each topic, which a rerun replaces.
+
+    A topic that gets no message has nothing to be replaced with. So every message is stamped with its
+    ``backfill``, and those of earlier ones are no part of the result.
+    """
+    backfill = uuid.uuid4().hex
+    outputs = PartitionedTable(path, "msg_key string, msg_value string, backfill string, topic string", ("topic",))
+    outputs.replace(encode_trips(all_trips(detections, rules)).withColumn("backfill", F.lit(backfill)), regroup=False)
+    current = outputs.read(detections.sparkSession).where(F.col("backfill") == backfill)
+    return current.select("topic", "msg_key", "msg_value")
 
 
 def compact_window_counts(messages: DataFrame) -> DataFrame:

@@ -37,9 +37,17 @@ class Location:
         self._file_system.createNewFile(self._path)
 
     def write_bytes(self, content: bytes) -> None:
-        """Create a file with this content. It must not exist yet."""
-        with closing(self._file_system.create(self._path, False)) as stream:
+        """Create a file, which must not exist yet. It appears with all of its content or not at all."""
+        draft = self._to_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
+        with closing(self._file_system.create(draft, False)) as stream:
             stream.write(content)
+        if not self._file_system.rename(draft, self._path):
+            raise OSError(f"could not create {self._path}")
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
 
     def move_to(self, target: str) -> None:
         """Rename the file or folder."""

@@ -3,6 +3,7 @@
 import logging
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,12 @@ from roadspan.sources.files import Location, OwnFolder
 _log = logging.getLogger(__name__)
 
 
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """The stand-in for the shared folder in local mode, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="roadspan-", ignore_cleanup_errors=True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -19,8 +26,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadspan-"))
-    return context.getCheckpointDir()
+    return _local_root().name
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

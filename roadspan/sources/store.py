@@ -1,5 +1,6 @@
 """Result tables as plain partitioned Parquet, with writes that are safe to repeat."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from roadspan.sources.files import Location, OwnFolder
 
 _READY, _APPLIED = "READY", "APPLIED"
 
+_log = logging.getLogger(__name__)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -37,10 +40,14 @@ class PartitionedTable:
     partition_by: tuple[str, ...]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The stored rows; none before the first write."""
-        if Location(spark, self.path).exists():
-            return spark.read.schema(self.schema).parquet(self.path)
-        return self._no_rows(spark)
+        """The stored rows; none before the first write. Partitions that are being swapped come from the journal."""
+        if not Location(spark, self.path).exists():
+            return self._no_rows(spark)
+        rows = spark.read.schema(self.schema).parquet(self.path)
+        for entry in self._pending_entries(spark):
+            newer = self._rows_in(spark, entry)
+            rows = rows.where(~self._is_in(self.partitions_of(newer))).unionByName(newer)
+        return rows
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The top-level partitions in which the rows fall: days or buckets, and so a short list."""
@@ -48,9 +55,7 @@ class PartitionedTable:
 
     def read_partitions(self, spark: SparkSession, values: list) -> DataFrame:
         """The stored rows of these top-level partitions; no other file is opened."""
-        column = F.col(self.partition_by[0])
-        named = column.isin([value for value in values if value is not None])
-        return self.read(spark).where(named | column.isNull() if None in values else named)
+        return self.read(spark).where(self._is_in(values))
 
     def replace(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the partitions in which the rows fall, and leave all others as they are.
@@ -93,7 +98,7 @@ class PartitionedTable:
             entry = OwnFolder(spark, self._journal)
             updated(self.read_partitions(spark, changed)).write.parquet(f"{entry.path}/rows")
         Location(spark, f"{entry.path}/{_READY}").touch()
-        self._apply(spark, entry.path)
+        self.replace(self._rows_in(spark, entry.path))
         entry.remove(first=_READY)
 
     def _no_rows(self, spark: SparkSession) -> DataFrame:
@@ -104,16 +109,24 @@ class PartitionedTable:
     def _journal(self) -> str:
         return f"{self.path}/_journal"
 
-    def _apply(self, spark: SparkSession, entry: str) -> None:
-        self.replace(spark.read.schema(self.schema).parquet(f"{entry}/rows"))
+    def _is_in(self, partitions: list) -> Column:
+        named = F.col(self.partition_by[0]).isin([value for value in partitions if value is not None])
+        return F.when(F.col(self.partition_by[0]).isNull(), None in partitions).otherwise(named)
 
-    def _complete_interrupted_rewrite(self, spark: SparkSession) -> None:
+    def _pending_entries(self, spark: SparkSession) -> Iterator[str]:
         for name in Location(spark, self._journal).names():
-            entry = f"{self._journal}/{name}"
-            marks = Location(spark, entry).names()
+            marks = Location(spark, f"{self._journal}/{name}").names()
             if _READY in marks and _APPLIED not in marks:
-                self._apply(spark, entry)
-                Location(spark, f"{entry}/{_APPLIED}").touch()
+                yield f"{self._journal}/{name}"
+
+    def _rows_in(self, spark: SparkSession, entry: str) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(f"{entry}/rows")
+
+    def _complete_interrupted_rewrite(self, spark: SparkSession) -> None:
+        for entry in self._pending_entries(spark):
+            self.replace(self._rows_in(spark, entry))
+            Location(spark, f"{entry}/{_APPLIED}").touch()
+            _log.info("completed an earlier run's write; %s is no longer needed", entry)
 
 
 @dataclass(frozen=True)
@@ -136,3 +149,30 @@ class BatchLog:
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows with their ``batch_id``."""
         return self.table.read(spark)
+
+    def last_batch_id(self, spark: SparkSession) -> int:
+        """The number of the newest batch that has rows, or -1. Only the names of folders are read."""
+        folders = [self.path]
+        for column in (*self.partition_by, "batch_id"):
+            children = [(folder, name) for folder in folders for name in Location(spark, folder).names()]
+            folders = [f"{folder}/{name}" for folder, name in children if name.startswith(f"{column}=")]
+        return max((int(folder.rpartition("=")[2]) for folder in folders), default=-1)
+
+
+class ChangeLog(BatchLog):
+    """Changes to a table that a stream only appends, and that are folded into the table at leisure.
+
+    So a batch costs what its own rows cost, however large the table is. Readers combine the table with the
+    pending changes. Folding a change twice must do no harm.
+    """
+
+    def pending(self, spark: SparkSession) -> DataFrame:
+        """The changes that are not known to be in the table."""
+        folded = max(map(int, Location(spark, f"{self.path}/_folded").names()), default=-1)
+        return self.read(spark).where(F.col("batch_id") > folded).drop("batch_id")
+
+    def fold(self, spark: SparkSession, into: Callable[[DataFrame], None]) -> None:
+        """Hand the pending changes to a writer of the table, and note that. The stream may run meanwhile."""
+        newest = self.last_batch_id(spark)
+        into(self.pending(spark))
+        Location(spark, f"{self.path}/_folded/{newest}").touch()

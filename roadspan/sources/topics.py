@@ -7,6 +7,7 @@ and ``msg_value``, so that one write can serve several topics.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyspark
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from roadspan.sources.files import Location
 from roadspan.sources.store import BatchLog
 from roadspan.sources.tables import MESSAGE_SCHEMA
 
+KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
+
 _PARTITION_BITS = 16
 # Spark numbers the rows of a task in this many low bits of a monotonically increasing id.
 _ROW_BITS = 33
@@ -68,7 +71,7 @@ class KafkaTopics:
         """The topics as a stream, without the messages from before the checkpoint's first run."""
         return self._stream(spark, topics, "latest")
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
+    def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
         """Send a batch of messages."""
         to_kafka_records(messages).write.format("kafka").options(**self.writer_options()).save()
 
@@ -82,10 +85,12 @@ class FolderTopics:
     """Topics as Parquet files at a path: a recording of a broker, or a job's output without one.
 
     Publishing is exactly-once, into ``feed=TOPIC/batch_id=N``. Batches are numbered by the
-    checkpoint, so a job that gets a new checkpoint needs a new output folder as well.
+    checkpoint, so a job that gets a new checkpoint needs a new output folder as well. A file that
+    vanishes under a subscriber is an error, unless ``skip_lost_files`` says that it may be left out.
     """
 
     path: str
+    skip_lost_files: bool = False
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The messages that the topics hold now."""
@@ -93,9 +98,10 @@ class FolderTopics:
         return messages.where(F.col("topic").isin(*topics))
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
-        """The topics (by default, all) as a stream from their earliest message. Lost files are skipped."""
+        """The topics (by default, all) as a stream from their earliest message."""
         parent, separator, name = self.path.rstrip("/").rpartition("/")
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        options = {"recursiveFileLookup": True, "ignoreMissingFiles": self.skip_lost_files}
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**options)
         # As a pattern, the path may be a single file as well as a folder.
         messages = reader.parquet(f"{parent}{separator}{{{name}}}")
         return messages if topics is None else messages.where(F.col("topic").isin(*topics))
@@ -114,8 +120,10 @@ class FolderTopics:
         positioned = messages.join(start.read(spark), ["topic", "msg_partition"], "left")
         return positioned.where(is_new).select(*messages.columns)
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Store a batch of messages, stamped with an arrival time and a position as a broker would."""
+    def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
+        """Store a batch of messages, by default after all others, each with its arrival time and position."""
+        if batch_id is None:
+            batch_id = self._log.last_batch_id(messages.sparkSession) + 1
         row_no = F.monotonically_increasing_id() % 2**_ROW_BITS
         stamped = messages.select(
             "topic",

@@ -52,17 +52,22 @@ def schema_of(fields: Iterable[str]) -> str:
     return ", ".join(f"{name} {_FIELD_TYPES[name]}" for name in fields)
 
 
+def _seal() -> Column:
+    """A number that a message cannot hold, as it is the hash of that message."""
+    return F.xxhash64("msg_value")
+
+
 def _parse(fields: Iterable[str]) -> Column:
-    """The ``objects`` in ``msg_value``, and whether they are ``complete`` with nothing after them.
+    """The objects in ``msg_value`` as an array, followed by one that holds the ``_seal`` if nothing else follows.
 
-    Spark's parser stops after the first value and ignores the rest. Inside a frame it has to read on.
+    Spark's parser stops after the first value and ignores the rest. To reach the seal it has to read on.
     It may also get past a broken string, so all but plain printable text gets a second look.
     """
     text = F.col("msg_value").cast("string")
     is_plain = text.rlike(r"\A[ -~]*\z") & ~text.contains("\\")
     is_sound = is_plain | (F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull())
-    framed = F.concat(F.lit('{"objects":['), F.when(is_sound, text), F.lit('],"complete":true}'))
-    return F.from_json(framed, f"objects array<struct<{schema_of(fields)}>>, complete boolean", _STANDARD_JSON)
+    framed = F.concat(F.lit("["), F.when(is_sound, text), F.lit(',{"_seal":'), _seal().cast("string"), F.lit("}]"))
+    return F.from_json(framed, f"array<struct<{schema_of(fields)}, _seal bigint>>", _STANDARD_JSON)
 
 
 def _parse_detection() -> Column:
@@ -75,16 +80,16 @@ def _parse_detection() -> Column:
 
     plate = F.substring(value, len(head) + 1, F.octet_length(value) - len(head + tail)).cast("string")
     fields = plate.alias("plate"), in_tail("R").alias("radar_id"), in_tail("T").cast("bigint").alias("ts_ms")
-    cut_up = F.struct(F.array(F.struct(*fields)).alias("objects"), F.lit(True).alias("complete"))
+    cut_up = F.array_repeat(F.struct(*fields, _seal().alias("_seal")), 2)
     return F.when(value.cast("string").rlike(_USUAL_DETECTION), cut_up).otherwise(_parse(LAYOUTS[RADAR_EVENTS]))
 
 
 def _unpack(messages: DataFrame, frame: Column) -> DataFrame:
-    is_single = F.col("frame.complete") & (F.size("frame.objects") == 1)
+    is_single = (F.size("frame") == 2) & (F.get("frame", 1)["_seal"] == _seal())
     # Filters are not pushed through a generator, so they cannot multiply the parsing work.
-    payload = F.explode_outer(F.when(is_single, F.col("frame.objects")))
+    payload = F.explode_outer(F.when(is_single, F.slice("frame", 1, 1)))
     parsed = messages.withColumn("frame", frame).withColumn("payload", payload)
-    return parsed.select(*messages.columns, F.col("payload").isNotNull().alias("is_object"), "payload.*")
+    return parsed.select(*messages.columns, F.col("payload").isNotNull().alias("is_object"), "payload.*").drop("_seal")
 
 
 def with_fields(messages: DataFrame, fields: Iterable[str]) -> DataFrame:

@@ -4,8 +4,11 @@ import json
 import random
 from collections import Counter
 
+import pytest
+
 from roadspan.operators.pairing import DETECTION_KEY, all_trips
-from roadspan.sources.tables import MESSAGE_SCHEMA
+from roadspan.plans.intake import radar_message_quarantine
+from roadspan.sources.tables import MESSAGE_SCHEMA, read_table
 from roadspan.sources.topics import FolderTopics, KafkaTopics, from_kafka_records, to_kafka_records
 from roadspan.sources.wire import (
     ALL_VEHICLES,
@@ -17,7 +20,17 @@ from roadspan.sources.wire import (
     encode_trips,
 )
 from tests.awkward import CORRUPTED_VALUES, ODD_PLATES
-from tests.building import MIDNIGHT, detection_value, detections_frame, frame, messages_frame, passage, rows_of
+from tests.building import (
+    MIDNIGHT,
+    detection_value,
+    detections_frame,
+    frame,
+    message,
+    messages_frame,
+    passage,
+    rows_of,
+    write_tables,
+)
 
 
 def read_strictly(value):
@@ -43,6 +56,16 @@ def test_decoding_agrees_with_a_strict_json_reader_on_mutated_messages(spark):
     assert set(rows_of(decode_detections(messages_frame(spark, values)), "msg_id", *DETECTION_KEY)) == expected
 
 
+@pytest.mark.parametrize("topic", [RADAR_EVENTS, VIOLATIONS])
+def test_no_text_around_an_object_passes_for_json(spark, tmp_path, topic):
+    frames = [b'%s],"x":[1', b'%s],"complete":true} junk', b'],"objects":[%s', b"%s]", b'%s,{"_seal":0}]', b"%s,{}"]
+    frames += [b"null,%s", b"1,%s", b"[%s]", b"%s,", b" %s "]
+    recording = [message(n, text % detection_value("x", "A", MIDNIGHT), topic) for n, text in enumerate(frames)]
+    data_dir = write_tables(tmp_path, radar_messages=recording)
+    assert rows_of(decode(read_table(spark, data_dir, "radar_messages"), topic), "msg_id") == {(len(frames) - 1,): 1}
+    assert rows_of(radar_message_quarantine(spark, data_dir), "reason") == {("not_object",): len(frames) - 1}
+
+
 def test_an_unreadable_field_leaves_the_others_intact(spark):
     values = [
         b'{"avg_speed_kmh":"n/a","plate":"AB-123-CD","fine_eur":68}',
@@ -86,6 +109,14 @@ def test_detections_come_back_from_a_folder_once_although_a_batch_is_repeated(sp
     assert topics.read(spark, [VIOLATIONS]).isEmpty()
 
 
+def test_messages_without_a_batch_number_come_after_all_others(spark, tmp_path):
+    topics = FolderTopics(str(tmp_path))
+    for plate in ("first", "second"):
+        topics.publish(encode_detections(detections_frame(spark, [(plate, "A", MIDNIGHT)])))
+    sent = decode_detections(topics.published(spark, [RADAR_EVENTS]))
+    assert rows_of(sent, "plate", "batch_id") == {("first", 0): 1, ("second", 1): 1}
+
+
 def test_kafka_records_map_to_messages_and_back(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     places = [(0, 2**40), (1, 2**40), (0, 2**40 + 1)]

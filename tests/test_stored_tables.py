@@ -93,6 +93,7 @@ def test_a_merge_that_dies_while_swapping_a_day_loses_nothing(spark, archive, ne
     with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
         patch.setattr(PartitionedTable, "replace", lose_the_day_and_die)
         archive.add_messages(news)
+    assert_merged(spark, archive)
     archive.add_messages(news)
     assert_merged(spark, archive)
 
@@ -118,6 +119,12 @@ def test_rebuilding_the_feeds_again_adds_no_rows(spark, tmp_path):
     assert {file.parent.name for file in files_in(tmp_path)} == {"topic=all_vehicles", "topic=violations"}
 
 
+def test_rebuilt_feeds_hold_nothing_of_a_topic_that_is_now_empty(spark, tmp_path):
+    for travel_ms in (60_000, 200_000):
+        feeds = rebuild_trip_feeds(detections_frame(spark, passage("x", MIDNIGHT, travel_ms)), str(tmp_path))
+    assert rows_of(feeds, "topic") == {("all_vehicles",): 1}
+
+
 def test_every_message_is_either_accepted_or_quarantined_with_its_bytes(spark, awkward_dir, tmp_path):
     radar_message_quarantine(spark, awkward_dir, folder=str(tmp_path))
     accepted, rejected = (spark.read.parquet(str(tmp_path / name)) for name in ("accepted", "quarantine"))
