@@ -8,23 +8,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from roadspan.catalog import JOBS
-from roadspan.plans.dashboard import export_violations, panels
+from roadspan.plans.dashboard import export_violations, overall_figures, panels
 from roadspan.plans.loggers import logged_passage_messages
 from roadspan.session import build_session
 from roadspan.settings import Rules, StreamSettings
 from roadspan.sources.tables import read_detections
-from roadspan.sources.topics import FolderTopics, KafkaTopics, Topics
+from roadspan.sources.topics import KAFKA_CONNECTOR, FolderTopics, KafkaTopics, Topics
 from roadspan.sources.wire import RADAR_EVENTS, RESULT_TOPICS
-from roadspan.streaming.dashboard import start_dashboard_tables, start_status_table
+from roadspan.streaming.dashboard import LivePanels, start_dashboard_tables, start_live_panels, start_status_table
 from roadspan.streaming.detections import start_activity_spells, start_deduplication
 from roadspan.streaming.enforcement import start_enforcement
 from roadspan.streaming.runtime import supervise
 from roadspan.streaming.traffic import start_traffic_table
 from roadspan.streaming.trips import start_missed_exit_alerts, start_section_speed
-from roadspan.streaming.vehicles import start_ledger, start_offender_alerts, start_whereabouts
+from roadspan.streaming.vehicles import FineLedger, Whereabouts, start_ledger, start_offender_alerts, start_whereabouts
 
 # The tables that ``follow`` can keep current: the topics that each is fed from, and how to start it.
 _LIVE_TABLES = {
@@ -38,7 +40,9 @@ _LIVE_TABLES = {
     "ledger": (RESULT_TOPICS, start_ledger),
     "dashboard-tables": (RESULT_TOPICS, start_dashboard_tables),
     "dashboard-status": (RESULT_TOPICS, start_status_table),
+    "dashboard-panels": (RESULT_TOPICS, start_live_panels),
 }
+_COMPACTED_TABLES = {"whereabouts": Whereabouts, "ledger": FineLedger}
 
 _SETTING_HELP = {
     "distance_km": "distance between the radars",
@@ -52,6 +56,8 @@ _SETTING_HELP = {
     "flood_salts": "number of state keys for each flooding plate",
 }
 
+_log = logging.getLogger(__name__)
+
 
 def _settings[Settings](kind: type[Settings], options: argparse.Namespace) -> Settings:
     given = {field.name: getattr(options, field.name, None) for field in fields(kind)}
@@ -63,14 +69,15 @@ def _settings[Settings](kind: type[Settings], options: argparse.Namespace) -> Se
 
 def _topics(folder: str | None, options: argparse.Namespace) -> Topics:
     if folder:
-        return FolderTopics(folder)
+        return FolderTopics(folder, getattr(options, "skip_lost_files", False))
     if options.kafka:
         return KafkaTopics(options.kafka, dict(options.kafka_option))
     raise SystemExit("name a folder for every input and output of messages, or a broker with --kafka")
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
-    return build_session(options.master, dict(options.conf))
+    connector = {"spark.jars.packages": KAFKA_CONNECTOR} if getattr(options, "kafka", None) else {}
+    return build_session(options.master, connector | dict(options.conf))
 
 
 def _with_rules(function: partial, options: argparse.Namespace) -> partial:
@@ -106,30 +113,50 @@ def _follow(options: argparse.Namespace) -> None:
     supervise([start(source.subscribe(spark, topics), options.output, options.checkpoint)])
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Fold a followed table's log of changes into the table. The stream may keep running."""
+    _COMPACTED_TABLES[options.name](options.output).compact(_session(options))
+
+
 def _show(rows: DataFrame, title: str) -> None:
     print(title)
     rows.show(truncate=40)
 
 
+def _result_messages(options: argparse.Namespace) -> DataFrame:
+    return _topics(options.input, options).read(_session(options), RESULT_TOPICS)
+
+
+def _show_panels(options: argparse.Namespace) -> None:
+    rules = _settings(Rules, options)
+    if options.panels:
+        shown = LivePanels(options.panels).read(_session(options), rules)
+    else:
+        messages = _result_messages(options)
+        shown = panels(overall_figures(messages), messages, rules)
+    print(f"Section of {rules.distance_km:g} km, limit {rules.limit_kmh:g} km/h\n")
+    for title, rows in shown.items():
+        _show(rows, title)
+
+
 def _dashboard(options: argparse.Namespace) -> None:
-    """Print the dashboard's figures and lists from the result topics."""
-    source, rules = _topics(options.input, options), _settings(Rules, options)
-    while True:
-        messages = source.read(_session(options), RESULT_TOPICS)
-        print(f"Section of {rules.distance_km:g} km, limit {rules.limit_kmh:g} km/h\n")
-        for title, rows in panels(messages, rules).items():
-            _show(rows, title)
-        if not options.every:
-            break
+    """Print the dashboard's figures and lists, from the result topics or from followed panels."""
+    while options.every:
+        try:
+            _show_panels(options)
+        except (PySparkException, Py4JJavaError) as error:
+            _log.warning("this refresh failed, and the next will try again: %s", error)
         time.sleep(options.every)
+    _show_panels(options)
     if options.export:
-        print(f"Exported {export_violations(messages, options.export).count()} violations to {options.export}")
+        exported = export_violations(_result_messages(options), options.export)
+        print(f"Exported {exported.count()} violations to {options.export}")
 
 
 def _send(options: argparse.Namespace) -> None:
     """Send the logged passages to the radar topic, to check a deployment against known speeds."""
     output = _topics(options.output, options)
-    output.publish(logged_passage_messages(_session(options), options.data, _settings(Rules, options)), batch_id=0)
+    output.publish(logged_passage_messages(_session(options), options.data, _settings(Rules, options)))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -182,6 +209,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--input", help="Parquet file or folder of messages to read")
     stream.add_argument("--checkpoint", required=True, help="folder to keep progress in and to resume from")
     stream.add_argument("--drain", action="store_true", help="stop after the messages that are there")
+    stream.add_argument("--skip-lost-files", action="store_true", help="go on if a file of messages has vanished")
     stream.add_argument("--state-partitions", type=int, metavar="N", help="default: the shuffle partitions")
     stream.add_argument("--floods", nargs="*", type=_key_and_value, metavar="PLATE=RADAR", help="default: NOREAD=A")
 
@@ -202,8 +230,13 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("--output", required=True, help="folder of the table")
     follow.add_argument("--data", help="folder of the input tables, for offender-alerts")
 
+    compact = command("compact", _compact, on_spark)
+    compact.add_argument("name", choices=_COMPACTED_TABLES)
+    compact.add_argument("--output", required=True, help="folder of the table")
+
     dashboard = command("dashboard", _dashboard, broker, on_spark)
     dashboard.add_argument("--input", help="Parquet file or folder of result messages")
+    dashboard.add_argument("--panels", metavar="FOLDER", help="the output of follow dashboard-panels, to read instead")
     afterwards = dashboard.add_mutually_exclusive_group()
     afterwards.add_argument("--every", type=float, metavar="SECONDS", help="keep refreshing, with this pause")
     afterwards.add_argument("--export", metavar="FOLDER", help="also export all violations as CSV")

@@ -1,5 +1,7 @@
 """What the dashboard shows, computed from the three result topics. A replayed message counts again."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,18 +43,30 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(LABELS)
 
 
-def headline_figures() -> list[Column]:
-    """The aggregates behind the headline figures, over decoded messages of a table or a stream."""
+def counters() -> dict[str, Column]:
+    """The aggregates over decoded messages, of a table or a stream, from which the headline figures follow."""
     is_vehicle = F.col("topic") == ALL_VEHICLES
-    total, violations = F.count_if(is_vehicle), F.count_if(F.col("topic") == VIOLATIONS)
     kmh = F.when(is_vehicle & (F.col("avg_speed_kmh") != 0), F.col("avg_speed_kmh"))
+    return {
+        "total": F.count_if(is_vehicle),
+        "violations": F.count_if(F.col("topic") == VIOLATIONS),
+        "speeds": F.count(kmh),
+        "summed_speed": F.sum(kmh),
+        "max_speed": F.max(kmh),
+        "last_update": F.max(F.when(is_vehicle, F.col("broker_ts"))),
+    }
+
+
+def headline_figures(counted: Mapping[str, Column] | DataFrame | None = None) -> list[Column]:
+    """The headline figures, from stored ``counters`` or by default as aggregates over decoded messages."""
+    counted = counters() if counted is None else counted
     return [
-        total.alias("total"),
-        violations.alias("violations"),
-        F.round(compliance_pct(violations, total), 1).alias("compliance_pct"),
-        F.coalesce(F.round(F.avg(kmh), 1), F.lit(0.0)).alias("avg_speed"),
-        F.coalesce(F.round(F.max(kmh), 1), F.lit(0.0)).alias("max_speed"),
-        F.max(F.when(is_vehicle, F.col("broker_ts"))).alias("last_update"),
+        counted["total"].alias("total"),
+        counted["violations"].alias("violations"),
+        F.round(compliance_pct(counted["violations"], counted["total"]), 1).alias("compliance_pct"),
+        F.coalesce(F.round(F.try_divide(counted["summed_speed"], counted["speeds"]), 1), F.lit(0.0)).alias("avg_speed"),
+        F.coalesce(F.round(counted["max_speed"], 1), F.lit(0.0)).alias("max_speed"),
+        counted["last_update"].alias("last_update"),
     ]
 
 
@@ -121,10 +135,10 @@ def with_sidebar_labels(windows: DataFrame, rows: int = SIDEBAR_ROWS) -> DataFra
     return windows.withColumns({"start_label": label("window_start"), "end_label": label("window_end")})
 
 
-def panels(messages: DataFrame, rules: Rules = RULES_IN_FORCE) -> dict[str, DataFrame]:
-    """Everything on the dashboard, by its heading."""
+def panels(figures: DataFrame, messages: DataFrame, rules: Rules = RULES_IN_FORCE) -> dict[str, DataFrame]:
+    """Everything on the dashboard by its heading, from the overall figures and at least the newest messages."""
     return {
-        "Session": overall_figures(messages).select("*", *status_flags(rules)),
+        "Session": figures.select("*", *status_flags(rules)),
         f"Last {BUFFER_MESSAGES} messages": recent_figures(messages),
         "Traffic windows": labelled(recent_list(messages, TRAFFIC_STATS)),
         "Recent violations": labelled(recent_list(messages, VIOLATIONS)),

@@ -57,9 +57,9 @@ class StreamSettings:
     With ``drain`` a job works through the messages that are there and stops, instead of running at
     its cadence. ``floods`` names the plates that swamp a radar, each with that radar; their
     detections are spread over ``flood_salts`` keys of the pairing state. The job
-    ``approx_frequent_plates`` tells which plates need that.
+    ``approx_frequent_plates`` tells which plates need that, and any restart may add more.
 
-    A checkpoint's first run fixes those two, ``window_ms``, ``state_partitions`` (by default the
+    A checkpoint's first run fixes ``flood_salts``, ``window_ms``, ``state_partitions`` (by default the
     session's shuffle partitions) and ``state_on_disk`` (RocksDB rather than the heap).
     """
 

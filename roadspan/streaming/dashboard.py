@@ -8,15 +8,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadspan.functions.clock import hour_start, utc_day
-from roadspan.plans.dashboard import headline_figures, status_flags
+from roadspan.plans.dashboard import (
+    BUFFER_MESSAGES,
+    counters,
+    headline_figures,
+    newest_messages,
+    overall_figures,
+    panels,
+    status_flags,
+)
 from roadspan.settings import LIVE, RULES_IN_FORCE, Rules, StreamSettings
 from roadspan.sources.store import BatchLog, PartitionedTable, cached
-from roadspan.sources.wire import LAYOUTS, RESULT_TOPICS, decode, fields_of, schema_of, with_fields
+from roadspan.sources.tables import MESSAGE_SCHEMA
+from roadspan.sources.wire import LAYOUTS, RESULT_TOPICS, TRIP_TOPICS, decode, fields_of, schema_of, with_fields
 from roadspan.streaming.replay import Replay
 from roadspan.streaming.runtime import start_query, supervise
 
 _ENVELOPE = ["msg_id", "topic", "broker_ts"]
 _ENVELOPE_SCHEMA = "msg_id bigint, topic string, broker_ts timestamp"
+_PEAK_COUNTERS = ("max_speed", "last_update")
 
 
 @dataclass(frozen=True)
@@ -57,6 +67,56 @@ def start_dashboard_tables(
     return start_query(messages, DashboardTables(path).apply_batch, checkpoint, settings, settings.trip_cadence_ms)
 
 
+@dataclass(frozen=True)
+class LivePanels:
+    """All that the dashboard shows, in a fixed amount of space: running counters and the newest messages.
+
+    Each batch combines its own messages with what the batch before it left, and the two take turns in two
+    slots. So neither a batch nor a refresh reads old messages, and a repeated batch counts nothing twice.
+    """
+
+    path: str
+
+    def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Take in result messages."""
+        spark, slot, before = messages.sparkSession, F.lit(batch_id % 2), [(batch_id - 1) % 2]
+        with cached(messages):
+            known = self._newest.read_partitions(spark, before).drop("slot").unionByName(messages)
+            newest = [newest_messages(known, topic, BUFFER_MESSAGES).select(*known.columns) for topic in RESULT_TOPICS]
+            self._newest.replace(reduce(DataFrame.union, newest).withColumn("slot", slot))
+
+            aggregates = [counter.alias(name) for name, counter in counters().items()]
+            counted = decode(messages, *TRIP_TOPICS, fields=["avg_speed_kmh"]).agg(*aggregates)
+            both = self._counters.read_partitions(spark, before).select(*counted.columns).union(counted)
+            combined = [(F.max if name in _PEAK_COUNTERS else F.sum)(name).alias(name) for name in counted.columns]
+            stamps = {"batch": F.lit(batch_id).cast("bigint"), "slot": slot}
+            self._counters.replace(both.agg(*combined).withColumns(stamps))
+
+    def read(self, spark: SparkSession, rules: Rules = RULES_IN_FORCE) -> dict[str, DataFrame]:
+        """The panels after the last complete batch."""
+        last = self._counters.read(spark).agg(F.max_by("slot", "batch")).first()[0]
+        counted, newest = (table.read_partitions(spark, [last]) for table in (self._counters, self._newest))
+        figures = overall_figures(newest) if last is None else counted.select(*headline_figures(counted))
+        return panels(figures, newest, rules)
+
+    @property
+    def _counters(self) -> PartitionedTable:
+        sums = "total bigint, violations bigint, speeds bigint, summed_speed double"
+        columns = f"{sums}, max_speed double, last_update timestamp, batch bigint, slot int"
+        return PartitionedTable(f"{self.path}/counters", columns, ("slot",))
+
+    @property
+    def _newest(self) -> PartitionedTable:
+        return PartitionedTable(f"{self.path}/newest", f"{MESSAGE_SCHEMA}, slot int", ("slot",))
+
+
+def start_live_panels(
+    messages: DataFrame, path: str, checkpoint: str, settings: StreamSettings = LIVE
+) -> StreamingQuery:
+    """Keep the ``LivePanels`` at a path current from a stream of result messages."""
+    return start_query(messages, LivePanels(path).apply_batch, checkpoint, settings, settings.trip_cadence_ms)
+
+
 def status_table(path: str) -> PartitionedTable:
     """The table with the counters and warning colours of each hour of arrival."""
     counters = "hour_start timestamp, total bigint, violations bigint, feed_status string"

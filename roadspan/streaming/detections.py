@@ -42,21 +42,19 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append each detection to a table once. It is remembered until a resend would be too late anyway.
 
-    A detection passes in the batch that first sees it. Unlike ``dropDuplicates``, this aggregation
-    merges copies before the shuffle, so a radar that repeats one message for ever swamps no task.
+    Copies are first dropped under ``flood_salts`` keys and only then under one, so a radar that repeats
+    one message for ever swamps no task.
     """
-    # In a stream this is the batch's start, and it stays the same when the batch is repeated.
-    this_batch = F.current_timestamp()
+    key = [*DETECTION_KEY, "event_time"]
     once = (
         timed_detections(messages)
-        .withColumn("batch", this_batch)
+        .select(*key, F.pmod(F.xxhash64("msg_id"), F.lit(settings.flood_salts)).alias("salt"))
         .withWatermark("event_time", duration(settings.trip_lateness_ms))
-        .groupBy(*DETECTION_KEY, "event_time")
-        .agg(F.min("batch").alias("first_batch"))
-        .where(F.col("first_batch") == this_batch)
+        .dropDuplicates([*key, "salt"])
+        .dropDuplicates(key)
         .select(*DETECTION_KEY)
     )
-    return start_query(once, deduplicated_table(path).append, checkpoint, settings, settings.trip_cadence_ms, "update")
+    return start_query(once, deduplicated_table(path).append, checkpoint, settings, settings.trip_cadence_ms)
 
 
 def start_activity_spells(

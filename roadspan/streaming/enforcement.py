@@ -1,7 +1,5 @@
 """The enforcement application: trips, violations and traffic counts together from one radar stream."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from roadspan.functions.clock import utc_day
 from roadspan.settings import LIVE, RULES_IN_FORCE, Rules, StreamSettings
 from roadspan.sources.topics import FolderTopics, Topics
-from roadspan.sources.wire import RADAR_EVENTS, TRAFFIC_STATS, TRIP_TOPICS, decode
-from roadspan.streaming.replay import Replay, StagedReplay
+from roadspan.sources.wire import TRAFFIC_STATS, TRIP_TOPICS, decode
+from roadspan.streaming.replay import Replay
 from roadspan.streaming.runtime import start_all, supervise
 from roadspan.streaming.traffic import last_published_counts, start_traffic_feed
 from roadspan.streaming.trips import start_trip_feeds
@@ -49,22 +47,3 @@ def enforcement_app(
     output = FolderTopics(replay.output)
     supervise(start_enforcement(replay.messages, output, replay.checkpoint, replay.settings, rules))
     return summarise_output(spark, output)
-
-
-def live_broker_run(
-    spark: SparkSession, data_dir: str, rules: Rules = RULES_IN_FORCE, go_live_at: str = "2025-03-31 00:00:00"
-) -> DataFrame:
-    """Rehearse going live, with folders in the broker's place, and summarise what was published.
-
-    The application subscribes at the newest offsets of a topic that already holds the recording up
-    to ``go_live_at``. It then gets the rest, on its real triggers of 5 and 15 seconds, and is stopped
-    once that is published. On Kafka itself the same code is started by ``enforce --kafka``.
-    """
-    replay = StagedReplay(spark, data_dir, "radar_messages", "live_rehearsal", [go_live_at]).for_pairing(rules)
-    output = FolderTopics(replay.output)
-    replay.deliver_next()
-    messages = replay.source.subscribe_to_new(spark, [RADAR_EVENTS], replay.checkpoint)
-    replay.deliver_next()
-    queries = start_enforcement(messages, output, replay.checkpoint, replace(replay.settings, drain=False), rules)
-    supervise(queries, is_done=lambda query: query.lastProgress is not None)
-    return summarise_output(spark, output)

@@ -9,74 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadspan.functions.clock import epoch_ms
-from roadspan.operators.pairing import pairing_band, usable
-from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, Rules, StreamSettings
+from roadspan.settings import Rules, StreamSettings
 from roadspan.sources.files import Location
 from roadspan.sources.scratch import work_folder
-from roadspan.sources.store import BatchLog
 from roadspan.sources.tables import read_table, table_path
 from roadspan.sources.topics import FolderTopics
-from roadspan.sources.wire import decode_detections
+from roadspan.streaming.floods import find_floods
 from roadspan.streaming.runtime import supervise
 
 # Where the late-data jobs cut the recording by default: in the morning rush, and inside a window.
 DELIVERY_STARTS = ("2025-04-01 08:00:15", "2025-04-03 08:00:15", "2025-04-04 08:00:15")
 
-# Every state partition costs time in every batch, so a small backlog does not get one for each core.
-_MIN_MESSAGES_PER_PARTITION, _MAX_MESSAGES_PER_PARTITION = 25_000, 250_000
-# What a buffered message occupies on the heap, with a margin.
-_HEAP_BYTES_PER_MESSAGE = 750
-# A flood has this share of all messages in one slice, so there are at most 500.
-_SAMPLED_MESSAGES, _FLOOD_SHARE = 100_000, 0.002
 _POLLING_CADENCE_MS = 50
 
 
-def _executor_heap_bytes(spark: SparkSession) -> int:
-    """The heap that Spark may fill with data. Of several processes the largest is left out, as a reserve."""
-    processes = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
-    sizes = sorted(process.totalOnHeapStorageMemory() for process in processes)
-    return sum(sizes[:-1] or sizes)
-
-
-def settings_for_backlog(spark: SparkSession, messages: int) -> StreamSettings:
-    """Settings for working off a backlog, all of which may be in state at once.
-
-    State stays on the heap, which is several times faster than on disk, only if all of it fits there.
-    """
-    worthwhile = min(spark.sparkContext.defaultParallelism, 1 + messages // _MIN_MESSAGES_PER_PARTITION)
-    partitions = max(worthwhile, messages // _MAX_MESSAGES_PER_PARTITION)
-    on_disk = messages * _HEAP_BYTES_PER_MESSAGE > _executor_heap_bytes(spark)
-    return StreamSettings(drain=True, state_partitions=partitions, state_on_disk=on_disk)
-
-
-def _find_floods(messages: DataFrame, size: int, rules: Rules, salts: int) -> DataFrame:
-    """The few plates that have a sizeable share of all messages in one slice of time, each with its radar.
-
-    A plate must be rare at the other radar, because salting copies its detections there. A sample
-    is enough, since the answer only moves work between tasks and changes no result.
-    """
-    at_a, at_b = F.sum("at_a"), F.sum("at_b")
-    crowds_a_slice = F.max(F.greatest("at_a", "at_b")) > _FLOOD_SHARE * _SAMPLED_MESSAGES
-    is_one_sided = F.least(at_a, at_b) * salts <= F.greatest(at_a, at_b)
-    is_entry = F.col("radar_id") == ENTRY_RADAR
-    return (
-        usable(decode_detections(messages.sample(_SAMPLED_MESSAGES / size, seed=0)))
-        .groupBy("plate", pairing_band(rules).slice_of(F.col("ts_ms")))
-        .agg(F.count_if(is_entry).alias("at_a"), F.count_if(~is_entry).alias("at_b"))
-        .groupBy("plate")
-        .agg(
-            F.when(at_a > at_b, ENTRY_RADAR).otherwise(EXIT_RADAR).alias("radar_id"),
-            (crowds_a_slice & is_one_sided).alias("floods"),
-        )
-        .where("floods")
-        .drop("floods")
-    )
-
-
 class Replay:
     """A recorded topic as the stream ``messages``, with an ``output`` and a ``checkpoint`` folder.
 
     Both are new, unless they are put into the ``folder`` of an earlier run, which the job then resumes.
+    As in a live job, state has the session's shuffle partitions and is on disk, whatever the recording's size.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str, label: str, folder: str | None = None) -> None:
@@ -86,8 +37,7 @@ class Replay:
         self.checkpoint = f"{self.folder}/checkpoint"
         self.source = FolderTopics(table_path(data_dir, table))
         self._recording = read_table(spark, data_dir, table)
-        self._size = self._recording.count()
-        self.settings = settings_for_backlog(spark, self._size)
+        self.settings = StreamSettings(drain=True)
 
     @property
     def messages(self) -> DataFrame:
@@ -95,12 +45,9 @@ class Replay:
         return self.source.subscribe(self.spark)
 
     def for_pairing(self, rules: Rules) -> Self:
-        """Add the recording's own floods to the settings. They are stored, as a resumed job must keep them."""
-        stored = BatchLog(f"{self.folder}/floods", "plate string, radar_id string")
-        if self._size > _MAX_MESSAGES_PER_PARTITION and not Location(self.spark, self.checkpoint).exists():
-            stored.append(_find_floods(self._recording, self._size, rules, self.settings.flood_salts), 0)
-        found = [(row.plate, row.radar_id) for row in stored.read(self.spark).collect()]
-        self.settings = replace(self.settings, floods=tuple(dict([*self.settings.floods, *found]).items()))
+        """Add the recording's own floods to the settings."""
+        found = find_floods(self._recording, rules, self.settings.flood_salts)
+        self.settings = replace(self.settings, floods=tuple((dict(self.settings.floods) | found).items()))
         return self
 
 

@@ -92,16 +92,12 @@ def start_all(*starters: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
     return queries
 
 
-def supervise(queries: Sequence[StreamingQuery], is_done: Callable[[StreamingQuery], bool] | None = None) -> None:
-    """Wait until all queries have ended. One that ``is_done`` is stopped between two of its batches.
-
-    The failure of any one is raised at once, and stops the others too.
-    """
+def supervise(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. The failure of any one is raised at once, and stops the others too."""
     try:
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            for query in queries:
-                if is_done and is_done(query) and not query.status["isTriggerActive"]:
-                    query.stop()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()

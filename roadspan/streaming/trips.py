@@ -4,7 +4,7 @@ Each radar has a watermark, and the slower one decides what is late and what can
 While one radar is silent nothing is dropped, and the other one's detections pile up in state.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from roadspan.functions.clock import MINUTE_MS, duration
 from roadspan.operators.pairing import TRIP_KEY, pairing_band, with_verdict
 from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, LIVE, RULES_IN_FORCE, Rules, StreamSettings
+from roadspan.sources.store import BatchLog
 from roadspan.sources.topics import FolderTopics, Topics
 from roadspan.sources.wire import ALL_VEHICLES, LAYOUTS, TRIP_TOPICS, VIOLATIONS, decode, encode_trips
 from roadspan.streaming.detections import timed_detections
+from roadspan.streaming.floods import salted_floods, state_cells
 from roadspan.streaming.replay import DELIVERY_STARTS, Replay, StagedReplay
 from roadspan.streaming.runtime import pin_to_checkpoint, start_query, supervise
 
@@ -24,39 +26,25 @@ SPEED_WINDOW_MS = 5 * MINUTE_MS
 SPEED_STEP_MS = MINUTE_MS
 
 
-def _state_cells(slices: Column, radar: str, floods: Mapping[str, str], salts: int) -> Column:
-    """The cells of the state that a radar's detection goes to, given its one or two slices of time.
-
-    A flooding plate has one cell for each slice and salt. Its detections at the flooded radar are
-    dealt out over the salts, and those at the other radar go to all of them.
-    """
-    first, last = F.array_min(slices) * salts, (F.array_max(slices) + 1) * salts - 1
-    own_salt = F.pmod(F.xxhash64("msg_id"), F.lit(salts))
-    flooding_here = [plate for plate, flooded in floods.items() if flooded == radar]
-    return (
-        F.when(F.col("plate").isin(flooding_here), F.sequence(first + own_salt, last, F.lit(salts)))
-        .when(F.col("plate").isin(list(floods)), F.sequence(first, last))
-        .otherwise(slices)
-    )
-
-
 def pair_stream(
     messages: DataFrame, checkpoint: str, settings: StreamSettings, rules: Rules, how: str = "inner"
 ) -> DataFrame:
     """Join a stream's entries to its exits and judge each trip, for a query with this checkpoint.
 
     State is keyed by plate and slice of time, so a backlog does not pile up under one key. With
-    ``how="left"`` an entry without an exit comes out too, once none can arrive any more. An entry
-    must then lie in a single cell, so only floods at the entry radar are salted.
+    ``how="left"`` an entry also comes out of each of its ``cells_a`` in which it met no exit, once none
+    can arrive any more.
     """
     band, salts = pairing_band(rules), settings.flood_salts
-    floods = {plate: radar for plate, radar in sorted(settings.floods) if how == "inner" or radar == ENTRY_RADAR}
-    pin_to_checkpoint(messages.sparkSession, checkpoint, max_travel_ms=band.upper_ms, floods=floods, flood_salts=salts)
+    pin_to_checkpoint(messages.sparkSession, checkpoint, max_travel_ms=band.upper_ms, flood_salts=salts)
+    floods = salted_floods(messages.sparkSession, checkpoint, settings)
     time = F.col("ts_ms")
 
     def side(radar: str, suffix: str, slices: Column) -> DataFrame:
-        cell = F.explode(_state_cells(slices, radar, floods, salts)).alias("cell")
-        keyed = timed_detections(messages, radar).select("plate", "msg_id", time, "event_time", cell)
+        cells = state_cells(F.col("slice"), radar, floods, salts)
+        sliced = timed_detections(messages, radar).withColumn("slice", F.explode(slices))
+        placement = F.size(cells).alias("cells"), F.explode(cells).alias("cell")
+        keyed = sliced.select("plate", "msg_id", time, "event_time", *placement)
         suffixed = {name: f"{name}_{suffix}" for name in keyed.columns}
         return keyed.withWatermark("event_time", duration(settings.trip_lateness_ms)).withColumnsRenamed(suffixed)
 
@@ -71,7 +59,7 @@ def pair_stream(
         left <= entered + F.expr(f"INTERVAL {duration(band.upper_ms)}"),
     ]
     joined = waiting.join(leaving, condition, how).withColumnRenamed("plate_a", "plate")
-    pairs = joined.select(*TRIP_KEY, "msg_id_a", "event_time_b")
+    pairs = joined.select(*TRIP_KEY, "msg_id_a", "cells_a", "event_time_b")
     return with_verdict(pairs, rules)
 
 
@@ -91,13 +79,26 @@ def start_trip_feeds(
     return start_query(encode_trips(trips, topics), output.publish, checkpoint, settings, settings.trip_cadence_ms)
 
 
+def missed_exit_table(path: str) -> BatchLog:
+    """The table of the entries that no exit timed."""
+    return BatchLog(path, "msg_id bigint, plate string, ts_ms bigint")
+
+
 def start_missed_exit_alerts(
     messages: DataFrame, path: str, checkpoint: str, settings: StreamSettings = LIVE, rules: Rules = RULES_IN_FORCE
 ) -> StreamingQuery:
-    """Append each entry to a table once it is certain that no exit will time it."""
+    """Append each entry to a table once it is certain that no exit will time it.
+
+    An entry of a plate that floods radar B waits in several cells, which all give it up in the same batch.
+    """
+
+    def append_missed(lone: DataFrame, batch_id: int) -> None:
+        entries = lone.groupBy(F.col("msg_id_a").alias("msg_id"), "plate", F.col("ts_ms_a").alias("ts_ms"))
+        missed = entries.agg((F.count("*") >= F.max("cells_a")).alias("everywhere")).where("everywhere")
+        missed_exit_table(path).append(missed.drop("everywhere"), batch_id)
+
     lone = pair_stream(messages, checkpoint, settings, rules, "left").where(F.col("ts_ms_b").isNull())
-    alerts = lone.select(F.col("msg_id_a").alias("msg_id"), "plate", F.col("ts_ms_a").alias("ts_ms"))
-    return start_query(alerts, path, checkpoint, settings, settings.trip_cadence_ms)
+    return start_query(lone, append_missed, checkpoint, settings, settings.trip_cadence_ms)
 
 
 def start_section_speed(
@@ -174,7 +175,7 @@ def stream_missed_exits(
     """Alert on the vehicles that entered and can no longer be timed."""
     replay = Replay(spark, data_dir, "radar_messages", "missed_exits", folder).for_pairing(rules)
     supervise([start_missed_exit_alerts(replay.messages, replay.output, replay.checkpoint, replay.settings, rules)])
-    return spark.read.schema("msg_id bigint, plate string, ts_ms bigint").parquet(replay.output)
+    return missed_exit_table(replay.output).read(spark).drop("batch_id")
 
 
 def stream_sliding_speed(

@@ -1,7 +1,9 @@
 """Following single vehicles: where each one is, what it owes, and when a known offender enters.
 
-The tables here have a row for every plate and are split into buckets by a hash of the plate. A
-batch is first reduced to one row for each key, so a hot plate costs no more than any other.
+The tables here have a row for every plate and are split into buckets by a hash of the plate. Any real
+batch touches all buckets, so a stream never rewrites them. It reduces each batch to one row for each key
+and appends that to a log. Reading is always current, and ``compact`` folds the log into the table to keep
+reading cheap.
 """
 
 from dataclasses import dataclass
@@ -15,9 +17,9 @@ from roadspan.functions.plates import UNREAD_PLATE
 from roadspan.operators.pairing import TRIP_KEY, distinct_violations, usable
 from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, LIVE, RULES_IN_FORCE, Rules, StreamSettings
 from roadspan.sources.scratch import materialise
-from roadspan.sources.store import PartitionedTable, cached, plate_bucket
+from roadspan.sources.store import ChangeLog, PartitionedTable, plate_bucket
 from roadspan.sources.tables import read_detections
-from roadspan.sources.wire import VIOLATIONS, decode
+from roadspan.sources.wire import VIOLATIONS, decode, schema_of
 from roadspan.streaming.detections import timed_detections
 from roadspan.streaming.replay import Replay
 from roadspan.streaming.runtime import start_query, supervise
@@ -25,6 +27,9 @@ from roadspan.streaming.runtime import start_query, supervise
 # A large bucket is written by many tasks, so this number does not limit parallelism.
 PLATE_BUCKETS = 16
 
+_SIGHTING = "plate string, last_a_ms bigint, last_b_ms bigint, bucket int"
+_CHARGE = f"{schema_of(TRIP_KEY)}, broker_ts timestamp, msg_id bigint, fine_eur int, day_no bigint"
+
 
 @dataclass(frozen=True)
 class Whereabouts:
@@ -32,18 +37,22 @@ class Whereabouts:
 
     path: str
 
-    def apply_batch(self, messages: DataFrame, _batch_id: int = 0) -> None:
+    def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Take in radar messages. Only the greatest times are kept, so their order does not matter."""
         last_times = [
             F.when(F.col("radar_id") == radar, F.col("ts_ms")).alias(name)
             for radar, name in ((ENTRY_RADAR, "last_a_ms"), (EXIT_RADAR, "last_b_ms"))
         ]
         sightings = usable(timed_detections(messages)).select("plate", *last_times)
-        self._table.merge(self._latest(sightings), self._latest)
+        self._changes.append(self._latest(sightings), batch_id)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the batches so far into the stored table."""
+        self._changes.fold(spark, lambda sightings: self._table.merge(sightings, self._latest))
 
     def read(self, spark: SparkSession, rules: Rules = RULES_IN_FORCE) -> DataFrame:
         """Each plate's last times and its ``status`` at the newest time in the table."""
-        plates = self._table.read(spark).drop("bucket")
+        plates = self._latest(self._changes.pending(spark).unionByName(self._table.read(spark))).drop("bucket")
         entered, left = F.col("last_a_ms"), F.col("last_b_ms")
         now = plates.agg(F.max(F.greatest(entered, left))).scalar()
         status = (
@@ -55,7 +64,11 @@ class Whereabouts:
 
     @property
     def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.path, "plate string, last_a_ms bigint, last_b_ms bigint, bucket int", ("bucket",))
+        return PartitionedTable(f"{self.path}/plates", _SIGHTING, ("bucket",))
+
+    @property
+    def _changes(self) -> ChangeLog:
+        return ChangeLog(f"{self.path}/changes", _SIGHTING)
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
@@ -73,37 +86,48 @@ class FineLedger:
 
     path: str
 
-    def apply_batch(self, messages: DataFrame, _batch_id: int = 0) -> None:
+    def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Book the violations among these messages; the newest message of a violation sets its fine."""
         charges = (
             decode(messages, VIOLATIONS, fields=[*TRIP_KEY, "fine_eur"])
             .select(*TRIP_KEY, "fine_eur", "broker_ts", "msg_id", slot_no("ts_ms_a", DAY_MS).alias("day_no"))
             .dropna()
         )
-        with cached(charges):
-            self._charges.merge(charges, self._newest_charges)
-            changed_plates = charges.select("plate").distinct()
-            totals = (
-                self._charges.read(messages.sparkSession)
-                .join(changed_plates, "plate")
-                .groupBy("plate")
-                .agg(
-                    F.count("*").alias("violations"),
-                    F.sum("fine_eur").alias("total_eur"),
-                    F.max("fine_eur").alias("max_fine_eur"),
-                    F.max("ts_ms_b").alias("last_ts_ms_b"),
-                )
-            )
-            self._totals.upsert(totals.withColumn("bucket", plate_bucket(PLATE_BUCKETS)), ["plate"])
+        self._changes.append(self._newest_charges(charges), batch_id)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the batches so far into the stored charges, and upsert the totals of their plates."""
+
+        def book(changes: DataFrame) -> None:
+            self._totals.upsert(self._totals_after(changes), ["plate"])
+            self._charges.merge(changes, self._newest_charges)
+
+        self._changes.fold(spark, book)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each plate's number of violations, total and highest fine, and last exit."""
-        return self._totals.read(spark).drop("bucket")
+        changes = self._changes.pending(spark)
+        unchanged = self._totals.read(spark).join(changes.select("plate").distinct(), "plate", "left_anti")
+        return unchanged.unionByName(self._totals_after(changes)).drop("bucket")
+
+    def _totals_after(self, changes: DataFrame) -> DataFrame:
+        """The totals of the plates that have these changes."""
+        earlier = self._charges.read(changes.sparkSession).join(changes.select("plate").distinct(), "plate")
+        totals = self._newest_charges(earlier.unionByName(changes)).groupBy("plate").agg(
+            F.count("*").alias("violations"),
+            F.sum("fine_eur").alias("total_eur"),
+            F.max("fine_eur").alias("max_fine_eur"),
+            F.max("ts_ms_b").alias("last_ts_ms_b"),
+        )
+        return totals.withColumn("bucket", plate_bucket(PLATE_BUCKETS))
+
+    @property
+    def _changes(self) -> ChangeLog:
+        return ChangeLog(f"{self.path}/changes", _CHARGE)
 
     @property
     def _charges(self) -> PartitionedTable:
-        columns = "plate string, ts_ms_a bigint, ts_ms_b bigint, fine_eur int, broker_ts timestamp, msg_id bigint"
-        return PartitionedTable(f"{self.path}/charges", f"{columns}, day_no bigint", ("day_no",))
+        return PartitionedTable(f"{self.path}/charges", _CHARGE, ("day_no",))
 
     @property
     def _totals(self) -> PartitionedTable:
@@ -160,14 +184,18 @@ def stream_vehicles_in_flight(
     """Keep each plate's state from the radar stream: inside the section, overdue or gone."""
     replay = Replay(spark, data_dir, "radar_messages", "whereabouts", folder)
     supervise([start_whereabouts(replay.messages, replay.output, replay.checkpoint, replay.settings)])
-    return Whereabouts(replay.output).read(spark, rules)
+    whereabouts = Whereabouts(replay.output)
+    whereabouts.compact(spark)
+    return whereabouts.read(spark, rules)
 
 
 def plate_ledger_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep a ledger of fines for each plate from the violations feed, charging each violation once."""
     replay = Replay(spark, data_dir, "result_messages", "ledger", folder)
     supervise([start_ledger(replay.messages, replay.output, replay.checkpoint, replay.settings)])
-    return FineLedger(replay.output).read(spark)
+    ledger = FineLedger(replay.output)
+    ledger.compact(spark)
+    return ledger.read(spark)
 
 
 def stream_known_offender_alerts(

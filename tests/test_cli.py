@@ -2,6 +2,7 @@
 
 from unittest.mock import Mock
 
+import pyspark
 import pytest
 
 from roadspan.catalog import JOBS
@@ -33,6 +34,7 @@ def test_logged_speeds_come_out_of_the_whole_chain(spark, tmp_path, capsys):
     }
 
     command(f"follow ledger --input {results} --output {tmp_path}/ledger {once}-of-ledger")
+    command(f"compact ledger --output {tmp_path}/ledger")
     assert rows_of(FineLedger(f"{tmp_path}/ledger").read(spark), "plate", "total_eur") == {("AB-002-CD", 68): 1}
 
     command(f"dashboard --input {results} --export {tmp_path}/export")
@@ -67,6 +69,27 @@ def test_the_dashboard_refreshes_until_it_is_interrupted(spark, empty_dir, capsy
     assert capsys.readouterr().out.count("WAITING") == 2
 
 
+def test_the_dashboard_outlives_a_failed_read(spark, tmp_path, capsys, monkeypatch):
+    def provide_the_topics_and_then_stop(_seconds):
+        if (tmp_path / "late").exists():
+            raise KeyboardInterrupt
+        write_tables(tmp_path / "late")
+
+    monkeypatch.setattr("roadspan.cli.time", Mock(sleep=provide_the_topics_and_then_stop))
+    with pytest.raises(KeyboardInterrupt):
+        command(f"dashboard --input {table_path(tmp_path / 'late', 'result_messages')} --every 2")
+    assert capsys.readouterr().out.count("WAITING") == 1
+
+
+def test_naming_a_broker_loads_the_connector_of_this_spark(monkeypatch):
+    build_session = Mock(side_effect=KeyboardInterrupt)
+    monkeypatch.setattr("roadspan.cli.build_session", build_session)
+    with pytest.raises(KeyboardInterrupt):
+        command("enforce --kafka broker.example:9092 --checkpoint progress")
+    connector = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
+    build_session.assert_called_once_with(None, {"spark.jars.packages": connector})
+
+
 def test_a_job_runs_under_other_rules_and_stores_its_result(spark, tmp_path):
     data = write_tables(tmp_path / "data", detections=[(*row, MIDNIGHT) for row in passage("x", MIDNIGHT, 120_000)])
     command(f"run trips --data {data} --distance-km 5 --output {tmp_path}/trips")

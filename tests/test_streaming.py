@@ -1,25 +1,35 @@
 """The streaming jobs batch by batch: late data, state, restarts, repeated batches and failures."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from roadspan.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS
+from roadspan.plans.dashboard import overall_figures, panels
 from roadspan.settings import LIVE, Rules
 from roadspan.sources.topics import FolderTopics
 from roadspan.sources.wire import ALL_VEHICLES, RADAR_EVENTS, TRAFFIC_STATS, TRIP_TOPICS, VIOLATIONS, decode
-from roadspan.streaming.dashboard import DashboardTables, start_dashboard_tables, start_status_table, status_table
+from roadspan.streaming.dashboard import (
+    DashboardTables,
+    LivePanels,
+    start_dashboard_tables,
+    start_live_panels,
+    start_status_table,
+    status_table,
+)
 from roadspan.streaming.detections import deduplicated_table, start_deduplication
 from roadspan.streaming.enforcement import start_enforcement
-from roadspan.streaming.replay import Replay
-from roadspan.streaming.runtime import supervise
+from roadspan.streaming.floods import salted_floods
+from roadspan.streaming.runtime import start_query, supervise
 from roadspan.streaming.traffic import start_traffic_feed, start_traffic_table, window_count_table
-from roadspan.streaming.trips import start_missed_exit_alerts, start_trip_feeds, stream_all_vehicles
+from roadspan.streaming.trips import missed_exit_table, start_missed_exit_alerts, start_trip_feeds, stream_all_vehicles
 from roadspan.streaming.vehicles import FineLedger, Whereabouts, start_ledger, start_whereabouts
-from tests.building import MIDNIGHT, Inbox, detection_value, message, passage, result_value, rows_of, write_tables
+from tests.building import MIDNIGHT, Inbox, passage, result_value, rows_of
 
 DRAIN = replace(LIVE, drain=True, state_partitions=2)
 
@@ -94,15 +104,39 @@ def test_trip_feeds_survive_restarts_and_a_repeated_batch(spark, inbox, state_on
     }
 
 
-def test_floods_at_either_radar_are_found_and_change_no_trip(spark, tmp_path):
-    flooding = [("stuck at A", "A", at(-1)), ("stuck at B", "B", at(1))] * 130_000
-    rare = [("stuck at A", "B", at(1)), ("stuck at B", "A", at(-1)), *passage("x", at(0), 60_000)]
-    recording = [message(i, detection_value(*detection)) for i, detection in enumerate(flooding + rare)]
-    data_dir, folder = write_tables(tmp_path / "data", radar_messages=recording), str(tmp_path / "job")
-    published = stream_all_vehicles(spark, data_dir, folder=folder).groupBy("plate").count()
-    assert dict(published.collect()) == {"stuck at A": 130_000, "stuck at B": 130_000, "x": 1}
-    resumed = Replay(spark, data_dir, "radar_messages", "resumed", folder).for_pairing(Rules())
-    assert dict(resumed.settings.floods) == {"NOREAD": "A", "stuck at A": "A", "stuck at B": "B"}
+def partitions_holding(spark, checkpoint, side):
+    state = spark.read.format("statestore").option("joinSide", side).load(checkpoint)
+    return state.select("partition_id").distinct().count()
+
+
+def test_a_job_that_starts_on_one_message_later_spreads_floods_at_either_radar(spark, inbox, tmp_path):
+    data_dir, folder = tmp_path / "data", tmp_path / "job"
+    data_dir.mkdir()
+    (data_dir / "radar_messages.parquet").symlink_to(inbox.source.path)
+    inbox.send(("x", "A", at(0)))
+    stream_all_vehicles(spark, str(data_dir), folder=str(folder))
+    flooding = [("stuck at A", "A", at(-1)), ("stuck at B", "B", at(1))] * 10_000
+    inbox.send(*flooding, ("stuck at A", "B", at(1)), ("stuck at B", "A", at(-1)), ("x", "B", at(1)))
+    published = stream_all_vehicles(spark, str(data_dir), folder=str(folder)).groupBy("plate").count()
+    assert dict(published.collect()) == {"stuck at A": 10_000, "stuck at B": 10_000, "x": 1}
+    salted = salted_floods(spark, f"{folder}/checkpoint", LIVE)
+    assert {flood.plate: flood.radar for flood in salted} == {"NOREAD": "A", "stuck at A": "A", "stuck at B": "B"}
+    assert min(partitions_holding(spark, f"{folder}/checkpoint", side) for side in ("left", "right")) >= 7
+    assert "RocksDB" in (folder / "checkpoint" / "offsets" / "0").read_text()
+
+
+@pytest.mark.parametrize("radar", ["A", "B"])
+def test_a_flood_named_at_a_restart_loses_no_waiting_detection(spark, inbox, radar):
+    output = FolderTopics(inbox.output)
+    inbox.send(("x", "A", at(0)), ("x", "B", at(300)))
+    run(start_trip_feeds, inbox, output)
+    inbox.send(("x", "B", at(2)), ("x", "A", at(298)), *[("x", "A", at(900))] * 50)
+    run(start_trip_feeds, inbox, output, replace(DRAIN, floods=(("x", radar),)))
+    inbox.send(("x", "B", at(902)))
+    run(start_trip_feeds, inbox, output)
+    trips = decode(output.read(spark, [ALL_VEHICLES]), ALL_VEHICLES)
+    assert rows_of(trips, "ts_ms_a") == {(at(0),): 1, (at(298),): 1, (at(900),): 50}
+    assert partitions_holding(spark, inbox.checkpoint, "left") == 2
 
 
 def test_a_checkpoint_refuses_settings_that_would_lose_its_state(inbox):
@@ -111,8 +145,8 @@ def test_a_checkpoint_refuses_settings_that_would_lose_its_state(inbox):
     run(start_trip_feeds, inbox, output, rules=Rules(limit_kmh=90.0))
     with pytest.raises(ValueError, match="max_travel_ms"):
         run(start_trip_feeds, inbox, output, rules=Rules(max_travel_ms=HOUR_MS))
-    with pytest.raises(ValueError, match="floods"):
-        run(start_trip_feeds, inbox, output, replace(DRAIN, floods=()))
+    with pytest.raises(ValueError, match="flood_salts"):
+        run(start_trip_feeds, inbox, output, replace(DRAIN, flood_salts=4))
 
 
 def test_a_window_takes_late_entries_until_the_watermark_passes_its_end(spark, inbox):
@@ -156,16 +190,53 @@ def test_a_missed_exit_is_reported_once_and_only_when_certain(spark, inbox):
     def alerts_after(*detections):
         inbox.send(*detections)
         run(start_missed_exit_alerts, inbox)
-        return rows_of(spark.read.parquet(inbox.output), "plate")
+        return rows_of(missed_exit_table(inbox.output).read(spark), "plate")
 
     assert alerts_after(("gone", "A", at(0)), ("slow", "A", at(0) + 1), *passage("clock", at(45), 0)) == {}
     assert alerts_after(("slow", "B", at(30) + 1), *passage("clock", at(46), 0)) == {("gone",): 1}
     assert alerts_after(*passage("clock", at(47), 0)) == {("gone",): 1}
 
 
+def test_a_flood_of_exits_is_spread_and_changes_no_alert(spark, inbox):
+    flood = [("stuck", "B", at(minute)) for minute in (10, 200)] * 100
+    inbox.send(("stuck", "A", at(0)), *[("stuck", "A", at(10))] * 2, *flood, ("clock", "A", at(200)))
+    run(start_missed_exit_alerts, inbox, settings=replace(DRAIN, floods=(("stuck", "B"),), state_partitions=4))
+    assert rows_of(missed_exit_table(inbox.output).read(spark), "plate", "ts_ms") == {("stuck", at(10)): 2}
+    assert partitions_holding(spark, inbox.checkpoint, "right") == 4
+
+
+def test_a_resend_is_dropped_although_the_clock_has_gone_back(spark, inbox):
+    inbox.send(("x", "A", at(0)))
+    run(start_deduplication, inbox)
+    inbox.send(("x", "A", at(0)))
+    forget_last_batch_with_input(inbox, run(start_deduplication, inbox))
+    planned = max(Path(inbox.checkpoint, "offsets").glob("[0-9]"))
+    planned.write_text(re.sub(r'"batchTimestampMs":\d+', '"batchTimestampMs":1000', planned.read_text()))
+    planned.with_name(f".{planned.name}.crc").unlink(missing_ok=True)
+    run(start_deduplication, inbox)
+    assert deduplicated_table(inbox.output).read(spark).count() == 1
+
+
+def test_a_vanished_file_is_an_error_unless_it_may_be_skipped(spark, inbox):
+    def lose_the_file_and_read(messages, _batch_id):
+        for file in Path(inbox.source.path).iterdir():
+            file.unlink()
+        messages.collect()
+
+    def drain(skip_lost_files):
+        inbox.send(("x", "A", at(0)))
+        messages = FolderTopics(inbox.source.path, skip_lost_files).subscribe(spark)
+        supervise([start_query(messages, lose_the_file_and_read, f"{inbox.checkpoint}-{skip_lost_files}", DRAIN, 0)])
+
+    drain(skip_lost_files=True)
+    with pytest.raises(StreamingQueryException, match="FILE_NOT_EXIST"):
+        drain(skip_lost_files=False)
+
+
 def test_a_late_message_never_replaces_a_newer_sighting(spark, inbox):
     inbox.send(("inside", "A", at(90)), ("leaving", "A", at(80)), ("lost", "A", at(70)))
     run(start_whereabouts, inbox)
+    Whereabouts(inbox.output).compact(spark)
     inbox.send(*passage("inside", at(0), 60_000), ("leaving", "B", at(100)))
     run(start_whereabouts, inbox)
     assert rows_of(Whereabouts(inbox.output).read(spark)) == {
@@ -180,16 +251,53 @@ def violation(plate, entered_ms, fine_eur):
 
 
 def test_the_ledger_takes_amended_fines_and_charges_nothing_twice(spark, inbox):
+    ledger = FineLedger(inbox.output)
     inbox.send_values([violation("x", at(-9), 1500), violation("x", at(0), 68), violation("y", at(0), 90)], VIOLATIONS)
     run(start_ledger, inbox)
+    ledger.compact(spark)
     inbox.send_values([violation("x", at(-9), 135), violation("z", at(5), 68), violation("z", at(5), 68)], VIOLATIONS)
     forget_last_batch_with_input(inbox, run(start_ledger, inbox))
     run(start_ledger, inbox)
-    assert rows_of(FineLedger(inbox.output).read(spark)) == {
-        ("x", 2, 203, 135, at(1)): 1,
-        ("y", 1, 90, 90, at(1)): 1,
-        ("z", 1, 68, 68, at(6)): 1,
-    }
+    expected = {("x", 2, 203, 135, at(1)): 1, ("y", 1, 90, 90, at(1)): 1, ("z", 1, 68, 68, at(6)): 1}
+    assert rows_of(ledger.read(spark)) == expected
+    ledger.compact(spark)
+    assert rows_of(ledger.read(spark)) == expected
+    assert rows_of(spark.read.parquet(f"{inbox.output}/totals").drop("bucket")) == expected
+
+
+@pytest.mark.parametrize(("start", "kind"), [(start_ledger, FineLedger), (start_whereabouts, Whereabouts)])
+def test_a_batch_neither_reads_nor_rewrites_what_is_stored(spark, inbox, start, kind):
+    def take_in(plates):
+        fields = {"radar_id": "A", "ts_ms": at(0), "ts_ms_a": at(0), "ts_ms_b": at(1), "fine_eur": 68}
+        inbox.send_values([result_value(plate=str(plate), **fields) for plate in plates], VIOLATIONS)
+        run(start, inbox)
+
+    take_in(range(200))
+    kind(inbox.output).compact(spark)
+    stored = {file: file.read_bytes() for file in Path(inbox.output).rglob("*.parquet")}
+    for file in stored:
+        file.write_bytes(b"made unreadable for the test")
+    take_in([0, 200])
+    written = set(Path(inbox.output).rglob("*.parquet")) - stored.keys()
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 2
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert kind(inbox.output).read(spark).count() == 201
+
+
+def test_live_panels_show_what_reading_all_messages_shows(spark, inbox):
+    live = LivePanels(inbox.output)
+    assert rows_of(live.read(spark)["Session"], "feed_status") == {("WAITING",): 1}
+    inbox.send_values([result_value(plate=str(n), avg_speed_kmh=n % 7 * 20.0) for n in range(600)], ALL_VEHICLES)
+    run(start_live_panels, inbox)
+    for topic in (VIOLATIONS, ALL_VEHICLES):
+        inbox.send_values([result_value(plate="new", avg_speed_kmh=150.0), b"not JSON"], topic)
+        last = run(start_live_panels, inbox)
+    forget_last_batch_with_input(inbox, last)
+    run(start_live_panels, inbox)
+    messages = inbox.source.read(spark, TRIP_TOPICS)
+    expected = panels(overall_figures(messages), messages)
+    assert list(map(rows_of, live.read(spark).values())) == list(map(rows_of, expected.values()))
 
 
 def test_dashboard_tables_report_undecodable_messages_and_take_a_batch_once(spark, inbox):
@@ -234,3 +342,11 @@ def test_the_failure_of_one_output_ends_the_application(spark, inbox):
         supervise(start_enforcement(inbox.messages, RefusingCounts(inbox.output), inbox.checkpoint, endless))
     assert spark.streams.active == []
     assert spark.conf.getAll == settings_before
+
+
+def test_the_application_publishes_every_5_and_every_15_seconds(inbox):
+    queries = start_enforcement(inbox.messages, FolderTopics(inbox.output), inbox.checkpoint)
+    cadences = [query._jsq.streamingQuery().trigger().intervalMs() for query in queries]
+    for query in queries:
+        query.stop()
+    assert cadences == [5_000, 15_000]
