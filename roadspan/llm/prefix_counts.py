@@ -4,14 +4,15 @@ A sequence of pieces is the encoding of its text exactly if each two neighbours,
 stay those two. So the encoding of a prefix is that of a shorter prefix and one more piece: the only one
 that ends there and may follow that shorter prefix's last piece. One pass from left to right therefore
 gives the count at every character, and questions about budgets need no second encoding.
+
+A step of that pass depends only on the frontier: the few shorter prefixes after which a piece is still under
+way. Frontiers recur all the time, so their steps are remembered, and all words take theirs together.
 """
 
-from array import array
+import sys
 from functools import lru_cache
-from operator import sub
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,7 +26,14 @@ from roadspan.llm.merging import merge_symbols
 from roadspan.llm.tasks import Batches, map_batches, pieces
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_CACHE_ENTRIES = 1 << 18
+_MAX_REMEMBERED = 600_000
+_CHARACTER_BITS = 21
+# Fewer words than this are quicker to finish one by one.
+_MIN_WORDS_IN_STEP = 64
+
+# For each such prefix: the text since then, its last piece, and its count less that of the whole prefix.
+Frontier = tuple[tuple[str, str, int], ...]
+_START: Frontier = (("", "", 0),)
 
 
 class _PrefixCounter:
@@ -44,37 +52,66 @@ class _PrefixCounter:
         self._ranks = {
             (piece[:cut], piece[cut:]): -score for piece, score in self._scores.items() for cut in range(1, len(piece))
         }
-        self._finder = ahocorasick.Automaton()
-        for piece in self._scores:
-            self._finder.add_word(piece, (piece, len(piece)))
-        self._finder.make_automaton()
-        self._may_follow = lru_cache(_CACHE_ENTRIES)(self._stay_apart)
-        self.steps = lru_cache(_CACHE_ENTRIES)(self._steps)
+        self._beginnings = {beginning for beginning, _ in self._ranks}
+        self._may_follow = lru_cache(_MAX_REMEMBERED // 3)(self._stay_apart)
+        self._frontiers: list[Frontier] = []
+        self._numbers: dict[Frontier, int] = {}
+        # From a frontier's number and a character to the next number and the step, each pair packed into one.
+        self._moves: dict[int, int] = {}
 
     def _stay_apart(self, first: str, second: str) -> bool:
         return merge_symbols([*first, *second], self._ranks) == ([first, second] if first else [second])
 
-    def _steps(self, encoded: bytes) -> bytes:
-        """By how much each character of a word changes the count, as packed 32-bit numbers."""
-        word, lasts, counts = encoded.decode(), [""], [0]
-
-        def spell_in_bytes(up_to: int) -> None:
-            for character in word[len(lasts) - 1 : up_to]:
-                lasts.append(character)
-                counts.append(counts[-1] + len(character.encode()))
-
-        solved = 0
-        for last, (piece, length) in self._finder.iter(word):
-            if last < solved:
-                continue
-            if last > solved:
-                spell_in_bytes(solved := last)
-            if self._may_follow(lasts[-length], piece):
-                counts.append(counts[-length] + 1)
-                lasts.append(piece)
-                solved += 1
-        spell_in_bytes(len(word))
-        return array("i", map(sub, counts[1:], counts)).tobytes()
+    def _extend(self, frontier: Frontier, character: str) -> tuple[Frontier, int]:
+        """The frontier after one more character, and the change in the count. Without a piece, its bytes count."""
+        grown = [(sys.intern(since + character), last, count) for since, last, count in frontier]
+        piece, step = character, len(character.encode())
+        for since, last, count in grown:
+            if since in self._scores and self._may_follow(last, since):
+                piece, step = since, count + 1
+                break
+        under_way = [(since, last, count - step) for since, last, count in grown if since in self._beginnings]
+        return (*under_way, ("", piece, 0)), step
+
+    def _number(self, frontier: Frontier) -> int:
+        number = self._numbers.setdefault(frontier, len(self._frontiers))
+        if number == len(self._frontiers):
+            self._frontiers.append(frontier)
+        return number
+
+    def _forget_all_but(self, numbers: list[int]) -> list[int]:
+        frontiers = [self._frontiers[number] for number in numbers]
+        self._frontiers, self._numbers, self._moves = [], {}, {}
+        return list(map(self._number, frontiers))
+
+    def _move(self, key: int) -> int:
+        if (move := self._moves.get(key)) is None:
+            number, character = divmod(key, 1 << _CHARACTER_BITS)
+            frontier, step = self._extend(self._frontiers[number], chr(character))
+            move = self._moves[key] = step << 32 | self._number(frontier)
+        return move
+
+    def steps(self, words: pa.StringArray) -> pa.BinaryArray:
+        """By how much each character of each word changes the count, as packed 32-bit numbers."""
+        characters = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), np.int32)
+        bounds, steps = bounds_of(pc.utf8_length(words).to_numpy()), np.empty_like(characters)
+        places, ends, numbers = bounds[:-1], bounds[1:], np.full(len(words), self._number(_START))
+        while len(places):
+            if len(self._moves) > _MAX_REMEMBERED:
+                numbers = np.array(self._forget_all_but(numbers.tolist()))
+            if len(places) >= _MIN_WORDS_IN_STEP:
+                keys, codes = np.unique(numbers << _CHARACTER_BITS | characters[places], return_inverse=True)
+                moves = np.fromiter(map(self._move, keys.tolist()), np.int64)
+                steps[places], numbers = np.divmod(moves[codes], 1 << 32)
+                places = places + 1
+            else:
+                number, stop = int(numbers[0]), min(ends[0], places[0] + _MAX_REMEMBERED // 10)
+                for place, character in enumerate(characters[places[0] : stop].tolist(), places[0]):
+                    steps[place], number = divmod(self._move(number << _CHARACTER_BITS | character), 1 << 32)
+                places, numbers = np.r_[stop, places[1:]], np.r_[number, numbers[1:]]
+            going = places < ends
+            places, ends, numbers = places[going], ends[going], numbers[going]
+        return binary_array(steps, bounds)
 
 
 @lru_cache(maxsize=1)
@@ -87,9 +124,10 @@ def _count_prefixes(texts: pa.StringArray, counter: _PrefixCounter) -> pa.ListAr
     spaced = pc.binary_join_element_wise("", pc.replace_substring(texts.cast(pa.string()), _SPACE_MARK, " "), " ")
     data, bounds = flat_bytes(spaced)
     is_space = data == ord(" ")
-    word_bounds = np.union1d(np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1, bounds)
-    words = binary_array(data, word_bounds).dictionary_encode()
-    steps = pa.array(map(counter.steps, words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+    is_bound = np.r_[True, is_space[1:] & ~is_space[:-1], True]
+    is_bound[bounds] = True
+    words = binary_array(data, np.flatnonzero(is_bound)).dictionary_encode()
+    steps = counter.steps(words.dictionary.cast(pa.string()))
     counts = np.cumsum(flat_bytes(steps.take(words.indices))[0].view(np.int32), dtype=np.int32)
     lengths = pc.utf8_length(spaced).to_numpy()
     bounds = bounds_of(lengths)

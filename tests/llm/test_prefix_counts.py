@@ -1,10 +1,13 @@
 """The count at every prefix is the one that SentencePiece gives for that prefix alone."""
 
 import random
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from roadspan.llm import prefix_counts
 from roadspan.llm.prefix_counts import prefix_token_counts, token_count, truncated_text
 from roadspan.llm.queries import PIECE_TOKENIZER, token_counts, tokenizer_file
 from tests.llm.samples import assert_same_rows, documents, odd_rows, prose
@@ -35,6 +38,14 @@ def test_odd_rows(spark, path, count):
     assert_same_rows(counted.select("doc_id", token_count()), [(doc_id, count(text)) for doc_id, text in odd_rows()])
 
 
+def test_forgetting_steps_in_the_middle_of_words_changes_no_count(path, count, monkeypatch):
+    monkeypatch.setattr(prefix_counts, "_MAX_REMEMBERED", 50)
+    texts = [prose(1, 500), prose(2, 200).replace(" ", "")]
+    counter = prefix_counts._PrefixCounter(Path(path).read_bytes())
+    counted = prefix_counts._count_prefixes(pa.array(texts), counter)
+    assert [counts[-1] for counts in counted.to_pylist()] == list(map(count, texts))
+
+
 def test_truncation_keeps_the_longest_prefix_within_the_budget(spark, path, count):
     text, budgets = "international understanding " + prose(1, 12), [0, 1, 2, 9, 1000]
     counted = prefix_token_counts(documents(spark, [(1, text)]), path)
