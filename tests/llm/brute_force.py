@@ -2,6 +2,7 @@
 
 import re
 from itertools import combinations
+from os.path import commonprefix
 
 from tests.llm.samples import lower, words_of
 
@@ -58,6 +59,31 @@ def edit_distance(one, other):
     return costs[-1]
 
 
+def is_within(one, other, edits):
+    """Try each of the three edits at the first difference."""
+    if abs(len(one) - len(other)) > edits:
+        return False
+    same = len(commonprefix([one, other]))
+    if same in (len(one), len(other)):
+        return True
+    skips = [(1, 1), (1, 0), (0, 1)] if edits else []
+    return any(is_within(one[same + ours :], other[same + theirs :], edits - 1) for ours, theirs in skips)
+
+
+def without_repeated_lines(rows, max_edits, min_length):
+    """For each row: its lines, the removed ones, and the text that is left."""
+    earlier, results = [], {}
+    for doc_id, text in rows:
+        lines, left = (text or "").split("\n"), []
+        for line in lines:
+            if len(line) < min_length or not any(is_within(line, other, max_edits) for other in earlier):
+                left.append(line)
+            if len(line) >= min_length:
+                earlier.append(line)
+        results[doc_id, text] = len(lines), len(lines) - len(left), text and "\n".join(left)
+    return results
+
+
 def terms_of(text):
     return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text)))
 

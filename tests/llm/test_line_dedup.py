@@ -5,12 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from roadspan.llm.corpus import document_key, read_corpus_table
 from roadspan.llm.edit_distance import within_edits
 from roadspan.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from roadspan.llm.queries import repeated_lines
-from tests.llm.brute_force import edit_distance
-from tests.llm.samples import assert_same_rows, documents, odd_rows, prose
+from tests.llm.brute_force import edit_distance, without_repeated_lines
+from tests.llm.samples import assert_same_rows, documents, in_corpus_order, odd_rows, prose
 
 
 def mutated(text, rng, n_edits, alphabet="abé😀"):
@@ -20,19 +19,6 @@ def mutated(text, rng, n_edits, alphabet="abé😀"):
     return text
 
 
-def by_all_pairs(docs, max_edits, min_length):
-    """Each row's id, lines, removed lines and remaining text, by Spark's own distance over all pairs of lines."""
-    keyed = docs.select("doc_id", "text", document_key().alias("key"))
-    lines = keyed.select("key", F.posexplode(F.split("text", "\n"))).where(F.length("col") >= min_length)
-    earlier = lines.select(F.struct("key", "pos").alias("place"), F.col("col").alias("other"))
-    close = (F.col("place") < F.struct("key", "pos")) & (F.levenshtein("col", "other", max_edits) >= 0)
-    gone = {(row.key, row.pos) for row in lines.join(earlier, close, "left_semi").collect()}
-    for doc_id, text, key in keyed.collect():
-        own = (text or "").split("\n")
-        left = [line for number, line in enumerate(own) if (key, number) not in gone]
-        yield doc_id, len(own), len(own) - len(left), text and "\n".join(left)
-
-
 def test_the_bit_parallel_distance_agrees_with_the_full_matrix(spark):
     rng, limits = random.Random(9), [0, 1, 2, 3, 7, 30]
     texts = ["".join(rng.choices("abé😀"[: rng.randint(1, 4)], k=rng.randint(0, 40))) for _ in range(1500)]
@@ -54,7 +40,8 @@ def test_odd_rows_and_crowds_of_similar_lines(spark, max_edits):
     long_line = prose("long", 30_000)
     rows = [*odd_rows(), (950, f"x{long_line}x"), *((n, "\n".join(lines[n::100])) for n in range(100))]
     docs = documents(spark, rows)
-    assert_same_rows(deduplicate_lines(docs, max_edits).drop("emptied"), by_all_pairs(docs, max_edits, 16))
+    expected = without_repeated_lines(in_corpus_order(docs), max_edits, 16)
+    assert_same_rows(deduplicate_lines(docs, max_edits).drop("emptied"), [(row[0], *expected[row]) for row in rows])
 
 
 def test_documents_keep_their_columns_and_emptied_ones_go(spark):
@@ -71,6 +58,6 @@ def test_an_empty_table_gives_no_rows(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
 
 
-def test_the_lines_of_the_sample_corpus(spark, corpus_dir):
-    expected = by_all_pairs(read_corpus_table(spark, corpus_dir, "documents"), 2, 16)
+def test_the_lines_of_the_sample_corpus(spark, corpus_dir, corpus_rows):
+    expected = [(row[0], *result) for row, result in without_repeated_lines(corpus_rows, 2, 16).items()]
     assert_same_rows(repeated_lines(spark, corpus_dir).drop("emptied"), expected)
