@@ -7,6 +7,7 @@ and the exact merge for those that it does not hold. The lexicon never changes a
 
 import json
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path, PurePosixPath
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadspan.llm.arrays import bounds_of, list_array
-from roadspan.llm.corpus import whole_text
+from roadspan.llm.corpus import ids_and_texts
 from roadspan.llm.merging import merge_symbols
 from roadspan.llm.tasks import Batches, map_batches, pieces, slices_by
 from roadspan.llm.transducer import Transducer, compile_transducer
@@ -27,6 +28,8 @@ from roadspan.llm.words import count_words, most_frequent, split_words
 from roadspan.sources.scratch import write_shared_file
 
 _TOKENS_AT_ONCE = 1 << 20
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 
 
 class _WordEncoder:
@@ -80,19 +83,13 @@ def build_lexicon(docs: DataFrame, tokenizer_path: str, max_words: int = 1 << 18
         entries = ((row["word"], tuple(row["ids"])) for batch in batches for row in batch.to_pylist())
         yield pa.record_batch({"transducer": [compile_transducer(entries)]})
 
-    frequent = most_frequent(count_words(docs.select(whole_text().alias("text"))), max_words, min_occurrences=2)
+    frequent = most_frequent(count_words(ids_and_texts(docs)), max_words, min_occurrences=2)
     spread = frequent.select("word").repartition(docs.sparkSession.sparkContext.defaultParallelism)
     encoded = map_batches(spread, encode_words, "word binary, ids array<int>")
     return bytes(map_batches(encoded.repartition(1), compile_words, "transducer binary").collect()[0][0])
 
 
-def encode(docs: DataFrame, tokenizer_path: str, lexicon: bytes | None = None) -> DataFrame:
-    """The ``doc_id`` and token ``ids`` of each row, as the tokenizers library gives them without added tokens.
-
-    The lexicon must come from the same tokenizer, and is built from these documents unless given. A null
-    or blank text has no ids. Texts and words of any length are encoded whole. Rows are treated one by one,
-    so null ids and repeated rows stay as they are. Other columns are ignored.
-    """
+def _encoder(docs: DataFrame, tokenizer_path: str, lexicon: bytes | None) -> Callable[[Batches], Batches]:
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shared_path = write_shared_file(docs.sparkSession, "lexicon.arrow", lexicon or build_lexicon(docs, tokenizer_path))
     docs.sparkSession.sparkContext.addFile(shared_path)
@@ -108,16 +105,10 @@ def encode(docs: DataFrame, tokenizer_path: str, lexicon: bytes | None = None) -
             ids = list_array(by_word.values, by_word.offsets.to_numpy()[words.bounds])
             yield pa.record_batch({"doc_id": piece["doc_id"], "ids": ids})
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return map_batches(texts, encode_texts, "doc_id long, ids array<int>")
-
+    return encode_texts
 
-def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """The ``doc_id`` and ``ids`` of each row with their ``text``: the tokens, joined by single spaces.
 
-    That is how the tokenizers library decodes a file that names no decoder. Special tokens are kept. Null
-    and unknown ids are skipped, and a null list gives the empty text. Other columns are ignored.
-    """
+def _decoder(tokenizer_path: str) -> Callable[[Batches], Batches]:
     tokenizer = Tokenizer.from_file(tokenizer_path)
     if tokenizer.decoder is not None:
         raise ValueError("tokenizers with a decoder of their own are not supported")
@@ -131,5 +122,30 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
                 bounds = bounds_of(known)[bounds_of(piece["ids"].value_lengths().fill_null(0).to_numpy())]
                 yield piece.append_column("text", pc.binary_join(list_array(tokens.take(ids[known]), bounds), " "))
 
+    return decode_ids
+
+
+def encode(docs: DataFrame, tokenizer_path: str, lexicon: bytes | None = None) -> DataFrame:
+    """The ``doc_id`` and token ``ids`` of each row, as the tokenizers library gives them without added tokens.
+
+    The lexicon must come from the same tokenizer, and is built from these documents unless given. A null
+    or blank text has no ids. Texts and words of any length are encoded whole. Rows are treated one by one,
+    so null ids and repeated rows stay as they are. Other columns are ignored.
+    """
+    return map_batches(ids_and_texts(docs), _encoder(docs, tokenizer_path, lexicon), _ENCODED)
+
+
+def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The ``doc_id`` and ``ids`` of each row with their ``text``: the tokens, joined by single spaces.
+
+    That is how the tokenizers library decodes a file that names no decoder. Special tokens are kept. Null
+    and unknown ids are skipped, and a null list gives the empty text. Other columns are ignored.
+    """
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return map_batches(rows, decode_ids, "doc_id long, ids array<int>, text string")
+    return map_batches(rows, _decoder(tokenizer_path), _DECODED)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, lexicon: bytes | None = None) -> DataFrame:
+    """``decode`` after ``encode``, in one Python worker instead of two."""
+    to_ids, to_text = _encoder(docs, tokenizer_path, lexicon), _decoder(tokenizer_path)
+    return map_batches(ids_and_texts(docs), lambda batches: to_text(to_ids(batches)), _DECODED)

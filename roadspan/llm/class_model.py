@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadspan.llm.arrays import bounds_of, flat_bytes, hash_pair, list_array, sums_by_row
-from roadspan.llm.corpus import whole_text
+from roadspan.llm.corpus import ids_and_texts, whole_text
 from roadspan.llm.exchange import cluster_units
 from roadspan.llm.tasks import Batches, map_batches, pieces
 from roadspan.llm.words import Words, count_words, most_frequent, split_words
@@ -170,7 +170,7 @@ def _score_by_unit(docs: DataFrame, model: ClassModel) -> DataFrame:
             yield pa.record_batch(columns)
 
     schema = "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<binary>"
-    scored = map_batches(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), score, schema)
+    scored = map_batches(ids_and_texts(docs), score, schema)
     return materialise(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
 

@@ -27,6 +27,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and a ``text`` that is never null."""
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+
+
 def document_key() -> Column:
     """A struct of ``id`` and ``variant`` that identifies a document and sorts in the order of the corpus."""
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID))
@@ -40,7 +45,8 @@ def packed_rows(docs: DataFrame) -> DataFrame:
 
 def lower_ascii(text: Column) -> Column:
     """The text with A to Z in lower case and every other character as it was."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_letter)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -41,7 +41,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and give the digests of the ids and of the decoded text."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), tokenizer), tokenizer).select(
+    return bpe.encode_and_decode(_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
