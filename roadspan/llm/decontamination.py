@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadspan.llm.corpus import let, whole_text
-from roadspan.llm.positional_index import count_terms, find_phrases, postings, terms_of
+from roadspan.llm.positional_index import find_phrases, postings, terms_of
 from roadspan.sources.scratch import materialise
 
 
@@ -21,7 +21,7 @@ def _assessed(docs: DataFrame, benchmark: DataFrame, window: int, percent: int,
     index = materialise(postings(docs), "postings") if index is None else index
     measured = find_phrases(docs, index, phrases).select(
         "row",
-        count_terms(F.col("row.text")).alias("n_words"),
+        F.col("n_terms").alias("n_words"),
         F.size(F.array_distinct(F.flatten(F.transform("matches", covered)))).cast("long").alias("n_hit"),
         F.sort_array(F.array_distinct(F.flatten("matches.labels"))).alias("items"),
     )

@@ -20,11 +20,6 @@ def terms_of(text: Column) -> Column:
     return F.regexp_extract_all(lower_ascii(text), F.lit(_TERM), 0)
 
 
-def count_terms(text: Column) -> Column:
-    """How many terms a text has; 0 if it is null."""
-    return F.coalesce(F.regexp_count(text, F.lit(_TERM)), F.lit(0)).cast("long")
-
-
 def postings(docs: DataFrame) -> DataFrame:
     """Every ``term`` of every text with its ``position`` and ``doc``, a hash of the document's key."""
     # As a generator's output, the key is hashed once for a text and not again for each of its terms.
@@ -73,7 +68,7 @@ def _confirmed(candidates: Column, terms: Column, slop: int) -> Column:
 
 
 def find_phrases(docs: DataFrame, index: DataFrame, phrases: DataFrame, slop: int = 0, n_lists: int = 2) -> DataFrame:
-    """Each row of ``docs`` as the struct ``row``, with its ``matches`` of phrases.
+    """Each row of ``docs`` as the struct ``row``, with its ``n_terms`` and its ``matches`` of phrases.
 
     ``index`` holds the ``postings`` of the documents, and ``phrases`` has a ``label`` and an array of ``terms``.
     A match has the ``terms``, their ``labels`` and the ``starts``, counted in terms from 0. A phrase matches at a
@@ -85,9 +80,14 @@ def find_phrases(docs: DataFrame, index: DataFrame, phrases: DataFrame, slop: in
     numbered = materialise(distinct.withColumn("phrase", F.monotonically_increasing_id()), "phrases")
     starts = _intersect(index, _rarest_terms(index, numbered, n_lists), slop).join(numbered, "phrase")
     listed = F.collect_list(F.struct("terms", "labels", "starts")).alias("candidates")
-    by_doc = materialise(starts.groupBy("doc").agg(listed), "candidates")
+    lengths = index.groupBy("doc").agg((F.max("position") + 1).cast("long").alias("n_terms"))
+    by_doc = materialise(lengths.join(starts.groupBy("doc").agg(listed), "doc", "left"), "candidates")
 
     candidates = F.col("candidates")
     matches = let(terms_of(F.col("row.text")), lambda terms: _confirmed(candidates, terms, slop))
     joined = packed_rows(docs).withColumn("doc", F.xxhash64("document")).join(by_doc, "doc", "left")
-    return joined.select("row", F.when(candidates.isNotNull(), matches).otherwise(F.array()).alias("matches"))
+    return joined.select(
+        "row",
+        F.zeroifnull("n_terms").alias("n_terms"),
+        F.when(candidates.isNotNull(), matches).otherwise(F.array()).alias("matches"),
+    )
