@@ -9,6 +9,7 @@ single occurrence is often chance, so a second one is a feature of its own. Noth
 length, which would hide an insult in a long one.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ from roadspan.sources.scratch import materialise
 THRESHOLD = 0.5
 
 _SHORTEST, _LONGEST, _LONGEST_STEM = 3, 5, 12
+# An n-gram that is not twice as common in one class would be scaled to next to nothing.
+_MIN_LOG_RATIO = math.log(2)
 # An occurrence is one number: the n-gram's hash above the number of its text within a piece.
 _TEXT_BITS = 17
 _PIECE_BYTES = 1 << _TEXT_BITS
@@ -179,8 +182,9 @@ def train_toxicity_model(
     prior = 1 / (n_toxic + n_clean + 1)
     ratio = F.log((F.col("toxic") / max(n_toxic, 1) + prior) / (F.col("clean") / max(n_clean, 1) + prior))
     rated = _count_grams(examples).select("gram", ratio.alias("ratio"), _evidence(n_toxic, n_clean).alias("evidence"))
-    telling = rated.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "gram").limit(max_features)
-    chosen = telling.toArrow().sort_by("gram")
+    telling = rated.where((F.col("evidence") >= min_evidence) & (F.abs("ratio") >= _MIN_LOG_RATIO))
+    strongest = materialise(telling.orderBy(F.desc("evidence"), "gram").limit(max_features), "features")
+    chosen = strongest.toArrow().sort_by("gram")
     grams, ratios = chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
     if not len(grams):
         with np.errstate(divide="ignore"):
