@@ -7,6 +7,7 @@ A chunk sends a hash at most twice, so a passage that is everywhere makes no lar
 """
 
 from collections.abc import Callable
+from functools import reduce
 from typing import Protocol
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadspan.llm.arrays import binary_array, bounds_of, flat_bytes, run_bounds
+from roadspan.llm.arrays import binary_array, bounds_of, flat_bytes, hash_pair, run_bounds
 from roadspan.llm.corpus import document_key, whole_text
 from roadspan.llm.tasks import Batches, map_batches, pieces, slices_by
 from roadspan.sources.scratch import materialise
@@ -84,11 +85,16 @@ def _exchange(
     passages: DataFrame,
     record: np.dtype,
     ask: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
-    judge: Callable[[np.ndarray], np.ndarray],
+    judge: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
     hear: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """``ask`` gives sorted buckets and their records. ``hear`` gets the buckets and keys that ``judge`` chose."""
+    """Send records from chunks to buckets, and answers back.
+
+    ``ask`` gives sorted buckets and their records, and may see a chunk in several parts. ``judge`` says which of
+    a bucket's records get an answer, and what each one's would be, in the type of its ``key``. ``hear`` gets a
+    whole chunk with the buckets and the answers for it.
+    """
 
     def send(batches: Batches) -> Batches:
         for chunk in (part for batch in batches for part in slices_by(batch, batch["chunk"].to_numpy())):
@@ -99,10 +105,9 @@ def _exchange(
 
     def reply(messages: pa.Table) -> pa.Table:
         data, bounds = flat_bytes(messages["load"].combine_chunks())
-        records = data.view(record)
-        chosen = judge(records)
+        chosen, answers = judge(data.view(record))
         bounds = bounds_of(chosen)[bounds // record.itemsize]
-        return messages.set_column(2, "load", binary_array(records["key"][chosen], bounds)).filter(np.diff(bounds) > 0)
+        return messages.set_column(2, "load", binary_array(answers[chosen], bounds)).filter(np.diff(bounds) > 0)
 
     def receive(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         data, bounds = flat_bytes(replies["load"].combine_chunks())
@@ -135,9 +140,9 @@ def map_repeated[S: Scan](
         at_most_twice = np.concatenate((keys[:2], keys[2:][keys[2:] != keys[:-2]]))
         return at_most_twice >> 32, at_most_twice.astype(np.uint32)
 
-    def judge(records: np.ndarray) -> np.ndarray:
+    def judge(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = np.sort(records["key"])
-        return _among(records["key"], keys[1:][keys[1:] == keys[:-1]])
+        return _among(records["key"], keys[1:][keys[1:] == keys[:-1]]), records["key"]
 
     def hear(chunk: pa.RecordBatch, buckets: np.ndarray, keys: np.ndarray) -> pa.Table:
         found = scan(chunk)
@@ -167,11 +172,19 @@ def map_later[S: PlacedScan](
         firsts = firsts[run_bounds(firsts["key"], firsts["check"])[:-1]]
         return _buckets_of(firsts["key"], n_buckets), np.asarray(firsts)
 
-    def hear(chunk: pa.RecordBatch, _buckets: np.ndarray, keys: np.ndarray) -> pa.Table:
-        found = scan(chunk)
-        return use(found, _is_later(records_of(found)) | _among(found.hashes, keys))
+    def judge(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _is_later(records), _tags(records)
+
+    def hear(chunk: pa.RecordBatch, _buckets: np.ndarray, tags: np.ndarray) -> pa.Table:
+        records = records_of(found := scan(chunk))
+        return use(found, _is_later(records) | _among(_tags(records), tags))
+
+    return _exchange(passages, _PLACED_HASH, ask, judge, hear, schema)
+
 
-    return _exchange(passages, _PLACED_HASH, ask, _is_later, hear, schema)
+def _tags(records: np.ndarray) -> np.ndarray:
+    """One number for a hash at a place, by which a chunk recognises the find that an answer is about."""
+    return reduce(hash_pair, (records[name].view(np.uint64) for name in PLACE), records["key"])
 
 
 def _among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:

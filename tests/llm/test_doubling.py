@@ -6,6 +6,7 @@ import pytest
 
 from roadspan.llm.doubling import doubling_levels, remove_repeated_words
 from roadspan.llm.queries import repeated_words
+from roadspan.session import session_options
 from tests.llm import brute_force
 from tests.llm.samples import assert_same_rows, documents, in_corpus_order, odd_rows, prose, sha256, words_of
 
@@ -33,6 +34,12 @@ def test_other_lengths_over_a_tiny_vocabulary(spark, window, first_length):
     assert_as_by_brute_force(spark, rows, window, first_length=first_length)
 
 
+def test_a_first_occurrence_stays_when_its_chunk_is_read_in_parts(spark):
+    rows = [(n, " ".join(f"{prose(n, 25)} {gap}" for gap in ("one", "two", "three"))) for n in range(30)]
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert_as_by_brute_force(spark, rows, 20)
+
+
 def test_doubling_goes_on_until_no_candidate_survives(spark):
     short, long = prose("short", 12), prose("long", 25)
     docs = documents(spark, [(1, f"{short} one {long}"), (2, f"{long} two {short} {prose(2, 100)}")])
