@@ -1,6 +1,6 @@
-"""Estimates from sketches: summaries of fixed size that need no shuffle of the rows themselves."""
+"""Estimates from sketches and histograms: summaries of bounded size, which tasks merge in place of their rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspan.functions.clock import monday_of, utc_day

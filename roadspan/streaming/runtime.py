@@ -26,6 +26,8 @@ _STATE_ON_DISK = {
     f"{_OPTION}.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
     # Counting the rows in state would cost a read for every write.
     f"{_OPTION}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Every store of every partition would otherwise reserve megabytes of disk, however little it holds.
+    f"{_OPTION}.stateStore.rocksdb.allowFAllocate": "false",
 }
 # By default the heap would also hold the state of the batch before, even after the query has ended.
 _STATE_ON_HEAP = {f"{_OPTION}.maxBatchesToRetainInMemory": "1"}
