@@ -1,6 +1,7 @@
 """Each operator applied to the whole of its table in a folder. Long outputs are reported by their digests."""
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,12 @@ CONTEXT_TOKENS = 4096
 TOXICITY_TEST_FOLD, LANGUAGE_TEST_FOLD = (0, 5), (2, 7)
 
 
+def statements() -> dict[str, str]:
+    """Plain DuckDB SQL for the queries whose result it can state, by their names. The tests hold them to it."""
+    paths = files(__package__).joinpath("sql").iterdir()
+    return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in paths}
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in the folder, by default that of the environment variable ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
