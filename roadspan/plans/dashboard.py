@@ -1,6 +1,7 @@
 """What the dashboard shows, computed from the three result topics. A replayed message counts again."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,19 +91,24 @@ def _newest_first() -> list[Column]:
     return [F.desc("broker_ts"), F.desc("msg_id")]
 
 
-def newest_messages(messages: DataFrame, topic: str, count: int) -> DataFrame:
-    """The newest decodable messages of a topic, decoded.
+def newest_messages(messages: DataFrame, topics: Sequence[str], count: int) -> list[DataFrame]:
+    """The newest decodable messages of each topic, decoded.
 
-    The arrival times alone show where the end of the log begins, so as a rule only that end is
-    read and parsed. The whole topic is decoded only if too much of the end is unreadable.
+    One pass over the arrival times shows where the end of each log begins, so as a rule only those
+    ends are read and parsed. A whole topic is decoded only if too much of its end is unreadable.
     """
-    of_topic = messages.where(F.col("topic") == topic)
-    tail = of_topic.select("broker_ts").orderBy(F.desc("broker_ts")).limit(2 * count)
-    since_us = tail.agg(F.unix_micros(F.min("broker_ts"))).first()[0]
-    candidates = decode(of_topic.where(F.col("broker_ts") >= F.timestamp_micros(F.lit(since_us or 0))), topic)
-    if candidates.count() < count:
-        candidates = decode(of_topic, topic)
-    return candidates.orderBy(*_newest_first()).limit(count)
+    from_the_end = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("broker_ts")))
+    arrivals = messages.where(F.col("topic").isin(*topics)).select("topic", "broker_ts", from_the_end.alias("place"))
+    tails = arrivals.where(F.col("place") <= 2 * count).groupBy("topic")
+    since_us = dict(tails.agg(F.unix_micros(F.min("broker_ts"))).collect())
+    ends = {
+        topic: decode(messages.where(F.col("broker_ts") >= F.timestamp_micros(F.lit(since_us.get(topic) or 0))), topic)
+        for topic in topics
+    }
+    readable = reduce(DataFrame.union, (end.select("topic") for end in ends.values())).groupBy("topic").count()
+    enough = {row.topic for row in readable.where(F.col("count") >= count).collect()}
+    candidates = (ends[topic] if topic in enough else decode(messages, topic) for topic in topics)
+    return [rows.orderBy(*_newest_first()).limit(count) for rows in candidates]
 
 
 def recent_figures(messages: DataFrame, held: int = BUFFER_MESSAGES) -> DataFrame:
@@ -111,7 +117,7 @@ def recent_figures(messages: DataFrame, held: int = BUFFER_MESSAGES) -> DataFram
     The two buffers fill independently, so ``compliance_pct`` sinks to 0 once both are full.
     ``true_compliance_pct`` instead counts the violations among the held vehicles.
     """
-    vehicles, violations = (newest_messages(messages, topic, held) for topic in (ALL_VEHICLES, VIOLATIONS))
+    vehicles, violations = newest_messages(messages, (ALL_VEHICLES, VIOLATIONS), held)
     figures = vehicles.unionByName(violations, allowMissingColumns=True).agg(
         *headline_figures(), F.count_if("violation").alias("flagged")
     )
@@ -122,7 +128,7 @@ def recent_figures(messages: DataFrame, held: int = BUFFER_MESSAGES) -> DataFram
 def recent_list(messages: DataFrame, topic: str, rows: int = LIST_ROWS) -> DataFrame:
     """The shown fields of a topic's newest messages, numbered by ``list_no`` from the newest."""
     list_no = F.row_number().over(Window.orderBy(*_newest_first()))
-    return newest_messages(messages, topic, rows).select(list_no.alias("list_no"), *SHOWN_FIELDS[topic])
+    return newest_messages(messages, [topic], rows)[0].select(list_no.alias("list_no"), *SHOWN_FIELDS[topic])
 
 
 def with_sidebar_labels(windows: DataFrame, rows: int = SIDEBAR_ROWS) -> DataFrame:

@@ -82,7 +82,7 @@ class LivePanels:
         spark, slot, before = messages.sparkSession, F.lit(batch_id % 2), [(batch_id - 1) % 2]
         with cached(messages):
             known = self._newest.read_partitions(spark, before).drop("slot").unionByName(messages)
-            newest = [newest_messages(known, topic, BUFFER_MESSAGES).select(*known.columns) for topic in RESULT_TOPICS]
+            newest = [rows.select(*known.columns) for rows in newest_messages(known, RESULT_TOPICS, BUFFER_MESSAGES)]
             self._newest.replace(reduce(DataFrame.union, newest).withColumn("slot", slot))
 
             aggregates = [counter.alias(name) for name, counter in counters().items()]
