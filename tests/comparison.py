@@ -6,16 +6,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from roadspan.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over views of the input tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
