@@ -3,15 +3,15 @@
 One permutation scatters a document's shingles. A second one, shifted circularly by 0, 1, 2, ..., then gives
 every coordinate of the signature. Documents that agree on a band of coordinates share a bucket.
 
-The pairs of a bucket are not listed. A few pivots are compared with the members of other components, and
-then leave. A bucket is settled once its remaining members are in one component, and a member leaves as soon
-as too few of its shingles occur outside its own component. Neither step can lose a link, so a crowd of near
-copies, or of strangers with a common passage, costs about one comparison for each member.
+The pairs of a bucket are not listed. Each member is compared with the bucket's first one, which settles every
+bucket of two and every crowd of near copies. Members of the buckets that still hold several components, such
+as strangers with a common passage, are sorted into new buckets by their rarest shingles (Xiao et al., 2008).
+That filter loses no link, and bounds each overlap so closely that few pairs are left to verify.
 """
 
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from roadspan.sources.scratch import materialise
 _KEY = "struct<id: long, variant: long>"
 _UNIVERSE_BITS = 22
 _SHINGLES_AT_ONCE = 1024
+_PIVOTS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -106,6 +107,8 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _verified_links(members: DataFrame, pivots: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The links from each bucket's pivots to its members in other components. ``shared`` bounds an overlap."""
+
     def verify(batches: Batches) -> Batches:
         shingles_of = lru_cache(maxsize=4)(lambda text: _exact_shingles(text, likeness.shingle_words))
         for batch in batches:
@@ -128,28 +131,15 @@ def _verified_links(members: DataFrame, pivots: DataFrame, texts: DataFrame, lik
     return materialise(map_batches(with_texts.select("node", "component", "one", "other"), verify, schema), "links")
 
 
-def _shared_shingles(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """How many shingles of each ``document`` are ``shared`` with any member of another component."""
-
-    def shingle(batches: Batches) -> Batches:
-        for piece in pieces(batches):
-            sets = _hashed_shingles(piece["text"], likeness.shingle_words)
-            shingles = list_array(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
-            yield piece.drop_columns("text").append_column("shingles", shingles)
-
-    sides = members.select("document", F.xxhash64("component").alias("side")).distinct().join(texts, "document")
-    sets = map_batches(sides, shingle, f"document {_KEY}, side long, shingles array<long>")
-    holders = sets.select("document", "side", F.explode("shingles").alias("shingle"))
-    crossing = holders.groupBy("shingle").agg((F.min("side") < F.max("side")).alias("crosses")).where("crosses")
-    return holders.join(crossing, "shingle", "left_semi").groupBy("document").agg(F.count("*").alias("shared"))
+def _varies(column: str) -> Column:
+    return F.min(F.xxhash64(column)) < F.max(F.xxhash64(column))
 
 
 def _in_mixed_buckets(members: DataFrame, column: str) -> DataFrame:
     """The members of the buckets in which the column has more than one value."""
-    value = F.xxhash64(column)
-    mixed = members.groupBy("bucket").agg((F.min(value) < F.max(value)).alias("mixed")).where("mixed")
+    mixed = members.groupBy("bucket").agg(_varies(column).alias("mixed")).where("mixed")
     # Stored first, so that Spark may broadcast the buckets if they are few and split a crowded one if not.
-    return materialise(members.join(materialise(mixed, "buckets"), "bucket", "left_semi"), "members")
+    return members.join(materialise(mixed, "buckets"), "bucket", "left_semi")
 
 
 def _with_components(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -157,29 +147,75 @@ def _with_components(rows: DataFrame, column: str, components: DataFrame) -> Dat
     return joined.withColumn("component", F.coalesce("component", column))
 
 
-def _settle_buckets(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``component`` of every ``node`` that is linked to another."""
-    pending = members.withColumns({"component": F.col("document"), "shared": F.col("size"), "company": F.lit(1)})
-    components = pending.select(F.col("document").alias("node"), "component").limit(0)
-    # Members of small components go first: once they have left, a large component needs no pivot at all.
-    turn = F.row_number().over(Window.partitionBy("bucket").orderBy("company", "document"))
-    for n_pivots in chain((1, 16), repeat(256)):
-        pivots = materialise(pending.withColumn("turn", turn).where(F.col("turn") <= n_pivots), "pivots")
-        links = _verified_links(pending, pivots, texts, likeness)
+def _components_of(links: DataFrame) -> DataFrame:
+    """The ``component`` of each ``node`` that is not the first of its own."""
+    return connected_components(links, "node", "component").where(F.col("node") != F.col("component"))
+
+
+def _by_rarest_shingles(documents: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each document in the ``bucket`` of every shingle that can be the rarest one it shares with a near copy.
+
+    The two can then have no more shingles ``shared`` than this one and the more common ones.
+    """
+
+    def shingle(batches: Batches) -> Batches:
+        for piece in pieces(batches):
+            sets = _hashed_shingles(piece["text"], likeness.shingle_words)
+            shingles = list_array(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
+            yield piece.drop_columns("text").append_column("shingles", shingles)
+
+    schema = f"document {_KEY}, component {_KEY}, shingles array<long>"
+    sets = materialise(map_batches(documents.select("document", "component", "text"), shingle, schema), "shingles")
+    size = F.size("shingles").cast("long").alias("size")
+    holders = sets.select("document", "component", size, F.explode("shingles").alias("bucket"))
+    # Shingles that only one component has count as the rarest of all.
+    crossing = holders.groupBy("bucket").agg(F.count("*").alias("holders"), _varies("component").alias("crosses"))
+    commonest_first = Window.partitionBy("document").orderBy(F.desc("holders"), "bucket")
+    ranked = holders.join(materialise(crossing.where("crosses"), "crossing"), "bucket").select(
+        *holders.columns, F.row_number().over(commonest_first).cast("long").alias("shared")
+    )
+    return ranked.where(100 * F.col("shared") >= likeness.percent * F.col("size"))
+
+
+def _settle_crowds(members: DataFrame, components: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add all links within buckets to the components.
+
+    The members outside a bucket's largest component become pivots, so many at a time, and then leave. A member
+    that could not even be a near copy of the bucket's smallest one leaves at once.
+    """
+    while True:
+        members = materialise(members, "members")
+        parties = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+        largest = F.max(F.struct("n", "component"))["component"].alias("largest")
+        buckets = parties.groupBy("bucket").agg(largest, F.min("size").alias("smallest"), F.count("*").alias("parties"))
+        hopeful = members.join(materialise(buckets.where("parties > 1"), "buckets"), "bucket").where(
+            likeness.reached(F.col("shared"), F.col("size"), F.col("smallest"))
+        )
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("size", "document"))
+        outsiders = hopeful.where(F.col("component") != F.col("largest")).withColumn("turn", turn)
+        queue = materialise(outsiders.where(F.col("turn") <= _PIVOTS_AT_ONCE + 1), "pivots")
+        pivots = queue.where(F.col("turn") <= _PIVOTS_AT_ONCE)
+        links = _verified_links(members, pivots, texts, likeness)
         if not links.isEmpty():
-            components = connected_components(components.unionByName(links), "node", "component")
-        others = pending.select("bucket", "document", "size").join(pivots, ["bucket", "document"], "left_anti")
-        pending = _in_mixed_buckets(_with_components(others, "document", components), "component")
-        if pending.isEmpty():
-            break
-        bounded = pending.join(materialise(_shared_shingles(pending, texts, likeness), "shared"), "document")
-        hopeful = bounded.where(100 * F.col("shared") >= likeness.percent * F.col("size"))
-        pending = _in_mixed_buckets(hopeful, "component")
-        if pending.isEmpty():
-            break
-        company = pending.groupBy("component").agg(F.count_distinct("document").alias("company"))
-        pending = pending.join(materialise(company, "company"), "component")
-    return components
+            components = _components_of(components.unionByName(links))
+        if queue.where(F.col("turn") > _PIVOTS_AT_ONCE).isEmpty():
+            return components
+        others = hopeful.select(*members.columns).join(pivots, ["bucket", "document"], "left_anti")
+        members = _with_components(others, "document", components)
+
+
+def _settle_buckets(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The components that verifying all pairs within buckets would give."""
+    alone = {"component": F.col("document"), "shared": F.col("size")}
+    firsts = members.groupBy("bucket").agg(F.min(F.struct("document", "size")).alias("first"))
+    pivots = materialise(firsts.select("bucket", "first.*"), "pivots")
+    components = _components_of(_verified_links(members.withColumns(alone), pivots.withColumns(alone), texts, likeness))
+    others = _with_components(members.join(pivots, ["bucket", "document"], "left_anti"), "document", components)
+    unsettled = _in_mixed_buckets(materialise(others, "members"), "component")
+    if unsettled.isEmpty():
+        return components
+    documents = unsettled.select("document", "component").distinct().join(texts, "document")
+    return _settle_crowds(_by_rarest_shingles(documents, likeness), components, texts, likeness)
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -198,7 +234,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     # Documents with equal sets are represented by the first of them from here on.
     firsts = worded.groupBy("digest").agg(F.min(F.struct("document", "size", "buckets")).alias("first"))
     firsts = materialise(firsts.select("digest", "first.*"), "sets")
-    members = _in_mixed_buckets(firsts.select(F.explode("buckets").alias("bucket"), "document", "size"), "document")
+    banded = firsts.select(F.explode("buckets").alias("bucket"), "document", "size")
+    members = materialise(_in_mixed_buckets(banded, "document"), "members")
     needed = keyed.select("document", "text").join(members.select("document").distinct(), "document", "left_semi")
     components = _settle_buckets(members, materialise(needed.distinct(), "texts"), likeness)
 

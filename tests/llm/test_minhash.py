@@ -44,6 +44,13 @@ def test_odd_rows_chains_crowds_and_the_threshold(spark):
     assert (expected[at_threshold][1], expected[just_below][1]) == (1, 3)
 
 
+def test_crowds_that_take_several_turns_of_pivots(spark, monkeypatch):
+    monkeypatch.setattr("roadspan.llm.minhash._PIVOTS_AT_ONCE", 4)
+    rng, passages = random.Random(13), [prose(n, 40) for n in range(16)]
+    rows = [(n, " ".join(sorted(rng.sample(passages, 10)))) for n in range(60)]
+    assert_groups_as_by_all_pairs(spark, rows, Likeness(bands=24, band_rows=1))
+
+
 def test_a_link_is_found_although_strangers_lead_all_its_buckets(spark):
     passage = prose("passage", 200)
     strangers = [(n, f"{passage} {prose(n, 6)}") for n in range(60)]
