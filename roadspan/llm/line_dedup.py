@@ -16,17 +16,24 @@ from roadspan.llm.corpus import broadcast_if_small, document_key, let, packed_ro
 from roadspan.llm.edit_distance import within_edits
 from roadspan.sources.scratch import materialise
 
+_CHARACTER_BYTES = 4
 _CROWD = 32
 _FIRST_PARTNERS = 8
 _GRAM = 3
 _LAST_PART = 2**63 - 1
 
 
+def _of_fixed_width(lines: DataFrame) -> DataFrame:
+    """Lines with their ``characters`` in an encoding whose substrings are found without reading from the start."""
+    return lines.select("line", "length", F.encode(F.make_valid_utf8("text"), "UTF-32").alias("characters"))
+
+
 def _bucket(max_edits: int, number: int, shorter_by: int = 0, shift: int = 0) -> Column:
     """The bucket of the lines, shorter than this one by so much, whose segment it holds at this shift."""
     length = F.col("length").cast("long") - shorter_by
     start, end = (F.floor(length * cut / (max_edits + 1)).cast("int") for cut in (number, number + 1))
-    return F.xxhash64(length, F.lit(number), F.substring("text", start + shift + 1, end - start))
+    segment = F.substring("characters", _CHARACTER_BYTES * (start + shift) + 1, _CHARACTER_BYTES * (end - start))
+    return F.xxhash64(length, F.lit(number), segment)
 
 
 def _own_buckets(max_edits: int) -> list[Column]:
@@ -46,8 +53,8 @@ def _other_buckets(max_edits: int) -> list[Column]:
 
 def _distinct_lines(docs: DataFrame, min_length: int) -> DataFrame:
     """Each different long line: a number ``line``, its ``text`` and ``length``, and its first ``place``."""
-    lines = docs.select(document_key().alias("document"), F.split(whole_text(), "\n").alias("lines"))
-    numbered = lines.select("document", F.posexplode("lines").alias("number", "text"))
+    keyed = docs.select(document_key().alias("document"), "text")
+    numbered = keyed.select("document", F.posexplode(F.split(whole_text(), "\n")).alias("number", "text"))
     long_lines = numbered.where(F.length("text") >= min_length)
     # The hash leads the key only because it makes the rows quick to sort.
     firsts = long_lines.groupBy(F.xxhash64("text"), "text").agg(F.min(F.struct("document", "number")).alias("place"))
@@ -106,7 +113,7 @@ def _matching(entries: DataFrame, partners: DataFrame, texts: DataFrame, max_edi
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """Each of the distinct lines that is close to one that came before it."""
-    hits = _probe_index(lines, max_edits)
+    hits = _probe_index(_of_fixed_width(lines), max_edits)
     texts = materialise(lines.join(broadcast_if_small(hits.select("line"), F.lit(16)), "line", "left_semi"), "texts")
     entries = materialise(_split_crowds(hits, texts, max_edits).join(texts.select("line", "place"), "line"), "entries")
     turn = F.row_number().over(Window.partitionBy("bucket", "part").orderBy("place", "indexed"))
