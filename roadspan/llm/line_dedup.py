@@ -7,6 +7,7 @@ verified. Everything here is a DataFrame operation.
 
 Three things keep crowds cheap. Copies of a line are merged first. A crowded bucket is split by the trigrams
 that set its lines apart. And a line that matches one of a bucket's first lines is compared with no others.
+Of the lines that still meet, only those whose bigram sketches are close become a pair and fetch their texts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,6 +76,19 @@ def _probe_index(lines: DataFrame, max_edits: int) -> DataFrame:
     return hits.unionByName(sole_members.distinct())
 
 
+def _grams(text: str, size: int = _GRAM) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
+
+
+def _sketch() -> Column:
+    """64 bits, one of which each bigram flips. An edit ends two bigrams and makes two, so it flips four at most."""
+
+    def flip(bits: Column, bigram: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(bigram).bitwiseAND(63)))
+
+    return F.aggregate(_grams("text", 2), F.lit(0).cast("long"), flip)
+
+
 def _split_crowds(hits: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     """Give each hit one or more values of ``part``, so that lines within the distance share one.
 
@@ -82,14 +96,10 @@ def _split_crowds(hits: DataFrame, texts: DataFrame, max_edits: int) -> DataFram
     trigrams. So two close lines both have their least common remaining trigram among their first few, or have
     so few that both reach the last part.
     """
-
-    def grams(text: str) -> Column:
-        return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{_GRAM}}}))."), 1)
-
     crowded = hits.where(F.col("members") > _CROWD)
     for name in ("one", "another", "line"):
         crowded = crowded.join(texts.select(F.col("line").alias(name), F.col("text").alias(f"{name}_text")), name)
-    telling = F.array_except(grams("line_text"), F.concat(grams("one_text"), grams("another_text")))
+    telling = F.array_except(_grams("line_text"), F.concat(_grams("one_text"), _grams("another_text")))
     ordered = F.array_append(F.sort_array(F.transform(telling, lambda gram: F.xxhash64(gram))), _LAST_PART)
     columns = ["bucket", "line", "indexed"]
     split = crowded.select(*columns, F.explode(F.slice(ordered, 1, _GRAM * max_edits + 1)).alias("part"))
@@ -102,6 +112,7 @@ def _matching(entries: DataFrame, partners: DataFrame, texts: DataFrame, max_edi
         entries.alias("later")
         .join(partners.alias("earlier"), ["bucket", "part"])
         .where((F.col("earlier.place") < F.col("later.place")) & (F.col("earlier.indexed") | F.col("later.indexed")))
+        .where(F.bit_count(F.col("earlier.sketch").bitwiseXOR(F.col("later.sketch"))) <= 4 * max_edits)
         .select("later.line", F.col("earlier.line").alias("partner"))
         .distinct()
         .join(texts.select(F.col("line").alias("partner"), F.col("text").alias("partner_text")), "partner")
@@ -114,8 +125,9 @@ def _matching(entries: DataFrame, partners: DataFrame, texts: DataFrame, max_edi
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """Each of the distinct lines that is close to one that came before it."""
     hits = _probe_index(_of_fixed_width(lines), max_edits)
-    texts = materialise(lines.join(broadcast_if_small(hits.select("line"), F.lit(16)), "line", "left_semi"), "texts")
-    entries = materialise(_split_crowds(hits, texts, max_edits).join(texts.select("line", "place"), "line"), "entries")
+    involved = lines.join(broadcast_if_small(hits.select("line"), F.lit(16)), "line", "left_semi")
+    texts = materialise(involved.withColumn("sketch", _sketch()), "texts")
+    entries = materialise(_split_crowds(hits, texts, max_edits).join(texts.drop("text", "length"), "line"), "entries")
     turn = F.row_number().over(Window.partitionBy("bucket", "part").orderBy("place", "indexed"))
     leaders = materialise(entries.withColumn("turn", turn).where(F.col("turn") <= _FIRST_PARTNERS), "leaders")
     found = _matching(entries, leaders, texts, max_edits)
