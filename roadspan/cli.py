@@ -3,13 +3,10 @@
 import argparse
 import inspect
 import logging
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from roadspan.catalog import JOBS
@@ -17,10 +14,11 @@ from roadspan.plans.dashboard import export_violations, overall_figures, panels
 from roadspan.plans.loggers import logged_passage_messages
 from roadspan.session import build_session
 from roadspan.settings import Rules, StreamSettings
+from roadspan.sources.scratch import work_folder
 from roadspan.sources.tables import read_detections
 from roadspan.sources.topics import KAFKA_CONNECTOR, FolderTopics, KafkaTopics, Topics
 from roadspan.sources.wire import RADAR_EVENTS, RESULT_TOPICS
-from roadspan.streaming.dashboard import LivePanels, start_dashboard_tables, start_live_panels, start_status_table
+from roadspan.streaming.dashboard import REFRESH_PAUSE_S, LivePanels, start_dashboard_tables, start_status_table
 from roadspan.streaming.detections import start_activity_spells, start_deduplication
 from roadspan.streaming.enforcement import start_enforcement
 from roadspan.streaming.runtime import supervise
@@ -40,7 +38,6 @@ _LIVE_TABLES = {
     "ledger": (RESULT_TOPICS, start_ledger),
     "dashboard-tables": (RESULT_TOPICS, start_dashboard_tables),
     "dashboard-status": (RESULT_TOPICS, start_status_table),
-    "dashboard-panels": (RESULT_TOPICS, start_live_panels),
 }
 _COMPACTED_TABLES = {"whereabouts": Whereabouts, "ledger": FineLedger}
 
@@ -56,8 +53,6 @@ _SETTING_HELP = {
     "flood_salts": "number of state keys for each flooding plate",
 }
 
-_log = logging.getLogger(__name__)
-
 
 def _settings[Settings](kind: type[Settings], options: argparse.Namespace) -> Settings:
     given = {field.name: getattr(options, field.name, None) for field in fields(kind)}
@@ -123,34 +118,27 @@ def _show(rows: DataFrame, title: str) -> None:
     rows.show(truncate=40)
 
 
-def _result_messages(options: argparse.Namespace) -> DataFrame:
-    return _topics(options.input, options).read(_session(options), RESULT_TOPICS)
-
-
-def _show_panels(options: argparse.Namespace) -> None:
-    rules = _settings(Rules, options)
-    if options.panels:
-        shown = LivePanels(options.panels).read(_session(options), rules)
-    else:
-        messages = _result_messages(options)
-        shown = panels(overall_figures(messages), messages, rules)
+def _show_panels(shown: dict[str, DataFrame], rules: Rules) -> None:
     print(f"Section of {rules.distance_km:g} km, limit {rules.limit_kmh:g} km/h\n")
     for title, rows in shown.items():
         _show(rows, title)
 
 
 def _dashboard(options: argparse.Namespace) -> None:
-    """Print the dashboard's figures and lists, from the result topics or from followed panels."""
-    while options.every:
-        try:
-            _show_panels(options)
-        except (PySparkException, Py4JJavaError) as error:
-            _log.warning("this refresh failed, and the next will try again: %s", error)
-        time.sleep(options.every)
-    _show_panels(options)
-    if options.export:
-        exported = export_violations(_result_messages(options), options.export)
-        print(f"Exported {exported.count()} violations to {options.export}")
+    """Print the dashboard's figures and lists from the result topics, once or again after each refresh."""
+    source, rules, spark = _topics(options.input, options), _settings(Rules, options), _session(options)
+    if options.every is None:
+        messages = source.read(spark, RESULT_TOPICS)
+        _show_panels(panels(overall_figures(messages), messages, rules), rules)
+        if options.export:
+            print(f"Exported {export_violations(messages, options.export).count()} violations to {options.export}")
+        return
+    folder = options.checkpoint or work_folder(spark, "dashboard")
+    live, subscribe = LivePanels(f"{folder}/panels"), partial(source.subscribe, spark, RESULT_TOPICS)
+    for error in live.refreshes(subscribe, f"{folder}/progress", options.every):
+        if error:
+            print(f"New messages could not be read, so these are the last known figures: {error}")
+        _show_panels(live.read(spark, rules), rules)
 
 
 def _send(options: argparse.Namespace) -> None:
@@ -236,9 +224,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     dashboard = command("dashboard", _dashboard, broker, on_spark)
     dashboard.add_argument("--input", help="Parquet file or folder of result messages")
-    dashboard.add_argument("--panels", metavar="FOLDER", help="the output of follow dashboard-panels, to read instead")
+    dashboard.add_argument("--checkpoint", help="folder to keep the refreshed figures in and to resume from")
     afterwards = dashboard.add_mutually_exclusive_group()
-    afterwards.add_argument("--every", type=float, metavar="SECONDS", help="keep refreshing, with this pause")
+    pause = {"nargs": "?", "const": REFRESH_PAUSE_S, "type": float, "metavar": "SECONDS"}
+    afterwards.add_argument("--every", help=f"keep refreshing, with this pause (default {REFRESH_PAUSE_S:g})", **pause)
     afterwards.add_argument("--export", metavar="FOLDER", help="also export all violations as CSV")
 
     send = command("send", _send, broker, on_spark)

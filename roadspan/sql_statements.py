@@ -34,8 +34,12 @@ def has_statement(job: str) -> bool:
     return job in _job_texts()
 
 
-def statement(job: str) -> str:
-    """The job's result as one self-contained statement."""
-    text = _job_texts()[job]
+def self_contained(text: str) -> str:
+    """A statement with the shared subqueries that it reads from put in front of it."""
     subqueries = ",\n".join(f"{name} AS (\n{body})" for name, body in _subqueries_of(text).items())
     return f"WITH {subqueries}\nSELECT * FROM (\n{text})" if subqueries else text
+
+
+def statement(job: str) -> str:
+    """The job's result as one self-contained statement."""
+    return self_contained(_job_texts()[job])

@@ -1,8 +1,12 @@
 """Feeding the dashboard from the result topics: one typed table for each, and an hourly status table."""
 
+import time
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,20 +14,23 @@ from pyspark.sql.streaming import StreamingQuery
 from roadspan.functions.clock import hour_start, utc_day
 from roadspan.plans.dashboard import (
     BUFFER_MESSAGES,
+    LIST_ROWS,
     counters,
     headline_figures,
     newest_messages,
-    overall_figures,
     panels,
     status_flags,
 )
 from roadspan.settings import LIVE, RULES_IN_FORCE, Rules, StreamSettings
 from roadspan.sources.store import BatchLog, PartitionedTable, cached
 from roadspan.sources.tables import MESSAGE_SCHEMA
-from roadspan.sources.wire import LAYOUTS, RESULT_TOPICS, TRIP_TOPICS, decode, fields_of, schema_of, with_fields
+from roadspan.sources.wire import LAYOUTS, RESULT_TOPICS, decode, fields_of, schema_of, with_fields
 from roadspan.streaming.replay import Replay
 from roadspan.streaming.runtime import start_query, supervise
 
+REFRESH_PAUSE_S = 2.0
+
+_LIST_NAMES = dict(zip(RESULT_TOPICS, ("vehicle_ids", "violation_ids", "window_ids"), strict=True))
 _ENVELOPE = ["msg_id", "topic", "broker_ts"]
 _ENVELOPE_SCHEMA = "msg_id bigint, topic string, broker_ts timestamp"
 _PEAK_COUNTERS = ("max_speed", "last_update")
@@ -67,6 +74,11 @@ def start_dashboard_tables(
     return start_query(messages, DashboardTables(path).apply_batch, checkpoint, settings, settings.trip_cadence_ms)
 
 
+def _added_up(counted: DataFrame) -> DataFrame:
+    totals = {name: F.max(name) if name in _PEAK_COUNTERS else F.zeroifnull(F.sum(name)) for name in counted.columns}
+    return counted.agg(*[total.alias(name) for name, total in totals.items()])
+
+
 @dataclass(frozen=True)
 class LivePanels:
     """All that the dashboard shows, in a fixed amount of space: running counters and the newest messages.
@@ -85,23 +97,49 @@ class LivePanels:
             newest = [rows.select(*known.columns) for rows in newest_messages(known, RESULT_TOPICS, BUFFER_MESSAGES)]
             self._newest.replace(reduce(DataFrame.union, newest).withColumn("slot", slot))
 
-            aggregates = [counter.alias(name) for name, counter in counters().items()]
-            counted = decode(messages, *TRIP_TOPICS, fields=["avg_speed_kmh"]).agg(*aggregates)
+            aggregates = [counter.alias(name) for name, counter in {"messages": F.count("*"), **counters()}.items()]
+            counted = decode(messages, *RESULT_TOPICS, fields=["avg_speed_kmh"]).agg(*aggregates)
             both = self._counters.read_partitions(spark, before).select(*counted.columns).union(counted)
-            combined = [(F.max if name in _PEAK_COUNTERS else F.sum)(name).alias(name) for name in counted.columns]
             stamps = {"batch": F.lit(batch_id).cast("bigint"), "slot": slot}
-            self._counters.replace(both.agg(*combined).withColumns(stamps))
+            self._counters.replace(_added_up(both).withColumns(stamps))
+
+    def refreshes(
+        self, subscribe: Callable[[], DataFrame], checkpoint: str, pause_s: float = REFRESH_PAUSE_S
+    ) -> Iterator[Exception | None]:
+        """Take in the new messages of a stream again and again. Each time, yield what went wrong, if anything.
+
+        A failed refresh leaves the panels as they were, and the next one catches up.
+        """
+        while True:
+            try:
+                supervise([start_live_panels(subscribe(), self.path, checkpoint, StreamSettings(drain=True))])
+            except (PySparkException, Py4JJavaError, OSError) as error:
+                yield error
+            else:
+                yield None
+            time.sleep(pause_s)
 
     def read(self, spark: SparkSession, rules: Rules = RULES_IN_FORCE) -> dict[str, DataFrame]:
         """The panels after the last complete batch."""
+        counted, newest = self._last_complete(spark)
+        return panels(counted.select(*headline_figures(counted)), newest, rules)
+
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """One row: how many ``messages`` were taken in, the headline figures, and the ids in each list."""
+        counted, newest = self._last_complete(spark)
+        in_order = F.sort_array(F.collect_list(F.struct("broker_ts", "msg_id")), asc=False)["msg_id"]
+        ids = F.array_join(F.slice(in_order, 1, LIST_ROWS).cast("array<string>"), ",")
+        lists = {name: newest.where(F.col("topic") == topic).agg(ids).scalar() for topic, name in _LIST_NAMES.items()}
+        return counted.select("messages", *headline_figures(counted)).drop("last_update").withColumns(lists)
+
+    def _last_complete(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         last = self._counters.read(spark).agg(F.max_by("slot", "batch")).first()[0]
         counted, newest = (table.read_partitions(spark, [last]) for table in (self._counters, self._newest))
-        figures = overall_figures(newest) if last is None else counted.select(*headline_figures(counted))
-        return panels(figures, newest, rules)
+        return _added_up(counted.drop("batch", "slot")), newest
 
     @property
     def _counters(self) -> PartitionedTable:
-        sums = "total bigint, violations bigint, speeds bigint, summed_speed double"
+        sums = "messages bigint, total bigint, violations bigint, speeds bigint, summed_speed double"
         columns = f"{sums}, max_speed double, last_update timestamp, batch bigint, slot int"
         return PartitionedTable(f"{self.path}/counters", columns, ("slot",))
 

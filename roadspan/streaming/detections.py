@@ -1,5 +1,7 @@
 """The stream of detections that all radar jobs share, and the jobs that need no pairing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +34,21 @@ def timed_detections(messages: DataFrame, radar: str | None = None) -> DataFrame
     return complete.select("msg_id", "broker_ts", *DETECTION_KEY, event_time.alias("event_time"))
 
 
+def watermarked_detections(messages: DataFrame, settings: StreamSettings, radar: str | None = None) -> DataFrame:
+    """``timed_detections`` that may be as late as those of a trip."""
+    return timed_detections(messages, radar).withWatermark("event_time", duration(settings.trip_lateness_ms))
+
+
+def without_resends(rows: DataFrame, key: Sequence[str], settings: StreamSettings) -> DataFrame:
+    """The first row of each key in a stream that has a ``msg_id`` and a watermark on ``event_time``.
+
+    Copies are first dropped under ``flood_salts`` keys and only then under one, so a radar that repeats
+    one message for ever swamps no task.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("msg_id"), F.lit(settings.flood_salts)))
+    return salted.dropDuplicates([*key, "event_time", "salt"]).drop("salt").dropDuplicates([*key, "event_time"])
+
+
 def deduplicated_table(path: str) -> BatchLog:
     """The table that holds each detection once."""
     return BatchLog(path, schema_of(DETECTION_KEY))
@@ -40,20 +57,8 @@ def deduplicated_table(path: str) -> BatchLog:
 def start_deduplication(
     messages: DataFrame, path: str, checkpoint: str, settings: StreamSettings = LIVE
 ) -> StreamingQuery:
-    """Append each detection to a table once. It is remembered until a resend would be too late anyway.
-
-    Copies are first dropped under ``flood_salts`` keys and only then under one, so a radar that repeats
-    one message for ever swamps no task.
-    """
-    key = [*DETECTION_KEY, "event_time"]
-    once = (
-        timed_detections(messages)
-        .select(*key, F.pmod(F.xxhash64("msg_id"), F.lit(settings.flood_salts)).alias("salt"))
-        .withWatermark("event_time", duration(settings.trip_lateness_ms))
-        .dropDuplicates([*key, "salt"])
-        .dropDuplicates(key)
-        .select(*DETECTION_KEY)
-    )
+    """Append each detection to a table once. It is remembered until a resend would be too late anyway."""
+    once = without_resends(watermarked_detections(messages, settings), DETECTION_KEY, settings).select(*DETECTION_KEY)
     return start_query(once, deduplicated_table(path).append, checkpoint, settings, settings.trip_cadence_ms)
 
 

@@ -53,13 +53,13 @@ def find_floods(messages: DataFrame, rules: Rules, salts: int) -> dict[str, str]
 
 def _last_slices_in_state(spark: SparkSession, checkpoint: str, plates: list[str]) -> dict[str, int]:
     """The last slice that the checkpoint's join holds of each of these plates, whose cells are still slices."""
-    operators = [int(name) for name in Location(spark, f"{checkpoint}/state").names() if name.isdigit()]
-    if not operators or not any(name.isdigit() for name in Location(spark, f"{checkpoint}/commits").names()):
+    if not any(name.isdigit() for name in Location(spark, f"{checkpoint}/commits").names()):
         return {}
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    join = operators.where(F.col("operatorName") == "symmetricHashJoin").first().operatorId
 
     def held_on(side: str, suffix: str) -> DataFrame:
-        # Operators are numbered from the sink to the source, so the join is the last.
-        state = spark.read.format("statestore").options(joinSide=side, operatorId=max(operators)).load(checkpoint)
+        state = spark.read.format("statestore").options(joinSide=side, operatorId=join).load(checkpoint)
         return state.select(f"value.plate_{suffix}", f"value.cell_{suffix}").toDF("plate", "cell")
 
     held = held_on("left", "a").union(held_on("right", "b")).where(F.col("plate").isin(plates))

@@ -17,7 +17,7 @@ from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, LIVE, RULES_IN_FORCE, Rul
 from roadspan.sources.store import BatchLog
 from roadspan.sources.topics import FolderTopics, Topics
 from roadspan.sources.wire import ALL_VEHICLES, LAYOUTS, TRIP_TOPICS, VIOLATIONS, decode, encode_trips
-from roadspan.streaming.detections import timed_detections
+from roadspan.streaming.detections import watermarked_detections
 from roadspan.streaming.floods import salted_floods, state_cells
 from roadspan.streaming.replay import DELIVERY_STARTS, Replay, StagedReplay
 from roadspan.streaming.runtime import pin_to_checkpoint, start_query, supervise
@@ -26,30 +26,29 @@ SPEED_WINDOW_MS = 5 * MINUTE_MS
 SPEED_STEP_MS = MINUTE_MS
 
 
-def pair_stream(
-    messages: DataFrame, checkpoint: str, settings: StreamSettings, rules: Rules, how: str = "inner"
+def pair_detections(
+    entering: DataFrame, leaving: DataFrame, checkpoint: str, settings: StreamSettings, rules: Rules, how: str = "inner"
 ) -> DataFrame:
-    """Join a stream's entries to its exits and judge each trip, for a query with this checkpoint.
+    """Join watermarked streams of entries and exits and judge each trip, for a query with this checkpoint.
 
     State is keyed by plate and slice of time, so a backlog does not pile up under one key. With
     ``how="left"`` an entry also comes out of each of its ``cells_a`` in which it met no exit, once none
     can arrive any more.
     """
     band, salts = pairing_band(rules), settings.flood_salts
-    pin_to_checkpoint(messages.sparkSession, checkpoint, max_travel_ms=band.upper_ms, flood_salts=salts)
-    floods = salted_floods(messages.sparkSession, checkpoint, settings)
+    pin_to_checkpoint(entering.sparkSession, checkpoint, max_travel_ms=band.upper_ms, flood_salts=salts)
+    floods = salted_floods(entering.sparkSession, checkpoint, settings)
     time = F.col("ts_ms")
 
-    def side(radar: str, suffix: str, slices: Column) -> DataFrame:
+    def side(detections: DataFrame, radar: str, suffix: str, slices: Column) -> DataFrame:
         cells = state_cells(F.col("slice"), radar, floods, salts)
-        sliced = timed_detections(messages, radar).withColumn("slice", F.explode(slices))
+        sliced = detections.withColumn("slice", F.explode(slices))
         placement = F.size(cells).alias("cells"), F.explode(cells).alias("cell")
         keyed = sliced.select("plate", "msg_id", time, "event_time", *placement)
-        suffixed = {name: f"{name}_{suffix}" for name in keyed.columns}
-        return keyed.withWatermark("event_time", duration(settings.trip_lateness_ms)).withColumnsRenamed(suffixed)
+        return keyed.withColumnsRenamed({name: f"{name}_{suffix}" for name in keyed.columns})
 
-    waiting = side(ENTRY_RADAR, "a", F.array(band.slice_of(time)))
-    leaving = side(EXIT_RADAR, "b", band.slices_reached_by(time))
+    at_a = side(entering, ENTRY_RADAR, "a", F.array(band.slice_of(time)))
+    at_b = side(leaving, EXIT_RADAR, "b", band.slices_reached_by(time))
     # Spark reads off the two bounds on the event times how long each side has to be kept.
     entered, left = F.col("event_time_a"), F.col("event_time_b")
     condition = [
@@ -58,11 +57,19 @@ def pair_stream(
         left > entered,
         left <= entered + F.expr(f"INTERVAL {duration(band.upper_ms)}"),
     ]
-    joined = waiting.join(leaving, condition, how).withColumnRenamed("plate_a", "plate")
+    joined = at_a.join(at_b, condition, how).withColumnRenamed("plate_a", "plate")
     pairs = joined.select(*TRIP_KEY, "msg_id_a", "cells_a", "event_time_b")
     return with_verdict(pairs, rules)
 
 
+def pair_stream(
+    messages: DataFrame, checkpoint: str, settings: StreamSettings, rules: Rules, how: str = "inner"
+) -> DataFrame:
+    """``pair_detections`` over all of a stream's messages, so that a resend repeats its trips."""
+    sides = [watermarked_detections(messages, settings, radar) for radar in (ENTRY_RADAR, EXIT_RADAR)]
+    return pair_detections(*sides, checkpoint, settings, rules, how)
+
+
 def start_trip_feeds(
     messages: DataFrame,
     output: Topics,

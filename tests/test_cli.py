@@ -1,5 +1,6 @@
 """The commands, from sending radar messages to reading the dashboard."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pyspark
@@ -11,7 +12,7 @@ from roadspan.sources.tables import table_path
 from roadspan.sources.topics import FolderTopics
 from roadspan.sources.wire import ALL_VEHICLES, RESULT_TOPICS, TRAFFIC_STATS, VIOLATIONS, decode
 from roadspan.streaming.vehicles import FineLedger
-from tests.building import MIDNIGHT, passage, rows_of, write_tables
+from tests.building import MIDNIGHT, Inbox, passage, result_value, rows_of, write_tables
 
 
 def command(line):
@@ -63,22 +64,34 @@ def test_each_live_table_can_be_followed(spark, awkward_dir, tmp_path, name, tab
 
 
 def test_the_dashboard_refreshes_until_it_is_interrupted(spark, empty_dir, capsys, monkeypatch):
-    monkeypatch.setattr("roadspan.cli.time", Mock(sleep=Mock(side_effect=[None, KeyboardInterrupt])))
+    sleep = Mock(side_effect=[None, KeyboardInterrupt])
+    monkeypatch.setattr("roadspan.streaming.dashboard.time", Mock(sleep=sleep))
     with pytest.raises(KeyboardInterrupt):
-        command(f"dashboard --input {table_path(empty_dir, 'result_messages')} --every 2")
+        command(f"dashboard --input {table_path(empty_dir, 'result_messages')} --every")
+    sleep.assert_called_with(2)
     assert capsys.readouterr().out.count("WAITING") == 2
 
 
-def test_the_dashboard_outlives_a_failed_read(spark, tmp_path, capsys, monkeypatch):
-    def provide_the_topics_and_then_stop(_seconds):
-        if (tmp_path / "late").exists():
+def test_the_dashboard_outlives_a_failed_read_and_catches_up(spark, tmp_path, capsys, monkeypatch):
+    inbox = Inbox(spark, tmp_path)
+    inbox.send_values([result_value(plate="AB-123-CD")], ALL_VEHICLES)
+    (file,) = Path(inbox.source.path).iterdir()
+    content = file.read_bytes()
+    # The file is made unreadable for the test, and mended during the first pause.
+    file.write_bytes(bytes(len(content)))
+
+    def mend_and_then_stop(_seconds):
+        if file.read_bytes() == content:
             raise KeyboardInterrupt
-        write_tables(tmp_path / "late")
+        file.write_bytes(content)
 
-    monkeypatch.setattr("roadspan.cli.time", Mock(sleep=provide_the_topics_and_then_stop))
+    monkeypatch.setattr("roadspan.streaming.dashboard.time", Mock(sleep=mend_and_then_stop))
     with pytest.raises(KeyboardInterrupt):
-        command(f"dashboard --input {table_path(tmp_path / 'late', 'result_messages')} --every 2")
-    assert capsys.readouterr().out.count("WAITING") == 1
+        command(f"dashboard --input {inbox.source.path} --every 1")
+    complaint, failed, mended = capsys.readouterr().out.split("Section of")
+    assert "could not be read" in complaint
+    assert "WAITING" in failed
+    assert mended.count("AB-123-CD") == 1
 
 
 def test_naming_a_broker_loads_the_connector_of_this_spark(monkeypatch):

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -25,11 +26,12 @@ from roadspan.streaming.dashboard import (
 from roadspan.streaming.detections import deduplicated_table, start_deduplication
 from roadspan.streaming.enforcement import start_enforcement
 from roadspan.streaming.floods import salted_floods
+from roadspan.streaming.handover import start_trip_feeds_after, take_over
 from roadspan.streaming.runtime import start_query, supervise
 from roadspan.streaming.traffic import start_traffic_feed, start_traffic_table, window_count_table
 from roadspan.streaming.trips import missed_exit_table, start_missed_exit_alerts, start_trip_feeds, stream_all_vehicles
 from roadspan.streaming.vehicles import FineLedger, Whereabouts, start_ledger, start_whereabouts
-from tests.building import MIDNIGHT, Inbox, passage, result_value, rows_of
+from tests.building import MIDNIGHT, Inbox, detections_frame, passage, result_value, rows_of
 
 DRAIN = replace(LIVE, drain=True, state_partitions=2)
 
@@ -139,6 +141,26 @@ def test_a_flood_named_at_a_restart_loses_no_waiting_detection(spark, inbox, rad
     assert partitions_holding(spark, inbox.checkpoint, "left") == 2
 
 
+def test_a_job_taken_over_from_the_archive_publishes_each_new_trip_once(spark, inbox):
+    published, under_way = passage("published", at(-9), 60_000), [("inside", "A", at(-1)), ("slow", "A", at(-1))]
+    others = [("long ago", "B", at(-5_000)), ("irrelevant", "A", at(-5_000)), *passage("next year", at(500_000), 1)]
+    archive, output = detections_frame(spark, published + under_way + others), FolderTopics(inbox.output)
+
+    def trips_after(*detections):
+        if detections:
+            inbox.send(*detections)
+        archived = take_over(archive, inbox.source.read(spark, [RADAR_EVENTS]), inbox.checkpoint)
+        assert ("irrelevant",) not in rows_of(archived, "plate")
+        run(partial(start_trip_feeds_after, archived), inbox, output)
+        return rows_of(output.read(spark, [ALL_VEHICLES]), "msg_key")
+
+    backlog = [*published, ("inside", "B", at(0)), ("long ago", "A", at(-5_002)), *passage("new", at(0), 120_000)]
+    first = {(b"inside",): 1, (b"long ago",): 1, (b"new",): 1}
+    assert trips_after(*backlog * 2) == first
+    assert trips_after(*backlog, ("slow", "B", at(9))) == trips_after() == {**first, (b"slow",): 1}
+    assert rows_of(output.read(spark, [VIOLATIONS]), "msg_key") == {(b"inside",): 1}
+
+
 def test_a_checkpoint_refuses_settings_that_would_lose_its_state(inbox):
     output = FolderTopics(inbox.output)
     run(start_trip_feeds, inbox, output)
