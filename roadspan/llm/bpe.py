@@ -8,7 +8,6 @@ and the exact merge for those that it does not hold. The lexicon never changes a
 import json
 import re
 from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path, PurePosixPath
 
 import numpy as np
@@ -27,7 +26,7 @@ from roadspan.llm.transducer import Transducer, compile_transducer
 from roadspan.llm.words import count_words, most_frequent, split_words
 from roadspan.sources.scratch import write_shared_file
 
-_TOKENS_AT_ONCE = 1 << 20
+_PIECE_BYTES, _TOKENS_AT_ONCE = 2 << 20, 1 << 19
 _ENCODED = "doc_id long, ids array<int>"
 _DECODED = f"{_ENCODED}, text string"
 
@@ -66,18 +65,14 @@ class _WordEncoder:
         return pa.array(map(self._encode_word, words.to_numpy(zero_copy_only=False)), pa.list_(pa.int32()))
 
 
-@lru_cache(maxsize=1)
-def _word_encoder(definition: str) -> _WordEncoder:
-    return _WordEncoder(definition)
-
-
 def build_lexicon(docs: DataFrame, tokenizer_path: str, max_words: int = 1 << 18) -> bytes:
     """Compile up to ``max_words`` of the most frequent repeated words of ``text`` into a stored transducer."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def encode_words(batches: Batches) -> Batches:
+        encoder = _WordEncoder(definition)
         for batch in batches:
-            yield batch.append_column("ids", _word_encoder(definition).encode(batch["word"]))
+            yield batch.append_column("ids", encoder.encode(batch["word"]))
 
     def compile_words(batches: Batches) -> Batches:
         entries = ((row["word"], tuple(row["ids"])) for batch in batches for row in batch.to_pylist())
@@ -95,11 +90,11 @@ def _encoder(docs: DataFrame, tokenizer_path: str, lexicon: bytes | None) -> Cal
     docs.sparkSession.sparkContext.addFile(shared_path)
 
     def encode_texts(batches: Batches) -> Batches:
-        transducer = Transducer(SparkFiles.get(PurePosixPath(shared_path).name))
-        for piece in pieces(batches):
+        transducer, encoder = Transducer(SparkFiles.get(PurePosixPath(shared_path).name)), _WordEncoder(definition)
+        for piece in pieces(batches, _PIECE_BYTES):
             words = split_words(piece["text"])
             known, known_ids = transducer.look_up(words.distinct)
-            merged_ids = _word_encoder(definition).encode(words.distinct.filter(~known))
+            merged_ids = encoder.encode(words.distinct.filter(~known))
             sources = np.where(known, np.arange(len(known)), len(known) + np.cumsum(~known) - 1)
             by_word = pa.concat_arrays([known_ids, merged_ids]).take(sources[words.codes])
             ids = list_array(by_word.values, by_word.offsets.to_numpy()[words.bounds])

@@ -29,7 +29,7 @@ from roadspan.sources.scratch import materialise
 
 _KEY = "struct<id: long, variant: long>"
 _UNIVERSE_BITS = 22
-_SHINGLES_AT_ONCE = 1024
+_PIECE_BYTES, _SHINGLES_AT_ONCE = 2 << 20, 1024
 _PIVOTS_AT_ONCE = 128
 
 
@@ -48,22 +48,22 @@ class Likeness:
         return 100 * common >= self.percent * (one_size + other_size - common)
 
 
-@lru_cache(maxsize=1)
-def _permutations(coordinates: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first permutation, and a view whose row i holds what each shift of the second makes of i."""
-    generator = np.random.default_rng(seed)
-    first, second = (generator.permutation(np.arange(1 << _UNIVERSE_BITS, dtype=np.uint32)) for _ in range(2))
-    return first, sliding_window_view(np.concatenate((second, second[: coordinates - 1])), coordinates)
+class CirculantHasher:
+    """The two permutations of a universe of four million items, into which shingles are hashed."""
 
+    def __init__(self, coordinates: int, seed: int) -> None:
+        generator, universe = np.random.default_rng(seed), np.arange(1 << _UNIVERSE_BITS, dtype=np.uint32)
+        self._first, second = generator.permutation(universe), generator.permutation(universe)
+        # Row i holds what each shift of the second permutation makes of i.
+        self._shifted = sliding_window_view(np.concatenate((second, second[: coordinates - 1])), coordinates)
 
-def circulant_signature(shingles: np.ndarray, coordinates: int, seed: int) -> np.ndarray:
-    """The MinHash signature of a set of 64-bit hashes."""
-    first, shifted = _permutations(coordinates, seed)
-    scattered = first[shingles >> np.uint64(64 - _UNIVERSE_BITS)]
-    signature = np.full(coordinates, 1 << _UNIVERSE_BITS, np.uint32)
-    for start in range(0, len(scattered), _SHINGLES_AT_ONCE):
-        np.minimum(signature, shifted[scattered[start : start + _SHINGLES_AT_ONCE]].min(axis=0), out=signature)
-    return signature
+    def signature(self, shingles: np.ndarray) -> np.ndarray:
+        """The MinHash signature of a set of 64-bit hashes."""
+        scattered = self._first[shingles >> np.uint64(64 - _UNIVERSE_BITS)]
+        least = np.full(self._shifted.shape[1], 1 << _UNIVERSE_BITS, np.uint32)
+        for start in range(0, len(scattered), _SHINGLES_AT_ONCE):
+            np.minimum(least, self._shifted[scattered[start : start + _SHINGLES_AT_ONCE]].min(axis=0), out=least)
+        return least
 
 
 def _hashed_shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -89,9 +89,10 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     bands, rows = likeness.bands, likeness.band_rows
 
     def sketch(batches: Batches) -> Batches:
-        for piece in pieces(batches):
+        hasher = CirculantHasher(bands * rows, likeness.seed)
+        for piece in pieces(batches, _PIECE_BYTES):
             sets = _hashed_shingles(piece["text"], likeness.shingle_words)
-            signatures = np.array([circulant_signature(shingles, bands * rows, likeness.seed) for shingles in sets])
+            signatures = np.array([hasher.signature(shingles) for shingles in sets])
             buckets = np.tile(np.arange(bands, dtype=np.uint64), len(sets))
             for coordinates in signatures.reshape(-1, rows).T:
                 buckets = hash_pair(buckets, coordinates)
@@ -159,7 +160,7 @@ def _by_rarest_shingles(documents: DataFrame, likeness: Likeness) -> DataFrame:
     """
 
     def shingle(batches: Batches) -> Batches:
-        for piece in pieces(batches):
+        for piece in pieces(batches, _PIECE_BYTES):
             sets = _hashed_shingles(piece["text"], likeness.shingle_words)
             shingles = list_array(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
             yield piece.drop_columns("text").append_column("shingles", shingles)

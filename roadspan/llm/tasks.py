@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code inside Spark tasks, on pieces of bounded size."""
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -20,7 +22,7 @@ from roadspan.sources.scratch import write_shared_file
 Batches = Iterator[pa.RecordBatch]
 
 PIECE_BYTES = 4 << 20
-_MAX_HELD_KEYS = 900_000
+_MAX_HELD_KEYS = 400_000
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
@@ -41,10 +43,22 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(write_shared_file(spark, "roadspan.zip", content.getvalue()))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers live on between tasks, and their allocators would keep it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def slices_by(batch: pa.RecordBatch, labels: np.ndarray) -> Batches:
@@ -73,6 +87,7 @@ def combine_counts(parts: Iterable[pa.RecordBatch]) -> Batches:
         pending.append(part)
         if sum(map(len, pending)) >= 2 * _MAX_HELD_KEYS:
             pending = _add_up(pending)
+            release_memory()
             if sum(map(len, pending)) >= _MAX_HELD_KEYS:
                 yield from pending
                 pending = []

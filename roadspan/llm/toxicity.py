@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from roadspan.llm.arrays import bounds_of, hash_pair, list_array, owners_of, run_bounds, sums_by_row, window_hashes
 from roadspan.llm.corpus import broadcast_if_small, whole_text
-from roadspan.llm.tasks import Batches, combine_counts, map_batches, pieces, ship_library
+from roadspan.llm.tasks import Batches, combine_counts, map_batches, pieces, release_memory, ship_library
 from roadspan.sources.scratch import materialise
 
 THRESHOLD = 0.5
@@ -110,6 +110,7 @@ class ToxicityModel:
                 features, owners = finder.find(piece["text"])
                 log_odds = self.intercept + np.bincount(owners, self.weights[features], len(piece))
                 yield pa.array(0.5 + 0.5 * np.tanh(log_odds / 2))
+            release_memory()
 
         return probability(F.make_valid_utf8(whole_text()))
 

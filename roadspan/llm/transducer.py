@@ -23,20 +23,21 @@ _ACCEPT = -1
 _ARCS = pa.schema({"key": pa.int64(), "target": pa.int64(), "output": pa.list_(pa.int32())})
 
 
+def _state_of(entries: list[Entry], depth: int, emitted: int, states: dict[tuple, int]) -> int:
+    """The number of the state after the first bytes of these sorted words. States with equal arcs are one."""
+    arcs = []
+    for label, group in groupby(entries, lambda entry: entry[0][depth]):
+        beyond = list(group)
+        shared = commonprefix([ids for _, ids in beyond])
+        target = _ACCEPT if label == _END[0] else _state_of(beyond, depth + 1, len(shared), states)
+        arcs.append((label, target, shared[emitted:]))
+    return states.setdefault(tuple(arcs), len(states))
+
+
 def compile_transducer(lexicon: Iterable[Entry]) -> bytes:
     """The stored transducer of distinct words and their ids."""
     states: dict[tuple, int] = {}
-
-    def state_of(entries: list[Entry], depth: int, emitted: int) -> int:
-        arcs = []
-        for label, group in groupby(entries, lambda entry: entry[0][depth]):
-            beyond = list(group)
-            shared = commonprefix([ids for _, ids in beyond])
-            target = _ACCEPT if label == _END[0] else state_of(beyond, depth + 1, len(shared))
-            arcs.append((label, target, shared[emitted:]))
-        return states.setdefault(tuple(arcs), len(states))
-
-    state_of(sorted((word + _END, ids) for word, ids in lexicon), 0, 0)
+    _state_of(sorted((word + _END, ids) for word, ids in lexicon), 0, 0, states)
     columns = {
         "key": [state << 8 | label for arcs, state in states.items() for label, _, _ in arcs],
         "target": [target for arcs in states for _, target, _ in arcs],

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from roadspan.llm.minhash import Likeness, circulant_signature, drop_near_duplicates, near_duplicate_groups
+from roadspan.llm.minhash import CirculantHasher, Likeness, drop_near_duplicates, near_duplicate_groups
 from roadspan.llm.queries import near_duplicates
 from tests.llm import brute_force
 from tests.llm.samples import assert_same_rows, documents, in_corpus_order, odd_rows, prose
@@ -25,10 +25,10 @@ def assert_groups_as_by_all_pairs(spark, rows, likeness=Likeness()):
 
 
 def test_signatures_agree_as_often_as_the_sets_overlap():
-    rng, agreements = np.random.default_rng(0), []
+    rng, hasher, agreements = np.random.default_rng(0), CirculantHasher(192, 1), []
     for _ in range(100):
         hashes = rng.integers(2**64, size=2000, dtype=np.uint64)
-        agreements.append(circulant_signature(hashes[:1750], 192, 1) == circulant_signature(hashes[250:], 192, 1))
+        agreements.append(hasher.signature(hashes[:1750]) == hasher.signature(hashes[250:]))
     assert abs(np.mean(agreements) - 0.75) < 0.015
     assert abs(np.reshape(agreements, (-1, 4)).all(axis=1).mean() - 0.75**4) < 0.025
 
