@@ -8,7 +8,9 @@ and the exact merge for those that it does not hold. The lexicon never changes a
 import json
 import re
 from collections.abc import Callable
+from itertools import chain
 from pathlib import Path, PurePosixPath
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +19,18 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from roadspan.llm.arrays import bounds_of, list_array
+from roadspan.llm.arrays import bounds_of, list_array, owners_of
 from roadspan.llm.corpus import ids_and_texts
-from roadspan.llm.merging import merge_symbols
+from roadspan.llm.merging import MergeTable, merge_symbols
 from roadspan.llm.tasks import Batches, map_batches, pieces, slices_by
 from roadspan.llm.transducer import Transducer, compile_transducer
 from roadspan.llm.words import count_words, most_frequent, split_words
 from roadspan.sources.scratch import write_shared_file
 
 _PIECE_BYTES, _TOKENS_AT_ONCE = 2 << 20, 1 << 19
+_SHORT_PART = 48
 _ENCODED = "doc_id long, ids array<int>"
 _DECODED = f"{_ENCODED}, text string"
 
@@ -38,11 +42,17 @@ class _WordEncoder:
         parsed, self._tokenizer = json.loads(definition), Tokenizer.from_str(definition)
         model = parsed["model"]
         self._suffix = model.get("end_of_word_suffix")
-        if model["type"] != "BPE" or not self._suffix or self._parts(" a \n b") != ["a", "b"]:
-            raise ValueError("the tokenizer must be a BPE that marks word ends and drops white space")
+        splits_at_spaces = self._parts(f" {ascii_lowercase} \n a") == [ascii_lowercase, "a"]
+        if model["type"] != "BPE" or not self._suffix or not splits_at_spaces or self._parts("é") == ["é"]:
+            raise ValueError("the tokenizer must be a byte-level BPE that marks word ends and drops white space")
         self._ids = model["vocab"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+        merges = [(self._ids[left], self._ids[right], self._ids[left + right]) for left, right in self._ranks]
+        self._table = MergeTable(np.array(merges))
+        alphabet = [chr(code) for code in range(ord(max(ByteLevel.alphabet())) + 1)]
+        self._inner_ids = np.array([self._ids.get(symbol, -1) for symbol in alphabet])
+        self._final_ids = np.array([self._ids.get(symbol + self._suffix, -1) for symbol in alphabet])
         self._special_ids = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -51,18 +61,34 @@ class _WordEncoder:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         return [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
 
-    def _encode_word(self, word: bytes) -> list[int]:
-        ids = []
+    def _prepare(self, word: bytes) -> list[str | int]:
+        """A word as short parts that are yet to be merged, and the ids of its special tokens and long parts."""
+        if len(word) <= _SHORT_PART and word.isalpha() and word.islower():
+            return [word.decode()]
+        prepared = []
         for stretch in self._special.split(word.decode(errors="replace")):
             if stretch in self._special_ids:
-                ids.append(self._special_ids[stretch])
+                prepared.append(self._special_ids[stretch])
                 continue
             for part in self._parts(stretch):
-                ids += map(self._ids.__getitem__, merge_symbols([*part[:-1], part[-1] + self._suffix], self._ranks))
-        return ids
+                if len(part) <= _SHORT_PART:
+                    prepared.append(part)
+                else:
+                    prepared += map(self._ids.get, merge_symbols([*part[:-1], part[-1] + self._suffix], self._ranks))
+        return prepared
 
     def encode(self, words: pa.BinaryArray) -> pa.ListArray:
-        return pa.array(map(self._encode_word, words.to_numpy(zero_copy_only=False)), pa.list_(pa.int32()))
+        by_word = list(map(self._prepare, words.to_numpy(zero_copy_only=False)))
+        parts = list(chain.from_iterable(by_word))
+        ready = {number: part for number, part in enumerate(parts) if isinstance(part, int)}
+        for number in ready:
+            parts[number] = "?"
+        codes = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
+        ids, bounds = self._inner_ids[codes], bounds_of(list(map(len, parts)))
+        ids[bounds[1:] - 1] = self._final_ids[codes[bounds[1:] - 1]]
+        ids[bounds[list(ready)]] = list(ready.values())
+        ids, owners = self._table.merge(ids, owners_of(bounds))
+        return list_array(ids.astype(np.int32), np.searchsorted(owners, bounds_of(list(map(len, by_word)))))
 
 
 def build_lexicon(docs: DataFrame, tokenizer_path: str, max_words: int = 1 << 18) -> bytes:

@@ -4,6 +4,12 @@ import heapq
 from collections.abc import Mapping
 from itertools import pairwise
 
+import numpy as np
+
+from roadspan.llm.arrays import run_bounds
+
+_NO_MERGE = np.iinfo(np.int64).max
+
 
 def merge_symbols(symbols: list[str], ranks: Mapping[tuple[str, str], float]) -> list[str]:
     """Join the adjacent pair of the lowest rank, the leftmost of equals, until no pair has a rank.
@@ -30,3 +36,27 @@ def merge_symbols(symbols: list[str], ranks: Mapping[tuple[str, str], float]) ->
         if (rank := rank_of(pair := (joined, symbols[following]))) is not None:
             heapq.heappush(queue, (rank, at, pair))
     return list(filter(None, symbols))
+
+
+class MergeTable:
+    """The same rule for many short words at once, over the ids of their symbols."""
+
+    def __init__(self, merges: np.ndarray) -> None:
+        """Each row of ``merges`` has a left, a right and the joined id, and its number is its rank."""
+        pairs = merges[:, 0] << 32 | merges[:, 1]
+        self._ranks = np.argsort(pairs)
+        self._pairs, self._joined = pairs[self._ranks], merges[self._ranks, 2]
+
+    def merge(self, ids: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The merged ids with their ``words``, which rise. Each pass makes one merge in every unfinished word."""
+        ids, is_left, active = ids.copy(), np.ones(len(ids), bool), np.arange(len(ids))
+        while len(active):
+            bounds, pairs = run_bounds(words[active]), ids[active] << 32 | np.roll(ids[active], -1)
+            found = np.searchsorted(self._pairs, pairs, side="right") - 1
+            choices = np.where(self._pairs[found] == pairs, self._ranks[found] << 32 | np.arange(len(pairs)), _NO_MERGE)
+            choices[bounds[1:] - 1] = _NO_MERGE
+            best = np.minimum.reduceat(choices, bounds[:-1])
+            places = best[best != _NO_MERGE] % (1 << 32)
+            ids[active[places]], is_left[active[places + 1]] = self._joined[found[places]], False
+            active = active[is_left[active] & np.repeat(best != _NO_MERGE, np.diff(bounds))]
+        return ids[is_left], words[is_left]

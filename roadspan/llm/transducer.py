@@ -61,7 +61,8 @@ class Transducer:
         """Which words are accepted, and the ids of each: none for the others. All words advance in step."""
         data, bounds = flat_bytes(pc.binary_join_element_wise(words, _END, b""))
         taken, accepted = np.zeros(len(data), np.int64), np.zeros(len(words), bool)
-        alive = np.arange(len(words) if self.n_states else 0)
+        # In sorted order, neighbouring words take the same arcs, which are then in the cache.
+        alive = pc.sort_indices(words).to_numpy() if self.n_states else np.arange(0)
         places, states = bounds[alive], np.full(len(alive), self.n_states - 1)
         while len(alive):
             wanted = states << 8 | data[places]
