@@ -52,6 +52,10 @@ def _other_buckets(max_edits: int) -> list[Column]:
     ]
 
 
+def _is_blank(line: Column) -> Column:
+    return ~line.rlike(r"(?U)\S")
+
+
 def _distinct_lines(docs: DataFrame, min_length: int) -> DataFrame:
     """Each different long line: a number ``line``, its ``text`` and ``length``, and its first ``place``."""
     keyed = docs.select(document_key().alias("document"), "text")
@@ -150,11 +154,11 @@ def _deduplicated(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame
 
     result = let(F.split(F.coalesce("row.text", F.lit("")), "\n"), rewritten)
     joined = packed_rows(docs).join(by_document, "document", "left")
-    return joined.select("row", "staying", F.inline(F.array(result))).select(
+    return joined.select("row", F.inline(F.array(result))).select(
         "row",
         "n_lines",
         (F.col("n_lines") - F.size("left")).alias("n_removed"),
-        (F.col("staying").isNull() & (F.size("left") < F.col("n_lines"))).alias("emptied"),
+        ((F.size("left") < F.col("n_lines")) & F.forall("left", _is_blank)).alias("emptied"),
         F.when(F.col("row.text").isNotNull(), F.array_join("left", "\n")).alias("text"),
     )
 
@@ -162,8 +166,10 @@ def _deduplicated(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame
 def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 16) -> DataFrame:
     """Remove each line that is within ``max_edits`` edits of an earlier line of the corpus, kept or not.
 
-    Each row gives its ``doc_id``, ``n_lines``, ``n_removed``, whether it was ``emptied`` of all its long lines, and
-    the ``text`` that is left. Lines end at line feeds. Those of fewer than ``min_length`` characters repeat by
+    Each row gives its ``doc_id``, ``n_lines``, ``n_removed``, whether it was ``emptied``, and the ``text`` that is
+    left. A row is emptied if it lost lines and has none left but blank ones.
+
+    Lines end at line feeds. Those of fewer than ``min_length`` characters repeat by
     chance and take no part, and all others are compared whole. A null or empty text is one short line and
     stays as it is. Null ids, shared ids and repeated rows are ordered as ``corpus`` describes, so a repeated row
     is no repeat of itself. Other columns are ignored.

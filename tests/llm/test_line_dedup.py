@@ -51,7 +51,17 @@ def test_documents_keep_their_columns_and_emptied_ones_go(spark):
     kept = drop_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
     expected = [(1, f"{footer}\nok", 36), (2, "ok\nA line that is its own", 25), (4, None, None), (5, "ok", 2)]
-    assert_same_rows(kept.select("doc_id", "text", "n_chars"), expected)
+    assert_same_rows(kept.select("doc_id", "text", "n_chars"), [*expected, (3, "ok", 2)])
+
+
+def test_a_document_goes_only_if_it_lost_lines_and_the_rest_is_blank(spark):
+    # The footer, the list and the verse are made up for the test.
+    footer, shopping, verse = "Subscribe to our newsletter today", "eggs\nflour\n\nmilk", "山の朝\n川の音"
+    untouched = [(1, footer), (2, " \n")]
+    with_own_lines = [(3, f"{shopping}\n{footer}"), (4, f"{footer}!\n{verse}")]
+    without = [(5, f"\n{footer}\n\t\u3000\r"), (6, f"{footer}\n{' ' * 20}")]
+    kept = drop_repeated_lines(documents(spark, untouched + with_own_lines + without))
+    assert_same_rows(kept.select("doc_id", "text"), [*untouched, (3, shopping), (4, verse)])
 
 
 def test_an_empty_table_gives_no_rows(spark):
