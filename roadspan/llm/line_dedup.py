@@ -56,13 +56,18 @@ def _is_blank(line: Column) -> Column:
     return ~line.rlike(r"(?U)\S")
 
 
+def _is_spacing(line: Column, min_length: int) -> Column:
+    """Whether the line is short and blank, like those that set paragraphs apart."""
+    return (F.length(line) < min_length) & _is_blank(line)
+
+
 def _distinct_lines(docs: DataFrame, min_length: int) -> DataFrame:
-    """Each different long line: a number ``line``, its ``text`` and ``length``, and its first ``place``."""
+    """Each different line but spacing: a number ``line``, its ``text`` and ``length``, and its first ``place``."""
     keyed = docs.select(document_key().alias("document"), "text")
     numbered = keyed.select("document", F.posexplode(F.split(whole_text(), "\n")).alias("number", "text"))
-    long_lines = numbered.where(F.length("text") >= min_length)
+    compared = numbered.where(~_is_spacing(F.col("text"), min_length))
     # The hash leads the key only because it makes the rows quick to sort.
-    firsts = long_lines.groupBy(F.xxhash64("text"), "text").agg(F.min(F.struct("document", "number")).alias("place"))
+    firsts = compared.groupBy(F.xxhash64("text"), "text").agg(F.min(F.struct("document", "number")).alias("place"))
     columns = [F.monotonically_increasing_id().alias("line"), "text", F.length("text").alias("length"), "place"]
     return materialise(firsts.select(*columns), "lines")
 
@@ -143,13 +148,14 @@ def _deduplicated(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame
     if min_length <= 2 * max_edits:
         raise ValueError("lines must be over twice as long as the number of edits")
     lines = _distinct_lines(docs, min_length)
-    staying = lines.join(_near_repeats(lines, max_edits), "line", "left_anti").select("place.*")
+    near_repeats = _near_repeats(lines.where(F.col("length") >= min_length), max_edits)
+    staying = lines.join(near_repeats, "line", "left_anti").select("place.*")
     by_document = materialise(staying.groupBy("document").agg(F.collect_list("number").alias("staying")), "staying")
-    long_numbers = F.coalesce("staying", F.array().cast("array<int>"))
+    first_numbers = F.coalesce("staying", F.array().cast("array<int>"))
 
     def rewritten(own: Column) -> Column:
-        short_numbers = F.array_compact(F.transform(own, lambda line, n: F.when(F.length(line) < min_length, n)))
-        left = F.transform(F.sort_array(F.concat(long_numbers, short_numbers)), lambda number: F.get(own, number))
+        spacing = F.array_compact(F.transform(own, lambda line, n: F.when(_is_spacing(line, min_length), n)))
+        left = F.transform(F.sort_array(F.concat(first_numbers, spacing)), lambda number: F.get(own, number))
         return F.struct(F.size(own).cast("long").alias("n_lines"), left.alias("left"))
 
     result = let(F.split(F.coalesce("row.text", F.lit("")), "\n"), rewritten)
@@ -169,10 +175,10 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 16)
     Each row gives its ``doc_id``, ``n_lines``, ``n_removed``, whether it was ``emptied``, and the ``text`` that is
     left. A row is emptied if it lost lines and has none left but blank ones.
 
-    Lines end at line feeds. Those of fewer than ``min_length`` characters repeat by
-    chance and take no part, and all others are compared whole. A null or empty text is one short line and
-    stays as it is. Null ids, shared ids and repeated rows are ordered as ``corpus`` describes, so a repeated row
-    is no repeat of itself. Other columns are ignored.
+    Lines end at line feeds and are compared whole. Exact copies go at any length. Edits are allowed between lines
+    of ``min_length`` characters or more, since they turn a shorter line into an unrelated one. Short blank lines
+    set paragraphs apart and always stay, as does a null or empty text. Null ids, shared ids and repeated rows are
+    ordered as ``corpus`` describes, so a repeated row is no repeat of itself. Other columns are ignored.
     """
     return _deduplicated(docs, max_edits, min_length).select("row.doc_id", "n_lines", "n_removed", "emptied", "text")
 

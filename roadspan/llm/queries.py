@@ -116,7 +116,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every line that is within two edits of an earlier one, and give each document's remaining text."""
+    """Remove copies of earlier lines, and long lines within two edits of one. Give each document's remaining text."""
     return deduplicate_lines(_documents(spark, data_dir))
 
 

@@ -72,14 +72,18 @@ def is_within(one, other, edits):
 
 def without_repeated_lines(rows, max_edits, min_length):
     """For each row: its lines, the removed ones, and the text that is left."""
-    earlier, results = [], {}
+    earlier, seen, results = [], set(), {}
     for doc_id, text in rows:
         lines, left = (text or "").split("\n"), []
         for line in lines:
-            if len(line) < min_length or not any(is_within(line, other, max_edits) for other in earlier):
-                left.append(line)
-            if len(line) >= min_length:
+            if len(line) < min_length:
+                repeats = line in seen and bool(line.strip())
+                seen.add(line)
+            else:
+                repeats = any(is_within(line, other, max_edits) for other in earlier)
                 earlier.append(line)
+            if not repeats:
+                left.append(line)
         results[doc_id, text] = len(lines), len(lines) - len(left), text and "\n".join(left)
     return results
 

@@ -50,8 +50,15 @@ def test_documents_keep_their_columns_and_emptied_ones_go(spark):
     docs = documents(spark, [*rows, (4, None), (5, "ok")]).withColumn("n_chars", F.length("text").cast("long"))
     kept = drop_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
-    expected = [(1, f"{footer}\nok", 36), (2, "ok\nA line that is its own", 25), (4, None, None), (5, "ok", 2)]
-    assert_same_rows(kept.select("doc_id", "text", "n_chars"), [*expected, (3, "ok", 2)])
+    expected = [(1, f"{footer}\nok", 36), (2, "A line that is its own", 22), (4, None, None)]
+    assert_same_rows(kept.select("doc_id", "text", "n_chars"), expected)
+
+
+def test_copies_of_short_lines_go_while_similar_and_blank_ones_stay(spark):
+    # The boilerplate is made up for the test.
+    rows = [(1, "Advertisement\n\ncat\n \n}\n}"), (2, "car\n\nAdvertisement\n \ncap"), (3, "}\nAdvertisement")]
+    expected = [(1, 6, 1, False, "Advertisement\n\ncat\n \n}"), (2, 5, 1, False, "car\n\n \ncap"), (3, 2, 2, True, "")]
+    assert_same_rows(deduplicate_lines(documents(spark, rows)), expected)
 
 
 def test_a_document_goes_only_if_it_lost_lines_and_the_rest_is_blank(spark):
