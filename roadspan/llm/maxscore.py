@@ -3,10 +3,14 @@
 A vector's non-zero components are its terms. Items are dealt into shards and queries into blocks, both of
 bounded size, and one task answers one block from the posting lists of one shard. Nothing is broadcast, so
 the queries may grow with the items. The best of each shard are merged at the end.
+
+No score exceeds the product of the two norms. Where that could overflow a long, unbounded integers are used.
 """
 
+import heapq
 import math
 from bisect import bisect_left
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -18,31 +22,45 @@ from roadspan.llm.arrays import bounds_of, owners_of, ranges
 from roadspan.llm.tasks import ship_library
 from roadspan.sources.scratch import materialise
 
-_MAX_SQUARED_NORM = 2.0**62
+_SAFE_SCORE = 2.0**62
 _SEED_TERMS, _SEEDS_PER_RESULT = 12, 8
-_HITS = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.int64()})
+_HITS = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.int64(), "order": pa.binary()})
+_unbounded = np.frompyfunc(int, 1, 1)
 
 
 def quantise(embedding: Column, scale: int) -> Column:
-    """Each component x as floor(scale * x), or as null if it is not finite or the result is beyond 62 bits."""
-    scaled = F.transform(embedding, lambda component: component.cast("double") * scale)
-    return F.transform(scaled, lambda component: F.when(F.abs(component) < 2.0**62, F.floor(component)))
+    """Each component x as floor(scale * x), or null if that is not finite. Doubles hold it, as a long may not."""
+
+    def floor(value: Column) -> Column:
+        # From 2**53 on, every double is a whole number.
+        return F.when(F.abs(value) < 2.0**53, F.floor(value).cast("double")).when(F.abs(value) < math.inf, value)
+
+    return F.transform(F.transform(embedding, lambda component: component.cast("double") * scale), floor)
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(width, lengths.max())), np.int64)
-    matrix[owners_of(bounds_of(lengths)), ranges(np.zeros_like(lengths), lengths)] = vectors.flatten().to_numpy()
+    lengths, weights = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), max(width, lengths.max())), weights.dtype)
+    matrix[owners_of(bounds_of(lengths)), ranges(np.zeros_like(lengths), lengths)] = weights
     return matrix
 
 
-class _Shard:
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """The norms, raised to 1 at least so that a product of two bounds the components of both vectors as well."""
+    return np.maximum(np.linalg.norm(vectors, axis=-1), 1)
+
+
+def _order(score: int) -> bytes:
+    """Bytes that sort as the whole numbers do, whatever their size."""
+    size = (score.bit_length() + 7) // 8
+    return (2**15 + (size if score > 0 else -size)).to_bytes(2) + (score % 256**size).to_bytes(size)
+
+
+class _Index:
     """Items in the order of their ids. Each term has a posting list to traverse, and a row of weights to probe."""
 
-    def __init__(self, items: pa.Table) -> None:
-        items = items.sort_by("id")
-        self.ids = items["id"].to_numpy()
-        self.weights = np.ascontiguousarray(_matrix(items["vector"].combine_chunks(), 0).T)
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self.ids, self.weights = ids, np.ascontiguousarray(vectors.T, np.int64)
         self._postings = [(np.flatnonzero(row), row[row != 0]) for row in self.weights]
         self._lowest, self._highest = self.weights.min(axis=1, initial=0), self.weights.max(axis=1, initial=0)
 
@@ -82,10 +100,41 @@ class _Shard:
         return self.ids[candidates[best]], scores[best]
 
 
+class _Items:
+    """Items in the order of their ids, searched through their index unless a score could overflow there."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self._ids, self._vectors, self._norm = ids, vectors, _norms(vectors).max()
+
+    @cached_property
+    def _index(self) -> _Index:
+        return _Index(self._ids, self._vectors)
+
+    @cached_property
+    def _integers(self) -> np.ndarray:
+        return _unbounded(self._vectors)
+
+    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the k best items other than the query's own."""
+        if _norms(query) * self._norm <= _SAFE_SCORE:
+            return self._index.search(query.astype(np.int64), own_id, k)
+        scores = (self._integers * _unbounded(query)).sum(axis=1)
+        best = heapq.nlargest(k, np.flatnonzero(self._ids != own_id), key=scores.item)
+        return self._ids[best], scores[best]
+
+
+def _split_by_norm(ids: np.ndarray, vectors: np.ndarray) -> list[_Items]:
+    """A shard's ordinary items and its huge ones apart, so that a huge one does not slow the search of the rest."""
+    huge = _norms(vectors) > math.sqrt(_SAFE_SCORE)
+    return [_Items(ids[chosen], vectors[chosen]) for chosen in (~huge, huge) if chosen.any()]
+
+
 def _usable(vectors: DataFrame, label: str) -> DataFrame:
-    typed = vectors.select(F.col("id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, weight: total + F.pow(weight, 2))
-    return materialise(typed.where(F.col("id").isNotNull() & (squared_norm <= _MAX_SQUARED_NORM)).distinct(), label)
+    floating = vectors.select("vector").dtypes[0][1] in ("array<float>", "array<double>")
+    vector = F.col("vector").cast("array<double>" if floating else "array<long>")
+    typed = vectors.select(F.col("id").cast("long"), vector)
+    finite = F.forall("vector", lambda weight: F.abs(weight.cast("double")) < math.inf)
+    return materialise(typed.where(F.col("id").isNotNull() & finite).distinct(), label)
 
 
 def _deal(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
@@ -100,7 +149,8 @@ def top_k(
 
     Both tables have an ``id`` and a ``vector`` of whole numbers, and other columns are ignored. A query does
     not find items with its own id. A shorter vector is padded with zeros. A row takes no part if its id, its
-    vector or a component is null, or if its squared norm exceeds 2**62, beyond which a score may overflow.
+    vector or a component is null, or if a component is not finite. Ranks are exact for vectors of any size. A hit
+    whose score does not fit in a long keeps its rank and has a null ``score``.
     Repeated rows count once. Different vectors under one id are separate items, and as queries share one list.
     """
     queries, items = _usable(queries, "queries"), _usable(items, "items")
@@ -109,15 +159,20 @@ def top_k(
     def search(block: pa.Table, members: pa.Table) -> pa.Table:
         if not len(block) or not len(members):
             return _HITS.empty_table()
-        shard = _Shard(members)
-        query_ids, width = block["id"].to_numpy(), len(shard.weights)
-        vectors = _matrix(block["vector"].combine_chunks(), width)[:, :width]
-        ids, scores = zip(*(shard.search(vector, own_id, k) for vector, own_id in zip(vectors, query_ids)))
-        return pa.table([np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)], _HITS)
+        members = members.sort_by("id")
+        matrix = _matrix(members["vector"].combine_chunks(), 0)
+        parts, width = _split_by_norm(members["id"].to_numpy(), matrix), matrix.shape[1]
+        query_ids, vectors = block["id"].to_numpy(), _matrix(block["vector"].combine_chunks(), width)[:, :width]
+        found = [(own, *part.search(vector, own, k)) for part in parts for own, vector in zip(query_ids, vectors)]
+        owners, ids, by_query = zip(*found)
+        scores = [score for some in by_query for score in some.tolist()]
+        longs = [score if -(2**63) <= score < 2**63 else None for score in scores]
+        columns = [np.repeat(owners, list(map(len, ids))), np.concatenate(ids), longs, list(map(_order, scores))]
+        return pa.table(columns, schema=_HITS)
 
     ship_library(items.sparkSession)
     blocks = _deal(queries, "block", n_blocks, "shard", n_shards).groupBy("block", "shard")
     shards = _deal(items, "shard", n_shards, "block", n_blocks).groupBy("block", "shard")
-    hits = blocks.cogroup(shards).applyInArrow(search, "query_id long, id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    hits = blocks.cogroup(shards).applyInArrow(search, "query_id long, id long, score long, order binary")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("order"), "id"))
     return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)

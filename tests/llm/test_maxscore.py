@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,11 +39,32 @@ def test_shards_and_blocks_give_the_exact_result(spark, weights):
 
 
 def test_odd_rows_and_fewer_items_than_asked_for(spark):
-    usable = [(1, [1, 2, 3]), (2, [5]), (3, []), (4, [-1, -1, -1, 7])]
-    rows = usable + [usable[0], (None, [9, 9]), (5, None), (6, [1, None]), (7, [2**40])]
+    usable = [(1, [1, 2, 3]), (2, [5]), (3, []), (4, [-1, -1, -1, 7]), (7, [2**40])]
+    rows = usable + [usable[0], (None, [9, 9]), (5, None), (6, [1, None])]
     assert_same_rows(top_k(vectors(spark, rows), vectors(spark, rows), shard_rows=2), by_all_pairs(usable, usable, 5))
 
 
+def test_huge_embeddings_are_found_and_ranked_exactly(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [(n, [rng.randint(-128, 128) / 256 for _ in range(3)]) for n in range(120)]
+    rows += [(150, [1e7, 0.0, 0.5]), (200, [0.0, 2.0**127, 0.5]), (250, [0.0, -(2.0**50), 0.0]), (300, [0.0] * 3)]
+    rows += [(201, [0.0, 2.0**127, 0.25]), (202, [0.0, 2.0**127, 0.75])]
+    table = spark.createDataFrame([*rows, (350, [math.inf]), (400, [math.nan])], "vec_id long, embedding array<float>")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    items = [(n, [math.floor(256 * x) for x in embedding]) for n, embedding in rows]
+    hits = by_all_pairs([item for item in items if item[0] % 50 == 0], items, 5)
+    expected = [(*hit, score if -(2**63) <= score < 2**63 else None) for *hit, score in hits]
+    assert_same_rows(nearest_embeddings(spark, str(tmp_path)), expected)
+
+
+def test_shards_merge_in_exact_order_at_both_ends_of_a_long(spark):
+    scores = [2**80, 2**63 + 1, 2**63, 2**63 - 1, 256, 0, -1, -255, -256, -(2**63), -(2**63) - 1, -(2**80)]
+    items = [(-rank, list(divmod(score, 2**40))) for rank, score in enumerate(scores, 1)]
+    found = top_k(vectors(spark, [(1, [2**40, 1])]), vectors(spark, items), k=12, shard_rows=3)
+    shown = [None] * 3 + scores[3:-2] + [None] * 2
+    assert_same_rows(found, [(1, rank, -rank, score) for rank, score in enumerate(shown, 1)])
+
+
 def test_empty_tables_give_no_rows(spark):
     none, one = vectors(spark, []), vectors(spark, [(1, [1])])
     assert top_k(none, one).collect() == top_k(one, none).collect() == top_k(one, one).collect() == []
@@ -50,7 +72,8 @@ def test_empty_tables_give_no_rows(spark):
 
 def test_quantising_floors_and_voids_what_is_not_finite(spark):
     floats = spark.createDataFrame([([0.5, -0.001, math.nan, math.inf, -math.inf, None, 3e38],)], "x array<float>")
-    assert floats.select(quantise(F.col("x"), 256)).first()[0] == [128, -1, None, None, None, None, None]
+    huge = 256 * int(np.float32(3e38))
+    assert floats.select(quantise(F.col("x"), 256)).first()[0] == [128, -1, None, None, None, None, huge]
 
 
 def test_the_neighbours_of_the_sample_embeddings(spark, small_dir):
