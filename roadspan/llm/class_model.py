@@ -2,8 +2,9 @@
 
 A word's probability is that of its class after the preceding classes, times that of the word within its
 class. Classes come from exchange clustering of units. A frequent word is a unit of its own. Every other
-word, seen or not, belongs to the unit of its ending. So a task can tell any word's class from a table of
-bounded size, while the counts of all words stay in a table that grows with the corpus and is joined.
+word, seen or not, belongs to the unit of its ending. Each of those that was seen often enough, however many
+they are, then moves to the class that suits its own neighbours. The units fit in a table of bounded size,
+while the counts and classes of all other words stay in a table that grows with the corpus and is joined.
 """
 
 import math
@@ -15,18 +16,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadspan.llm.arrays import bounds_of, flat_bytes, hash_pair, list_array, sums_by_row
+from roadspan.llm.arrays import flat_bytes, hash_pair, list_array, sums_by_row
 from roadspan.llm.corpus import ids_and_texts, whole_text
-from roadspan.llm.exchange import cluster_units
+from roadspan.llm.exchange import cluster_units, likeliest_classes
 from roadspan.llm.tasks import Batches, map_batches, pieces
+from roadspan.llm.word_join import each_part, join_words, look_up, pack_words
 from roadspan.llm.words import Words, count_words, most_frequent, split_words
 from roadspan.sources.scratch import materialise
 
 _ENDING_BYTES, _ENDING_BITS = 3, 10
 # Unit 0 is the end of a text, then come the endings, and then the frequent words.
 _END, _FIRST_WORD = 0, 1 + (1 << _ENDING_BITS)
-# What each rare word gives up of its count, for the unseen words with its ending.
+# Fewer occurrences say too little about a word's class, so it stays in that of its ending.
+_MIN_OCCURRENCES = 5
+# What each such word gives up of its count, for the unseen words with its ending.
 _DISCOUNT = 0.6
+_PIECE_BYTES = 2 << 20
+_CONTEXT = np.dtype([("number", np.int32), ("after", np.int16), ("before", np.int16), ("uses", np.int32)])
+_ENTRY = np.dtype([("number", np.int32), ("word_class", np.int32), ("occurrences", np.int64)])
+_MOVED = pa.schema({"word": pa.binary(), "occurrences": pa.int64(), "unit": pa.int64(), "word_class": pa.int64()})
 
 
 def _units_of(words: pa.BinaryArray, frequent: pa.BinaryArray) -> np.ndarray:
@@ -38,8 +46,52 @@ def _units_of(words: pa.BinaryArray, frequent: pa.BinaryArray) -> np.ndarray:
     return np.where(places >= 0, _FIRST_WORD + places, 1 + (endings >> np.uint64(64 - _ENDING_BITS)).view(np.int64))
 
 
-def _unit_sequence(words: Words, frequent: pa.BinaryArray) -> np.ndarray:
-    return np.insert(_units_of(words.distinct, frequent)[words.codes], words.bounds[1:], _END)
+def _unit_sequence(words: Words, units: np.ndarray) -> np.ndarray:
+    return np.insert(units[words.codes], words.bounds[1:], _END)
+
+
+def _split_into_parts(docs: DataFrame, frequent: pa.BinaryArray) -> DataFrame:
+    """Each piece as a part of rare words, with its ``doc_ids``, all its ``units`` and its rare tokens' ``numbers``."""
+
+    def split(batches: Batches) -> Batches:
+        for piece in pieces(batches, _PIECE_BYTES):
+            words = split_words(piece["text"], lower=True)
+            units = _units_of(words.distinct, frequent).astype(np.min_scalar_type(_FIRST_WORD + len(frequent)))
+            rare = units < _FIRST_WORD
+            columns = {
+                "doc_ids": list_array(piece["doc_id"], np.array([0, len(piece)])),
+                "units": [_unit_sequence(words, units).tobytes()],
+                "numbers": [(np.cumsum(rare, dtype=np.int32) - 1)[words.codes[rare[words.codes]]].tobytes()],
+                "words": pack_words(words.distinct.filter(rare), np.array([0, rare.sum()])),
+                "n_words": [int(rare.sum())],
+            }
+            yield pa.record_batch(columns)
+
+    schema = "doc_ids array<long>, units binary, numbers binary, words binary, n_words long"
+    parts = map_batches(ids_and_texts(docs), split, schema)
+    return materialise(parts.withColumn("piece", F.monotonically_increasing_id()), "parts")
+
+
+def _unpack(part: dict, n_units: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A part's sequence of units, the places of rare words in it, and those words' numbers."""
+    sequence = np.frombuffer(part["units"], np.min_scalar_type(n_units))
+    places = np.flatnonzero((sequence != _END) & (sequence < _FIRST_WORD))
+    return sequence, places, np.frombuffer(part["numbers"], np.int32)
+
+
+def _tokens_of(part: dict, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The unit and class of each token of a part that was looked up, and the occurrences found for it, or 0."""
+    sequence, places, numbers = _unpack(part, len(classes))
+    found, entries = np.frombuffer(b"".join(part["found"] or []), _ENTRY), np.zeros(part["n_words"], _ENTRY)
+    entries.put(found["number"], found)
+    entries, token_classes, seen = entries.take(numbers), classes[sequence], np.zeros(len(sequence), np.int64)
+    token_classes[places] = np.where(entries["occurrences"] > 0, entries["word_class"], token_classes[places])
+    seen[places] = entries["occurrences"]
+    return sequence, token_classes, seen
+
+
+def _kept_counts(occurrences: np.ndarray) -> np.ndarray:
+    return occurrences - _DISCOUNT * (occurrences < _MIN_OCCURRENCES)
 
 
 def _gram_cells(classes: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
@@ -64,14 +116,15 @@ class ClassModel:
     """A trained model.
 
     ``classes``, ``counts`` and ``emissions`` are by unit. For an ending they describe an unseen word, so its
-    count is 0. ``transitions`` is indexed by the classes of an n-gram. ``rare_words`` has the ``occurrences`` of
-    each ``word`` that is not ``frequent``, and its ``gain`` in log10 probability over an unseen one.
+    count is 0. ``transitions`` is indexed by the classes of an n-gram. ``rare_words`` has the ``occurrences`` and
+    the ``word_class`` of each ``word`` that is not ``frequent``, and its ``gain`` in log10 emission over an unseen one.
     """
 
     frequent: pa.BinaryArray
     classes: np.ndarray
     counts: np.ndarray
     emissions: np.ndarray
+    class_sizes: np.ndarray
     transitions: np.ndarray
     rare_words: DataFrame
     n_tokens: int
@@ -82,16 +135,38 @@ class ClassModel:
         return _units_of(pa.array(words, pa.binary()), self.frequent)
 
 
-def _count_class_grams(texts: DataFrame, frequent: pa.BinaryArray, classes: np.ndarray, shape: tuple) -> np.ndarray:
+def _choose_classes(parts: DataFrame, words: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """These rare words, each with the ``word_class`` that best suits the classes of all its neighbours."""
+    n_classes = len(pairs)
+
+    def contexts(part: dict) -> list[np.ndarray]:
+        sequence, places, numbers = _unpack(part, len(classes))
+        shape = (part["n_words"], n_classes, n_classes)
+        cells = np.ravel_multi_index((numbers, classes[sequence[places + 1]], classes[sequence[places - 1]]), shape)
+        cells, uses = np.unique(cells, return_counts=True)
+        return [*np.unravel_index(cells, shape), uses]
+
+    def choose(shard: pa.Table, rows: np.ndarray, _: np.ndarray, notes: np.ndarray) -> list:
+        after, before = (
+            np.bincount(rows * n_classes + notes[side], notes["uses"], len(shard) * n_classes).reshape(-1, n_classes)
+            for side in ("after", "before")
+        )
+        return [shard["word"], shard["occurrences"], shard["unit"], likeliest_classes(pairs, after, before)]
+
+    return materialise(join_words(parts, words, _CONTEXT, contexts, choose, _MOVED), "moved")
+
+
+def _count_class_grams(looked_up: DataFrame, classes: np.ndarray, shape: tuple) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         totals = np.zeros(math.prod(shape), np.int64)
-        for piece in pieces(batches):
-            sequence = _unit_sequence(split_words(piece["text"], lower=True), frequent)
-            totals += np.bincount(_gram_cells(classes[sequence], shape), minlength=len(totals))
+        for part in each_part(batches):
+            _, token_classes, _ = _tokens_of(part, classes)
+            totals += np.bincount(_gram_cells(token_classes, shape), minlength=len(totals))
         yield pa.record_batch({"cell": np.flatnonzero(totals), "grams": totals[totals > 0]})
 
-    parts = map_batches(texts, count, "cell long, grams long")
-    sums = parts.groupBy("cell").agg(F.sum("grams").alias("grams")).toArrow()
+    parts = map_batches(looked_up, count, "cell long, grams long")
+    # Going by way of a table gives the look-up's shuffle files back before scoring needs the disk.
+    sums = materialise(parts.groupBy("cell").agg(F.sum("grams").alias("grams")), "grams").toArrow()
     counts = np.zeros(shape)
     counts.flat[sums["cell"].to_numpy()] = sums["grams"].to_numpy()
     return counts
@@ -109,13 +184,14 @@ def train_class_model(
         raise ValueError("a class model needs two classes and an order of two at least")
     texts = docs.select(whole_text().alias("text"))
     vocabulary = materialise(count_words(texts, lower=True), "vocabulary")
-    frequent = most_frequent(vocabulary, n_frequent, min_occurrences=5).toArrow()["word"].combine_chunks()
+    frequent = most_frequent(vocabulary, n_frequent, _MIN_OCCURRENCES).toArrow()["word"].combine_chunks()
 
     def add_units(batches: Batches) -> Batches:
         return (batch.append_column("unit", pa.array(_units_of(batch["word"], frequent))) for batch in batches)
 
     def to_units(column: pa.Array) -> np.ndarray:
-        return _unit_sequence(split_words(column, lower=True), frequent)
+        split = split_words(column, lower=True)
+        return _unit_sequence(split, _units_of(split.distinct, frequent))
 
     placed = map_batches(vocabulary, add_units, "word binary, occurrences long, unit long")
     sums = [F.sum("occurrences").alias("tokens"), F.count("*").alias("words")]
@@ -125,55 +201,47 @@ def train_class_model(
     tokens[units], words[units] = totals
     tokens[_END] = texts.count()
     words[_END] = tokens[_END] > 0
+    n_tokens, n_distinct = int(tokens.sum()), int(words.sum())
+
+    classes, pairs = cluster_units(texts, to_units, tokens, n_classes, sweeps)
+    parts = _split_into_parts(texts.withColumn("doc_id", F.lit(None)), frequent).drop("doc_ids")
+    rare = placed.where(F.col("unit") < _FIRST_WORD)
+    moved = _choose_classes(parts, rare.where(F.col("occurrences") >= _MIN_OCCURRENCES), classes, pairs)
+    moves = moved.groupBy("unit", "word_class").agg(*sums).toArrow()
+    origins, targets, moved_tokens, moved_words = (column.to_numpy() for column in moves.columns)
+    np.subtract.at(tokens, origins, moved_tokens)
+    np.subtract.at(words, origins, moved_words)
 
-    classes = cluster_units(texts, to_units, tokens, n_classes, sweeps)
     # The end and each ending get one made-up occurrence, so that nothing is impossible.
     shares = tokens + (np.arange(len(tokens)) < _FIRST_WORD).astype(float)
-    class_sizes = np.bincount(classes, shares, n_classes)
-    grams = _count_class_grams(texts, frequent, classes, (n_classes,) * order)
+    class_sizes = np.bincount(classes, shares, n_classes) + np.bincount(targets, moved_tokens, n_classes)
+    grams = _count_class_grams(look_up(parts, moved, _ENTRY), classes, (n_classes,) * order)
     counts, endings = tokens.copy(), np.s_[_END + 1 : _FIRST_WORD]
     counts[endings], shares[endings] = 0, _DISCOUNT * words[endings] + 1
+    emissions = shares / class_sizes[classes]
+
+    def describe(batches: Batches) -> Batches:
+        for batch in batches:
+            seen, unit, chosen = (batch[name].to_numpy() for name in ("occurrences", "unit", "word_class"))
+            word_class = np.where(chosen < 0, classes[unit], chosen)
+            gain = np.log10(_kept_counts(seen) / class_sizes[word_class] / emissions[unit])
+            yield pa.record_batch({"word": batch["word"], "occurrences": seen, "word_class": word_class, "gain": gain})
 
-    gain = F.log10((F.col("occurrences") - _DISCOUNT) / (_DISCOUNT * F.col("words") + 1))
-    rare_words = placed.join(F.broadcast(by_unit.where(F.col("unit") < _FIRST_WORD)), "unit")
+    with_moves = rare.join(moved.select("word", "word_class"), "word", "left").fillna(-1, "word_class")
+    rare_words = map_batches(with_moves, describe, "word binary, occurrences long, word_class long, gain double")
     return ClassModel(
         frequent=frequent,
         classes=classes,
         counts=counts,
-        emissions=shares / class_sizes[classes],
+        emissions=emissions,
+        class_sizes=class_sizes,
         transitions=_interpolate(grams, class_sizes / class_sizes.sum()),
-        rare_words=rare_words.select("word", "occurrences", gain.alias("gain")),
-        n_tokens=int(tokens.sum()),
-        n_distinct=int(words.sum()),
+        rare_words=materialise(rare_words, "rare_words"),
+        n_tokens=n_tokens,
+        n_distinct=n_distinct,
     )
 
 
-def _score_by_unit(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Score each row as if its rare words were unseen, and list them."""
-    frequent, classes, counts = model.frequent, model.classes, model.counts
-    emissions, transitions = model.emissions, model.transitions
-
-    def score(batches: Batches) -> Batches:
-        for piece in pieces(batches):
-            words = split_words(piece["text"], lower=True)
-            sequence, bounds = _unit_sequence(words, frequent), words.bounds + np.arange(len(words.bounds))
-            probabilities = transitions.ravel()[_gram_cells(classes[sequence], transitions.shape)] * emissions[sequence]
-            rare = sequence[sequence != _END] < _FIRST_WORD
-            columns = {
-                "doc_id": piece["doc_id"],
-                "n_tokens": np.diff(bounds),
-                "n_known": sums_by_row(counts[sequence] > 0, bounds),
-                "log_counts": np.add.reduceat(np.log10(counts + 1)[sequence], bounds[:-1]),
-                "score": np.add.reduceat(np.log10(probabilities), bounds[:-1]),
-                "rare": list_array(words.distinct.take(words.codes[rare]), bounds_of(rare)[words.bounds]),
-            }
-            yield pa.record_batch(columns)
-
-    schema = "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<binary>"
-    scored = map_batches(ids_and_texts(docs), score, schema)
-    return materialise(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-
-
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Each row's log10 probability as ``score``, and its ``perplexity``.
 
@@ -182,17 +250,26 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     is scored whole. Rows are treated one by one, so null ids and repeated rows stay as they are. Other columns
     are ignored.
     """
-    scored = _score_by_unit(docs, model)
-    seen = scored.select("row", F.explode("rare").alias("word")).join(model.rare_words, "word")
-    amounts = {"n_known": F.lit(1), "log_counts": F.log10(F.col("occurrences") + 1), "score": F.col("gain")}
-    additions = seen.groupBy("row").agg(*(F.sum(amount).alias(f"more_{name}") for name, amount in amounts.items()))
-    whole = {name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in amounts}
+    classes, counts, emissions = model.classes, model.counts, model.emissions
+    class_sizes, transitions = model.class_sizes, model.transitions
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)
-    return scored.join(additions, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        whole["n_known"].alias("n_known"),
-        (whole["log_counts"] - F.col("n_tokens") * log_total).alias("base_score"),
-        whole["score"].alias("score"),
-        F.pow(10.0, -whole["score"] / F.col("n_tokens")).alias("perplexity"),
-    )
+
+    def score(batches: Batches) -> Batches:
+        for part in each_part(batches):
+            sequence, token_classes, seen = _tokens_of(part, classes)
+            emitted, rare = emissions[sequence], np.flatnonzero(seen)
+            emitted[rare] = _kept_counts(seen[rare]) / class_sizes[token_classes[rare]]
+            probabilities = transitions.ravel()[_gram_cells(token_classes, transitions.shape)] * emitted
+            occurrences, bounds = seen + counts[sequence], np.append(0, np.flatnonzero(sequence == _END) + 1)
+            columns = {
+                "doc_id": pa.array(part["doc_ids"], pa.int64()),
+                "n_tokens": np.diff(bounds),
+                "n_known": sums_by_row(occurrences > 0, bounds),
+                "base_score": np.add.reduceat(np.log10(occurrences + 1), bounds[:-1]) - np.diff(bounds) * log_total,
+                "score": np.add.reduceat(np.log10(probabilities), bounds[:-1]),
+            }
+            yield pa.record_batch(columns)
+
+    looked_up = look_up(_split_into_parts(docs, model.frequent), model.rare_words, _ENTRY)
+    scored = map_batches(looked_up, score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

@@ -105,6 +105,13 @@ def best_class(pairs: np.ndarray, own: int, after: np.ndarray, before: np.ndarra
     return 1 + int(np.argmax(totals[1:]))
 
 
+def likeliest_classes(pairs: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The best class for each row of neighbours by class, for words too rare to change the counts of pairs much."""
+    by_chance = np.outer(pairs.sum(axis=1), pairs.sum(axis=0)) / pairs.sum()
+    fits = np.log((pairs + 1) / (by_chance + 1))
+    return 1 + np.argmax((after @ fits.T + before @ fits)[:, 1:], axis=1)
+
+
 @dataclass(frozen=True)
 class _Clustering:
     layout: _Layout
@@ -146,9 +153,10 @@ class _Clustering:
 
 def cluster_units(
     texts: DataFrame, to_units: Callable[[pa.Array], np.ndarray], unit_counts: np.ndarray, n_classes: int, sweeps: int
-) -> np.ndarray:
-    """The class of each unit. ``to_units`` turns texts into one sequence, with unit 0 after each text.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and the counts of class pairs.
 
+    ``to_units`` turns texts into one sequence, with unit 0 after each text.
     A quarter of the units move at a time, each as if the others stayed. That can overshoot, so the likeliest
     of all assignments on the way is returned.
     """
@@ -163,4 +171,4 @@ def cluster_units(
         pairs = current.count_pairs(blocks)
         if _likelihood(pairs) > _likelihood(best_pairs):
             best, best_pairs = current, pairs
-    return best.classes
+    return best.classes, best_pairs

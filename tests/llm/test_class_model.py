@@ -90,6 +90,23 @@ def test_a_score_is_the_product_of_transitions_and_emissions(spark, model):
     assert scored.where("doc_id = 1").first().score == pytest.approx(np.log10(steps).sum() + gain)
 
 
+def test_words_beyond_the_frequent_ones_get_the_class_of_their_own_contexts(spark, training):
+    # A noun and a verb with the same ending, made up for the test.
+    rows = [*training, *((1000 + n, "the zorbix runs a cat plubix one dog naps") for n in range(6))]
+    trained = train_class_model(documents(spark, rows), n_classes=8, n_frequent=10, sweeps=3)
+    docs = documents(spark, [(1, "the zorbix plubix a cat"), (2, "the plubix zorbix a cat")])
+    right, swapped = score_documents(docs, trained).orderBy("doc_id").collect()
+    assert right.score > swapped.score + 2
+
+    rare = trained.rare_words.collect()
+    chosen = {row.word.decode(): row.word_class for row in rare}
+    assert chosen["zorbix"] in trained.classes[trained.units_of(KINDS[1])]
+    assert chosen["plubix"] in trained.classes[trained.units_of(KINDS[2])]
+    emitted, unseen = np.bincount(trained.classes, trained.emissions), trained.emissions[trained.units_of(list(chosen))]
+    np.add.at(emitted, list(chosen.values()), unseen * [10**row.gain for row in rare])
+    assert np.allclose(emitted[np.unique(trained.classes)], 1)
+
+
 def test_word_order_matters(spark, model):
     docs = documents(spark, [(1, "The cat runs a dog naps"), (2, "runs cat The naps dog a")])
     right, scrambled = score_documents(docs, model).orderBy("doc_id").collect()
