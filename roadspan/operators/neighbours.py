@@ -1,8 +1,9 @@
 """What a plate did just before and just after each of its detections.
 
 Questions such as "was there an exit in time?" need only the nearest detections, so they are
-answered by a sort instead of a join that forms every pair. A plate's detections are merged into
-slices of a few seconds. One window runs over the ends of these slices, and a second one inside each
+answered by a sort instead of a join that forms every pair. Most plates are shuffled once, into
+stretches of some hours. The detections of a plate that crowds a stretch are first merged into slices
+of a few seconds. One window runs over the ends of these slices, and a second one inside each
 slice that has several detections. So even a plate that fills every millisecond of an hour puts only
 a few thousand rows into any window.
 """
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 from roadspan.functions.clock import SECOND_MS, slot_no
 from roadspan.operators.band_join import cell_id
 from roadspan.operators.pairing import DETECTION_KEY, usable
-from roadspan.settings import ENTRY_RADAR, EXIT_RADAR
+from roadspan.session import shuffle_partitions
+from roadspan.settings import ENTRY_RADAR, EXIT_RADAR, RADARS
 
 _REACHES_PER_STRETCH = 16
+# Crowds are sought by groups of plates, so that their list has at most this length for any archive.
+_PLATE_GROUPS = 4_096
 _NEIGHBOURS = ["entry_before", "exit_after", "next"]
 
 
@@ -32,57 +36,109 @@ def _is_entry(event: Column | str) -> Column:
     return F.bit_get(event, F.lit(0)) == 1
 
 
+def _plate_group() -> Column:
+    return F.pmod(F.xxhash64("plate"), F.lit(_PLATE_GROUPS))
+
+
+def _with_own_ends(events: DataFrame) -> DataFrame:
+    """Make each single event, called ``first``, its own ``first_exit`` or ``last_entry``."""
+    event, is_entry = F.col("first"), _is_entry("first")
+    return events.withColumns({"first_exit": F.when(~is_entry, event), "last_entry": F.when(is_entry, event)})
+
+
 def _look_around(in_order: WindowSpec) -> dict[str, Column]:
     """The neighbours of rows that each have a ``first`` event, a ``first_exit`` and a ``last_entry``."""
     nearest = [F.expr("lag(last_entry) IGNORE NULLS"), F.expr("lead(first_exit) IGNORE NULLS"), F.lead("first")]
     return {name: found.over(in_order) for name, found in zip(_NEIGHBOURS, nearest, strict=True)}
 
 
+def _in_stretches(rows: DataFrame, reach: int) -> DataFrame:
+    """Each row in the ``stretch`` of time that ``is_own``, and in any other within ``reach`` slices of it."""
+    width, number = _REACHES_PER_STRETCH * reach, F.col("slice")
+    reached = F.sequence(slot_no(number - reach, width), slot_no(number + reach, width))
+    placed = rows.withColumn("stretch", F.explode(reached))
+    return placed.withColumn("is_own", F.col("stretch") == slot_no(number, width))
+
+
+def _gather(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into all of the session's partitions.
+
+    Spark would merge them by their compressed size, which for these rows says little about the memory of a sort.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def _by_stretch(rows: DataFrame, reach: int) -> DataFrame:
+    """Gather each plate's stretches. Their ``cell`` only speeds up the sort, so it stays out of the shuffle."""
+    gathered = _gather(_in_stretches(rows, reach), "stretch", "plate")
+    return gathered.withColumn("cell", cell_id(["plate"], F.col("stretch")))
+
+
+def _along_stretches(gathered: DataFrame, *order: str) -> DataFrame:
+    """The rows of ``_by_stretch``, each once, with their neighbours."""
+    in_order = Window.partitionBy("cell", "stretch", "plate").orderBy(*order)
+    return gathered.withColumns(_look_around(in_order)).where("is_own")
+
+
+def _crowded_groups(events: DataFrame, reach: int, max_rows: int) -> list[int]:
+    """The groups of plates that have more than this many rows in some stretch."""
+    counts = _in_stretches(events, reach).groupBy("stretch", _plate_group().alias("group")).count()
+    return [row.group for row in counts.where(F.col("count") > max_rows).select("group").distinct().collect()]
+
+
 def _across_slices(slices: DataFrame, reach: int) -> DataFrame:
     """Each slice's neighbours in others, sought in stretches of time that overlap by ``reach`` slices."""
-    width, number = _REACHES_PER_STRETCH * reach, F.col("slice")
     ends = slices.select(
         "plate",
         "slice",
         (F.size("events") == 1).alias("is_lone"),
         F.array_min("events").alias("first"),
-        "first_exit",
-        "last_entry",
-        F.explode(F.sequence(slot_no(number - reach, width), slot_no(number + reach, width))).alias("stretch"),
-    ).withColumn("cell", cell_id(["plate"], F.col("stretch")))
-    seen = ends.withColumns(_look_around(Window.partitionBy("cell", "plate").orderBy("slice")))
-    return seen.where(F.col("stretch") == slot_no(number, width))
+        F.array_min(F.filter("events", lambda event: ~_is_entry(event))).alias("first_exit"),
+        F.array_max(F.filter("events", _is_entry)).alias("last_entry"),
+    )
+    return _along_stretches(_by_stretch(ends, reach), "slice", "first")
 
 
 def _within_slices(slices: DataFrame) -> DataFrame:
     """Each event's neighbours: those in its slice, or else the ones that the slice carries."""
-    event = F.col("first")
-    events = slices.select("plate", "slice", F.explode("events").alias("first"), *_NEIGHBOURS).withColumns(
-        {"first_exit": F.when(~_is_entry(event), event), "last_entry": F.when(_is_entry(event), event)}
-    )
+    events = _with_own_ends(slices.select("plate", "slice", F.explode("events").alias("first"), *_NEIGHBOURS))
     inside = _look_around(Window.partitionBy("slice", "plate").orderBy("first"))
     return events.select("plate", "first", *[F.coalesce(found, name).alias(name) for name, found in inside.items()])
 
 
+def _event_by_event(events: DataFrame, reach: int) -> DataFrame:
+    """The distinct events with their neighbours, in one shuffle. Copies sort together, and the last one stays."""
+    seen = _along_stretches(_with_own_ends(_by_stretch(events, reach)), "first")
+    return seen.where(~F.col("first").eqNullSafe(F.col("next"))).select("plate", "first", *_NEIGHBOURS)
+
+
+def _slice_by_slice(events: DataFrame, reach: int) -> DataFrame:
+    """The distinct events with their neighbours, however many a plate has in a stretch."""
+    key = ["slice", "plate"]
+    # Spark would add this filter to one side of the join only, and the two could no longer share their shuffle.
+    slices = events.where(F.col("slice").isNotNull()).groupBy(*key).agg(F.collect_set("first").alias("events"))
+    carried = _across_slices(slices, reach)
+    busy = slices.where(F.size("events") > 1).join(_gather(carried.where(~F.col("is_lone")), *key), key)
+    return carried.where("is_lone").select("plate", "first", *_NEIGHBOURS).unionByName(_within_slices(busy))
+
+
 def with_neighbours(detections: DataFrame, reach_ms: int, slice_ms: int = 5 * SECOND_MS) -> DataFrame:
     """The distinct detections with their neighbours of the same plate, null beyond the reach.
 
     ``partner_gap_ms`` is the time from an entry to the first exit after it, or to an exit from the
     last entry before it. For entries, ``next_is_entry`` and ``next_ts_ms`` describe the first later
     detection, where an exit goes before an entry of the same millisecond.
+
+    The call itself counts the rows once, to find the stretches that hold more than a full slice would.
     """
-    slices = (
-        usable(detections)
-        .groupBy(slot_no("ts_ms", slice_ms).alias("slice"), "plate")
-        .agg(
-            F.collect_set(_event()).alias("events"),
-            F.min(F.when(~_is_entry(_event()), _event())).alias("first_exit"),
-            F.max(F.when(_is_entry(_event()), _event())).alias("last_entry"),
-        )
-    )
-    carried = _across_slices(slices, reach_ms // slice_ms + 1)
-    busy = slices.where(F.size("events") > 1).join(carried.where(~F.col("is_lone")), ["slice", "plate"])
-    events = carried.where("is_lone").select("plate", "first", *_NEIGHBOURS).unionByName(_within_slices(busy))
+    reach = reach_ms // slice_ms + 1
+    rows = usable(detections).select("plate", slot_no("ts_ms", slice_ms).alias("slice"), _event().alias("first"))
+    if crowded := _crowded_groups(rows, reach, max_rows=len(RADARS) * slice_ms):
+        is_crowded = _plate_group().isin(crowded)
+        events = _event_by_event(rows.where(~is_crowded), reach)
+        events = events.unionByName(_slice_by_slice(rows.where(is_crowded), reach))
+    else:
+        events = _event_by_event(rows, reach)
 
     time, is_entry = _time_of("first"), _is_entry("first")
     gap = F.when(is_entry, _time_of("exit_after") - time).otherwise(time - _time_of("entry_before"))

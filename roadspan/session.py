@@ -26,6 +26,12 @@ def build_session(master: str | None = None, extra: Mapping[str, str] | None = N
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions that a shuffle of this session starts with, before Spark merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set options for a moment. A query copies them when it starts, and the session is left as it was."""

@@ -88,9 +88,7 @@ def test_trips_are_the_same_whether_or_not_their_copies_are_merged(spark):
     assert {row[:3]: row[3] for row in totals.collect()} == expected
 
 
-@pytest.mark.parametrize("slice_ms", [1, 4, 50])
-def test_neighbours(spark, slice_ms):
-    rows, reach = crowded_detections(2), 9
+def neighbours_of(rows, reach):
     expected = Counter()
     for plate, entries, exits in times_by_plate(rows):
         both = sorted([(time, True) for time in entries] + [(time, False) for time in exits])
@@ -101,7 +99,29 @@ def test_neighbours(spark, slice_ms):
         for time in exits:
             gap = min((time - other for other in entries if 0 < time - other <= reach), default=None)
             expected[plate, "B", time, gap, None, None] += 1
-    assert rows_of(with_neighbours(detections_frame(spark, rows), reach, slice_ms)) == expected
+    return expected
+
+
+@pytest.mark.parametrize("slice_ms", [1, 4, 50])
+def test_neighbours(spark, slice_ms):
+    rows, reach = crowded_detections(2), 9
+    assert rows_of(with_neighbours(detections_frame(spark, rows), reach, slice_ms)) == neighbours_of(rows, reach)
+
+
+@pytest.mark.parametrize("slice_ms", [1, 4, 50, 5_000])
+def test_neighbours_are_the_same_whichever_plates_count_as_crowded(spark, slice_ms):
+    rng, reach = random.Random(3), 9
+    rows = [
+        (str(size), rng.choice("AB"), rng.randrange(-1_000, 1_000)) for size in (30, 90, 1_500) for _ in range(size)
+    ]
+    odd = [(None, "A", 5), (None, "B", 6), ("", "A", 5), ("", "B", 5), ("", "b", 6), ("", None, 6), ("", "B", None)]
+    rows += rows[::3] + odd * 3
+    assert rows_of(with_neighbours(detections_frame(spark, rows), reach, slice_ms)) == neighbours_of(rows, reach)
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "A", 1), ("x", None, 1), ("x", "B", None)]])
+def test_there_are_no_neighbours_without_a_usable_detection(spark, rows):
+    assert with_neighbours(detections_frame(spark, rows), 9).isEmpty()
 
 
 def queue_up(rows, range_ms):

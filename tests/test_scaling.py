@@ -106,6 +106,17 @@ def test_no_task_sorts_a_hot_plates_whole_hour(as_if_large):
     assert max(map(max, rows_read_by_tasks(neighbours))) < 60_000
 
 
+def test_unpaired_detections_take_one_shuffle_where_no_plate_crowds(as_if_large, capsys):
+    detections = a_third_on_one_plate_in_one_hour(as_if_large).where(F.col("plate") != "NOREAD")
+    assert len(re.findall(r"\) Exchange", plan_of(unpaired(detections, 1_800_000), capsys))) == 1
+
+
+def test_a_crowding_plate_costs_the_others_no_second_shuffle(as_if_large):
+    found = unpaired(a_third_on_one_plate_in_one_hour(as_if_large, rows=300_000), 1_800_000)
+    # The allowance is for the rows near a border of the stretches, which go to two of them.
+    assert sum(map(sum, rows_read_by_tasks(found))) < 1.5 * 300_000
+
+
 def test_travel_percentiles_weigh_copies_without_forming_them(as_if_large):
     trips = counted_trips(one_plate(as_if_large, 2_000_000, MIDNIGHT + F.col("id") % 2 * 90_000))
     assert rows_of(travel_percentiles(trips), "trips", "travel_ms") == {(10**12, 90_000): 10}
