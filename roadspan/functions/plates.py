misread_plate_recovery: key each leftover three times, not nine

Symptom: misread_plate_recovery wrote and read 132 MB of shuffle for 38 MB of detections.
Evidence: 82 MB of that fed the join on masked plates, where a mask for each of nine positions turned 254,058 leftovers into 2,577,996 rows.
Fix: Each mask now hides every third character, so three of them cover all positions. Plates that differ in one character still share exactly one mask, and the join checks that they differ in just one. Nothing is broadcast by force, and Spark can still split a hot cell.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 882 -> 436 s, shuffle 4.62 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.56 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 4074 -> 1258 s, shuffle 28.00 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.25 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 235 -> 201 MB; with hot keys, at 1 GB of input CPU 979 -> 609 s, shuffle 5.20 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.84 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -8,6 +8,7 @@ UNREAD_PLATE = "NOREAD"
 
 PLATE_LENGTH = 9
 
+_MASKS = 3
 _BARE_SHAPE = r"\A([A-Z]{2})([0-9]{3})([A-Z]{2})\z"
 
 
@@ -36,13 +37,25 @@ def normalised(plate: Column) -> Column:
     return F.coalesce(F.when(is_well_formed(plate), plate), reshaped, F.lit(""))
 
 
+def _characters(plate: Column) -> list[Column]:
+    return [F.substring(plate, position, 1) for position in range(1, PLATE_LENGTH + 1)]
+
+
 def one_character_masks(plate: Column) -> Column:
-    """One key for each position of a full-length plate, made of the position and the other characters.
+    """Three numbered keys of a full-length plate. Each leaves out every third character, from another start.
 
-    Two different plates share a key exactly if they differ at that one position.
+    Plates that differ at one position share exactly one key. So do those that differ only within one
+    such third. Adjacent positions lie in different thirds, so a series of plates does not crowd one key.
     """
-    masks = [
-        F.concat(F.lit(str(position)), F.overlay(plate, F.lit(""), position, 1))
-        for position in range(1, PLATE_LENGTH + 1)
-    ]
-    return F.array(*masks)
+
+    def mask(number: int) -> Column:
+        kept = [character for place, character in enumerate(_characters(plate)) if place % _MASKS != number]
+        return F.concat(F.lit(str(number)), *kept)
+
+    return F.array(*map(mask, range(_MASKS)))
+
+
+def differ_in_one_character(plate: Column, other: Column) -> Column:
+    """Whether two full-length plates differ at exactly one position."""
+    places = zip(_characters(plate), _characters(other), strict=True)
+    return sum((own != twin).cast("int") for own, twin in places) == 1

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadspan.functions.clock import utc_day
-from roadspan.functions.plates import PLATE_LENGTH, one_character_masks
+from roadspan.functions.plates import PLATE_LENGTH, differ_in_one_character, one_character_masks
 from roadspan.operators.band_join import band_join
 from roadspan.operators.components import connected_components
 from roadspan.operators.neighbours import unpaired
@@ -48,9 +48,8 @@ def suspect_clones(trips: DataFrame, min_days: int = 2) -> DataFrame:
 def misread_candidates(detections: DataFrame, rules: Rules = RULES_IN_FORCE) -> DataFrame:
     """Leftover entries and exits in pairing range whose full-length plates differ in one character.
 
-    Each leftover is keyed by its plate with one position masked, so an equi-join finds every
-    candidate once and never compares unrelated plates. Equal plates cannot meet, or they would
-    not have been left over.
+    Each leftover is keyed three times, by its plate with a third of the positions masked. So an
+    equi-join finds every candidate once, and compares only plates that agree in six characters.
     """
     full_length = detections.where(F.length("plate") == PLATE_LENGTH)
     leftovers = materialise(unpaired(full_length, rules.max_travel_ms), "leftovers")
@@ -59,7 +58,8 @@ def misread_candidates(detections: DataFrame, rules: Rules = RULES_IN_FORCE) ->
         return side.withColumn("mask", F.explode(one_character_masks(F.col("plate")))).withColumnRenamed("plate", plate)
 
     sides = masked(entries(leftovers), "plate_a"), masked(exits(leftovers), "plate_b")
-    return band_join(*sides, ["mask"], ("ts_ms_a", "ts_ms_b"), pairing_band(rules)).drop("mask")
+    similar = band_join(*sides, ["mask"], ("ts_ms_a", "ts_ms_b"), pairing_band(rules)).drop("mask")
+    return similar.where(differ_in_one_character(F.col("plate_a"), F.col("plate_b")))
 
 
 def rate_candidates(candidates: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict, deque
 from fractions import Fraction
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from roadspan.operators.pairing import DETECTION_KEY, TRIP_KEY, counted_trips, d
 from roadspan.operators.quantiles import cumulative_histogram, quantile
 from roadspan.operators.queueing import first_in_first_out
 from roadspan.operators.runs import find_bursts
+from roadspan.plans.plates import misread_candidates
 from roadspan.plans.speeds import typical_travel_time
 from roadspan.plans.trips import first_in_first_out_trips
 from roadspan.settings import Rules
@@ -124,6 +125,21 @@ def test_there_are_no_neighbours_without_a_usable_detection(spark, rows):
     assert with_neighbours(detections_frame(spark, rows), 9).isEmpty()
 
 
+@pytest.mark.parametrize("wrong", ["X", " ", "É", "🚗"])
+def test_a_misread_is_found_once_at_any_position_and_never_at_several(spark, wrong):
+    # The plate and its corrupted readings are made up for the test.
+    plate = "AB-123-CÈ"
+
+    def misread(*places):
+        return "".join(wrong if place in places else character for place, character in enumerate(plate))
+
+    rows = [(misread(*places), "B", 20) for count in (1, 2, 3) for places in combinations(range(9), count)]
+    odd = [(None, "B", 20), ("", "B", 20), (plate[1:], "B", 20), (plate + wrong, "B", 20)]
+    odd += [(misread(0), None, 21), (misread(0), "B", None), (misread(0), "B", 10), (plate, "B", 10)]
+    found = misread_candidates(detections_frame(spark, [(plate, "A", 10), *rows, *odd] * 2))
+    assert rows_of(found) == {(plate, 10, misread(place), 20): 1 for place in range(9)}
+
+
 def queue_up(rows, range_ms):
     pairs = Counter()
     for plate, entries, exits in times_by_plate(rows):

@@ -14,6 +14,7 @@ from roadspan.plans.dashboard import recent_list
 from roadspan.plans.estimates import travel_percentiles
 from roadspan.plans.fines import total_by_fine
 from roadspan.plans.offenders import find_racing_pairs
+from roadspan.plans.plates import misread_candidates
 from roadspan.session import session_options
 from roadspan.sources.wire import VIOLATIONS
 from tests.building import MIDNIGHT, messages_frame, result_value, rows_of
@@ -133,6 +134,12 @@ def test_unpaired_detections_are_found_without_forming_the_pairs(as_if_large):
     assert rows_of(found, "radar_id", "ts_ms") == {("B", MIDNIGHT - 399_999): 1, ("A", MIDNIGHT): 1}
 
 
+def test_the_search_for_misreads_shuffles_a_leftover_three_times(as_if_large):
+    detections = one_plate(as_if_large, 2_000, MIDNIGHT + HOUR_MS + F.col("id"))
+    leftovers = detections.withColumn("plate", F.format_string("%09d", F.col("ts_ms") - MIDNIGHT))
+    assert sum(map(sum, rows_read_by_tasks(misread_candidates(leftovers)))) == 3 * 2_000
+
+
 def test_a_crowd_of_one_time_offenders_is_not_paired_up(as_if_large):
     fields = {"plate": F.col("id").cast("string"), "ts_ms_a": F.lit(MIDNIGHT + 9_000), "avg_speed_kmh": F.lit(120.0)}
     crowd = as_if_large.range(300_000).withColumns(fields).withColumn("ts_ms_b", F.col("ts_ms_a") + 90_000)
